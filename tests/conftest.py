@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.odd_shop import odd_tables, write_tables
 from tillhouse.session import build_session
 
 
@@ -34,3 +35,13 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), []), files=1)

@@ -8,12 +8,15 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import filesystem
 from tillhouse.columns import ddl
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.manifest import MANIFEST
@@ -64,12 +67,12 @@ def sources_of(spark: SparkSession, settings: Settings = DEFAULT_SETTINGS, **tab
     return Sources(spark, tables=frames, settings=settings)
 
 
-def deliver(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
-    """Add one Parquet file to a source's folder."""
+def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+    """Add one Parquet file to a source's folder, hidden from a running stream until it is whole."""
     target = Path(MANIFEST[name].path(str(folder), "parquet"))
     target.mkdir(parents=True, exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else arrow_table(MANIFEST[name].columns, rows)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):03}.parquet")
+    pq.write_table(arrow_table(MANIFEST[name].columns, rows), target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
@@ -121,6 +124,21 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_before(marker: str) -> Iterator[None]:
+    """Expect the block to fail just as it is about to mark a journal's batch as finished."""
+    create_file = filesystem.create_file
+
+    def stop_or_create(spark: SparkSession, path: str, text: str = "") -> None:
+        if path.endswith(marker):
+            raise OSError("stopped on purpose")
+        create_file(spark, path, text)
+
+    with patch.object(filesystem, "create_file", stop_or_create):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def _sorted(rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return tuple((v is not None, round(v, 6) if isinstance(v, float) else v) for v in row)

@@ -23,6 +23,9 @@ from tillhouse.workspace import materialize
 # A month this far back counts half, in the trend and in the shares.
 HALF_LIFE_MONTHS = 18
 
+# An order's units of one category beyond this many are a one-off, and not expected to recur.
+ROUTINE_UNITS = 10
+
 # Seasons cannot be told from the trend in a shorter history.
 MIN_SEASONAL_MONTHS = 24
 
@@ -33,18 +36,21 @@ def forecast_categories(star: Star, first_month: date, months: int = 6) -> DataF
     """Forecast from the sales before `first_month`, beside the units sold then and a year earlier."""
     origin = month_number_of(first_month)
     horizon = range(origin, origin + months)
-    period, units = F.col("period"), F.col("units")
+    period, units, routine = F.col("period"), F.col("units"), F.col("routine_units")
     monthly = materialize(
-        star.rows("fact_sales", ["category", "full_date", "quantity"], IN_CALENDAR)
+        star.order_totals(["category", "full_date"], ["quantity"], IN_CALENDAR)
         .groupBy("category", month_number(F.col("full_date")).alias("period"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(
+            F.sum("quantity").alias("units"),
+            F.sum(F.least("quantity", F.lit(ROUTINE_UNITS))).alias("routine_units"),
+        )
     )
 
     # One total per calendar month.
-    history = dict(monthly.where(period < origin).groupBy("period").sum("units").collect())
+    history = dict(monthly.where(period < origin).groupBy(period).agg(F.sum(routine)).collect())
     totals = project_total(history, horizon)
     weighted_total = sum(count * _weight(origin - month) for month, count in history.items())
-    weighted_units = F.sum(F.when(period < origin, units * _weight(origin - period)))
+    weighted_units = F.sum(F.when(period < origin, routine * _weight(origin - period)))
     share = or_zero(ratio(weighted_units, F.lit(weighted_total)))
 
     forecasts = (

@@ -47,7 +47,8 @@ def evaluate(
 
     Args:
         totals: The total rows to add. They are computed from the facts, not from the other rows,
-            and are told apart by a leading `level` column; see `Grouping`.
+            and are told apart by a leading `level` column; see `Grouping`. The row of
+            `Totals.GRAND`, like the one row without `by`, is there even if no fact row is.
         every_period: When grouping by calendar attributes only, keep periods without fact rows.
         catalog: The measures by name.
     """
@@ -65,7 +66,11 @@ def evaluate(
     split = [fact for fact in by_fact if reach(fact).issuperset(by)]
     if not split:
         raise ValueError(f"none of the measures can be grouped by all of {', '.join(by)}")
-    parts = [*map(partial_cells, split), *_certain_cells(star, grouping, slicers, every_period)]
+    parts = list(map(partial_cells, split))
+    if totals is Totals.GRAND or not by:
+        parts.append(star.spark.range(1, numPartitions=1).select(F.lit(grouping.grand_total).alias(LEVEL)))
+    if every_period:
+        parts.append(_calendar_cells(star, grouping, slicers))
     cells = sum_by(stack(parts), grouping.cell, [name for fact in split for name in by_fact[fact]])
 
     for fact in [fact for fact in by_fact if fact not in split]:
@@ -107,20 +112,11 @@ def _aggregates_by_fact(
     return by_fact
 
 
-def _certain_cells(
-    star: Star, grouping: Grouping, slicers: Slicers, every_period: bool
-) -> list[DataFrame]:
-    """The cells to show even without fact rows."""
-    cells = []
-    if grouping.grand_total in grouping.levels:
-        one_row = star.spark.range(1, numPartitions=1)
-        cells.append(one_row.select(F.lit(grouping.grand_total).alias(LEVEL)))
-    if every_period:
-        if not CALENDAR_ATTRIBUTES.keys() >= set(grouping.attributes):
-            raise ValueError("every_period needs a grouping by calendar attributes only")
-        days = visible_days(star, slicers).dropna().withColumn(LEVEL, F.lit(0))
-        cells.append(grouping.spread(days).select(*grouping.cell))
-    return cells
+def _calendar_cells(star: Star, grouping: Grouping, slicers: Slicers) -> DataFrame:
+    if not CALENDAR_ATTRIBUTES.keys() >= set(grouping.attributes):
+        raise ValueError("every_period needs a grouping by calendar attributes only")
+    days = visible_days(star, slicers).dropna().withColumn(LEVEL, F.lit(0))
+    return grouping.spread(days).select(*grouping.cell)
 
 
 def _value(name: str, catalog: Mapping[str, Measure]) -> Column:

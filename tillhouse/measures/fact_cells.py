@@ -69,7 +69,9 @@ def fact_cells(
         accounts = sum_by(rows, [*grouping.cell, *owners], values)
         rows = accounts.withColumn("customers", F.when(orders > 0, 1))
         values.append("customers")
-    rows = by_account.spread(rows)
+
+    # Spreading in steps makes every combination of them, which only a cube wants.
+    rows = by_account.spread(rows).where(F.col(LEVEL).isin(*grouping.levels))
 
     if _PERSON in owners:
         is_known = F.col(_PERSON).isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.load import load_outcome, load_warehouse
 from tillhouse.plans.product_dimension import ProductDimension
-from tillhouse.plans.recost import CostedSales
+from tillhouse.plans.recost import CostedSales, latest_costs
 from tillhouse.plans.transfer import import_star, send_star
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.jdbc import Database, embedded_database
@@ -71,7 +71,7 @@ def sales_recost_after_upsert(
     """Restate the stored sales at the products' new costs, and show the effect on profit."""
     sources = Sources(spark, data_dir)
     sales = CostedSales(sources, output_dir or scratch_folder(spark, "sales"))
-    return sales.effect(sales.restate(sources["product_changes"]))
+    return sales.effect(sales.restate(latest_costs(sources["product_changes"])))
 
 
 def daily_summary_incremental_merge(

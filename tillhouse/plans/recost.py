@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import AMOUNT, INT, LONG, PRICE, TEXT, with_defaults
+from tillhouse.columns import AMOUNT, INT, PRICE, TEXT, with_defaults
 from tillhouse.operators.grouping import last_per_key
 from tillhouse.sources.journal import BATCH, Journal
 from tillhouse.sources.tables import Sources
@@ -13,8 +13,8 @@ from tillhouse.star import staging
 from tillhouse.star.facts import with_profit
 from tillhouse.workspace import materialize, scratch_scope
 
-# What a restated line remembers: the change that set its cost, and the figures before it.
-_HISTORY = {"cost_change_id": LONG, "previous_cost": PRICE, "previous_profit": AMOUNT}
+# What a restated line remembers of its figures before.
+_HISTORY = {"previous_cost": PRICE, "previous_profit": AMOUNT}
 
 _LINE = {
     "order_id": TEXT,
@@ -29,6 +29,12 @@ _LINE = {
 }
 
 
+def latest_costs(changes: DataFrame) -> DataFrame:
+    """Each changed product's `cost_price` after the whole change feed."""
+    costs = changes.select("product_id", "change_id", "cost_price").dropna(subset="product_id")
+    return last_per_key(costs, ["product_id"], ["change_id"])
+
+
 class CostedSales:
     """The lines in `folder`. If there are none yet, they start at the product master's costs.
 
@@ -49,26 +55,20 @@ class CostedSales:
         """Every line as it stands."""
         return self._lines.current(["product_id"]).drop(BATCH)
 
-    def restate(self, changes: DataFrame) -> DataFrame:
-        """Rewrite just the lines whose product's latest cost is another one, and return them."""
-        spark = self._sources.spark
-        costs = changes.selectExpr("product_id", "change_id", "cost_price AS new_cost")
-        is_newer = F.isnull("cost_change_id") | (F.col("change_id") > F.col("cost_change_id"))
-        with scratch_scope(spark):
+    def restate(self, products: DataFrame) -> DataFrame:
+        """Rewrite just the lines whose cost differs from their product's, and return them.
+
+        `products` has the present costs: `latest_costs`, or the product dimension after a merge.
+        """
+        with scratch_scope(self._sources.spark):
             # Stored, so that the join can split a best-seller's lines if it has to shuffle them.
-            latest = materialize(last_per_key(costs, ["product_id"], ["change_id"]))
+            costs = materialize(products.select("product_id", "cost_price"))
             affected = (
                 self.lines()
-                .join(latest, "product_id")
-                .where(is_newer & ~F.col("cost_price").eqNullSafe(F.col("new_cost")))
-                .withColumns(
-                    {
-                        "cost_change_id": F.col("change_id"),
-                        "previous_cost": F.col("cost_price"),
-                        "previous_profit": F.col("profit"),
-                        "cost_price": F.col("new_cost"),
-                    }
-                )
+                .drop(*_HISTORY)
+                .withColumnsRenamed({"cost_price": "previous_cost", "profit": "previous_profit"})
+                .join(costs, "product_id")
+                .where(~F.col("cost_price").eqNullSafe(F.col("previous_cost")))
             )
             return self._lines.append(self._lines.next_batch(), with_profit(affected))
 

@@ -1,5 +1,5 @@
 WITH
-cleaned(table_name, raw_rows, record) AS (
+cleaned(table_name, raw, record) AS (
     SELECT DISTINCT 'shop_orders', count(*) OVER (), to_json(t) FROM shop_orders t
     UNION SELECT 'order_items', count(*) OVER (), to_json(t) FROM order_items t
     UNION SELECT 'order_payments', count(*) OVER (), to_json(t) FROM order_payments t
@@ -14,11 +14,18 @@ cleaned(table_name, raw_rows, record) AS (
         FROM product_master
     ) t
 ),
-cells AS (SELECT *, unnest(json_keys(record)) AS column_name FROM cleaned)
+fields AS (
+    SELECT DISTINCT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN (
+        'shop_orders', 'order_items', 'order_payments', 'order_reviews', 'customer_profiles',
+        'sellers', 'category_translation', 'geolocation', 'product_master'
+    )
+)
 SELECT
-    table_name, column_name, raw_rows, count(*) AS cleaned_rows,
+    table_name, column_name, coalesce(raw, 0) AS raw_rows, count(record) AS cleaned_rows,
     raw_rows - cleaned_rows AS rows_removed,
     count(*) FILTER (json_type(record, column_name) = 'NULL') AS missing_values,
-    100 * missing_values / cleaned_rows AS missing_percentage
-FROM cells
-GROUP BY table_name, column_name, raw_rows
+    coalesce(100 * missing_values / nullif(cleaned_rows, 0), 0) AS missing_percentage
+FROM fields
+LEFT JOIN cleaned USING (table_name)
+GROUP BY table_name, column_name, raw
