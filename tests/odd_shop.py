@@ -20,6 +20,7 @@ _NUMBERS = ["7", " 7 ", "007", "-1", "+3", "", "NA", "12kg", "1.5", "7\n", "٧",
 _PRICES = ["0.00", "-5.00", "0.01", "1.60", "10.00", "10.00", "12.35", "80.00", "4999999.99", "-99999999.99"]
 _COUNTS = [0, 0, 1, 3, 9, 10, 49, 50, 200, -4, 2**31 - 1]
 _STATUSES = ["delivered"] * 4 + ["canceled"] * 2 + ["CANCELED", " delivered", "packing"]
+_RUN_DAYS = [-3, 0, 1, 80, 900]
 _ZIPS = ["01001", "1001", "20000", " 20000", "30000", "99999"]
 
 # Leap days, the ends of the calendar and of the saved slicers, and an hour that some zones skip.
@@ -152,7 +153,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "product_master": [
             {
                 "product_id": f"p{number}",
-                "product_category_name": pick([f"kind œ{number % 15}", f"kind œ{number % 15}", *_LABELS[4:7]]),
+                "product_category_name": pick([f"kind œ{number % 15}"] * 2 + _LABELS[4:7]),
                 "supplier": pick(["Harnvale Works", "Harnvale Works", "harnvale works"]),
                 "cost_price": pick([*_PRICES, "31.99"]),
                 "mrp": pick(_PRICES),
@@ -215,7 +216,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
                     "campaign_id": f"m{number}",
                     "campaign_name": pick([*_LABELS, "n" * 255, "n" * 256]),
                     "start_date": (start := day(2020, 12)),
-                    "end_date": pick([(start or date(2025, 1, 1)) + timedelta(n) for n in (-3, 0, 1, 80, 900)]),
+                    "end_date": pick([(start or date(2025, 1, 1)) + timedelta(n) for n in _RUN_DAYS]),
                     "daily_spend": pick([*_PRICES, "9999999999999.99"]),
                     "revenue_generated": pick([*_PRICES, "9999999999999.99"]),
                     **{column: pick(_COUNTS) for column in ("impressions", "clicks", "conversions")},

@@ -129,10 +129,10 @@ def stopping_before(marker: str) -> Iterator[None]:
     """Expect the block to fail just as it is about to mark a journal's batch as finished."""
     create_file = filesystem.create_file
 
-    def stop_or_create(spark: SparkSession, path: str, text: str = "") -> None:
+    def stop_or_create(spark: SparkSession, path: str, *args, **options) -> None:
         if path.endswith(marker):
             raise OSError("stopped on purpose")
-        create_file(spark, path, text)
+        create_file(spark, path, *args, **options)
 
     with patch.object(filesystem, "create_file", stop_or_create):
         with pytest.raises(Exception, match="stopped on purpose"):

@@ -54,7 +54,7 @@ def test_every_expected_row_gets_a_finite_estimate(spark, request, query, datase
     assert all(0 <= estimate < np.inf for (estimate,) in rows_of(result, ESTIMATES[query]))
 
 
-def test_predicted_value_finds_better_customers_than_past_revenue_without_seeing_the_future(spark, medium_data):
+def test_predicted_value_outranks_past_revenue_without_seeing_the_future(spark, medium_data):
     result = queries.customer_value_model(spark, medium_data)
     accounts = table(result)
 

@@ -75,12 +75,16 @@ def test_recosting_rewrites_only_the_affected_lines_and_only_once(spark, cost_ch
 
 
 def test_an_order_split_across_batches_counts_once_and_other_days_stay(spark, tmp_path):
-    summary = IncrementalSummary(sources_of(spark, shop_orders=ORDERS, product_master=PRODUCTS), str(tmp_path))
+    sources = sources_of(spark, shop_orders=ORDERS, product_master=PRODUCTS)
+    summary = IncrementalSummary(sources, str(tmp_path))
     summary.merge(source(spark, "order_items", [item("o1", 1), item("o2", 1)]), batch=1)
     for _ in range(2):
         summary.merge(source(spark, "order_items", [item("o1", 2)]), batch=3)
 
-    assert rows_of(summary.rows()) == [(date(2025, 1, 1), 2, 1, 40, 30, 3), (date(2025, 1, 2), 1, 1, 20, 15, 1)]
+    assert rows_of(summary.rows()) == [
+        (date(2025, 1, 1), 2, 1, 40, 30, 3),
+        (date(2025, 1, 2), 1, 1, 20, 15, 1),
+    ]
     assert spark.read.parquet(str(tmp_path / "summary" / "batch=3")).count() == 1
     with pytest.raises(ValueError, match="after a later batch"):
         summary.merge(source(spark, "order_items", []), batch=2)

@@ -126,6 +126,13 @@ def test_itemsets_match_brute_force_with_and_without_bulk_baskets(spark, chance,
     assert_same_rows(found.collect(), expected)
 
 
+def test_equal_long_baskets_give_every_subset_up_to_the_size_limit(spark):
+    contents = spark.range(5 * 66).selectExpr("id div 66 AS basket", "id % 66 AS item")
+    found = frequent_itemsets(contents, min_baskets=5, max_size=3)
+    sizes = found.groupBy(F.size("items"), "basket_count").count()
+    assert rows_of(sizes) == [(2, 5, math.comb(66, 2)), (3, 5, math.comb(66, 3))]
+
+
 def test_a_basket_of_the_whole_catalog_is_counted_without_being_expanded(spark):
     pairs = spark.range(80_000).selectExpr("id div 2 AS basket", "id % 20000 AS item")
     everything = spark.range(20_000).selectExpr("-1L AS basket", "id AS item")

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import configured, frame, rows_of
 from tillhouse.columns import AMOUNT, DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIME
 from tillhouse.parallel import for_each
-from tillhouse.sources import jdbc
+from tillhouse.sources import csv_files, jdbc
 from tillhouse.sources.csv_files import extract_csv, read_csv, write_csv
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.legacy_catalog import CATALOG_LAYOUT, read_catalog
@@ -43,6 +43,16 @@ def test_csv_keeps_every_digit(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t"), layout)) == rows_of(rows)
 
 
+@pytest.mark.parametrize(("text", "is_split"), [(' "a", b ', True), ('"\n"', False), ("a\rb", False)])
+def test_a_huge_file_is_split_unless_its_records_span_lines(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    rows = spark.range(500, numPartitions=1).withColumn("text", F.lit(text))
+    write_csv(rows, str(tmp_path / "t"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_csv(spark, str(tmp_path / "t"), {"id": LONG, "text": TEXT})
+        assert (read.rdd.getNumPartitions() > 1, rows_of(read)) == (is_split, rows_of(rows))
+
+
 def test_extract_reads_a_single_file_as_other_tools_write_it(spark, tmp_path):
     header = ",".join(MANIFEST["shop_orders"].columns)
     line = 'o1,c1,"delivered",2017-10-02 10:56:33,,,,2017-10-18,,'
@@ -58,6 +68,8 @@ def test_a_missing_shop_source_is_named(spark, tmp_path):
         extract_csv(spark, str(tmp_path))
     with pytest.raises(SourceError, match="source sellers is missing"):
         Sources(spark, str(tmp_path))["sellers"]
+    with pytest.raises(SourceError, match="there is no source folder"):
+        Sources(spark, str(tmp_path / "mistyped"))["marketing_campaigns"]
 
 
 @pytest.mark.parametrize("content", ["id,zip,city,state\ns1,1,a,b\n", f"{SELLERS_HEADER}\ns1,1\n"])
@@ -68,7 +80,8 @@ def test_an_unreadable_source_is_named(spark, tmp_path, content):
 
 
 def test_an_absent_erp_source_is_empty_with_all_its_columns(spark, tmp_path):
-    for sources in (extract_csv(spark, str(tmp_path), ["marketing_campaigns"]), Sources(spark, str(tmp_path))):
+    folder = str(tmp_path)
+    for sources in (extract_csv(spark, folder, ["marketing_campaigns"]), Sources(spark, folder)):
         campaigns = sources["marketing_campaigns"]
         assert campaigns.dtypes == list(MANIFEST["marketing_campaigns"].columns.items())
         assert campaigns.isEmpty()
@@ -127,7 +140,8 @@ class TestJournal:
 def test_a_database_table_is_replaced_and_read_back_in_parallel(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "ROWS_PER_CONNECTION", 2)
     values = [(number, "é" * 40_000, "-0.01", "2024-02-29", True) for number in range(1, 6)]
-    rows = frame(spark, [*values, (6, None, None, None, None)], sk=LONG, size=TEXT, cost=AMOUNT, day=DATE, ok=FLAG)
+    values.append((6, None, None, None, None))
+    rows = frame(spark, values, sk=LONG, size=TEXT, cost=AMOUNT, day=DATE, ok=FLAG)
     with jdbc.embedded_database(spark) as embedded:
         database = jdbc.Database(embedded.url, connections=3)
         database.write("things", rows)
@@ -152,7 +166,8 @@ def test_a_scope_frees_only_its_own_scratch_folders(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

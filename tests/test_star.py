@@ -110,7 +110,8 @@ def test_measures_without_slicers(star):
 
 def test_a_whole_february_is_compared_with_the_whole_leap_february(star):
     measures = ["net_revenue", "mtd_revenue", "ytd_revenue", "revenue_ly", "revenue_yoy"]
-    assert rows_of(evaluate(star, measures, slicers=Slicers(year=2025, month=2))) == [(390, 390, 390, 300, 0.3)]
+    february = Slicers(year=2025, month=2)
+    assert rows_of(evaluate(star, measures, slicers=february)) == [(390, 390, 390, 300, 0.3)]
     from_the_11th = Slicers(Period(date(2025, 2, 11), date(2025, 2, 28)))
     assert rows_of(evaluate(star, measures, slicers=from_the_11th)) == [(150, 390, 390, None, None)]
 
@@ -152,7 +153,10 @@ def test_warehouses_come_from_the_list_or_else_from_their_latest_count(spark):
     counts += [("w2", None, "2026-03-31"), (None, "Lost", "2026-03-31")]
     sources = sources_of(
         spark,
-        warehouses=[{"warehouse_id": "w1", "warehouse_name": "Docks", "capacity": 900}, {"warehouse_id": "w0"}],
+        warehouses=[
+            {"warehouse_id": "w1", "warehouse_name": "Docks", "capacity": 900},
+            {"warehouse_id": "w0"},
+        ],
         inventory_snapshots=[
             {"warehouse_id": key, "warehouse_name": name, "snapshot_date": day} for key, name, day in counts
         ],

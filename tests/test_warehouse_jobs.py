@@ -23,7 +23,7 @@ from tillhouse.quality.validation import validate
 from tillhouse.reporting import refresh, views
 from tillhouse.settings import Period
 from tillhouse.sources.csv_files import export_csv
-from tillhouse.sources.manifest import SHOP_SOURCES
+from tillhouse.sources.manifest import SHOP_SOURCES, SourceError
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import SourceStar, source_star
@@ -118,7 +118,10 @@ def test_a_stopped_load_is_finished_by_the_next_and_quarantines_bad_rows(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="fact_reviews"):
         patch.setattr(load, "write_table", stop_at_reviews)
         load.load_warehouse(str(damaged), warehouse)
+    with pytest.raises(SourceError, match="has not finished"):
+        open_star(warehouse)
     load.load_warehouse(str(damaged), warehouse)
+    assert open_star(warehouse).calendar == Period.years(2022, 2030)
 
     rejected = spark.table("loaded.quarantine").where("broken_rules != 'foreign key date_sk'").collect()
     assert sorted((json.loads(row.row_json)["order_id"], row.broken_rules) for row in rejected) == [
@@ -160,11 +163,12 @@ def test_views_of_the_stored_star_are_readable_from_sql(spark, stored, direct):
 def test_a_failed_summary_fails_the_refresh_and_the_next_run_mends_it(
     spark, warehouse, stored, direct, monkeypatch
 ):
+    failing = spark.sql("SELECT int(raise_error('stopped')) AS total_orders")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="mv_region_sales"):
-        patch.setitem(refresh.SUMMARIES, "mv_region_sales", lambda _: spark.sql("SELECT int(raise_error('x'))"))
-        refresh.refresh_summaries(stored, warehouse)
+        patch.setitem(refresh.SUMMARIES, "mv_region_sales", lambda _: failing)
+        refresh.refresh_reporting_layer(stored, warehouse)
 
-    assert len(refresh.refresh_summaries(stored, warehouse)) == 13
+    assert len(refresh.refresh_reporting_layer(stored, warehouse)) == 13
     for name, summary in refresh.SUMMARIES.items():
         assert_same_rows(spark.table(f"published.{name}").collect(), summary(direct).collect())
     totals = {
@@ -222,9 +226,16 @@ class TestCommandLine:
         result = str(tmp_path / "result")
         options = ["--by", "year", "--where", "city=Velmora", "month=2", "from=2025-01-01", "--save", result]
         assert main(["measure", warehouse.folder, "units", *options]) == 0
-        lines = direct.rows("fact_sales", ["year"], Slicers(Period(date(2025, 1, 1)), city="Velmora", month=2))
+        slicers = Slicers(Period(date(2025, 1, 1)), city="Velmora", month=2)
+        lines = direct.rows("fact_sales", ["year"], slicers)
         assert rows_of(spark.read.parquet(result)) == rows_of(lines.groupBy("year").count()) != []
 
+    def test_sql_reads_tables_and_views(self, spark, warehouse, direct, tmp_path):
+        statement = "SELECT full_date FROM vw_executive_daily JOIN Dim_Date USING (full_date)"
+        assert main(["sql", warehouse.folder, statement, "--save", str(tmp_path / "result")]) == 0
+        days = rows_of(views.executive_daily(direct), "full_date")
+        assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == days
+
     def test_queries_are_listed_and_run(self, spark, odd_data, tmp_path, capsys):
         assert main(["list"]) == 0
         assert main(["query", "marketing_roi", odd_data, "--output-dir", str(tmp_path)]) == 0
@@ -235,3 +246,5 @@ class TestCommandLine:
     def test_a_missing_source_gives_a_message_and_a_failing_status(self, spark, tmp_path, capsys):
         assert main(["etl", str(tmp_path), str(tmp_path / "export")]) == 1
         assert "source shop_orders is missing" in capsys.readouterr().err
+        assert main(["refresh", str(tmp_path)]) == 1
+        assert "lacks 17 of its tables" in capsys.readouterr().err

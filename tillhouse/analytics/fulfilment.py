@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import elapsed_hours
-from tillhouse.functions.labels import delay_band
+from tillhouse.functions.labels import delay_band, is_low_score, is_valid_score
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.grouping import sum_by
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
 
-HIGHEST_LOW_SCORE = 2
 DELIVERY_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 # The estimated quantiles are off by at most one rank in this many.
@@ -64,12 +63,12 @@ def review_impact(sources: Sources) -> DataFrame:
     score = F.col("review_score")
     reviewed = (
         sources["order_reviews"]
-        .where(score.between(1, 5))
+        .where(is_valid_score(score))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("reviews"),
             F.sum(score).alias("score_sum"),
-            F.count_if(score <= HIGHEST_LOW_SCORE).alias("low_scores"),
+            F.count_if(is_low_score(score)).alias("low_scores"),
         )
     )
     band = delay_band(F.col("delivery_days") - F.col("estimated_days"))

@@ -22,6 +22,20 @@ def campaign_kpis(sources: Sources) -> DataFrame:
     return _campaigns(sources).select("campaign_id", "days", "total_spend", *rates)
 
 
+def channel_performance(sources: Sources) -> DataFrame:
+    """Spend and results by channel and campaign type, with rates weighted by the campaigns' size.
+
+    Only campaigns with a positive spend and known results count, so that each rate's two sides
+    cover the same campaigns.
+    """
+    keys, figures = ["channel", "campaign_type"], ["campaigns", "total_spend", "revenue", "conversions"]
+    measurable = _campaigns(sources).where("total_spend > 0").dropna(subset=["revenue", "conversions"])
+    spend = F.col("total_spend")
+    return sum_by(measurable.withColumn("campaigns", F.lit(1)), keys, figures).withColumns(
+        {"roas": ratio(F.col("revenue"), spend), "cpa": ratio(spend, F.col("conversions"))}
+    )
+
+
 def acquisition_cost(sources: Sources) -> DataFrame:
     """Per month, the whole spend of the campaigns that start in it over its new accounts."""
     star = SourceStar(sources)

@@ -1,15 +1,17 @@
-"""Payments: whether they cover what was billed."""
+"""Payments: how customers pay, and whether that covers what was billed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.columns import TOTAL
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.grouping import stack, sum_by
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
+from tillhouse.star.model import Star
+from tillhouse.star.slicers import IN_CALENDAR
 
 
 def reconcile_payments(sources: Sources) -> DataFrame:
@@ -42,3 +44,19 @@ def reconcile_payments(sources: Sources) -> DataFrame:
             outcome.alias("outcome"),
         )
     )
+
+
+def method_mix(star: Star) -> DataFrame:
+    """Each payment method's takings in each year, their share of it, and its mean installments."""
+    columns = ["year", "payment_method", "payment_value", "installments"]
+    value, installments = F.col("payment_value"), F.col("installments")
+    methods = (
+        star.rows("fact_payments", columns, IN_CALENDAR)
+        .groupBy("year", "payment_method")
+        .agg(
+            F.count("*").alias("payments"),
+            F.avg(F.when(installments > 0, installments)).alias("avg_installments"),
+            F.sum(value).cast(TOTAL).alias("payment_value"),
+        )
+    )
+    return methods.withColumn("value_share", ratio(value, F.sum(value).over(Window.partitionBy("year"))))

@@ -1,10 +1,11 @@
-"""Products: typical prices, revenue classes, bundles and how they are reviewed."""
+"""Products: typical prices, revenue classes, bundles, reviews and reasons for return."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import is_low_score, is_valid_score
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.numbering import running_sums
@@ -74,3 +75,31 @@ def bundles(sources: Sources, min_baskets: int = 5, max_size: int = 4) -> DataFr
         "basket_count",
         "lift",
     )
+
+
+def review_summary(star: Star) -> DataFrame:
+    """How each known product is reviewed. Scores off the scale are left out."""
+    score = F.col("review_score")
+    reviewed = (
+        star.rows("fact_reviews", ["product_sk", "review_score", "review_length"])
+        .where(is_valid_score(score))
+        .groupBy("product_sk")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_if(F.col("review_length") > 0).alias("written_reviews"),
+            F.avg(score).alias("avg_score"),
+            F.avg(is_low_score(score).cast("int")).alias("low_score_share"),
+        )
+    )
+    products = star.members("dim_product", ["product_id", "sku"])
+    return products.join(reviewed, "product_sk").drop("product_sk")
+
+
+def return_reasons(star: Star) -> DataFrame:
+    """Why each category's products come back, what that costs, and how soon it happens."""
+    returned = star.rows("fact_returns", ["category", "reason", "refund_amount", "days_to_return"])
+    return returned.groupBy("category", "reason").agg(
+        F.count("*").alias("returned_lines"),
+        F.sum("refund_amount").alias("refund_amount"),
+        F.avg("days_to_return").alias("avg_days_to_return"),
+    )

@@ -72,6 +72,16 @@ def frequent_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.bundles(Sources(spark, data_dir))
 
 
+def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's number of reviews, mean score and share of complaints."""
+    return products.review_summary(source_star(spark, data_dir))
+
+
+def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned lines, refunds and days to return, by category and reason."""
+    return products.return_reasons(source_star(spark, data_dir))
+
+
 def stock_ledger_reconcile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +110,11 @@ def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.campaign_kpis(Sources(spark, data_dir))
 
 
+def marketing_channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return on spend and cost per acquisition by channel and campaign type, to divide a budget."""
+    return marketing.channel_performance(Sources(spark, data_dir))
+
+
 def customer_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketing spend per newly won account in each month."""
     return marketing.acquisition_cost(Sources(spark, data_dir))
@@ -128,3 +143,8 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payments against its prices and freight."""
     return payments.reconcile_payments(Sources(spark, data_dir))
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's takings divide among the payment methods."""
+    return payments.method_mix(source_star(spark, data_dir))

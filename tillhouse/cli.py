@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboards.model_import import import_model
@@ -26,7 +27,8 @@ from tillhouse.plans.transfer import send_star
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
 from tillhouse.registry import all_queries
-from tillhouse.reporting.refresh import refresh_summaries
+from tillhouse.reporting.refresh import refresh_reporting_layer
+from tillhouse.reporting.views import register_views
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULT_SETTINGS, Period, Settings
 from tillhouse.sources.jdbc import Database, TransferError
@@ -37,6 +39,16 @@ from tillhouse.star.storage import open_star
 
 PASSWORD_VARIABLE = "TILLHOUSE_JDBC_PASSWORD"
 
+# Failures that the input or the request causes, for which a stack trace is no help.
+_USER_ERRORS = (
+    SourceError,
+    ConstraintError,
+    TransferError,
+    ValueError,
+    AnalysisException,
+    IllegalArgumentException,
+)
+
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -52,13 +64,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = args.command(build_session(), args)
-    except (SourceError, ConstraintError, TransferError, ValueError) as error:
-        print(f"tillhouse: {error}", file=sys.stderr)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)
+    except _USER_ERRORS as error:
+        print(f"tillhouse: {str(error).strip()}", *getattr(error, "__notes__", ()), sep="\n", file=sys.stderr)
         return 1
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
     return 0
 
 
@@ -83,7 +95,7 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the thirteen summary tables."""
     warehouse = _warehouse(spark, args)
-    return row_counts(refresh_summaries(open_star(warehouse), warehouse))
+    return row_counts(refresh_reporting_layer(open_star(warehouse), warehouse))
 
 
 def _model(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,6 +118,17 @@ def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
     return cells.orderBy(*cells.columns)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL on the warehouse's tables, summaries and views."""
+    warehouse = _warehouse(spark, args)
+    star = open_star(warehouse)
+    for name in warehouse.table_names():
+        table = star.tables[name] if name in star.tables else warehouse.read(name)
+        table.createOrReplaceTempView(name)
+    register_views(star)
+    return spark.sql(args.statement)
+
+
 def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the star into a relational database."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
@@ -171,6 +194,7 @@ def _parser() -> ArgumentParser:
     add("validate", _validate).add_argument("report_dir")
     add("refresh", _refresh)
     add("model", _model)
+    add("sql", _sql).add_argument("statement")
 
     dashboards = add("dashboards", _dashboards)
     for page in PAGES:

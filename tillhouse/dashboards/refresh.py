@@ -13,19 +13,12 @@ from tillhouse.dashboards.visuals import Visual
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES
 from tillhouse.parallel import for_each
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.model import Star
+from tillhouse.star.model import ATTRIBUTES, Star
 from tillhouse.star.slicers import Slicers
 
 # What the visuals' measures read of the sales fact.
-_MEASURED_COLUMNS = (
-    "order_id",
-    "date_sk",
-    "customer_id",
-    "quantity",
-    "gross_sales",
-    "net_sales",
-    "profit",
-)
+_KEYS = ("order_id", "date_sk", "customer_id")
+_AMOUNTS = ("quantity", "gross_sales", "net_sales", "profit")
 
 
 def refresh_dashboards(
@@ -34,13 +27,15 @@ def refresh_dashboards(
     """Replace `<page>_<visual>` and `<page>_slicer_<attribute>`, sorted for display.
 
     `selections` gives slicers by page name; any other page keeps its saved ones. The dimensions are
-    joined to the sales once, and all the visuals read that extract.
+    joined to the sales once and the lines summed by order once, for all the visuals together.
     """
     chosen = {name: page.saved for name, page in PAGES.items()}
     if unknown := set(selections or ()) - set(chosen):
         raise ValueError(f"unknown pages: {', '.join(sorted(unknown))}")
     chosen.update(selections or {})
-    star = star.with_extract("fact_sales", _extract_columns(chosen))
+    columns = _extract_columns(chosen)
+    of_customer = [name for name in columns if name in ATTRIBUTES["dim_customer"]]
+    star = star.with_extract("fact_sales", columns).with_order_totals(of_customer, _AMOUNTS)
 
     datasets = {}
     for name, page in PAGES.items():
@@ -52,7 +47,7 @@ def refresh_dashboards(
 
 
 def _extract_columns(chosen: Mapping[str, Slicers]) -> list[str]:
-    columns = set(_MEASURED_COLUMNS)
+    columns = {*_KEYS, *_AMOUNTS}
     for name, page in PAGES.items():
         columns.update(chosen[name].choices)
         for visual in page.visuals.values():

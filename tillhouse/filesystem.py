@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,11 +27,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a new UTF-8 file. Fails rather than replace an existing one."""
+def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether `path`, or one of the files directly in it, has more than `size` bytes."""
+    system, location = hadoop_path(spark, path)
+    return any(entry.getLen() > size for entry in system.listStatus(location))
+
+
+def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
+    """Write a small UTF-8 file. Unless told to `replace` it, an existing one is an error."""
     system, location = hadoop_path(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, replace)) as stream:
         stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file."""
+    system, location = hadoop_path(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")

@@ -37,6 +37,16 @@ def reorder_status(stock: Column, reorder_level: Column) -> Column:
     return _stock_status(stock, stock <= reorder_level, REORDER)
 
 
+def is_valid_score(score: Column) -> Column:
+    """Whether a review score is on the scale of one to five stars."""
+    return score.between(1, 5)
+
+
+def is_low_score(score: Column) -> Column:
+    """Whether a valid review score is a complaint: one or two stars."""
+    return score <= 2
+
+
 def delay_band(days_late: Column) -> Column:
     """How far behind its estimate a delivery was."""
     return (

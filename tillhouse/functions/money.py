@@ -35,9 +35,14 @@ def relative_change(current: Column, earlier: Column) -> Column:
     return ratio(or_zero(current) - earlier, earlier)
 
 
+def extended(unit_amount: Column, quantity: Column) -> Column:
+    """A unit amount times a quantity. Decimal products are slow, so single units skip theirs."""
+    return F.when(quantity == 1, unit_amount.cast(AMOUNT)).otherwise((unit_amount * quantity).cast(AMOUNT))
+
+
 def line_profit(net_sales: Column, quantity: Column, unit_cost: Column) -> Column:
     """Revenue less the cost of the units, null if either is unknown."""
-    return (net_sales - (quantity * unit_cost).cast(AMOUNT)).cast(AMOUNT)
+    return (net_sales - extended(unit_cost, quantity)).cast(AMOUNT)
 
 
 def line_margin(profit: Column, net_sales: Column) -> Column:

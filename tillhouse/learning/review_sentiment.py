@@ -10,9 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import is_low_score, is_valid_score
 from tillhouse.workspace import materialize
 
-LOWEST_POSITIVE_SCORE = 3
 HASH_BUCKETS = 2**16
 MAX_ITERATIONS = 20
 
@@ -25,12 +25,12 @@ _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the reviews created before `cutoff`, and give each later one its chance of praise."""
     usable = materialize(
-        reviews.where(F.col("review_score").between(1, 5))
+        reviews.where(is_valid_score(F.col("review_score")))
         .select(
             "review_id",
             "order_id",
             F.col("review_comment_message").alias("message"),
-            (F.col("review_score") >= LOWEST_POSITIVE_SCORE).alias("is_positive"),
+            (~is_low_score(F.col("review_score"))).alias("is_positive"),
             (F.col("review_creation_date").cast("date") < cutoff).alias("is_training"),
         )
         .dropna()

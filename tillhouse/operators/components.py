@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not graph.isEmpty():
         merges.append(_leaders(graph, seed=len(merges)))
-        graph = _contract(graph, merges[-1])
+        graph = _between_leaders(graph, merges[-1])
 
     labels = merges.pop() if merges else graph.toDF("node", "component")
     for merge in reversed(merges):
@@ -54,7 +54,7 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(graph: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain between different leaders."""
     return materialize(
         graph.join(leaders.toDF("node", "one_end"), "node")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.joins import join_groups
 from tillhouse.operators.numbering import surrogate_key
 from tillhouse.workspace import materialize
 
@@ -22,6 +23,8 @@ BULK_BASKET_ITEMS = 100
 # The low bits of an item's code, which say in which of the bulk baskets it is.
 _BULK_BITS = 16
 
+_RUN_ITEMS = 32
+
 
 def frequent_itemsets(
     contents: DataFrame, min_baskets: int, max_size: int, bulk_items: int = BULK_BASKET_ITEMS
@@ -72,18 +75,22 @@ def _coded_items(contents: DataFrame, bulk: list, min_baskets: int) -> DataFrame
 
 
 def _descend(branches: DataFrame) -> DataFrame:
-    """Merge equal branches, then move each item in turn from the tail to the prefix."""
+    """Merge equal branches, then move each item in turn from the tail to the prefix.
+
+    The merging shuffle also deals a long tail out to several tasks, each taking a run of its items.
+    """
     merged = (
         branches.where(F.size("tail") > 1)
-        .groupBy("prefix", "tail")
+        .selectExpr("*", f"explode(sequence(1, size(tail) - 1, {_RUN_ITEMS})) AS start")
+        .groupBy("prefix", "tail", "start")
         .agg(F.sum("baskets").alias("baskets"))
     )
     return (
         materialize(merged)
-        .selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) AS (taken, code)")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN_ITEMS}, size(tail)) - 1)) AS taken")
         .selectExpr(
-            "array_append(prefix, code) AS prefix",
-            "slice(tail, taken + 2, size(tail)) AS tail",
+            "array_append(prefix, element_at(tail, taken)) AS prefix",
+            "slice(tail, taken + 1, size(tail)) AS tail",
             "baskets",
         )
     )
@@ -103,9 +110,8 @@ def _frequent_extensions(branches: DataFrame, min_baskets: int) -> DataFrame:
 def _prune(branches: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep in each tail only the items that are frequent together with its prefix."""
     viable = frequent.groupBy("prefix").agg(F.collect_list("code").alias("viable"))
-    return branches.join(viable.where(F.size("viable") > 1), "prefix").withColumn(
-        "tail", F.sort_array(F.array_intersect("tail", "viable"))
-    )
+    growing = join_groups(branches.where("size(tail) > 1"), viable.where("size(viable) > 1"), ["prefix"])
+    return growing.withColumn("tail", F.sort_array(F.array_intersect("tail", "viable")))
 
 
 def _decode(found: DataFrame, items: DataFrame, basket_total: int) -> DataFrame:

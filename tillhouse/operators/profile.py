@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.columns import DOUBLE, TEXT
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.grouping import stack
 
@@ -41,44 +42,66 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column: rows, nulls, exact distinct values and, for text, characters.
+def value_counts(tables: Mapping[str, DataFrame], kind: str = TEXT) -> DataFrame:
+    """The `row_count` of each `value`, cast to `kind`, by `table_name` and `column_name`.
 
-    Equal values are counted together before the shuffle, and the column's name is attached after.
+    All tables share one shuffle, in which a small number stands for the two names.
     """
-    fields = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
     cells, offset = [], 0
     for rows in tables.values():
-        values = F.array(*(_as_text(name, kind) for name, kind in rows.dtypes))
-        exploded = rows.select(F.posexplode(values).alias("field", "value"))
-        cells.append(exploded.withColumn("field", F.col("field") + offset))
+        # Adding zero turns -0.0 into 0.0, which is the same number.
+        values = (f"`{name}` + 0" if type_ == DOUBLE else f"`{name}`" for name, type_ in rows.dtypes)
+        array = ", ".join(f"CAST({value} AS {kind})" for value in values)
+        exploded = rows.selectExpr(f"posexplode(array({array})) AS (position, value)")
+        cells.append(exploded.selectExpr(f"position + {offset} AS field", "value"))
         offset += len(rows.columns)
 
-    measured = (
-        stack(cells)
-        .groupBy("field", "value")
-        .count()
-        .groupBy("field")
+    counted = stack(cells).groupBy("field", "value").agg(F.count("*").alias("row_count"))
+    named = counted.withColumn("field", F.get(_fields(tables), "field"))
+    return named.select("field.table_name", "field.column_name", "value", "row_count")
+
+
+def unmatched_values(
+    children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], kind: str = TEXT
+) -> DataFrame:
+    """The `value_counts` of the non-null values that their parent lacks.
+
+    `parents` has, under each column name of the children, a table of one column.
+    """
+    known = stack(
+        rows.select(F.lit(column).alias("column_name"), rows[0].cast(kind).alias("value"))
+        for column, rows in parents.items()
+    )
+    used = value_counts(children, kind).where(F.col("value").isNotNull())
+    return used.join(known, ["column_name", "value"], "left_anti").select(*used.columns)
+
+
+def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column: rows, nulls, exact distinct values and, for text, characters."""
+    field, count = ["table_name", "column_name"], F.col("row_count")
+    one_row_per_field = (
+        value_counts(tables)
+        .groupBy(*field)
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), count)).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * F.col("count")).alias("total_chars"),
+            F.sum(F.length("value") * count).alias("total_chars"),
         )
     )
-    described = measured.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([list(field) for field in fields])).alias("field", "about")
-    )
-    table, column, kind = (F.col("about")[part] for part in range(3))
-    return described.join(F.broadcast(measured), "field", "left").select(
-        table.alias("table_name"),
-        column.alias("column_name"),
+    declared = one_row_per_field.sparkSession.range(1, numPartitions=1).select(F.inline(_fields(tables)))
+    return declared.join(F.broadcast(one_row_per_field), field, "left").select(
+        *field,
         *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
-        F.when(kind == "string", or_zero("total_chars")).alias("total_chars"),
+        F.when(F.col("kind") == TEXT, or_zero("total_chars")).alias("total_chars"),
     )
 
 
-def _as_text(name: str, kind: str):
-    # Adding zero turns -0.0 into 0.0, which is the same number.
-    value = F.col(name) + 0.0 if kind in ("float", "double") else F.col(name)
-    return value.cast("string")
+def _fields(tables: Mapping[str, DataFrame]) -> Column:
+    """A constant array that describes the tables' columns, in order."""
+    fields = ", ".join(
+        f"struct({table!r} AS table_name, {name!r} AS column_name, {kind!r} AS kind)"
+        for table, rows in tables.items()
+        for name, kind in rows.dtypes
+    )
+    return F.expr(f"array({fields})")

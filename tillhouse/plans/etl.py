@@ -10,8 +10,9 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.grouping import stack
 from tillhouse.quality.reports import write_quality_report
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
+from tillhouse.sources.completion import replacing_tables, require_complete
 from tillhouse.sources.csv_files import csv_path, export_csv, extract_csv, read_csv
-from tillhouse.star.facts import build_star
+from tillhouse.star.facts import Tables, build_star
 from tillhouse.star.schema import TABLES
 
 # The column of each fact whose sum ties the export back to the sources.
@@ -40,13 +41,20 @@ def run_etl(
     the job is simply run again.
     """
     star = build_star(extract_csv(spark, source_dir, settings=settings))
-    write_quality_report(star, report_dir or f"{export_dir}/reports")
-    export_csv(spark, star, export_dir)
+    write_quality_report(star, report_dir or f"{export_dir.rstrip('/')}/reports")
+    export_star(spark, star, export_dir)
     return export_totals(spark, export_dir)
 
 
+def export_star(spark: SparkSession, star: Tables, export_dir: str) -> None:
+    """Replace the export with the seventeen tables as headed CSV."""
+    with replacing_tables(spark, export_dir):
+        export_csv(spark, star, export_dir)
+
+
 def read_export(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
     """The seventeen exported tables, with their declared types."""
+    require_complete(spark, export_dir, (f"{name}.csv" for name in TABLES))
     return {
         name: read_csv(spark, csv_path(export_dir, name), table.columns)
         for name, table in TABLES.items()

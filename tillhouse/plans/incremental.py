@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.columns import INT, LONG, TOTAL, empty_table
 from tillhouse.functions.dates import key_to_date
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.history import dates_touched, not_yet_seen
+from tillhouse.operators.history import not_yet_seen
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.manifest import MANIFEST
 from tillhouse.sources.tables import Sources
@@ -50,7 +50,7 @@ class IncrementalSummary:
         totals = self._order_totals(items).sortWithinPartitions("date_sk")
         arrived = self._orders.append(batch, totals)
         order = ["order_id", *self._cell]
-        earlier = self._orders.rows(before=batch).where(dates_touched(arrived))
+        earlier = self._orders.rows_dated_like(arrived, before=batch)
         contributions = [
             self._summary.current(self._cell, before=batch),
             arrived.withColumn("last_batch", F.lit(batch)),

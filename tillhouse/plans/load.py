@@ -12,7 +12,9 @@ from tillhouse.operators.joins import join_groups
 from tillhouse.parallel import for_each
 from tillhouse.plans.etl import read_export
 from tillhouse.quality.constraints import foreign_key_violations, key_violations, require_valid_keys
+from tillhouse.sources.completion import replacing_tables
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.facts import Tables
 from tillhouse.star.model import YEAR_PARTITION
 from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
 from tillhouse.star.storage import read_table, write_table
@@ -36,25 +38,10 @@ def load_warehouse(export_dir: str, warehouse: Warehouse) -> None:
 
     with scratch_scope(spark):
         facts = for_each(spark, FACTS, lambda name: materialize(exported[name]))
-        warehouse.unregister(TABLES)
-        dimensions = for_each(
-            spark, DIMENSIONS, lambda name: write_table(warehouse, name, exported[name])
-        )
-
-        # Finding the bad keys first means that the wide fact rows are joined only to those few, and
-        # only for the rules that are broken at all, rather than to every dimension.
-        bad_keys = materialize(
-            key_violations(facts).unionByName(foreign_key_violations({**dimensions, **facts}))
-        )
-        broken = sorted(bad_keys.select("table_name", "column_name", "rule").distinct().collect())
-        checked = {name: _with_broken_rules(name, facts[name], bad_keys, broken) for name in FACTS}
-
-        def write(name: str) -> DataFrame:
-            if name == QUARANTINE:
-                return warehouse.write(name, stack(map(_rejected, checked, checked.values())))
-            return write_table(warehouse, name, checked[name].where(F.col(_RULES) == ""))
-
-        for_each(spark, [*FACTS, QUARANTINE], write)
+        with replacing_tables(spark, warehouse.folder):
+            warehouse.unregister(TABLES)
+            loaded = for_each(spark, DIMENSIONS, lambda name: write_table(warehouse, name, exported[name]))
+            _load_facts(facts, loaded, warehouse)
 
 
 def load_outcome(warehouse: Warehouse) -> DataFrame:
@@ -70,6 +57,25 @@ def load_outcome(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
+def _load_facts(facts: Tables, dimensions: Tables, warehouse: Warehouse) -> None:
+    """Write the facts and the quarantine.
+
+    The bad keys are found first. The wide fact rows are then joined only to those few, and only for
+    the rules that are broken at all, rather than to every dimension.
+    """
+    findings = [key_violations(facts), foreign_key_violations({**dimensions, **facts})]
+    bad_keys = materialize(stack(findings))
+    broken = sorted(bad_keys.select("table_name", "column_name", "rule").distinct().collect())
+    checked = {name: _with_broken_rules(name, facts[name], bad_keys, broken) for name in FACTS}
+
+    def write(name: str) -> DataFrame:
+        if name == QUARANTINE:
+            return warehouse.write(name, stack(_rejected(*fact) for fact in checked.items()))
+        return write_table(warehouse, name, checked[name].where(F.col(_RULES) == ""))
+
+    for_each(warehouse.spark, [*FACTS, QUARANTINE], write)
+
+
 def _with_broken_rules(
     name: str, rows: DataFrame, bad_keys: DataFrame, broken: Sequence[Row]
 ) -> DataFrame:

@@ -13,12 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.plans.etl import export_star
 from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.load import load_outcome, load_warehouse
 from tillhouse.plans.product_dimension import ProductDimension
 from tillhouse.plans.recost import CostedSales, latest_costs
 from tillhouse.plans.transfer import import_star, send_star
-from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.jdbc import Database, embedded_database
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def warehouse_load(
     """Export the star and load it into a warehouse; count the fact rows loaded and rejected."""
     folder = output_dir or scratch_folder(spark, "load")
     with scratch_scope(spark):
-        export_csv(spark, build_star(Sources(spark, data_dir)), f"{folder}/export")
+        export_star(spark, build_star(Sources(spark, data_dir)), f"{folder}/export")
     warehouse = Warehouse(spark, f"{folder}/warehouse", database)
     load_warehouse(f"{folder}/export", warehouse)
     return load_outcome(warehouse)

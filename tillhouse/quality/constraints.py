@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.columns import LONG
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.profile import unmatched_values, value_counts
 from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
 
 PRIMARY_KEY = "primary key"
 UNIQUE = "unique"
 FOREIGN_KEY = "foreign key"
 
-_FINDING = ("table_name", "column_name", "rule", "key_value")
-
 
 class ConstraintError(RuntimeError):
     """A key that other tables rely on is missing or repeats."""
@@ -23,50 +23,30 @@ class ConstraintError(RuntimeError):
 
 def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The primary and natural keys of the given star tables that repeat or are null."""
-
-    def keys(name: str) -> DataFrame:
-        table = TABLES[name]
-        checks = [f"('{table.key}', '{PRIMARY_KEY}', string({table.key}))"]
-        if table.natural_key:
-            first, *others = table.natural_key
-            text = f"string({first})" + "".join(f" || nvl('|' || {part}, '')" for part in others)
-            checks.append(f"('{', '.join(table.natural_key)}', '{UNIQUE}', {text})")
-        return tables[name].selectExpr(f"'{name}'", f"inline(array({', '.join(checks)}))").toDF(*_FINDING)
-
-    counted = stack(map(keys, tables)).groupBy(*_FINDING).agg(F.count("*").alias("row_count"))
-    return counted.where("row_count > 1 OR key_value IS NULL")
+    primary = {name: rows.select(TABLES[name].key) for name, rows in tables.items()}
+    natural = {name: rows.select(_natural_key(name)) for name, rows in tables.items() if name in DIMENSIONS}
+    counted = [_findings(value_counts(primary, LONG), PRIMARY_KEY)]
+    if natural:
+        counted.append(_findings(value_counts(natural), UNIQUE))
+    return stack(counted).where("row_count > 1 OR key_value IS NULL")
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The non-null keys in the facts among `tables` that their dimension does not hold.
+    """The non-null keys in a whole star's facts that their dimension does not hold.
 
     Each fact is read once and reduced to its distinct keys before they are looked up.
     """
-
-    def pointers(name: str) -> DataFrame:
-        keys = (DIMENSIONS[dimension].key for dimension in FACTS[name].dimensions)
-        pairs = ", ".join(f"'{key}', bigint({key})" for key in keys)
-        return tables[name].selectExpr(f"'{name}' table_name", f"explode(map({pairs})) (column_name, id)")
-
-    used = (
-        stack(pointers(name) for name in tables if name in FACTS)
-        .dropna()
-        .groupBy("table_name", "column_name", "id")
-        .agg(F.count("*").alias("row_count"))
-    )
-    members = stack(
-        tables[name].selectExpr(f"'{table.key}' AS column_name", f"bigint({table.key}) AS id")
-        for name, table in DIMENSIONS.items()
-        if name in tables
-    )
-    return used.join(members, ["column_name", "id"], "left_anti").selectExpr(
-        "table_name", "column_name", f"'{FOREIGN_KEY}' AS rule", "string(id) AS key_value", "row_count"
-    )
+    pointers = {
+        name: tables[name].select(*(DIMENSIONS[dimension].key for dimension in fact.dimensions))
+        for name, fact in FACTS.items()
+    }
+    members = {table.key: tables[name].select(table.key) for name, table in DIMENSIONS.items()}
+    return _findings(unmatched_values(pointers, members, LONG), FOREIGN_KEY)
 
 
 def require_valid_keys(tables: Mapping[str, DataFrame]) -> None:
     """Fail if a primary or natural key of the given star tables repeats or is null."""
-    if found := key_violations(tables).first():
+    if found := _first(key_violations(tables)):
         raise ConstraintError(
             f"{found.table_name} breaks the {found.rule} rule on {found.column_name}: "
             f"{found.row_count} rows hold {found.key_value!r}"
@@ -75,9 +55,21 @@ def require_valid_keys(tables: Mapping[str, DataFrame]) -> None:
 
 def require_unique(keys: Mapping[str, DataFrame]) -> None:
     """Fail if a value repeats in any of the named one-column tables."""
-    values = stack(
-        rows.select(F.lit(name).alias("table_name"), rows[0].cast("string").alias("key_value"))
-        for name, rows in keys.items()
-    )
-    if found := values.dropna().groupBy(*values.columns).count().where("count > 1").first():
-        raise ConstraintError(f"{found.table_name} holds the key {found.key_value!r} more than once")
+    if found := _first(value_counts(keys).where("row_count > 1 AND value IS NOT NULL")):
+        raise ConstraintError(f"{found.table_name} holds the key {found.value!r} more than once")
+
+
+def _natural_key(dimension: str) -> Column:
+    """The key as one text. Only its first part must be filled."""
+    parts = DIMENSIONS[dimension].natural_key
+    return F.when(F.isnotnull(parts[0]), F.concat_ws("|", *parts)).alias(", ".join(parts))
+
+
+def _findings(counts: DataFrame, rule: str) -> DataFrame:
+    key_value = F.col("value").cast("string").alias("key_value")
+    return counts.select("table_name", "column_name", F.lit(rule).alias("rule"), key_value, "row_count")
+
+
+def _first(findings: DataFrame) -> Row | None:
+    # Ordering makes the message repeatable, and has all tasks search at once.
+    return findings.orderBy(*findings.columns).first()

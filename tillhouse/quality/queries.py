@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import cleaning, source_audits
+from tillhouse.quality import cleaning, plausibility, source_audits
 from tillhouse.quality.constraints import foreign_key_violations, key_violations
 from tillhouse.quality.reports import write_quality_report
 from tillhouse.quality.validation import validate
@@ -45,6 +45,21 @@ def column_fit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.oversized_values(Sources(spark, data_dir))
 
 
+def price_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose price is not positive, or is far off their product's median."""
+    return plausibility.price_outliers(Sources(spark, data_dir))
+
+
+def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose recorded steps are out of order, which distorts the delivery figures."""
+    return plausibility.steps_out_of_order(Sources(spark, data_dir))
+
+
+def stock_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock counts that skip a month, or do not open with what the month before closed with."""
+    return plausibility.stock_breaks(Sources(spark, data_dir))
+
+
 def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and list every key that breaks a primary, unique or foreign key rule."""
     tables = build_star(Sources(spark, data_dir))

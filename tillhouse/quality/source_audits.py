@@ -10,23 +10,30 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import NO_DATE, date_key, key_within, shift_years
 from tillhouse.functions.money import convert
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.profile import unmatched_values
 from tillhouse.sources.manifest import MANIFEST
 from tillhouse.sources.tables import Sources
 from tillhouse.workspace import materialize
 
-# Each table's columns that point to another table, with the column that they point to.
+# Each table's columns that point to another table.
+POINTERS = {
+    "shop_orders": ("customer_id",),
+    "order_items": ("order_id", "product_id", "seller_id"),
+    "order_payments": ("order_id",),
+    "order_reviews": ("order_id",),
+    "product_master": ("product_category_name",),
+    "sellers": ("seller_zip_code_prefix",),
+    "inventory_snapshots": ("product_id",),
+}
+
+# The table and column that each of them points to.
 PARENTS = {
-    "shop_orders": {"customer_id": "customer_profiles.customer_id"},
-    "order_items": {
-        "order_id": "shop_orders.order_id",
-        "product_id": "product_master.product_id",
-        "seller_id": "sellers.seller_id",
-    },
-    "order_payments": {"order_id": "shop_orders.order_id"},
-    "order_reviews": {"order_id": "shop_orders.order_id"},
-    "product_master": {"product_category_name": "category_translation.product_category_name"},
-    "sellers": {"seller_zip_code_prefix": "geolocation.geolocation_zip_code_prefix"},
-    "inventory_snapshots": {"product_id": "product_master.product_id"},
+    "customer_id": ("customer_profiles", "customer_id"),
+    "order_id": ("shop_orders", "order_id"),
+    "product_id": ("product_master", "product_id"),
+    "seller_id": ("sellers", "seller_id"),
+    "product_category_name": ("category_translation", "product_category_name"),
+    "seller_zip_code_prefix": ("geolocation", "geolocation_zip_code_prefix"),
 }
 
 # The sources whose key is audited. Geolocation points have no key beyond their position.
@@ -83,37 +90,21 @@ def dangling_references(sources: Sources) -> DataFrame:
 def repeated_keys(sources: Sources, names: Iterable[str] = KEYED_SOURCES) -> DataFrame:
     """The keys that repeat or are incomplete. One distinct row means copies, more mean a conflict.
 
-    Only the keys are shuffled at first. Whole rows are compared just for the keys found at fault.
+    At first only a hash of each key is shuffled. Keys and whole rows are then compared exactly, but
+    just for the hashes under suspicion.
     """
-
-    def keyed(name: str) -> DataFrame:
-        rows, parts = sources[name], [f"string({column})" for column in MANIFEST[name].key]
-        labels = ", ".join(f"nvl({part}, '<null>')" for part in parts)
-        values = ", ".join(f"string(`{column}`)" for column in rows.columns)
-        return rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"concat_ws('|', {labels}) AS key_value",
-            " OR ".join(f"{part} IS NULL" for part in parts) + " AS has_null",
-            f"array({values}) AS whole_row",
-        )
-
     key = ["table_name", "key_value"]
-    rows = stack(map(keyed, names))
-    suspects = materialize(
-        rows.groupBy(*key)
-        .agg(((F.count("*") > 1) | F.bool_or("has_null")).alias("at_fault"))
-        .where("at_fault")
-    )
+    rows = stack(_keyed(name, sources[name]) for name in names).withColumn("key_hash", F.xxhash64(*key))
+    has_null, at_fault = F.bool_or("has_null").alias("has_null"), "row_count > 1 OR has_null"
+    hashes = rows.groupBy("key_hash").agg(F.count("*").alias("row_count"), has_null)
+    suspects = materialize(hashes.where(at_fault).select("key_hash"))
     return (
-        rows.join(suspects, key, "left_semi")
+        rows.join(suspects, "key_hash", "left_semi")
         .groupBy(*key, "has_null", "whole_row")
         .count()
         .groupBy(*key)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.bool_or("has_null").alias("has_null"),
-        )
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"), has_null)
+        .where(at_fault)
     )
 
 
@@ -138,6 +129,16 @@ def oversized_values(sources: Sources) -> DataFrame:
     return found.select("table_name", "column_name", "row_key", "value").distinct()
 
 
+def _keyed(name: str, rows: DataFrame) -> DataFrame:
+    parts = F.array(*(F.col(column).cast("string") for column in MANIFEST[name].key))
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.array_join(parts, "|", "<null>").alias("key_value"),
+        F.expr(" OR ".join(f"{column} IS NULL" for column in MANIFEST[name].key)).alias("has_null"),
+        F.expr(f"array({', '.join(f'string(`{column}`)' for column in rows.columns)})").alias("whole_row"),
+    )
+
+
 def _by_column(values: Mapping[str, Column], name: str) -> Column:
     """One row per entry: `column_name`, and the value as text under `name`."""
     entries = (
@@ -148,26 +149,13 @@ def _by_column(values: Mapping[str, Column], name: str) -> Column:
 
 
 def _orphans(sources: Sources) -> DataFrame:
-    def pointers(name: str) -> DataFrame:
-        links = ", ".join(
-            f"struct('{column}' column_name, '{parent}' parent, {column} missing_value)"
-            for column, parent in PARENTS[name].items()
-        )
-        return sources[name].selectExpr(f"'{name}' AS table_name", f"inline(array({links}))")
+    def values(table: str, column: str) -> DataFrame:
+        rows = sources[table].select(column)
+        return rows if MANIFEST[table].key == (column,) else rows.distinct()
 
-    def parent_values(parent: str) -> DataFrame:
-        table, column = parent.split(".")
-        values = sources[table].selectExpr(f"'{parent}' AS parent", f"{column} AS missing_value")
-        return values if MANIFEST[table].key == (column,) else values.distinct()
-
-    used = stack(map(pointers, PARENTS)).dropna()
-    parents = sorted({parent for links in PARENTS.values() for parent in links.values()})
-    return (
-        used.groupBy(*used.columns)
-        .agg(F.count("*").alias("row_count"))
-        .join(stack(map(parent_values, parents)), ["parent", "missing_value"], "left_anti")
-        .select("table_name", "column_name", "missing_value", "row_count")
-    )
+    children = {name: sources[name].select(*columns) for name, columns in POINTERS.items()}
+    parents = {column: values(*parent) for column, parent in PARENTS.items()}
+    return unmatched_values(children, parents).withColumnRenamed("value", "missing_value")
 
 
 def _dates_off_calendar(sources: Sources) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import NO_DATE
@@ -13,6 +15,8 @@ from tillhouse.sources.json_report import write_report
 from tillhouse.star.model import StoredStar
 from tillhouse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _FIGURES = (
     "sales_rows",
     "total_net_sales",
@@ -50,9 +54,9 @@ def control_totals(star: StoredStar) -> DataFrame:
 def validate(star: StoredStar, report_dir: str) -> DataFrame:
     """Report the row counts, in name order, and the control totals. Returns the totals."""
     totals = materialize(control_totals(star))
-    body = {
-        "row_counts": dict(sorted(object_counts(star).collect())),
-        "control_totals": totals.first().asDict(),
-    }
+    counts = dict(sorted(object_counts(star).collect()))
+    for name, rows in counts.items():
+        log.info("%-26s %15d rows", name, rows)
+    body = {"row_counts": counts, "control_totals": totals.first().asDict()}
     write_report(star.spark, report_dir, "validation_report", body)
     return totals

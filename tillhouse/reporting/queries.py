@@ -35,24 +35,22 @@ def customer_profile_value(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each buyer's actual and expected value, as `vw_customer_profile_value` and `mv_customer_ltv`."""
-    star = source_star(spark, data_dir)
-    refresh.refresh_summary(star, Warehouse(spark, output_dir), "mv_customer_ltv")
+    star = source_star(spark, data_dir).with_order_totals(["customer_sk"], ["net_sales"])
+    refresh.refresh_summaries(star, Warehouse(spark, output_dir), ["mv_customer_ltv"])
     return register_view(star, "vw_customer_profile_value")
 
 
 def sales_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily, monthly and yearly sales summaries and list them together."""
-    warehouse = Warehouse(spark, output_dir)
-    daily = refresh.refresh_summary(source_star(spark, data_dir), warehouse, refresh.DAILY)
-    rolled = refresh.refresh_roll_ups(daily, warehouse)
-    grains = (
-        ("day", "full_date", daily),
-        ("month", "make_date(year, month, 1)", rolled["mv_sales_monthly"]),
-        ("year", "make_date(year, 1, 1)", rolled["mv_sales_yearly"]),
-    )
+    grains = {
+        "mv_sales_daily": ("day", "full_date"),
+        "mv_sales_monthly": ("month", "make_date(year, month, 1)"),
+        "mv_sales_yearly": ("year", "make_date(year, 1, 1)"),
+    }
+    stored = refresh.refresh_summaries(source_star(spark, data_dir), Warehouse(spark, output_dir), [*grains])
     return stack(
-        summary.selectExpr(f"'{grain}' AS grain", f"{start} AS period_start", *SALES_FIGURES)
-        for grain, start, summary in grains
+        stored[name].selectExpr(f"'{grain}' AS grain", f"{start} AS period_start", *SALES_FIGURES)
+        for name, (grain, start) in grains.items()
     )
 
 
@@ -121,8 +119,8 @@ def reporting_layer_refresh(
 ) -> DataFrame:
     """Rebuild all thirteen summary tables and count the rows stored in each."""
     star = source_star(spark, data_dir).with_extract("fact_sales", refresh.SALES_COLUMNS)
-    return row_counts(refresh.refresh_summaries(star, Warehouse(spark, output_dir)))
+    return row_counts(refresh.refresh_reporting_layer(star, Warehouse(spark, output_dir)))
 
 
 def _refreshed(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return refresh.refresh_summary(source_star(spark, data_dir), Warehouse(spark, output_dir), name)
+    return refresh.refresh_summaries(source_star(spark, data_dir), Warehouse(spark, output_dir), [name])[name]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillhouse.parallel import for_each
@@ -9,25 +12,28 @@ from tillhouse.reporting import retention, summaries
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import Star
 
-DAILY = "mv_sales_daily"
-
 # Summaries that are computed from the star.
 SUMMARIES = {
-    DAILY: summaries.sales_daily,
+    "mv_sales_daily": summaries.sales_daily,
     "mv_cohort_analysis": retention.activity_matrix,
     "mv_customer_retention": retention.monthly_retention,
     "mv_customer_ltv": summaries.lifetime_value,
     "mv_region_sales": summaries.region_sales,
     "mv_top_products": summaries.product_sales,
-    "mv_category_sales": summaries.collection_sales,
     "mv_return_analysis": summaries.return_analysis,
     "mv_shipping_performance": summaries.shipping_performance,
     "mv_inventory_health": summaries.inventory_health,
     "mv_marketing_roi": summaries.marketing_roi,
 }
 
-# Summaries that add up the stored daily one, and so agree with it by construction.
-ROLL_UPS = {"mv_sales_monthly": ("year", "month"), "mv_sales_yearly": ("year",)}
+# Summaries that add up the rows of another, and so agree with it by construction.
+ROLL_UPS = {
+    "mv_sales_monthly": ("mv_sales_daily", partial(summaries.roll_up_days, parts=("year", "month"))),
+    "mv_sales_yearly": ("mv_sales_daily", partial(summaries.roll_up_days, parts=("year",))),
+    "mv_category_sales": ("mv_top_products", summaries.collection_sales),
+}
+
+ALL_SUMMARIES = (*SUMMARIES, *ROLL_UPS)
 
 # All that the summaries read of the sales fact.
 SALES_COLUMNS = (
@@ -42,25 +48,23 @@ SALES_COLUMNS = (
 )
 
 
-def refresh_summary(star: Star, warehouse: Warehouse, name: str) -> DataFrame:
-    """Replace one of `SUMMARIES` and return it as stored."""
-    return warehouse.write(name, SUMMARIES[name](star))
+def refresh_summaries(star: Star, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Replace the named summaries and return them as stored.
 
+    Any failed table fails the job. Since each table is replaced in full, running the job again is
+    all that a stop calls for.
+    """
+    direct = [name for name in names if name not in ROLL_UPS]
+    stored = for_each(star.spark, direct, lambda name: warehouse.write(name, SUMMARIES[name](star)))
 
-def refresh_roll_ups(daily: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the monthly and yearly summaries, given the daily one."""
-    return for_each(
-        warehouse.spark,
-        ROLL_UPS,
-        lambda name: warehouse.write(name, summaries.roll_up_days(daily, ROLL_UPS[name])),
-    )
+    def roll_up(name: str) -> DataFrame:
+        base, add_up = ROLL_UPS[name]
+        return warehouse.write(name, add_up(stored[base] if base in stored else SUMMARIES[base](star)))
 
+    return {**stored, **for_each(star.spark, [name for name in names if name in ROLL_UPS], roll_up)}
 
-def refresh_summaries(star: Star, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace all thirteen summaries and return them as stored.
 
-    Any failed table fails the job. Since each table is replaced in full, running the job again is
-    all that a stop calls for.
-    """
-    stored = for_each(star.spark, SUMMARIES, lambda name: refresh_summary(star, warehouse, name))
-    return {**stored, **refresh_roll_ups(stored[DAILY], warehouse)}
+def refresh_reporting_layer(star: Star, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace all thirteen summaries. Those that count orders share one summing of the lines."""
+    shared = star.with_order_totals(["customer_sk", "customer_id"], ["net_sales", "profit"])
+    return refresh_summaries(shared, warehouse, ALL_SUMMARIES)

@@ -53,9 +53,9 @@ def product_sales(star: Star) -> DataFrame:
     )
 
 
-def collection_sales(star: Star) -> DataFrame:
-    """Revenue by product collection."""
-    return sum_by(product_sales(star), ["collection"], ["total_revenue"])
+def collection_sales(products: DataFrame) -> DataFrame:
+    """The revenue of `product_sales` added up by collection."""
+    return sum_by(products, ["collection"], ["total_revenue"])
 
 
 def lifetime_value(star: Star, buyer: str = ACCOUNT) -> DataFrame:

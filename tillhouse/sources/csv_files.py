@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
 from tillhouse.parallel import for_each
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
@@ -28,6 +29,7 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so its size is kept in check.
 ROWS_PER_FILE = 2_000_000
+WHOLE_FILE_BYTES = 2**30
 
 
 def csv_path(folder: str, table: str) -> str:
@@ -36,10 +38,15 @@ def csv_path(folder: str, table: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files. A wrong header or a value of the wrong type fails the read."""
+    """Read CSV files. A wrong header or a value of the wrong type fails the read.
+
+    Very large files from other writers are split among tasks, if a scan shows that this is safe.
+    """
+    is_huge = filesystem.has_file_larger_than(spark, path, WHOLE_FILE_BYTES)
+    whole_files = not is_huge or _has_multiline_records(spark, path)
     return (
         spark.read.schema(ddl(layout))
-        .options(**_DIALECT, encoding=encoding, multiLine=True, enforceSchema=False)
+        .options(**_DIALECT, encoding=encoding, multiLine=whole_files, enforceSchema=False)
         .csv(path, mode="FAILFAST")
     )
 
@@ -78,3 +85,9 @@ def extract_csv(
 
     delivered = [name for name in names if is_delivered(spark, MANIFEST[name], folder, "csv")]
     return Sources(spark, tables=for_each(spark, delivered, land), settings=settings)
+
+
+def _has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """A record that goes on beyond its line leaves a quote open on that line."""
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(path).where(f"({quotes}) % 2 = 1").count() > 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import filesystem
 from tillhouse.columns import INT, Layout, conform, ddl, empty_table
+from tillhouse.operators.history import dates_touched, sharing_keys
 from tillhouse.operators.joins import join_groups
 
 BATCH = "batch"
@@ -51,6 +52,14 @@ class Journal:
         """Every row of the finished batches, or of those numbered below `before`."""
         return self._read(self.batches(before))
 
+    def rows_dated_like(
+        self, rows: DataFrame, before: int, days_before: int = 0, days_after: int = 0
+    ) -> DataFrame:
+        """The part of the batches below `before` whose `date_sk` lies near those of `rows`."""
+        batches = self.batches(before)
+        history = self._read(batches)
+        return history.where(dates_touched(rows, days_before, days_after)) if batches else history
+
     def current(
         self, keys: Sequence[str], before: int | None = None, among: DataFrame | None = None
     ) -> DataFrame:
@@ -61,7 +70,7 @@ class Journal:
 
         def read(batches: list[int]) -> DataFrame:
             rows = self._read(batches)
-            return rows if among is None else join_groups(rows, among, keys, "left_semi")
+            return rows if among is None else sharing_keys(rows, among, keys)
 
         batches = self.batches(before)
         revised = read(batches[1:]).groupBy(*keys).agg(F.max(BATCH).alias("_last"))

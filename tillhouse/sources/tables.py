@@ -60,4 +60,11 @@ def is_delivered(spark: SparkSession, source: Source, folder: str, extension: st
         return True
     if source.required:
         raise SourceError(f"source {source.name} is missing: nothing at {path}")
+    require_folder(spark, folder)
     return False
+
+
+def require_folder(spark: SparkSession, folder: str) -> None:
+    """Fail on a mistyped folder, which would otherwise pass for one with nothing delivered."""
+    if not filesystem.exists(spark, folder):
+        raise SourceError(f"there is no source folder {folder}")

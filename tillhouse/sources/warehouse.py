@@ -28,7 +28,7 @@ class Warehouse:
         self.folder = system.makeQualified(location).toString()
         self._prefix = f"`{database}`." if database else ""
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {self.folder!r}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all of a table's rows and return them as stored."""

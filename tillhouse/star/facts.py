@@ -36,6 +36,12 @@ def with_profit(lines: DataFrame) -> DataFrame:
     )
 
 
+def costed_lines(sources: Sources) -> DataFrame:
+    """Order lines under their natural ids, with profit at the product master's costs."""
+    costs = sources["product_master"].select("product_id", "cost_price")
+    return with_profit(staging.lines(sources).join(costs, "product_id", "left"))
+
+
 def with_inventory_value(counts: DataFrame) -> DataFrame:
     """Add `inventory_value` to stock counts that have their product's `cost_price`."""
     value = stock_value(F.col("closing_stock"), F.col("cost_price"))
@@ -126,8 +132,10 @@ def build_star(sources: Sources) -> dict[str, DataFrame]:
 
 def _line_facts(sources: Sources, dimensions: Tables) -> Tables:
     """The three facts made of order lines, from one pass through the joins."""
-    natural_keys = ("customer_id", "product_id", "seller_id", "payment_type", "zip_code")
-    lines = number_rows(sales(sources, dimensions).drop(*natural_keys, "sale_date"), "sales_sk")
+    facts = ("fact_sales", "fact_shipping", "fact_returns")
+    needed = {"is_returned"}.union(*(FACTS[name].columns for name in facts))
+    joined = sales(sources, dimensions)
+    lines = number_rows(joined.select(*(name for name in joined.columns if name in needed)), "sales_sk")
     shipments = staging.as_shipments(lines).withColumnRenamed("sales_sk", "shipping_sk")
     return {
         "fact_sales": conform(lines, FACTS["fact_sales"].columns),

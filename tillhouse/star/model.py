@@ -63,6 +63,7 @@ class Star(ABC):
         self.spark = spark
         self.calendar = calendar
         self._extracts: dict[str, DataFrame] = {}
+        self._orders: DataFrame | None = None
 
     def members(self, dimension: str, attributes: Sequence[str] = ()) -> DataFrame:
         """A dimension's key with the given attributes."""
@@ -86,14 +87,23 @@ class Star(ABC):
         Counting these rows counts distinct orders. On the sources, the lines are summed before
         they meet their orders, so that even an enormous order is a single row in that join.
         """
-        detail, *orders = self._resolve("fact_sales", [*by, *amounts], slicers)
-        grain = ["order_id", *(name for name in detail.columns if name in by)]
-        return _join_orders(sum_by(detail, grain, amounts), orders).select("order_id", *by, *amounts)
+        columns = ["order_id", *by, *amounts]
+        wanted = {*columns, *slicers.choices} - CALENDAR_ATTRIBUTES.keys()
+        if self._orders is not None and wanted.issubset(self._orders.columns):
+            return self._reading("fact_sales", self._orders).rows("fact_sales", columns, slicers)
+
+        detail, *orders = self._resolve("fact_sales", columns, slicers)
+        grain = [name for name in detail.columns if name in ("order_id", *by)]
+        return _join_orders(sum_by(detail, grain, amounts), orders).select(*columns)
 
     def with_extract(self, fact: str, columns: Sequence[str]) -> Star:
         """This star with one fact cut down to `columns` and stored, for a run of many reports."""
+        return self._reading(fact, materialize(self.rows(fact, columns)))
+
+    def with_order_totals(self, customer_attributes: Sequence[str], amounts: Sequence[str]) -> Star:
+        """This star with one row per order stored, for `order_totals` to use wherever it can."""
         star = copy.copy(self)
-        star._extracts = {**self._extracts, fact: materialize(self.rows(fact, columns))}
+        star._orders = materialize(self.order_totals(["date_sk", *customer_attributes], amounts))
         return star
 
     def parent_keys(self, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -108,6 +118,11 @@ class Star(ABC):
     def _fact(self, name: str, period: Period | None, wanted: Collection[str]) -> list[DataFrame]:
         """A fact's rows in a period: one table, or detail rows and the orders to join them to."""
 
+    def _reading(self, fact: str, extract: DataFrame) -> Star:
+        star = copy.copy(self)
+        star._extracts = {**self._extracts, fact: extract}
+        return star
+
     def _resolve(self, fact: str, columns: Sequence[str], slicers: Slicers) -> list[DataFrame]:
         wanted = {*columns, *slicers.choices}
         period = slicers.period and slicers.period.overlap(self.calendar)

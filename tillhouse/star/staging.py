@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import AMOUNT, PAYMENT, TOTAL, with_defaults
 from tillhouse.functions.dates import date_key, elapsed_days, shift_years, shifted_within
-from tillhouse.functions.money import convert, decimal_ratio
+from tillhouse.functions.money import convert, decimal_ratio, extended
 from tillhouse.operators.grouping import first_per_key
 from tillhouse.settings import Period
 from tillhouse.sources.tables import Sources
@@ -60,20 +60,15 @@ def lines(sources: Sources) -> DataFrame:
     rate = sources.settings.exchange_rate
     items = with_defaults(sources["order_items"], {"quantity": 1, "discount": 0})
     unit_price, discount = convert(F.col("price"), rate), convert(F.col("discount"), rate)
-    gross_sales = (unit_price * F.col("quantity")).cast(AMOUNT)
-    return items.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        "carrier",
-        "shipping_method",
-        "quantity",
-        unit_price.alias("unit_price"),
-        discount.alias("discount"),
-        convert(F.col("freight_value"), rate).alias("freight_cost"),
-        gross_sales.alias("gross_sales"),
-        (gross_sales - discount).cast(AMOUNT).alias("net_sales"),
+    gross = extended(unit_price, F.col("quantity"))
+    return items.withColumns(
+        {
+            "unit_price": unit_price,
+            "discount": discount,
+            "freight_cost": convert(F.col("freight_value"), rate),
+            "gross_sales": gross,
+            "net_sales": F.when(discount == 0, gross).otherwise((gross - discount).cast(AMOUNT)),
+        }
     )
 
 

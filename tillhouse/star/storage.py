@@ -11,6 +11,7 @@ from tillhouse.columns import INT, conform
 from tillhouse.functions.dates import key_year
 from tillhouse.parallel import for_each
 from tillhouse.settings import Period
+from tillhouse.sources.completion import replacing_tables, require_complete
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import YEAR_PARTITION, StoredStar
 from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
@@ -35,8 +36,9 @@ def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 def publish_star(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Replace all seventeen tables, dimensions first."""
-    for names in (DIMENSIONS, FACTS):
-        for_each(warehouse.spark, names, lambda name: write_table(warehouse, name, tables[name]))
+    with replacing_tables(warehouse.spark, warehouse.folder):
+        for names in (DIMENSIONS, FACTS):
+            for_each(warehouse.spark, names, lambda name: write_table(warehouse, name, tables[name]))
 
 
 def read_table(warehouse: Warehouse, name: str) -> DataFrame:
@@ -47,6 +49,7 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
 
 def open_star(warehouse: Warehouse) -> StoredStar:
     """The star stored in a warehouse, with the calendar that it was built for."""
+    require_complete(warehouse.spark, warehouse.folder, TABLES)
     tables = for_each(warehouse.spark, TABLES, lambda name: read_table(warehouse, name))
     first, last = tables["dim_date"].agg(F.min("full_date"), F.max("full_date")).first()
     return StoredStar(warehouse.spark, tables, Period(first, last))

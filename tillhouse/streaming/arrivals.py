@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.columns import ddl
 from tillhouse.sources.manifest import MANIFEST
-from tillhouse.workspace import materialize, scratch_scope
+from tillhouse.sources.tables import require_folder
+from tillhouse.workspace import scratch_scope
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -21,6 +22,7 @@ def read_arrivals(
 
     A backlog is worked off in batches of a bounded size, or of `files_per_batch` files.
     """
+    require_folder(spark, folder)
     source = MANIFEST[name]
     reader = spark.readStream.schema(ddl(source.columns))
     if files_per_batch:
@@ -42,12 +44,10 @@ def follow(
     Progress is saved in `folder`; started again, the stream goes on with the first unfinished batch.
     It looks for new files every `interval`, or without one stops when it has caught up.
     """
-    spark = arrivals.sparkSession
 
     def handle(rows: DataFrame, batch: int) -> None:
-        # Stored, the batch has a known size and can be read several times, with adaptive execution.
-        with scratch_scope(spark):
-            merge(materialize(rows, spark), batch)
+        with scratch_scope(rows.sparkSession):
+            merge(rows, batch)
 
     writer = arrivals.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/_progress")
     timing = {"processingTime": interval} if interval else {"availableNow": True}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.columns import INT, TEXT, TIME
 from tillhouse.functions.dates import date_key, elapsed_hours
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.history import dates_touched, not_yet_seen
+from tillhouse.operators.history import not_yet_seen
 from tillhouse.parallel import for_each
 from tillhouse.sources.journal import BATCH, Journal
 
@@ -66,14 +66,9 @@ class ReviewMatches:
         looked for only among the dates near enough to match.
         """
         new = for_each(self._spark, _LAYOUTS, lambda side: self._record(side, events, batch))
-        all_orders = self._seen[_ORDERS].rows(before=batch + 1)
-        earlier_reviews = self._seen[_REVIEWS].rows(before=batch)
-        near_reviews = dates_touched(new[_REVIEWS], days_before=PROMPT_DAYS)
-        near_orders = dates_touched(new[_ORDERS], days_after=PROMPT_DAYS)
-        matches = [
-            _prompt_pairs(new[_REVIEWS], all_orders.where(near_reviews)),
-            _prompt_pairs(earlier_reviews.where(near_orders), new[_ORDERS]),
-        ]
+        orders = self._seen[_ORDERS].rows_dated_like(new[_REVIEWS], batch + 1, days_before=PROMPT_DAYS)
+        waiting = self._seen[_REVIEWS].rows_dated_like(new[_ORDERS], batch, days_after=PROMPT_DAYS)
+        matches = [_prompt_pairs(new[_REVIEWS], orders), _prompt_pairs(waiting, new[_ORDERS])]
         self._matches.append(batch, stack(matches))
 
     def rows(self) -> DataFrame:
@@ -83,7 +78,7 @@ class ReviewMatches:
     def _record(self, side: str, events: DataFrame, batch: int) -> DataFrame:
         """Store and return the rows of one side that arrive for the first time."""
         arrived = events.where(F.col("side") == side).select(*_LAYOUTS[side])
-        known = self._seen[side].rows(before=batch).where(dates_touched(arrived))
+        known = self._seen[side].rows_dated_like(arrived, before=batch)
         fresh = not_yet_seen(arrived.distinct(), known, _KEYS[side])
         return self._seen[side].append(batch, fresh.sortWithinPartitions("date_sk"))
 

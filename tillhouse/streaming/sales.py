@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.columns import AMOUNT, INT, TEXT
-from tillhouse.operators.history import dates_touched, not_yet_seen
+from tillhouse.operators.history import not_yet_seen, sharing_keys
 from tillhouse.sources.journal import BATCH, Journal
 from tillhouse.sources.manifest import MANIFEST
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
-from tillhouse.star.facts import with_profit
+from tillhouse.star.facts import costed_lines
 from tillhouse.workspace import materialize
 
 _ITEMS = MANIFEST["order_items"]
@@ -39,17 +39,15 @@ class SalesTable:
 
         A re-sent line has the date of its first copy, so only the batch's dates are searched for it.
         """
-        items = materialize(items.distinct())
-        sources = self._sources.replacing(order_items=items)
-        orders = staging.orders(sources)
-
-        orphans = items.join(orders, "order_id", "left_anti")
-        self._orphans.append(batch, not_yet_seen(orphans, self._orphans.rows(batch), _ITEMS.key))
-
-        costs = sources["product_master"].select("product_id", "cost_price")
-        lines = with_profit(staging.lines(sources).join(costs, "product_id", "left"))
-        sold = materialize(lines.join(orders, "order_id").select(*_SALE))
-        loaded = self._sales.rows(before=batch).where(dates_touched(sold))
+        lines = costed_lines(self._sources.replacing(order_items=items.distinct()))
+        # Narrowed to the batch first, the orders need no shuffle while the batch is small.
+        named = items.select("order_id").distinct()
+        orders = sharing_keys(staging.orders(self._sources), named, ["order_id"])
+        placed = materialize(lines.join(orders, "order_id", "left").select(*{**_ITEMS.columns, **_SALE}))
+
+        orphans, sold = placed.where("date_sk IS NULL"), placed.where("date_sk IS NOT NULL")
+        self._orphans.append(batch, not_yet_seen(orphans, self._orphans.rows(before=batch), _ITEMS.key))
+        loaded = self._sales.rows_dated_like(sold, before=batch)
         self._sales.append(batch, not_yet_seen(sold, loaded, _ITEMS.key).sortWithinPartitions("date_sk"))
 
     def rows(self) -> DataFrame:

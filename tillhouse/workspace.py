@@ -57,13 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch Parquet table and read them back, in `spark` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch Parquet table and read them back.
 
     This cuts the lineage and fixes the values, so a lost executor costs only a re-read. Unlike a
     cache, it lets each reader prune columns and tells the planner the rows' real size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
