@@ -14,14 +14,14 @@ from pathlib import Path
 from tests.support import deliver
 from tillhouse.sources.manifest import CATALOG_NUMBERS
 
-_LABELS = ["Oak", "oak", " Oak", "Côte", "Côte", "～", "\U0001f3e0", "NA", 'a "b", c\\', "x" * 120]
+_LABELS = ["Oak", "oak", " Oak", "Côte", "Côte", "～", "\U0001f3e0", "NA", 'a "b", c\\', "x" * 120, ""]
 _MESSAGES = ["", " ", "NA", "null", "so lovely!", "broke\r\nat once", '"', "\U0001f44d", "fine\n" * 900]
 _NUMBERS = ["7", " 7 ", "007", "-1", "+3", "", "NA", "12kg", "1.5", "7\n", "٧", "9" * 19, str(2**63 - 1)]
 _PRICES = ["0.00", "-5.00", "0.01", "1.60", "10.00", "10.00", "12.35", "80.00", "4999999.99", "-99999999.99"]
 _COUNTS = [0, 0, 1, 3, 9, 10, 49, 50, 200, -4, 2**31 - 1]
 _STATUSES = ["delivered"] * 4 + ["canceled"] * 2 + ["CANCELED", " delivered", "packing"]
 _RUN_DAYS = [-3, 0, 1, 80, 900]
-_ZIPS = ["01001", "1001", "20000", " 20000", "30000", "99999"]
+_ZIPS = ["01001", "1001", "20000", " 20000", "30000", "", "99999"]
 
 # Leap days, the ends of the calendar and of the saved slicers, and an hour that some zones skip.
 _EDGE_TIMES = [
@@ -81,6 +81,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     items = {(link("o", len(purchases), False), chance.randrange(1, 300)) for _ in range(700)}
     reviewed = {(f"r{chance.randrange(900)}", link("o", len(purchases), False)) for _ in range(150)}
     snapshots = ["2026-07-31", "2026-08-31", "2026-09-15", "2026-09-30", "2027-02-28", "2021-12-31"]
+    snapshots += ["0001-01-01", "9999-12-31"]
 
     return {
         "shop_orders": [

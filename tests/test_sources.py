@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,14 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t"), layout)) == rows_of(expected)
 
 
+def test_csv_can_keep_every_short_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(mix) for size in range(5) for mix in product('a", \\\r\n\0\t', repeat=size)]
+    layout = {"first": TEXT, "number": INT, "last": TEXT}
+    rows = frame(spark, [(text, number, text) for number, text in enumerate([*texts, None])], **layout)
+    write_csv(rows, str(tmp_path / "t"))
+    assert rows_of(read_csv(spark, str(tmp_path / "t"), layout, keep_empty=True)) == rows_of(rows)
+
+
 def test_csv_keeps_every_digit(spark, tmp_path):
     layout = {"at": TIME, "day": DATE, "amount": AMOUNT, "real": DOUBLE, "flag": FLAG}
     values = [
@@ -144,8 +153,9 @@ def test_a_database_table_is_replaced_and_read_back_in_parallel(spark, monkeypat
     rows = frame(spark, values, sk=LONG, size=TEXT, cost=AMOUNT, day=DATE, ok=FLAG)
     with jdbc.embedded_database(spark) as embedded:
         database = jdbc.Database(embedded.url, connections=3)
-        database.write("things", rows)
-        database.write("things", rows)
+        with pytest.raises(jdbc.TransferError, match="things was not loaded.*duplicate key"):
+            database.write("things", rows.union(rows), "sk")
+        database.write("things", rows, "sk")
         stored = database.read(spark, "things", "sk")
         assert stored.select(F.spark_partition_id()).distinct().count() == 3
         assert (stored.dtypes, rows_of(stored)) == (rows.dtypes, rows_of(rows))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,7 +77,8 @@ def days_of_cover(sources: Sources) -> DataFrame:
         "product_id", "snapshot_date AS day", "closing_stock", "1 AS counts"
     )
     counted = _counted_period(sources)
-    sold = _units_sold(sources, Period(counted.first - timedelta(PACE_DAYS), counted.last))
+    lead_in = date.fromordinal(max(counted.first.toordinal() - PACE_DAYS, 1))
+    sold = _units_sold(sources, Period(lead_in, counted.last))
     figures = ["closing_stock", "counts", "quantity"]
     timeline = sum_by(stack([counts, sold]), ["product_id", "day"], figures)
 

@@ -5,7 +5,7 @@ Timestamps carry no zone, so nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,15 +80,13 @@ def shifted_within(moment: Column, years: int, period: Period) -> Column:
 
     The bounds move instead of the column, which leaves a comparison that a scan can apply.
     """
-    if not period.days:
-        return F.lit(False)
 
-    def earliest_reaching(day: date) -> Column:
-        start = date(day.year - years, day.month, 1) + timedelta(days=day.day - 1)
-        return F.lit(start.isoformat()).cast("timestamp_ntz")
+    def earliest_reaching(day: Column) -> Column:
+        month_start = F.add_months(F.trunc(day, "month"), -12 * years)
+        return F.date_add(month_start, F.dayofmonth(day) - 1).cast("timestamp_ntz")
 
-    end = period.last + timedelta(days=1)
-    return (moment >= earliest_reaching(period.first)) & (moment < earliest_reaching(end))
+    first, last = (F.to_date(F.lit(day.isoformat())) for day in (period.first, period.last))
+    return (moment >= earliest_reaching(first)) & (moment < earliest_reaching(F.date_add(last, 1)))
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

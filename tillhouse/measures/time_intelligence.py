@@ -11,13 +11,12 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.columns import TOTAL
-from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, NO_DATE, date_key, key_within
+from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, NO_DATE, date_key, key_to_date, key_within
 from tillhouse.measures.subtotals import LEVEL, Grouping
-from tillhouse.operators.grouping import stack
 from tillhouse.settings import Period
 from tillhouse.star.dimensions import calendar
 from tillhouse.star.model import Star
@@ -88,37 +87,44 @@ def daily_to_date(daily: DataFrame, by: Sequence[str], amount: str) -> DataFrame
 
 def visible_days(star: Star, slicers: Slicers) -> DataFrame:
     """The calendar days that the slicers leave, and a blank one for facts outside the calendar."""
-    blank = star.spark.range(1, numPartitions=1).select(F.lit(NO_DATE).alias("date_sk"))
-    days = stack([calendar(star.spark, star.calendar), blank]).coalesce(1)
+    days = calendar(star.spark, star.calendar, with_blank=True)
     if slicers.period is not None:
         days = days.where(key_within(F.col("date_sk"), slicers.period))
     return days.where(slicers.on(CALENDAR_ATTRIBUTES).condition())
 
 
 def _date_bridge(star: Star, grouping: Grouping, slicers: Slicers, spans: Collection[Span]) -> DataFrame:
-    day, year_ago = F.col("_day"), F.add_months("_day", -12)
-    cell = Window.partitionBy(*grouping.cell)
-    cell_month = Window.partitionBy(*grouping.cell, F.trunc(day, "month"))
-    ends_cell = day == F.max(day).over(cell)
-    ends_whole_month = (day == F.last_day(day)) & (F.count(day).over(cell_month) == F.dayofmonth(day))
-    linked_days = {
-        Span.VISIBLE: F.array(day),
-        Span.MONTH_TO_DATE: F.when(ends_cell, F.sequence(F.trunc(day, "month"), day)),
-        Span.YEAR_TO_DATE: F.when(ends_cell, F.sequence(F.trunc(day, "year"), day)),
-        Span.LAST_YEAR: F.array(year_ago, F.when(ends_whole_month, F.last_day(year_ago))),
-    }
+    """One row per calendar cell and `date_sk` that it draws on, flagged with the spans that do."""
+    days = grouping.spread(visible_days(star, slicers).withColumn(LEVEL, F.lit(0)))
+    # Keys are collected rather than dates, since the blank day's null date would be dropped.
+    cell_days = F.transform(F.collect_list("date_sk"), key_to_date)
+    cells = days.groupBy(*grouping.cell).agg(cell_days.alias("days"))
     links = F.map_from_arrays(
-        F.lit([span.value for span in spans]), F.array(*(linked_days[span] for span in spans))
+        F.lit([span.value for span in spans]), F.array(*(_covered(span, F.col("days")) for span in spans))
     )
-
-    days = visible_days(star, slicers).withColumns({"_day": F.col("full_date"), LEVEL: F.lit(0)})
-    span_name, linked = F.col("_span"), F.col("_linked")
+    span_name, linked = F.col("span"), F.col("linked")
     return (
-        grouping.spread(days)
-        .withColumn("_links", links)
-        .select(*grouping.cell, F.explode("_links").alias("_span", "_linked"))
-        .withColumn("_linked", F.explode(linked))
+        cells.select(*grouping.cell, F.explode(links).alias("span", "linked"))
+        .withColumn("linked", F.explode(linked))
         .where((span_name == Span.VISIBLE.value) | (linked >= star.calendar.first))
         .groupBy(*grouping.cell, date_key(linked).alias("date_sk"))
         .agg(*(F.bool_or(span_name == span.value).alias(span.value) for span in spans))
     )
+
+
+def _covered(span: Span, days: Column) -> Column:
+    """The days that a span covers, given the array of a cell's visible days."""
+    if span is Span.VISIBLE:
+        return days
+    if span is not Span.LAST_YEAR:
+        last = F.array_max(days)
+        return F.sequence(F.trunc(last, "month" if span is Span.MONTH_TO_DATE else "year"), last)
+
+    def ends_whole_month(day: Column) -> Column:
+        hidden = F.array_except(F.sequence(F.trunc(day, "month"), day), days)
+        return (day == F.last_day(day)) & (F.size(hidden) == 0)
+
+    return F.concat(
+        F.transform(days, lambda day: F.add_months(day, -12)),
+        F.transform(F.filter(days, ends_whole_month), lambda day: F.last_day(F.add_months(day, -12))),
+    )

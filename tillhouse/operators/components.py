@@ -8,9 +8,10 @@ the passes are few and each works on less data than the one before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_back
 from tillhouse.workspace import materialize
 
 
@@ -40,18 +41,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     """Each node's lowest-hashing node within two steps."""
 
-    def ticket(column: str):
+    def ticket(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
 
-    # Stored, so that the join below shuffles both sides and a hub's edges can be split.
-    nearby = materialize(
-        graph.groupBy("neighbour").agg(
-            F.least(F.min(ticket("node")), ticket("neighbour")).alias("best")
-        )
-    )
-    return materialize(
-        graph.join(nearby, "neighbour").groupBy("node").agg(F.min("best")["id"].alias("component"))
-    )
+    nearest = F.least(F.min(ticket("node")), ticket("neighbour")).alias("best")
+    two_steps = join_back(graph, ["neighbour"], nearest).groupBy("node")
+    return materialize(two_steps.agg(F.min("best")["id"].alias("component")))
 
 
 def _between_leaders(graph: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def read_export(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
     """The seventeen exported tables, with their declared types."""
     require_complete(spark, export_dir, (f"{name}.csv" for name in TABLES))
     return {
-        name: read_csv(spark, csv_path(export_dir, name), table.columns)
+        name: read_csv(spark, csv_path(export_dir, name), table.columns, keep_empty=True)
         for name, table in TABLES.items()
     }
 

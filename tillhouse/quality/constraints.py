@@ -60,9 +60,10 @@ def require_unique(keys: Mapping[str, DataFrame]) -> None:
 
 
 def _natural_key(dimension: str) -> Column:
-    """The key as one text. Only its first part must be filled."""
+    """The key as one value. Only its first part must be filled."""
     parts = DIMENSIONS[dimension].natural_key
-    return F.when(F.isnotnull(parts[0]), F.concat_ws("|", *parts)).alias(", ".join(parts))
+    text = F.to_json(F.array(*parts)) if len(parts) > 1 else F.col(parts[0])
+    return F.when(F.isnotnull(parts[0]), text).alias(", ".join(parts))
 
 
 def _findings(counts: DataFrame, rule: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Headed CSV that survives being written and read back.
 
 Quotes are doubled inside quoted fields. Outer spaces, line breaks, backslashes and texts such as
-`NA` are kept. The only loss is that an empty string comes back as null.
+`NA` are kept.
 """
 
 from __future__ import annotations
@@ -23,10 +23,15 @@ from tillhouse.workspace import materialize
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Made of Unicode's noncharacters, so that no real field is mistaken for null.
+_NO_TEXT = "\uffff\ufffe"
+
 # A file whose fields may hold line breaks is read by one task, so its size is kept in check.
 ROWS_PER_FILE = 2_000_000
 WHOLE_FILE_BYTES = 2**30
@@ -37,9 +42,12 @@ def csv_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.csv"
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8", keep_empty: bool = False
+) -> DataFrame:
     """Read CSV files. A wrong header or a value of the wrong type fails the read.
 
+    Empty fields are null, but with `keep_empty` a quoted one is the empty string that was written.
     Very large files from other writers are split among tasks, if a scan shows that this is safe.
     """
     is_huge = filesystem.has_file_larger_than(spark, path, WHOLE_FILE_BYTES)
@@ -47,7 +55,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, encoding: str = "UT
     return (
         spark.read.schema(ddl(layout))
         .options(**_DIALECT, encoding=encoding, multiLine=whole_files, enforceSchema=False)
-        .csv(path, mode="FAILFAST")
+        .csv(path, mode="FAILFAST", nullValue=_NO_TEXT if keep_empty else "")
     )
 
 

@@ -25,10 +25,11 @@ from tillhouse.star.schema import DIMENSIONS
 FALLBACK_CATEGORY = {"category_name": "general", "category_name_english": "General"}
 
 
-def calendar(spark: SparkSession, period: Period) -> DataFrame:
-    """One row per day of the period, with its key and attributes."""
-    days = spark.range(period.days, numPartitions=1).select(
-        F.date_add(F.lit(period.first), F.col("id").cast("int")).alias("full_date")
+def calendar(spark: SparkSession, period: Period, with_blank: bool = False) -> DataFrame:
+    """One row per day of the period, with its key and attributes, and if asked one without a date."""
+    offset = F.col("id").cast("int")
+    days = spark.range(-1 if with_blank else 0, period.days, numPartitions=1).select(
+        F.when(offset >= 0, F.date_add(F.lit(period.first), offset)).alias("full_date")
     )
     day = F.col("full_date")
     attributes = (derive(day).alias(name) for name, derive in CALENDAR_ATTRIBUTES.items())
