@@ -11,6 +11,7 @@ from tests.support import (
     deliver,
     rows_of,
     run_sql,
+    source,
     stopping_before,
 )
 from tillhouse.plans.product_dimension import ProductDimension
@@ -75,6 +76,17 @@ def test_each_line_is_loaded_once_or_quarantined_once(spark, feed, inbox, state)
     assert_same_rows(quarantined, orphans.fetchall())
 
 
+def test_a_quarantined_line_loads_when_sent_again_after_its_order(spark, inbox, state):
+    write_tables(inbox, {"shop_orders": [], "product_master": []})
+    sales = SalesTable(Sources(spark, str(inbox)), state)
+    line = source(spark, "order_items", [{"order_id": "late", "order_item_id": 1}])
+    sales.merge(line, batch=0)
+    assert (sales.rows().count(), sales.quarantined().count()) == (0, 1)
+    deliver(inbox, "shop_orders", [{"order_id": "late"}])
+    sales.merge(line, batch=1)
+    assert rows_of(sales.rows(), "order_id", "date_sk") == [("late", -1)]
+
+
 def test_products_take_their_highest_change_and_keep_their_keys(spark, feed, inbox, state):
     query = queries.stream_product_upsert
     *earlier, final = feed(query, ["product_changes"], "members/_finished/2")

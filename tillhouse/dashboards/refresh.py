@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from tillhouse.parallel import for_each
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import ATTRIBUTES, Star
 from tillhouse.star.slicers import Slicers
+from tillhouse.workspace import scratch_scope
 
 # What the visuals' measures read of the sales fact.
 _KEYS = ("order_id", "date_sk", "customer_id")
@@ -33,26 +34,31 @@ def refresh_dashboards(
     if unknown := set(selections or ()) - set(chosen):
         raise ValueError(f"unknown pages: {', '.join(sorted(unknown))}")
     chosen.update(selections or {})
-    columns = _extract_columns(chosen)
+    with scratch_scope(star.spark):
+        datasets = _datasets(_prepared(star, chosen), chosen)
+        return for_each(star.spark, datasets, lambda table: warehouse.write(table, datasets[table]()))
+
+
+def _prepared(star: Star, chosen: Mapping[str, Slicers]) -> Star:
+    """The star with everything stored that more than one visual would compute."""
+    needed = {*_KEYS, *_AMOUNTS}
+    for name, page in PAGES.items():
+        needed.update(chosen[name].choices)
+        for visual in page.visuals.values():
+            needed.update(visual.by, [visual.top.attribute] if visual.top else [])
+    columns = sorted(needed - CALENDAR_ATTRIBUTES.keys())
     of_customer = [name for name in columns if name in ATTRIBUTES["dim_customer"]]
-    star = star.with_extract("fact_sales", columns).with_order_totals(of_customer, _AMOUNTS)
+    return star.with_extract("fact_sales", columns).with_order_totals(of_customer, _AMOUNTS)
+
 
+def _datasets(star: Star, chosen: Mapping[str, Slicers]) -> dict[str, Callable[[], DataFrame]]:
     datasets = {}
     for name, page in PAGES.items():
         for title, visual in page.visuals.items():
             datasets[f"{name}_{title}"] = partial(_visual_rows, star, visual, chosen[name])
         for attribute in page.slicers:
             datasets[f"{name}_slicer_{attribute}"] = partial(_slicer_rows, star, attribute, chosen[name])
-    return for_each(star.spark, datasets, lambda table: warehouse.write(table, datasets[table]()))
-
-
-def _extract_columns(chosen: Mapping[str, Slicers]) -> list[str]:
-    columns = {*_KEYS, *_AMOUNTS}
-    for name, page in PAGES.items():
-        columns.update(chosen[name].choices)
-        for visual in page.visuals.values():
-            columns.update(visual.by, [visual.top.attribute] if visual.top else [])
-    return sorted(columns - CALENDAR_ATTRIBUTES.keys())
+    return datasets
 
 
 def _visual_rows(star: Star, visual: Visual, slicers: Slicers) -> DataFrame:

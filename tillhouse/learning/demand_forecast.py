@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_number_of
@@ -31,6 +32,8 @@ MIN_SEASONAL_MONTHS = 24
 
 _FITTING_PASSES = 10
 
+Age = TypeVar("Age", float, np.ndarray, Column)
+
 
 def forecast_categories(star: Star, first_month: date, months: int = 6) -> DataFrame:
     """Forecast from the sales before `first_month`, beside the units sold then and a year earlier."""
@@ -95,5 +98,5 @@ def project_total(history: Mapping[int, int], horizon: Sequence[int]) -> list[fl
     return (np.maximum(level + slope * (ahead - horizon[0]), 0) * season[ahead % 12]).tolist()
 
 
-def _weight(months_ago):
+def _weight(months_ago: Age) -> Age:
     return 0.5 ** (months_ago / HALF_LIFE_MONTHS)

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.columns import FLAG, TEXT
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES
 from tillhouse.functions.money import or_zero
 from tillhouse.measures.catalog import MEASURES, Formula, Measure
@@ -88,10 +89,10 @@ def evaluate(
 
 
 def reach(fact: str) -> set[str]:
-    """What can slice or group a fact: its own columns and its active dimensions' attributes."""
+    """What can slice or group a fact: its own labels and its active dimensions' attributes."""
     table = FACTS[fact]
     active = (name for name in table.dimensions if (fact, name) not in INACTIVE_RELATIONSHIPS)
-    own = {column for column in table.columns if not column.endswith("_sk")}
+    own = {column for column, kind in table.columns.items() if kind in (TEXT, FLAG)}
     return own.union(*(ATTRIBUTES[name] for name in active))
 
 

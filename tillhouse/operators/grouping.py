@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,7 +65,9 @@ def _sum_type(kind: str) -> str:
     return "double" if kind in ("float", "double") else "bigint"
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], extreme) -> DataFrame:
+def _pick(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], extreme: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     candidate = F.struct(F.struct(*order_by).alias("_order"), *others)
     picked = rows.groupBy(*keys).agg(extreme(candidate).alias("_picked"))

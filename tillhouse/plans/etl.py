@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.columns import TOTAL
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.grouping import stack
+from tillhouse.parallel import for_each
 from tillhouse.quality.reports import write_quality_report
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.completion import replacing_tables, require_complete
 from tillhouse.sources.csv_files import csv_path, export_csv, extract_csv, read_csv
 from tillhouse.star.facts import Tables, build_star
 from tillhouse.star.schema import TABLES
+from tillhouse.workspace import scratch_scope
 
 # The column of each fact whose sum ties the export back to the sources.
 CONTROL_COLUMNS = {
@@ -40,9 +42,10 @@ def run_etl(
     touched until the whole star is built, and each table is then replaced in full, so after a stop
     the job is simply run again.
     """
-    star = build_star(extract_csv(spark, source_dir, settings=settings))
-    write_quality_report(star, report_dir or f"{export_dir.rstrip('/')}/reports")
-    export_star(spark, star, export_dir)
+    with scratch_scope(spark):
+        star = build_star(extract_csv(spark, source_dir, settings=settings))
+        write_quality_report(star, report_dir or f"{export_dir.rstrip('/')}/reports")
+        export_star(spark, star, export_dir)
     return export_totals(spark, export_dir)
 
 
@@ -55,10 +58,11 @@ def export_star(spark: SparkSession, star: Tables, export_dir: str) -> None:
 def read_export(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
     """The seventeen exported tables, with their declared types."""
     require_complete(spark, export_dir, (f"{name}.csv" for name in TABLES))
-    return {
-        name: read_csv(spark, csv_path(export_dir, name), table.columns, keep_empty=True)
-        for name, table in TABLES.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, csv_path(export_dir, name), TABLES[name].columns, keep_empty=True)
+
+    return for_each(spark, TABLES, read)
 
 
 def export_totals(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tillhouse.operators.grouping import last_per_key
 from tillhouse.sources.journal import BATCH, Journal
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
-from tillhouse.star.facts import costed_lines, with_profit
+from tillhouse.star.facts import at_master_costs, with_profit
 from tillhouse.workspace import materialize, scratch_scope
 
 # What a restated line remembers of its figures before.
@@ -46,7 +46,8 @@ class CostedSales:
         self._sources = sources
         self._lines = Journal(sources.spark, folder, _LINE)
         if not self._lines.has(0):
-            sold = costed_lines(sources).join(staging.orders(sources), "order_id")
+            lines = at_master_costs(staging.lines(sources), sources)
+            sold = lines.join(staging.orders(sources), "order_id")
             self._lines.append(0, with_defaults(sold, dict.fromkeys(_HISTORY)))
 
     def lines(self) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.parallel import for_each
 from tillhouse.reporting import retention, summaries
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import Star
+from tillhouse.workspace import scratch_scope
 
 # Summaries that are computed from the star.
 SUMMARIES = {
@@ -66,5 +67,6 @@ def refresh_summaries(star: Star, warehouse: Warehouse, names: Sequence[str]) ->
 
 def refresh_reporting_layer(star: Star, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace all thirteen summaries. Those that count orders share one summing of the lines."""
-    shared = star.with_order_totals(["customer_sk", "customer_id"], ["net_sales", "profit"])
-    return refresh_summaries(shared, warehouse, ALL_SUMMARIES)
+    with scratch_scope(star.spark):
+        shared = star.with_order_totals(["customer_sk", "customer_id"], ["net_sales", "profit"])
+        return refresh_summaries(shared, warehouse, ALL_SUMMARIES)

@@ -19,7 +19,7 @@ from tillhouse.operators.grouping import sum_by
 from tillhouse.reporting.retention import ACCOUNT
 from tillhouse.reporting.views import latest_stock, orders_and_sums
 from tillhouse.star.model import ROW_COUNT, Star
-from tillhouse.star.slicers import IN_CALENDAR
+from tillhouse.star.slicers import IN_CALENDAR, NOT_BLANK, Slicers
 
 LOW_STOCK_BELOW = 10
 SALES_FIGURES = ("total_orders", "total_revenue", "total_profit")
@@ -73,11 +73,9 @@ def lifetime_value(star: Star, buyer: str = ACCOUNT) -> DataFrame:
 
 def region_sales(star: Star) -> DataFrame:
     """Orders and revenue by the state of the seller's zip. An order may count in several."""
-    lines = star.rows("fact_sales", ["order_id", "geography_sk", "net_sales"])
-    located = lines.join(star.members("dim_geography", ["origin_state"]), "geography_sk")
-    return located.groupBy(F.col("origin_state").alias("state")).agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("net_sales").alias("total_revenue"),
+    located = Slicers(origin_zip=NOT_BLANK)
+    return orders_and_sums(star, ["origin_state"], ["net_sales"], located).selectExpr(
+        "origin_state AS state", "total_orders", "net_sales AS total_revenue"
     )
 
 

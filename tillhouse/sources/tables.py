@@ -29,28 +29,33 @@ class Sources:
         self.spark = spark
         self.settings = settings
         self._folder = folder
-        self._tables = dict(tables or {})
+        self._given = dict(tables or {})
+        self._opened = dict(self._given)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            source = MANIFEST[name]
-            if not self.provides(name):
-                return empty_table(self.spark, source.columns)
-            reader = self.spark.read.schema(ddl(source.columns))
-            self._tables[name] = reader.parquet(source.path(self._folder, "parquet"))
-        return self._tables[name]
+        if name not in self._opened:
+            self._opened[name] = self._open(MANIFEST[name])
+        return self._opened[name]
 
     def provides(self, name: str) -> bool:
         """Whether the source was supplied at all, as opposed to supplied without rows."""
-        if name in self._tables:
+        if name in self._given:
             return True
         return self._folder is not None and is_delivered(
             self.spark, MANIFEST[name], self._folder, "parquet"
         )
 
     def replacing(self, **tables: DataFrame) -> Sources:
-        """The same sources with some tables swapped, for instance for one batch of new rows."""
-        return Sources(self.spark, self._folder, {**self._tables, **tables}, self.settings)
+        """The same sources with some tables swapped, for instance for one batch of new rows.
+
+        The folder is read afresh, so that a long-running stream sees files added since it started.
+        """
+        return Sources(self.spark, self._folder, {**self._given, **tables}, self.settings)
+
+    def _open(self, source: Source) -> DataFrame:
+        if not self.provides(source.name):
+            return empty_table(self.spark, source.columns)
+        return self.spark.read.schema(ddl(source.columns)).parquet(source.path(self._folder, "parquet"))
 
 
 def is_delivered(spark: SparkSession, source: Source, folder: str, extension: str) -> bool:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import conform
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, date_key
 from tillhouse.functions.labels import age_band
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.grouping import first_per_key, last_per_key, stack
 from tillhouse.operators.numbering import surrogate_key
 from tillhouse.parallel import for_each
@@ -66,7 +67,7 @@ def products(sources: Sources, translate: bool = True) -> DataFrame:
 
 def customers(sources: Sources) -> DataFrame:
     """Every account, buyer or not, with its age group and the person who owns it."""
-    return sources["customer_profiles"].withColumn("age_group", age_band(F.col("age")))
+    return sources["customer_profiles"].withColumn("age_group", _age_group())
 
 
 def sellers(sources: Sources) -> DataFrame:
@@ -132,3 +133,8 @@ def build_dimension(sources: Sources, name: str) -> DataFrame:
 def build_dimensions(sources: Sources, names: Iterable[str] = DIMENSIONS) -> dict[str, DataFrame]:
     """The named dimensions, all ten by default."""
     return for_each(sources.spark, names, lambda name: build_dimension(sources, name))
+
+
+@built_once
+def _age_group() -> Column:
+    return age_band(F.col("age"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.columns import conform
 from tillhouse.functions.money import line_margin, line_profit, stock_value
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.numbering import number_rows
 from tillhouse.parallel import for_each
 from tillhouse.sources.tables import Sources
@@ -29,17 +30,14 @@ Tables = Mapping[str, DataFrame]
 
 def with_profit(lines: DataFrame) -> DataFrame:
     """Add `profit` and `margin` to order lines that have their product's `cost_price`."""
-    net_sales = F.col("net_sales")
-    profit = line_profit(net_sales, F.col("quantity"), F.col("cost_price"))
-    return lines.withColumn("profit", profit).withColumn(
-        "margin", line_margin(F.col("profit"), net_sales)
-    )
+    profit, margin = _profit_and_margin()
+    return lines.withColumn("profit", profit).withColumn("margin", margin)
 
 
-def costed_lines(sources: Sources) -> DataFrame:
-    """Order lines under their natural ids, with profit at the product master's costs."""
+def at_master_costs(lines: DataFrame, sources: Sources) -> DataFrame:
+    """Add the product master's `cost_price`, and the profit at that cost, to staged order lines."""
     costs = sources["product_master"].select("product_id", "cost_price")
-    return with_profit(staging.lines(sources).join(costs, "product_id", "left"))
+    return with_profit(lines.join(costs, "product_id", "left"))
 
 
 def with_inventory_value(counts: DataFrame) -> DataFrame:
@@ -78,10 +76,9 @@ def returns(sources: Sources, dimensions: Tables) -> DataFrame:
 
 def reviews(sources: Sources, dimensions: Tables) -> DataFrame:
     """Reviews, each credited to the product on the first line of its order."""
-    first_products = staging.first_lines(sources, "product_id")
-    orders = staging.orders(sources).join(first_products, "order_id", "left")
-    reviewed = staging.reviews(sources).join(_look_up(orders, dimensions, "dim_customer"), "order_id")
-    return _look_up(reviewed, dimensions, "dim_product")
+    credited = staging.with_first_product(staging.reviews(sources), sources)
+    orders = _look_up(staging.orders(sources), dimensions, "dim_customer")
+    return _look_up(credited, dimensions, "dim_product").join(orders, "order_id")
 
 
 def payments(sources: Sources, dimensions: Tables) -> DataFrame:
@@ -144,6 +141,13 @@ def _line_facts(sources: Sources, dimensions: Tables) -> Tables:
     }
 
 
+@built_once
+def _profit_and_margin() -> tuple[Column, Column]:
+    net_sales = F.col("net_sales")
+    profit = line_profit(net_sales, F.col("quantity"), F.col("cost_price"))
+    return profit, line_margin(F.col("profit"), net_sales)
+
+
 def _look_up(rows: DataFrame, dimensions: Tables, *names: str) -> DataFrame:
     """Add each named dimension's key, and the product's cost along with its key."""
     for name in names:

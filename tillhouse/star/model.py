@@ -16,10 +16,11 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, key_to_date, key_within
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.grouping import sum_by
 from tillhouse.settings import DEFAULT_SETTINGS, Period
 from tillhouse.sources.tables import Sources
@@ -64,6 +65,7 @@ class Star(ABC):
         self.calendar = calendar
         self._extracts: dict[str, DataFrame] = {}
         self._orders: DataFrame | None = None
+        self._order_attributes: set[str] = set()
 
     def members(self, dimension: str, attributes: Sequence[str] = ()) -> DataFrame:
         """A dimension's key with the given attributes."""
@@ -88,8 +90,7 @@ class Star(ABC):
         they meet their orders, so that even an enormous order is a single row in that join.
         """
         columns = ["order_id", *by, *amounts]
-        wanted = {*columns, *slicers.choices} - CALENDAR_ATTRIBUTES.keys()
-        if self._orders is not None and wanted.issubset(self._orders.columns):
+        if self._has_order_totals({*by, *slicers.choices}, amounts):
             return self._reading("fact_sales", self._orders).rows("fact_sales", columns, slicers)
 
         detail, *orders = self._resolve("fact_sales", columns, slicers)
@@ -104,6 +105,7 @@ class Star(ABC):
         """This star with one row per order stored, for `order_totals` to use wherever it can."""
         star = copy.copy(self)
         star._orders = materialize(self.order_totals(["date_sk", *customer_attributes], amounts))
+        star._order_attributes = {"date_sk", *CALENDAR_ATTRIBUTES, *customer_attributes}
         return star
 
     def parent_keys(self, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -118,6 +120,11 @@ class Star(ABC):
     def _fact(self, name: str, period: Period | None, wanted: Collection[str]) -> list[DataFrame]:
         """A fact's rows in a period: one table, or detail rows and the orders to join them to."""
 
+    def _has_order_totals(self, attributes: set[str], amounts: Sequence[str]) -> bool:
+        if self._orders is None:
+            return False
+        return attributes <= self._order_attributes and set(amounts) <= set(self._orders.columns)
+
     def _reading(self, fact: str, extract: DataFrame) -> Star:
         star = copy.copy(self)
         star._extracts = {**self._extracts, fact: extract}
@@ -153,9 +160,7 @@ class Star(ABC):
             if not names or key not in present:
                 continue
             if dimension == "dim_date":
-                # The calendar has no gaps and its key spells the date, so no join is needed.
-                day = F.when(key_within(F.col(key), self.calendar), key_to_date(F.col(key)))
-                rows = rows.withColumns({name: CALENDAR_ATTRIBUTES[name](day) for name in names})
+                rows = rows.withColumns({name: _calendar_attribute(name, self.calendar) for name in names})
             else:
                 rows = rows.join(self.members(dimension, names), key, "left")
 
@@ -222,10 +227,10 @@ class SourceStar(Star):
         if name == "fact_payments":
             return [staging.payments(sources), orders]
         if name == "fact_reviews":
+            reviews = staging.reviews(sources)
             if any(column in wanted for column in ("product_sk", *ATTRIBUTES["dim_product"])):
-                first_products = _linked(staging.first_lines(sources, "product_id"))
-                orders = orders.join(first_products, "order_id", "left")
-            return [staging.reviews(sources), orders]
+                reviews = _linked(staging.with_first_product(reviews, sources))
+            return [reviews, orders]
 
         lines = _linked(staging.lines(sources), geography_sk="seller_id")
         if name == "fact_returns":
@@ -240,6 +245,13 @@ def source_star(spark: SparkSession, data_dir: str) -> SourceStar:
     return SourceStar(Sources(spark, data_dir))
 
 
+@built_once
+def _calendar_attribute(name: str, calendar: Period) -> Column:
+    """The calendar has no gaps and its key spells the date, so its attributes need no join."""
+    key = F.col("date_sk")
+    return CALENDAR_ATTRIBUTES[name](F.when(key_within(key, calendar), key_to_date(key)))
+
+
 def _linked(rows: DataFrame, **stand_ins: str) -> DataFrame:
     """Expose natural ids as keys. Ids that may dangle lose their own name, forcing a lookup."""
     renamed = {"customer_id": "customer_sk", "product_id": "product_sk", "seller_id": "seller_sk"}

@@ -59,5 +59,7 @@ def _selects(value: Column, choice: object) -> Column:
     return listed | value.isNull() if None in members else listed
 
 
+NOT_BLANK = Between()
+
 EVERYTHING = Slicers()
 IN_CALENDAR = Slicers(Period())

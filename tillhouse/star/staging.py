@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.columns import AMOUNT, PAYMENT, TOTAL, with_defaults
 from tillhouse.functions.dates import date_key, elapsed_days, shift_years, shifted_within
 from tillhouse.functions.money import convert, decimal_ratio, extended
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.grouping import first_per_key
+from tillhouse.operators.joins import join_groups
 from tillhouse.settings import Period
 from tillhouse.sources.tables import Sources
 
@@ -30,26 +32,10 @@ def orders(sources: Sources, period: Period | None = None) -> DataFrame:
     Only the sale date is shifted. Durations are measured between the shop's own times.
     """
     years = sources.settings.year_shift
-    purchased, status = F.col("order_purchase_timestamp"), F.col("order_status")
     rows = sources["shop_orders"]
     if period is not None:
-        rows = rows.where(shifted_within(purchased, years, period))
-    return rows.select(
-        "order_id",
-        "customer_id",
-        shift_years(purchased.cast("date"), years).alias("sale_date"),
-        elapsed_days(purchased, F.col("order_delivered_customer_date")).alias("delivery_days"),
-        elapsed_days(purchased, F.col("order_estimated_delivery_date")).alias("estimated_days"),
-        status.eqNullSafe(DELIVERED).alias("is_delivered"),
-        status.eqNullSafe(CANCELED).alias("is_returned"),
-        F.col("return_reason").alias("reason"),
-        "days_to_return",
-    ).withColumns(
-        {
-            "date_sk": date_key(F.col("sale_date")),
-            "late_delivery": (F.col("delivery_days") > F.col("estimated_days")).eqNullSafe(True),
-        }
-    )
+        rows = rows.where(_sold_within(period, years))
+    return rows.select("order_id", "customer_id", "days_to_return", *_order_columns(years))
 
 
 def lines(sources: Sources) -> DataFrame:
@@ -57,19 +43,8 @@ def lines(sources: Sources) -> DataFrame:
 
     A line is one unit without discount, unless the items have `quantity` and `discount` columns.
     """
-    rate = sources.settings.exchange_rate
     items = with_defaults(sources["order_items"], {"quantity": 1, "discount": 0})
-    unit_price, discount = convert(F.col("price"), rate), convert(F.col("discount"), rate)
-    gross = extended(unit_price, F.col("quantity"))
-    return items.withColumns(
-        {
-            "unit_price": unit_price,
-            "discount": discount,
-            "freight_cost": convert(F.col("freight_value"), rate),
-            "gross_sales": gross,
-            "net_sales": F.when(discount == 0, gross).otherwise((gross - discount).cast(AMOUNT)),
-        }
-    )
+    return items.withColumns(_line_amounts(sources.settings.exchange_rate))
 
 
 def as_returns(rows: DataFrame) -> DataFrame:
@@ -121,6 +96,11 @@ def reviews(sources: Sources) -> DataFrame:
     )
 
 
+def with_first_product(reviews: DataFrame, sources: Sources) -> DataFrame:
+    """Credit each review to the `product_id` on the first line of its order."""
+    return join_groups(reviews, first_lines(sources, "product_id"), ["order_id"], "left")
+
+
 def stock_counts(sources: Sources) -> DataFrame:
     """One row per stock count, recounts included."""
     return sources["inventory_snapshots"].withColumn("date_sk", date_key(F.col("snapshot_date")))
@@ -153,3 +133,39 @@ def campaigns(
             "cpa": cpa,
         }
     )
+
+
+@built_once
+def _sold_within(period: Period, years: int) -> Column:
+    return shifted_within(F.col("order_purchase_timestamp"), years, period)
+
+
+@built_once
+def _order_columns(years: int) -> tuple[Column, ...]:
+    purchased, status = F.col("order_purchase_timestamp"), F.col("order_status")
+    sale_date = shift_years(purchased.cast("date"), years)
+    taken = elapsed_days(purchased, F.col("order_delivered_customer_date"))
+    promised = elapsed_days(purchased, F.col("order_estimated_delivery_date"))
+    return (
+        sale_date.alias("sale_date"),
+        date_key(sale_date).alias("date_sk"),
+        taken.alias("delivery_days"),
+        promised.alias("estimated_days"),
+        (taken > promised).eqNullSafe(True).alias("late_delivery"),
+        status.eqNullSafe(DELIVERED).alias("is_delivered"),
+        status.eqNullSafe(CANCELED).alias("is_returned"),
+        F.col("return_reason").alias("reason"),
+    )
+
+
+@built_once
+def _line_amounts(rate: Decimal) -> dict[str, Column]:
+    unit_price, discount = convert(F.col("price"), rate), convert(F.col("discount"), rate)
+    gross = extended(unit_price, F.col("quantity"))
+    return {
+        "unit_price": unit_price,
+        "discount": discount,
+        "freight_cost": convert(F.col("freight_value"), rate),
+        "gross_sales": gross,
+        "net_sales": F.when(discount == 0, gross).otherwise((gross - discount).cast(AMOUNT)),
+    }

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.columns import AMOUNT, INT, TEXT
 from tillhouse.operators.history import not_yet_seen, sharing_keys
+from tillhouse.operators.joins import join_groups
 from tillhouse.sources.journal import BATCH, Journal
 from tillhouse.sources.manifest import MANIFEST
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
-from tillhouse.star.facts import costed_lines
+from tillhouse.star.facts import at_master_costs
 from tillhouse.workspace import materialize
 
 _ITEMS = MANIFEST["order_items"]
@@ -39,16 +40,18 @@ class SalesTable:
 
         A re-sent line has the date of its first copy, so only the batch's dates are searched for it.
         """
-        lines = costed_lines(self._sources.replacing(order_items=items.distinct()))
+        sources = self._sources.replacing(order_items=items)
         # Narrowed to the batch first, the orders need no shuffle while the batch is small.
-        named = items.select("order_id").distinct()
-        orders = sharing_keys(staging.orders(self._sources), named, ["order_id"])
-        placed = materialize(lines.join(orders, "order_id", "left").select(*{**_ITEMS.columns, **_SALE}))
+        all_orders = staging.orders(sources).select("order_id", "customer_id", "date_sk")
+        orders = materialize(sharing_keys(all_orders, items.select("order_id").distinct(), ["order_id"]))
 
-        orphans, sold = placed.where("date_sk IS NULL"), placed.where("date_sk IS NOT NULL")
+        orphans = join_groups(items, orders, ["order_id"], "left_anti").distinct()
         self._orphans.append(batch, not_yet_seen(orphans, self._orphans.rows(before=batch), _ITEMS.key))
-        loaded = self._sales.rows_dated_like(sold, before=batch)
-        self._sales.append(batch, not_yet_seen(sold, loaded, _ITEMS.key).sortWithinPartitions("date_sk"))
+
+        lines = staging.lines(sources).select(*_ITEMS.key, "product_id", "quantity", "net_sales").distinct()
+        fresh = not_yet_seen(lines, self._sales.rows_dated_like(orders, before=batch), _ITEMS.key)
+        sold = at_master_costs(fresh, sources).join(orders, "order_id")
+        self._sales.append(batch, sold.sortWithinPartitions("date_sk"))
 
     def rows(self) -> DataFrame:
         """Every line loaded so far."""
