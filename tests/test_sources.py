@@ -6,6 +6,7 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import configured, frame, rows_of
@@ -161,6 +162,20 @@ def test_a_database_table_is_replaced_and_read_back_in_parallel(spark, monkeypat
         assert (stored.dtypes, rows_of(stored)) == (rows.dtypes, rows_of(rows))
 
 
+def test_a_table_that_a_retried_task_doubled_is_written_again(spark, monkeypatch):
+    insert, extra_modes = DataFrameWriter.jdbc, ["append"]
+
+    def insert_twice_at_first(writer, url, table, mode, properties):
+        insert(writer, url, table, mode, properties)
+        if extra_modes:
+            insert(writer, url, table, extra_modes.pop(), properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice_at_first)
+    with jdbc.embedded_database(spark) as database:
+        database.write("numbers", spark.range(3), "id")
+        assert rows_of(database.read(spark, "numbers", "id")) == [(0,), (1,), (2,)]
+
+
 def test_connection_details_do_not_show_the_password():
     # A made-up credential.
     assert "hunter2" not in repr(jdbc.Database("jdbc:derby:memory:x", {"password": "hunter2"}))

@@ -22,11 +22,11 @@ from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
 from tillhouse.reporting import refresh, views
 from tillhouse.settings import Period
-from tillhouse.sources.csv_files import export_csv
+from tillhouse.sources.csv_files import export_csv, extract_csv
 from tillhouse.sources.manifest import SHOP_SOURCES, SourceError
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.model import SourceStar, source_star
+from tillhouse.star.model import SourceStar
 from tillhouse.star.schema import FACTS, TABLES
 from tillhouse.star.slicers import Between, Slicers
 from tillhouse.star.storage import open_star, publish_star
@@ -50,10 +50,15 @@ def only_report(folder: Path) -> dict:
 
 
 @pytest.fixture(scope="module")
-def export(spark, odd_data, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("etl")
-    run_etl(spark, write_sources(spark, odd_data, odd_tables(), folder / "in"), str(folder / "out"))
-    return folder / "out"
+def delivery(spark, odd_data, tmp_path_factory):
+    return write_sources(spark, odd_data, odd_tables(), tmp_path_factory.mktemp("delivery"))
+
+
+@pytest.fixture(scope="module")
+def export(spark, delivery, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("export")
+    run_etl(spark, delivery, str(folder))
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +74,8 @@ def stored(warehouse):
 
 
 @pytest.fixture(scope="module")
-def direct(spark, odd_data):
-    return source_star(spark, odd_data)
+def direct(spark, delivery):
+    return SourceStar(extract_csv(spark, delivery))
 
 
 def test_the_quality_report_describes_every_table(export, stored):

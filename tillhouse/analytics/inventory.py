@@ -18,6 +18,9 @@ from tillhouse.star import staging
 COUNT_KEY = ("warehouse_id", "product_id", "snapshot_date")
 PACE_DAYS = 90
 
+# Apportioned units are fractions. Beyond this many places they depend on the order of summing.
+_PLACES = 6
+
 
 def final_counts(counts: DataFrame, *columns: str) -> DataFrame:
     """One count per warehouse, product and date: a recount replaces those with a lower id."""
@@ -142,10 +145,10 @@ def fill_rates(sources: Sources) -> DataFrame:
         .groupBy("warehouse_id", "month_start")
         .agg(
             F.count_if(demand > 0).alias("products_ordered"),
-            F.count_if(F.round(demand, 6) > supply).alias("products_short"),
-            F.sum(demand).alias("demand_units"),
-            served.alias("served_units"),
-            ratio(served, F.sum(demand)).alias("fill_rate"),
+            F.count_if(F.round(demand, _PLACES) > supply).alias("products_short"),
+            F.round(F.sum(demand), _PLACES).alias("demand_units"),
+            F.round(served, _PLACES).alias("served_units"),
+            F.round(ratio(served, F.sum(demand)), _PLACES).alias("fill_rate"),
         )
     )
 

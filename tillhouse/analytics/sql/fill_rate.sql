@@ -38,8 +38,8 @@ SELECT
     warehouse_id, month_start,
     count(*) FILTER (demand > 0) AS products_ordered,
     count(*) FILTER (demand > supply + 1e-7) AS products_short,
-    sum(demand) AS demand_units,
-    sum(least(demand, supply)) FILTER (supply IS NOT NULL) AS served_units,
-    served_units / nullif(demand_units, 0) AS fill_rate
+    round(sum(demand), 6) AS demand_units,
+    round(sum(least(demand, supply)) FILTER (supply IS NOT NULL), 6) AS served_units,
+    round(sum(least(demand, supply)) FILTER (supply IS NOT NULL) / nullif(sum(demand), 0), 6) AS fill_rate
 FROM allocated
 GROUP BY warehouse_id, month_start

@@ -1,7 +1,8 @@
 SELECT
     month(sale_date)::INT AS month,
     sum(revenue)::DECIMAL(25, 2) AS gross_revenue,
-    sum(revenue) / nullif(sum(revenue) FILTER (year(sale_date) <= 2024), 0) - 1 AS revenue_yoy,
+    (sum(revenue) - sum(revenue) FILTER (year(sale_date) <= 2024))
+        / nullif(sum(revenue) FILTER (year(sale_date) <= 2024), 0) AS revenue_yoy,
     sum(profit)::DECIMAL(25, 2) AS gross_profit,
     count(DISTINCT [customer_id]) AS customers
 FROM sales_lines

@@ -10,7 +10,7 @@ Items are ordered rarest first. A best-seller comes last and so never leads a la
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
@@ -23,6 +23,7 @@ BULK_BASKET_ITEMS = 100
 # The low bits of an item's code, which say in which of the bulk baskets it is.
 _BULK_BITS = 16
 
+# How many items of one long basket a task starts sets from.
 _RUN_ITEMS = 32
 
 
@@ -115,17 +116,12 @@ def _prune(branches: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _decode(found: DataFrame, items: DataFrame, basket_total: int) -> DataFrame:
-    def share(count: str) -> Column:
-        return F.col(count) / max(basket_total, 1)
-
+    lift = F.col("basket_count") * F.pow(F.lit(basket_total), F.size("codes") - 1) / F.product("support")
     return (
         found.select(F.array_append("prefix", F.col("code")).alias("codes"), "basket_count")
         .withColumn("code", F.explode("codes"))
         .join(items, "code")
         .groupBy("codes", "basket_count")
-        .agg(
-            F.sort_array(F.collect_list("item")).alias("items"),
-            (share("basket_count") / F.product(share("support"))).alias("lift"),
-        )
+        .agg(F.sort_array(F.collect_list("item")).alias("items"), lift.alias("lift"))
         .select("items", "basket_count", "lift")
     )

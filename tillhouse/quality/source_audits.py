@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +121,7 @@ def oversized_values(sources: Sources) -> DataFrame:
                 amount = convert(F.col(column), sources.settings.exchange_rate)
                 too_big[column] = F.abs(amount) >= AMOUNT_LIMIT
         offending = {column: F.when(check, F.col(column)) for column, check in too_big.items()}
-        return rows.where(F.greatest(*too_big.values())).select(
+        return rows.where(reduce(or_, too_big.values())).select(
             F.lit(name).alias("table_name"),
             F.concat_ws("|", *MANIFEST[name].key).alias("row_key"),
             _by_column(offending, "value"),
@@ -130,12 +132,15 @@ def oversized_values(sources: Sources) -> DataFrame:
 
 
 def _keyed(name: str, rows: DataFrame) -> DataFrame:
-    parts = F.array(*(F.col(column).cast("string") for column in MANIFEST[name].key))
+    def as_texts(columns: Iterable[str]) -> Column:
+        return F.array(*(F.col(column).cast("string") for column in columns))
+
+    key = MANIFEST[name].key
     return rows.select(
         F.lit(name).alias("table_name"),
-        F.array_join(parts, "|", "<null>").alias("key_value"),
-        F.expr(" OR ".join(f"{column} IS NULL" for column in MANIFEST[name].key)).alias("has_null"),
-        F.expr(f"array({', '.join(f'string(`{column}`)' for column in rows.columns)})").alias("whole_row"),
+        F.array_join(as_texts(key), "|", "<null>").alias("key_value"),
+        reduce(or_, map(F.isnull, key)).alias("has_null"),
+        as_texts(rows.columns).alias("whole_row"),
     )
 
 

@@ -6,6 +6,7 @@ Quotes are doubled inside quoted fields. Outer spaces, line breaks, backslashes
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,8 @@ from tillhouse.sources.manifest import MANIFEST, STAR_SOURCES, SourceError
 from tillhouse.sources.tables import Sources, is_delivered
 from tillhouse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -61,9 +64,9 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write a folder of CSV files in place of the earlier one."""
-    rows.write.options(**_DIALECT, encoding=encoding, maxRecordsPerFile=ROWS_PER_FILE).option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, encoding=encoding, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
+    log.info("wrote %s", path)
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -7,6 +7,7 @@ cost of a write follows the size of the batch, not of the table. There is one wr
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tillhouse.columns import INT, Layout, conform, ddl, empty_table
 from tillhouse.operators.history import dates_touched, sharing_keys
 from tillhouse.operators.joins import join_groups
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch"
 
 
@@ -26,11 +29,12 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
         self._spark = spark
         self._folder = folder
+        self._markers = f"{folder}/_finished"
         self._layout = layout
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        numbers = sorted(map(int, filesystem.list_names(self._spark, f"{self._folder}/_finished")))
+        numbers = sorted(map(int, filesystem.list_names(self._spark, self._markers)))
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
@@ -39,13 +43,14 @@ class Journal:
 
     def has(self, batch: int) -> bool:
         """Whether the batch is finished."""
-        return filesystem.exists(self._spark, f"{self._folder}/_finished/{batch}")
+        return filesystem.exists(self._spark, f"{self._markers}/{batch}")
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is already finished, and return its rows as stored."""
         if not self.has(batch):
             conform(rows, self._layout).write.parquet(self._path(batch), mode="overwrite")
-            filesystem.create_file(self._spark, f"{self._folder}/_finished/{batch}")
+            filesystem.create_file(self._spark, f"{self._markers}/{batch}")
+            log.info("wrote %s", self._path(batch))
         return self._read([batch])
 
     def rows(self, before: int | None = None) -> DataFrame:
@@ -63,14 +68,15 @@ class Journal:
     def current(
         self, keys: Sequence[str], before: int | None = None, among: DataFrame | None = None
     ) -> DataFrame:
-        """For each key, the rows of the last batch that holds it; only keys in `among`, if given.
+        """For each key, the rows of the last batch that holds it.
 
+        `among`, a table of some or all of the key columns, narrows the search to its values.
         The first batch, usually a full load, can supersede nothing and so is not aggregated.
         """
 
         def read(batches: list[int]) -> DataFrame:
             rows = self._read(batches)
-            return rows if among is None else sharing_keys(rows, among, keys)
+            return rows if among is None else sharing_keys(rows, among, among.columns)
 
         batches = self.batches(before)
         revised = read(batches[1:]).groupBy(*keys).agg(F.max(BATCH).alias("_last"))

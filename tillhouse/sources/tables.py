@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillhouse.columns import ddl, empty_table
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.manifest import MANIFEST, Source, SourceError
 
+log = logging.getLogger(__name__)
+
 
 class Sources:
     """Source tables by name, with the settings that say how to interpret them.
@@ -66,6 +69,7 @@ def is_delivered(spark: SparkSession, source: Source, folder: str, extension: st
     if source.required:
         raise SourceError(f"source {source.name} is missing: nothing at {path}")
     require_folder(spark, folder)
+    log.info("optional source %s is absent and reads as empty", source.name)
     return False
 
 

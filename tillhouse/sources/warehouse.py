@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
 from tillhouse.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A folder of tables, each also registered in Spark's catalog.
@@ -34,6 +37,7 @@ class Warehouse:
         """Replace all of a table's rows and return them as stored."""
         writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(name))
         writer.partitionBy(*partition_by).saveAsTable(self._prefix + name)
+        log.info("wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read(self, name: str, layout: Layout | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, key_to_date, key_within
 from tillhouse.functions.reuse import built_once
 from tillhouse.operators.grouping import sum_by
+from tillhouse.operators.joins import join_groups
 from tillhouse.settings import DEFAULT_SETTINGS, Period
 from tillhouse.sources.tables import Sources
 from tillhouse.star import dimensions, staging
@@ -204,10 +205,9 @@ class SourceStar(Star):
         if name == "dim_date":
             return dimensions.calendar(self.spark, self.calendar)
         if name == "dim_geography":
+            # Lines know their seller but not its zip, so each seller stands for its place.
             members = dimensions.sellers(sources).join(dimensions.places(sources), "zip_code")
             stand_in = "seller_id"
-        elif name == "dim_payment":
-            members, stand_in = staging.first_payment_types(sources), "order_id"
         elif name == "dim_product":
             members = dimensions.products(sources, translate="category" in attributes)
         else:
@@ -223,7 +223,7 @@ class SourceStar(Star):
             campaigns = _linked(staging.campaigns(sources), campaign_sk="campaign_id")
             return [_dated_within(campaigns, period)]
 
-        orders = _linked(staging.orders(sources, period), payment_sk="order_id")
+        orders = _linked(staging.orders(sources, period))
         if name == "fact_payments":
             return [staging.payments(sources), orders]
         if name == "fact_reviews":
@@ -237,6 +237,9 @@ class SourceStar(Star):
             return [staging.as_returns(lines), orders.where("is_returned")]
         if name == "fact_shipping":
             return [staging.as_shipments(lines), staging.as_shipments(orders)]
+        if "payment_sk" in wanted or "payment_type" in wanted:
+            paid_by = _linked(staging.first_payment_types(sources), payment_sk="payment_type")
+            orders = join_groups(orders, paid_by, ["order_id"], "left")
         return [lines, orders]
 
 

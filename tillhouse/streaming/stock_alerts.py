@@ -50,7 +50,7 @@ class StockAlerts:
             return alerts.select(*_KEY, F.struct(*_DETAILS).alias(name))
 
         history = sharing_keys(self._counts.rows(before=batch + 1), touched, _SERIES)
-        standing = sharing_keys(self.alerts(before=batch), touched, _SERIES)
+        standing = _standing(self._feed.current(COUNT_KEY, before=batch, among=touched))
         event = F.when(F.isnull("old"), RAISED).when(F.isnull("new"), WITHDRAWN).otherwise(CORRECTED)
         events = (
             keyed(status_changes(history), "new")
@@ -61,10 +61,9 @@ class StockAlerts:
         )
         self._feed.append(batch, events)
 
-    def alerts(self, before: int | None = None) -> DataFrame:
-        """The alerts that stand now, or that stood before a batch."""
-        latest = self._feed.current(COUNT_KEY, before)
-        return latest.where(F.col("event") != WITHDRAWN).select(*_KEY, *_DETAILS)
+    def alerts(self) -> DataFrame:
+        """The alerts that stand now."""
+        return _standing(self._feed.current(COUNT_KEY))
 
     def feed(self) -> DataFrame:
         """Every alert raised, corrected or withdrawn, with the `event` and its `batch`."""
@@ -73,3 +72,7 @@ class StockAlerts:
 
 def _usable(counts: DataFrame) -> DataFrame:
     return final_counts(counts.dropna(subset="closing_stock"), "closing_stock", "reorder_level")
+
+
+def _standing(latest_events: DataFrame) -> DataFrame:
+    return latest_events.where(F.col("event") != WITHDRAWN).select(*_KEY, *_DETAILS)
