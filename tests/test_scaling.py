@@ -14,6 +14,7 @@ from tillhouse.analytics.buyer_sketches import estimate_buyers, monthly_sketches
 from tillhouse.operators.joins import join_back
 from tillhouse.registry import all_queries
 from tillhouse.settings import Period
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import facts
@@ -137,6 +138,12 @@ def test_reports_read_the_lines_once_and_join_only_on_equal_keys(spark, small_da
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
 
 
+def test_a_journal_of_one_batch_is_read_without_a_join(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), {"id": "bigint"})
+    journal.append(0, spark.range(3))
+    assert "Join" not in plan_of(journal.current(["id"]))
+
+
 def test_only_the_needed_columns_and_dimensions_are_read_and_slicers_reach_the_scans(spark, small_data):
     slicers = Slicers(Period.years(2025, 2025), city="Velmora")
     plan = plan_of(source_star(spark, small_data).rows("fact_sales", ["net_sales"], slicers))

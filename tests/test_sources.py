@@ -121,6 +121,23 @@ def test_warehouse_tables_are_replaced_in_full_and_read_by_name(spark, tmp_path)
     assert rows_of(warehouse.read("numbers")) == [(0, 0)]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.range(3).write.saveAsTable("not_ours")
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.write("not_ours", spark.range(1))
+    with pytest.raises(ValueError, match="managed table"):
+        warehouse.unregister(["not_ours"])
+    assert spark.table("not_ours").count() == 3
+
+
+def test_scratch_tables_stay_out_of_a_lasting_catalog(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse._catalog_lasts", lambda _: True)
+    Warehouse(spark).write("fleeting", spark.range(2))
+    assert spark.table("fleeting").count() == 2
+    assert not spark.catalog.tableExists("default.fleeting")
+
+
 class TestJournal:
     LAYOUT = {"key": TEXT, "value": INT}
 

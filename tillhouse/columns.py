@@ -41,6 +41,6 @@ def conform(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    """A table with the layout's columns and no rows."""
+    """A table with the layout's columns and no rows, which the optimizer removes from any plan."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in layout.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(0).selectExpr(*nulls).where("false")

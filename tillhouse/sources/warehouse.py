@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
-from tillhouse.workspace import scratch_folder
+from tillhouse.workspace import is_scratch, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -22,23 +22,31 @@ class Warehouse:
         database: The catalog database, created if need be. Defaults to the session's current one.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, database: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None) -> None:
         self.spark = spark
         # The catalog would resolve a relative path against its own folder.
         system, location = filesystem.hadoop_path(spark, folder or scratch_folder(spark, "warehouse"))
         self.folder = system.makeQualified(location).toString()
-        self._prefix = f"`{database}`." if database else ""
-        if database:
+        self._database = database or spark.catalog.currentDatabase()
+        # A lasting catalog must not point to files that are about to go; session views serve instead.
+        self._uses_catalog = not (is_scratch(self.folder) and _catalog_lasts(spark))
+        if database and self._uses_catalog:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {self.folder!r}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all of a table's rows and return them as stored."""
-        writer = rows.write.mode("overwrite").format("parquet").option("path", self.path(name))
-        writer.partitionBy(*partition_by).saveAsTable(self._prefix + name)
-        log.info("wrote %s", self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        path = self.path(name)
+        writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+        if self._uses_catalog:
+            writer.saveAsTable(self._catalog_name(name), path=path)
+        else:
+            writer.save(path)
+        log.info("wrote %s", path)
+
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        if not self._uses_catalog:
+            stored.createOrReplaceTempView(name)
+        return stored
 
     def read(self, name: str, layout: Layout | None = None) -> DataFrame:
         """A stored table, whichever application wrote it."""
@@ -47,8 +55,9 @@ class Warehouse:
 
     def unregister(self, names: Iterable[str]) -> None:
         """Take tables out of the catalog. Their files stay until they are written again."""
-        for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._prefix}{name}")
+        if self._uses_catalog:
+            for name in names:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
 
     def table_names(self) -> list[str]:
         """The stored tables, in name order."""
@@ -58,3 +67,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         """The folder of one table."""
         return f"{self.folder}/{name}"
+
+    def _catalog_name(self, name: str) -> str:
+        """The qualified name, provided that replacing its entry deletes nobody's data."""
+        table, catalog = f"`{self._database}`.`{name}`", self.spark.catalog
+        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table that was not written here; use another database")
+        return table
+
+
+def _catalog_lasts(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"

@@ -6,6 +6,7 @@ are ever removed: at the end of a `scratch_scope`, or else when the application
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -43,6 +44,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether a path lies in a scratch folder."""
+    return re.search("/tillhouse-[a-z]+-[0-9a-f]{32}", path) is not None
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders made inside the block when it ends, as a long-lived job must."""
