@@ -126,6 +126,15 @@ def test_measures_and_their_totals_match_brute_force(star, lines, by, slicers, t
     assert_same_rows(evaluate(star, CHECKED, by, slicers, totals).collect(), expected)
 
 
+@pytest.mark.parametrize("measure", CHECKED)
+def test_a_measure_does_not_depend_on_those_asked_with_it(star, lines, measure):
+    by, slicers = ["order_id", "year"], Slicers(Period(date(2025, 2, 1), date(2026, 6, 15)))
+    cells = [cell for level in range(4) for cell in brute_force(lines, by, slicers, level)]
+    expected = [(*cell[:3], cell[3 + CHECKED.index(measure)]) for cell in cells]
+    alone = evaluate(star, [measure], by, slicers, Totals.CUBE).collect()
+    assert_same_rows([cell for cell in alone if cell[3]], [cell for cell in expected if cell[3]])
+
+
 def test_a_fact_that_an_attribute_does_not_reach_repeats_across_its_values(star, lines):
     returned = Counter(line["gender"] for line in lines if line["order_status"] == "canceled")
     cells = evaluate(star, ["units", "returned_lines"], ["brand", "gender"], totals=Totals.CUBE).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.star.model import Star
 from tillhouse.star.slicers import IN_CALENDAR
 
-# 2**13 registers: at most 8 KiB a sketch, for a standard error of about 1.2%.
+# 2**13 registers: some 8 KiB a sketch at most, for a standard error of about 1.2%.
 REGISTER_BITS = 13
 
 

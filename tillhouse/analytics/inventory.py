@@ -15,7 +15,9 @@ from tillhouse.settings import Period
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
 
-COUNT_KEY = ("warehouse_id", "product_id", "snapshot_date")
+# The product leads because sorts are fastest when their first key tells most rows apart.
+COUNT_KEY = ("product_id", "warehouse_id", "snapshot_date")
+
 PACE_DAYS = 90
 
 # Apportioned units are fractions. Beyond this many places they depend on the order of summing.
@@ -110,15 +112,38 @@ def fill_rates(sources: Sources) -> DataFrame:
     Demand for products that no warehouse counted goes to a row without a warehouse. Nothing is known
     of their stock, so that row has no rate.
     """
+    stockists = Window.partitionBy("product_id", "month_start")
+    part = F.coalesce(
+        ratio(F.col("weight"), F.sum("weight").over(stockists)), 1 / F.count("*").over(stockists)
+    )
+    demand, supply = F.col("demand"), F.col("supply")
+    served = F.sum(F.when(supply.isNotNull(), F.least(demand, supply)))
+    return (
+        _monthly_supply(sources)
+        .join(_monthly_demand(sources), ["product_id", "month_start"], "full")
+        .withColumn("demand", or_zero("ordered") * part)
+        .groupBy("warehouse_id", "month_start")
+        .agg(
+            F.count_if(demand > 0).alias("products_ordered"),
+            F.count_if(F.round(demand, _PLACES) > supply).alias("products_short"),
+            F.round(F.sum(demand), _PLACES).alias("demand_units"),
+            F.round(served, _PLACES).alias("served_units"),
+            F.round(ratio(served, F.sum(demand)), _PLACES).alias("fill_rate"),
+        )
+    )
+
+
+def _monthly_supply(sources: Sources) -> DataFrame:
+    """What each warehouse had of each product, and its `weight`, by the month's last count."""
     stock = ["opening_stock", "received_stock", "sold_stock", "damaged_stock", "closing_stock"]
     supply = F.coalesce(
         _units("opening_stock") + _units("received_stock") - or_zero("damaged_stock"),
         _units("closing_stock") + or_zero("sold_stock"),
     )
     counts = sources["inventory_snapshots"].dropna(subset=COUNT_KEY)
-    month_ends = last_per_key(
+    return last_per_key(
         counts.select(*COUNT_KEY, "inventory_id", *stock, _month_start("snapshot_date")),
-        ["warehouse_id", "product_id", "month_start"],
+        ["product_id", "warehouse_id", "month_start"],
         ["snapshot_date", "inventory_id"],
     ).select(
         "warehouse_id",
@@ -128,29 +153,13 @@ def fill_rates(sources: Sources) -> DataFrame:
         F.greatest("sold_stock", F.lit(0)).alias("weight"),
     )
 
+
+def _monthly_demand(sources: Sources) -> DataFrame:
+    """The units `ordered` of each product in each month from the first count to the last."""
     counted = _counted_period(sources)
     last_day = monthrange(counted.last.year, counted.last.month)[1]
     sold = _units_sold(sources, Period(counted.first.replace(day=1), counted.last.replace(day=last_day)))
-    ordered = sold.groupBy("product_id", _month_start("day")).agg(F.sum("quantity").alias("ordered"))
-
-    stockists = Window.partitionBy("product_id", "month_start")
-    part = F.coalesce(
-        ratio(F.col("weight"), F.sum("weight").over(stockists)), 1 / F.count("*").over(stockists)
-    )
-    demand, supply = F.col("demand"), F.col("supply")
-    served = F.sum(F.when(supply.isNotNull(), F.least(demand, supply)))
-    return (
-        month_ends.join(ordered, ["product_id", "month_start"], "full")
-        .withColumn("demand", or_zero("ordered") * part)
-        .groupBy("warehouse_id", "month_start")
-        .agg(
-            F.count_if(demand > 0).alias("products_ordered"),
-            F.count_if(F.round(demand, _PLACES) > supply).alias("products_short"),
-            F.round(F.sum(demand), _PLACES).alias("demand_units"),
-            F.round(served, _PLACES).alias("served_units"),
-            F.round(ratio(served, F.sum(demand)), _PLACES).alias("fill_rate"),
-        )
-    )
+    return sold.groupBy("product_id", _month_start("day")).agg(F.sum("quantity").alias("ordered"))
 
 
 def _units(column: str) -> Column:

@@ -36,93 +36,90 @@ def fact_cells(
     star: Star, fact: str, measures: Mapping[str, Measure], grouping: Grouping, slicers: Slicers
 ) -> DataFrame:
     """The grouping's cell columns and one column per measure, to be summed by cell."""
-    totals = {name: measure for name, measure in measures.items() if isinstance(measure, Total)}
-    counts_orders = len(totals) < len(measures)
-    owners = sorted({_COUNTED_BY[name] for name in measures if name in _COUNTED_BY})
-    spans = {name: total.span for name, total in totals.items()}
-    shifts_dates = any(span is not Span.VISIBLE for span in spans.values())
-
-    by_date = grouping.on(CALENDAR_ATTRIBUTES)
-    by_account = grouping.on(ATTRIBUTES["dim_customer"])
-    by_line = grouping.on({*grouping.attributes} - {*by_date.attributes, *by_account.attributes})
-    undated = [*by_line.attributes, *by_account.attributes]
-    attributes = [*undated, *(["date_sk"] if shifts_dates else by_date.attributes)]
-    keys = [LEVEL, *attributes, *owners]
-
-    scan = scan_slicers(star, slicers, spans.values()) if shifts_dates else slicers
-    rows = by_line.spread(_read(star, fact, attributes, owners, totals, scan, counts_orders))
-
-    if counts_orders:
-        if by_line.has_totals:
-            rows = sum_by(rows, [_ORDER, *keys], spans)
-        rows = rows.withColumn(_ORDERS, F.lit(1))
-        spans[_ORDERS] = Span.VISIBLE
-
-    if shifts_dates:
-        rows = _through_calendar(rows, star, by_date, slicers, spans, keys, owners)
-    else:
-        rows = by_date.spread(rows)
-
-    values = list(spans)
-    orders = F.col(_ORDERS)
-    if _ACCOUNT in owners:
-        accounts = sum_by(rows, [*grouping.cell, *owners], values)
-        rows = accounts.withColumn("customers", F.when(orders > 0, 1))
-        values.append("customers")
-
-    # Spreading in steps makes every combination of them, which only a cube wants.
-    rows = by_account.spread(rows).where(F.col(LEVEL).isin(*grouping.levels))
-
-    if _PERSON in owners:
-        is_known = F.col(_PERSON).isNotNull()
-        rows = sum_by(rows, [*grouping.cell, _PERSON], values).withColumns(
-            {
-                "buyers": F.when(is_known & (orders > 0), 1),
-                "repeat_customers": F.when(is_known & (orders > 1), 1),
-            }
+    return _Reduction(star, measures, grouping, slicers).of(fact)
+
+
+class _Reduction:
+    """The steps from fact rows to cells. A step that no measure needs passes its rows through."""
+
+    def __init__(
+        self, star: Star, measures: Mapping[str, Measure], grouping: Grouping, slicers: Slicers
+    ) -> None:
+        self._star = star
+        self._measures = measures
+        self._grouping = grouping
+        self._slicers = slicers
+
+        self._totals = {name: total for name, total in measures.items() if isinstance(total, Total)}
+        self._owners = sorted({_COUNTED_BY[name] for name in measures if name in _COUNTED_BY})
+        # The columns that are summed all the way, each with the dates that it covers.
+        self._spans = {name: total.span for name, total in self._totals.items()}
+        if len(self._totals) < len(measures):
+            self._spans[_ORDERS] = Span.VISIBLE
+        self._shifts_dates = any(span is not Span.VISIBLE for span in self._spans.values())
+
+        self._by_date = grouping.on(CALENDAR_ATTRIBUTES)
+        self._by_account = grouping.on(ATTRIBUTES["dim_customer"])
+        undated = [name for name in grouping.attributes if name not in CALENDAR_ATTRIBUTES]
+        self._by_line = grouping.on(set(undated) - set(self._by_account.attributes))
+        self._attributes = [*undated, "date_sk"] if self._shifts_dates else grouping.attributes
+
+    def of(self, fact: str) -> DataFrame:
+        rows = self._count_orders(self._by_line.spread(self._read(fact)))
+        rows = self._count_accounts(self._spread_over_calendar(rows))
+        # Spreading in steps makes every combination of them, which only a cube wants.
+        rows = self._by_account.spread(rows).where(F.col(LEVEL).isin(*self._grouping.levels))
+        return self._count_people(rows).select(*self._grouping.cell, *self._measures)
+
+    def _read(self, fact: str) -> DataFrame:
+        """The fact's rows, or its order totals, with each amount under its measure's name."""
+        star, slicers = self._star, self._slicers
+        if self._shifts_dates:
+            slicers = scan_slicers(star, slicers, self._spans.values())
+        ids = {owner: _COUNTED_IDS[owner] for owner in self._owners}
+        columns = list(dict.fromkeys([*self._attributes, *ids.values()]))
+        amounts = list(dict.fromkeys(total.column for total in self._totals.values()))
+        if _ORDERS in self._spans:
+            rows = star.order_totals(columns, amounts, slicers)
+            ids[_ORDER] = "order_id"
+        else:
+            rows = star.rows(fact, [*columns, *amounts], slicers)
+        copies = {**ids, **{name: total.column for name, total in self._totals.items()}}
+        renamed = (f"{column} AS {name}" for name, column in copies.items())
+        return rows.selectExpr(f"0 AS {LEVEL}", *self._attributes, *renamed)
+
+    def _count_orders(self, rows: DataFrame) -> DataFrame:
+        if _ORDERS not in self._spans:
+            return rows
+        if self._by_line.has_totals:
+            rows = sum_by(rows, [_ORDER, LEVEL, *self._attributes, *self._owners], self._totals)
+        return rows.withColumn(_ORDERS, F.lit(1))
+
+    def _spread_over_calendar(self, rows: DataFrame) -> DataFrame:
+        """Send rows to their calendar cells, keeping each value only where its span covers the row."""
+        if not self._shifts_dates:
+            return self._by_date.spread(rows)
+        spans = [span for span in Span if span in self._spans.values()]
+        runs_to_date = Span.MONTH_TO_DATE in spans or Span.YEAR_TO_DATE in spans
+        if runs_to_date and self._by_date.attributes and not self._owners:
+            # Each day feeds many cells, so it pays to sum the days first.
+            rows = sum_by(rows, [LEVEL, *self._attributes], self._spans)
+        covered = {**self._spans, **dict.fromkeys(self._owners, Span.VISIBLE)}
+        return assign_to_cells(rows, self._star, self._by_date, self._slicers, spans).withColumns(
+            {name: F.when(F.col(span.value), F.col(name)) for name, span in covered.items()}
         )
-    return rows.select(*grouping.cell, *measures)
 
-
-def _read(
-    star: Star,
-    fact: str,
-    attributes: list[str],
-    owners: list[str],
-    totals: Mapping[str, Total],
-    slicers: Slicers,
-    per_order: bool,
-) -> DataFrame:
-    """The fact's rows, or its order totals, with each amount under its measure's name."""
-    ids = {owner: _COUNTED_IDS[owner] for owner in owners}
-    columns = list(dict.fromkeys([*attributes, *ids.values()]))
-    amounts = list(dict.fromkeys(total.column for total in totals.values()))
-    if per_order:
-        rows = star.order_totals(columns, amounts, slicers)
-        ids[_ORDER] = "order_id"
-    else:
-        rows = star.rows(fact, [*columns, *amounts], slicers)
-    copies = {**ids, **{name: total.column for name, total in totals.items()}}
-    return rows.selectExpr(
-        f"0 AS {LEVEL}", *attributes, *(f"{column} AS {name}" for name, column in copies.items())
-    )
-
-
-def _through_calendar(
-    rows: DataFrame,
-    star: Star,
-    by_date: Grouping,
-    slicers: Slicers,
-    spans: Mapping[str, Span],
-    keys: list[str],
-    owners: list[str],
-) -> DataFrame:
-    """Send rows to their calendar cells, keeping each value only where its span covers the row."""
-    needed = [span for span in Span if span in spans.values()]
-    feeds_many_cells = by_date.attributes and {Span.MONTH_TO_DATE, Span.YEAR_TO_DATE} & {*needed}
-    if feeds_many_cells and not owners:
-        rows = sum_by(rows, keys, spans)
-    covered = {**spans, **dict.fromkeys(owners, Span.VISIBLE)}
-    return assign_to_cells(rows, star, by_date, slicers, needed).withColumns(
-        {name: F.when(F.col(span.value), F.col(name)) for name, span in covered.items()}
-    )
+    def _count_accounts(self, rows: DataFrame) -> DataFrame:
+        if _ACCOUNT not in self._owners:
+            return rows
+        accounts = sum_by(rows, [*self._grouping.cell, *self._owners], self._spans)
+        return accounts.withColumn("customers", F.when(F.col(_ORDERS) > 0, 1))
+
+    def _count_people(self, rows: DataFrame) -> DataFrame:
+        if _PERSON not in self._owners:
+            return rows
+        values = [*self._spans, "customers"] if _ACCOUNT in self._owners else self._spans
+        orders = F.when(F.isnotnull(_PERSON), F.col(_ORDERS))
+        return sum_by(rows, [*self._grouping.cell, _PERSON], values).withColumns(
+            {"buyers": F.when(orders > 0, 1), "repeat_customers": F.when(orders > 1, 1)}
+        )

@@ -73,7 +73,7 @@ def unmatched_values(
         for column, rows in parents.items()
     )
     used = value_counts(children, kind).where(F.col("value").isNotNull())
-    return used.join(known, ["column_name", "value"], "left_anti").select(*used.columns)
+    return used.join(known, ["value", "column_name"], "left_anti").select(*used.columns)
 
 
 def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

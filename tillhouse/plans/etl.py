@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +37,16 @@ def run_etl(
     export_dir: str,
     report_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    extract: Callable[..., Sources] = extract_csv,
 ) -> DataFrame:
     """Extract the sources, build the star, report on it and export it. Returns `export_totals`.
 
     The report goes to `<export_dir>/reports` unless `report_dir` is given. The earlier export is not
     touched until the whole star is built, and each table is then replaced in full, so after a stop
-    the job is simply run again.
+    the job is simply run again. Sources in another layout than the manifest's need their own `extract`.
     """
     with scratch_scope(spark):
-        star = build_star(extract_csv(spark, source_dir, settings=settings))
+        star = build_star(extract(spark, source_dir, settings=settings))
         write_quality_report(star, report_dir or f"{export_dir.rstrip('/')}/reports")
         export_star(spark, star, export_dir)
     return export_totals(spark, export_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.inventory import COUNT_KEY, final_counts
+from tillhouse.analytics.inventory import final_counts
 from tillhouse.functions.dates import elapsed_hours, month_number
 from tillhouse.operators.joins import join_groups
 from tillhouse.operators.quantiles import median_by
@@ -58,13 +58,15 @@ def stock_breaks(sources: Sources) -> DataFrame:
 
     After a gap the stock may well have moved, so only the gap is reported.
     """
-    series = Window.partitionBy("warehouse_id", "product_id").orderBy("snapshot_date")
+    series = Window.partitionBy("product_id", "warehouse_id").orderBy("snapshot_date")
     previous_date = F.lag("snapshot_date").over(series)
     skipped = month_number(F.col("snapshot_date")) - month_number(previous_date) - 1
     jump = F.col("opening_stock").cast("bigint") - F.lag("closing_stock").over(series)
     counts = final_counts(sources["inventory_snapshots"], "opening_stock", "closing_stock")
     return counts.select(
-        *COUNT_KEY,
+        "warehouse_id",
+        "product_id",
+        "snapshot_date",
         previous_date.alias("previous_date"),
         skipped.alias("missing_months"),
         F.when(skipped == 0, jump).alias("unexplained_units"),

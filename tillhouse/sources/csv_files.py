@@ -12,12 +12,13 @@ from collections.abc import Iterable, Mapping
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
 from tillhouse.parallel import for_each
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
-from tillhouse.sources.manifest import MANIFEST, STAR_SOURCES, SourceError
+from tillhouse.sources.manifest import MANIFEST, STAR_SOURCES, Source, SourceError
 from tillhouse.sources.tables import Sources, is_delivered
 from tillhouse.workspace import materialize
 
@@ -80,22 +81,31 @@ def extract_csv(
     names: Iterable[str] = STAR_SOURCES,
     settings: Settings = DEFAULT_SETTINGS,
 ) -> Sources:
-    """Read a delivery of CSV sources as the manifest describes them.
+    """Read a delivery of CSV sources as the manifest describes them."""
+    tables = land_csv(spark, folder, [MANIFEST[name] for name in names])
+    return Sources(spark, tables=tables, settings=settings)
 
-    Each source is parsed once, into Parquet. Later steps then read only the columns they need,
-    and a broken file is reported here, by name, before any of them starts.
+
+def land_csv(spark: SparkSession, folder: str, sources: Iterable[Source]) -> dict[str, DataFrame]:
+    """Those of the sources that were delivered, by name.
+
+    Each is parsed once, into Parquet. Later steps then read only the columns they need, and a broken
+    file is reported here, by name, before any of them starts.
     """
+    delivered = {source.name: source for source in sources if is_delivered(spark, source, folder, "csv")}
 
     def land(name: str) -> DataFrame:
-        source = MANIFEST[name]
+        source = delivered[name]
         path = source.path(folder, "csv")
         try:
-            return materialize(read_csv(spark, path, source.columns))
+            rows = read_csv(spark, path, source.columns)
+            if source.position_column:
+                rows = rows.withColumn(source.position_column, F.monotonically_increasing_id())
+            return materialize(rows)
         except (Py4JJavaError, PySparkException) as error:
             raise SourceError(f"source {name} could not be read from {path}") from error
 
-    delivered = [name for name in names if is_delivered(spark, MANIFEST[name], folder, "csv")]
-    return Sources(spark, tables=for_each(spark, delivered, land), settings=settings)
+    return for_each(spark, delivered, land)
 
 
 def _has_multiline_records(spark: SparkSession, path: str) -> bool:

@@ -20,12 +20,14 @@ class Source:
         key: The columns that should identify a row. The audits check this; readers do not.
         columns: The layout, in file order.
         required: Shop exports must be there. An absent ERP export reads as an empty table.
+        position_column: A column to add that rises with the row's position in its file.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Layout
     required: bool = True
+    position_column: str | None = None
 
     @property
     def date_columns(self) -> tuple[str, ...]:

@@ -90,7 +90,7 @@ class Star(ABC):
         Counting these rows counts distinct orders. On the sources, the lines are summed before
         they meet their orders, so that even an enormous order is a single row in that join.
         """
-        columns = ["order_id", *by, *amounts]
+        columns = list(dict.fromkeys(["order_id", *by, *amounts]))
         if self._has_order_totals({*by, *slicers.choices}, amounts):
             return self._reading("fact_sales", self._orders).rows("fact_sales", columns, slicers)
 

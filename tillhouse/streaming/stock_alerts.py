@@ -13,7 +13,7 @@ from tillhouse.sources.journal import Journal
 
 RAISED, CORRECTED, WITHDRAWN = "raised", "corrected", "withdrawn"
 
-_SERIES = ["warehouse_id", "product_id"]
+_SERIES = ["product_id", "warehouse_id"]
 _KEY = {"warehouse_id": TEXT, "product_id": TEXT, "snapshot_date": DATE}
 _DETAILS = {"closing_stock": INT, "previous_status": TEXT, "stock_status": TEXT}
 
@@ -54,7 +54,7 @@ class StockAlerts:
         event = F.when(F.isnull("old"), RAISED).when(F.isnull("new"), WITHDRAWN).otherwise(CORRECTED)
         events = (
             keyed(status_changes(history), "new")
-            .join(keyed(standing, "old"), list(_KEY), "full")
+            .join(keyed(standing, "old"), list(COUNT_KEY), "full")
             .where(~F.col("new").eqNullSafe(F.col("old")))
             .select(*_KEY, event.alias("event"), F.coalesce("new", "old").alias("details"))
             .select("*", "details.*")
