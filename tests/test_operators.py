@@ -110,7 +110,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark, chance):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, (chain, star, ring)))
 
 
-@pytest.mark.parametrize("bulk_items", [100, 6])
+@pytest.mark.parametrize("bulk_items", [100, 10, 6, 2])
 def test_itemsets_match_brute_force_with_and_without_bulk_baskets(spark, chance, bulk_items):
     sizes = [chance.randrange(1, 6) for _ in range(60)] + [14, 13, 12, 11, 10, 9]
     baskets = [{0, *chance.sample(range(16), size)} for size in sizes] + [{20, 21, 22, 23, 24}] * 4

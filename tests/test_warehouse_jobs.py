@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 
 from tests.odd_shop import odd_tables
-from tests.support import assert_same_rows, rows_of, sources_of
+from tests.support import assert_same_rows, rows_of, source, sources_of
 from tillhouse.cli import main
 from tillhouse.dashboards.model_import import import_model
 from tillhouse.dashboards.pages import PAGES
 from tillhouse.dashboards.refresh import refresh_dashboards
 from tillhouse.plans import load
 from tillhouse.plans.etl import read_export, run_etl
+from tillhouse.plans.product_dimension import ProductDimension
 from tillhouse.quality.cleaning import clean_sources
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
@@ -211,6 +212,19 @@ def test_dashboards_are_stored_under_the_chosen_slicers(spark, stored, direct, t
     assert rows_of(tables["overview_slicer_year"]) == [(year, year <= 2025) for year in range(2022, 2031)]
 
 
+def test_reports_on_the_stored_star_show_merged_product_changes(spark, stored, direct, tmp_path):
+    dimension = ProductDimension(direct.sources, str(tmp_path / "same"))
+    dimension.merge(source(spark, "product_changes", [{"change_id": 1, "product_id": "p0", "sku": "new"}]))
+    columns = ["product_id", "category", "sku"]
+    before = stored.rows("fact_sales", columns).collect()
+    expected = [(key, category, "new" if key == "p0" else sku) for key, category, sku in before]
+    assert_same_rows(dimension.applied_to(stored).rows("fact_sales", columns).collect(), expected)
+
+    other_master = sources_of(spark, product_master=[{"product_id": "p7"}])
+    with pytest.raises(ConstraintError, match="product keys"):
+        ProductDimension(other_master, str(tmp_path / "other")).applied_to(stored)
+
+
 def test_the_model_is_not_imported_over_a_repeated_key(spark, tmp_path):
     star = SourceStar(sources_of(spark, customer_profiles=[{"customer_id": "c1"}] * 2))
     with pytest.raises(ConstraintError, match="dim_customer holds the key 'c1' more than once"):

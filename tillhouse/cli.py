@@ -23,6 +23,7 @@ from tillhouse.measures.subtotals import Totals
 from tillhouse.operators.profile import row_counts
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.load import load_outcome, load_warehouse
+from tillhouse.plans.product_dimension import ProductDimension
 from tillhouse.plans.transfer import send_star
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
@@ -35,7 +36,9 @@ from tillhouse.sources.csv_files import extract_csv
 from tillhouse.sources.jdbc import Database, TransferError
 from tillhouse.sources.manifest import SourceError
 from tillhouse.sources.separate_systems import extract_separate_systems
+from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.model import StoredStar
 from tillhouse.star.slicers import EVERYTHING, Slicers
 from tillhouse.star.storage import open_star
 
@@ -92,31 +95,29 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the warehouse's row counts and control totals."""
-    return validate(open_star(_warehouse(spark, args)), args.report_dir)
+    return validate(_star(spark, args), args.report_dir)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the thirteen summary tables."""
-    warehouse = _warehouse(spark, args)
-    return row_counts(refresh_reporting_layer(open_star(warehouse), warehouse))
+    return row_counts(refresh_reporting_layer(_star(spark, args), _warehouse(spark, args)))
 
 
 def _model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the flat reporting table of sales lines."""
-    warehouse = _warehouse(spark, args)
-    return import_model(open_star(warehouse), warehouse)
+    return import_model(_star(spark, args), _warehouse(spark, args))
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the datasets of all visuals and slicers."""
     warehouse = _warehouse(spark, args)
     selections = {name: _slicers(getattr(args, name), page.saved) for name, page in PAGES.items()}
-    return row_counts(refresh_dashboards(open_star(warehouse), warehouse, selections))
+    return row_counts(refresh_dashboards(_star(spark, args), warehouse, selections))
 
 
 def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
     """Evaluate measures by attributes under slicers."""
-    star = open_star(_warehouse(spark, args))
+    star = _star(spark, args)
     cells = evaluate(star, args.measures, args.by, _slicers(args.where), Totals[args.totals.upper()])
     return cells.orderBy(*cells.columns)
 
@@ -124,7 +125,7 @@ def _measure(spark: SparkSession, args: Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL on the warehouse's tables, summaries and views."""
     warehouse = _warehouse(spark, args)
-    star = open_star(warehouse)
+    star = _star(spark, args)
     for name in warehouse.table_names():
         table = star.tables[name] if name in star.tables else warehouse.read(name)
         table.createOrReplaceTempView(name)
@@ -136,7 +137,7 @@ def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the star into a relational database."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(args.url, {key: value for key, value in login.items() if value}, args.connections)
-    tables = open_star(_warehouse(spark, args)).tables
+    tables = _star(spark, args).tables
     send_star(spark, tables, database)
     return row_counts(tables)
 
@@ -155,6 +156,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse_dir, args.database)
 
 
+def _star(spark: SparkSession, args: Namespace) -> StoredStar:
+    star = open_star(_warehouse(spark, args))
+    return ProductDimension(Sources(spark), args.products).applied_to(star) if args.products else star
+
+
 def _slicers(terms: Iterable[str], saved: Slicers = EVERYTHING) -> Slicers:
     """Lay `attribute=value` terms over saved slicers. The names `from` and `to` bound the dates."""
     choices: dict[str, list[str]] = {}
@@ -182,6 +188,8 @@ def _parser() -> ArgumentParser:
         if on_warehouse:
             options.add_argument("warehouse_dir")
             options.add_argument("--database", help="the catalog database to register tables in")
+        if on_warehouse and command is not _load:
+            options.add_argument("--products", metavar="DIR", help="a maintained product dimension to use")
         return options
 
     etl = add("etl", _etl, on_warehouse=False)

@@ -10,7 +10,7 @@ Items are ordered rarest first. A best-seller comes last and so never leads a la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
@@ -20,8 +20,9 @@ from tillhouse.workspace import materialize
 
 BULK_BASKET_ITEMS = 100
 
-# The low bits of an item's code, which say in which of the bulk baskets it is.
-_BULK_BITS = 16
+# The low bits of an item's code, which say in which of the bulk baskets it is. Any further large
+# baskets are counted like ordinary ones.
+_BULK_BITS = 24
 
 # How many items of one long basket a task starts sets from.
 _RUN_ITEMS = 32
@@ -35,9 +36,9 @@ def frequent_itemsets(
     `contents` has two non-null columns, the basket and the item. The result has the sorted `items`,
     their `basket_count` and their `lift`: that count over the one expected of independent items.
 
-    The largest baskets beyond `bulk_items`, fewer than `min_baskets` of them, are never gathered or
-    expanded. A frequent set must also occur in some other basket, so it is found there, and the
-    bulk baskets that hold it are added to its count from its items' codes.
+    The largest baskets beyond `bulk_items` would cost the most to expand, so they are counted from
+    the items' codes instead. They serve only to propose the sets that no other basket holds, for
+    which they need keep just the few items that `min_baskets` of them share.
     """
     contents = materialize(contents.toDF("basket", "item").distinct())
     sizes = contents.groupBy("basket").count()
@@ -45,15 +46,17 @@ def frequent_itemsets(
     bulk = []
     if basket_total and largest > bulk_items:
         ranked = sizes.where(F.col("count") > bulk_items).orderBy(F.desc("count"), "basket")
-        bulk = [row.basket for row in ranked.take(min(min_baskets - 1, _BULK_BITS))]
+        bulk = [row.basket for row in ranked.take(_BULK_BITS)]
 
     items = _coded_items(contents, bulk, min_baskets)
+    is_ordinary = ~F.col("basket").isin(bulk)
+    no_items = F.array().cast("array<bigint>")
     branches = (
-        contents.where(~F.col("basket").isin(bulk))
-        .join(items, "item")
+        contents.join(items, "item")
+        .where(is_ordinary | (_bulk_baskets(F.col("code")) >= min_baskets))
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("code")).alias("tail"))
-        .select(F.array().cast("array<bigint>").alias("prefix"), "tail", F.lit(1).alias("baskets"))
+        .select(no_items.alias("prefix"), "tail", is_ordinary.cast("int").alias("baskets"))
     )
 
     found: list[DataFrame] = []
@@ -75,6 +78,10 @@ def _coded_items(contents: DataFrame, bulk: list, min_baskets: int) -> DataFrame
     return ranked.select("item", "support", code.alias("code"))
 
 
+def _bulk_baskets(code: Column) -> Column:
+    return F.bit_count(code.bitwiseAND((1 << _BULK_BITS) - 1))
+
+
 def _descend(branches: DataFrame) -> DataFrame:
     """Merge equal branches, then move each item in turn from the tail to the prefix.
 
@@ -99,11 +106,10 @@ def _descend(branches: DataFrame) -> DataFrame:
 
 def _frequent_extensions(branches: DataFrame, min_baskets: int) -> DataFrame:
     shared_bits = F.aggregate("prefix", F.col("code"), lambda bits, code: bits.bitwiseAND(code))
-    in_bulk = F.bit_count(shared_bits.bitwiseAND((1 << _BULK_BITS) - 1))
     return (
         branches.select("prefix", F.explode("tail").alias("code"), "baskets")
         .groupBy("prefix", "code")
-        .agg((F.sum("baskets") + in_bulk).alias("basket_count"))
+        .agg((F.sum("baskets") + _bulk_baskets(shared_bits)).alias("basket_count"))
         .where(F.col("basket_count") >= min_baskets)
     )
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import LONG
+from tillhouse.columns import LONG, conform
 from tillhouse.operators.numbering import surrogate_key
 from tillhouse.operators.upsert import Upsert
+from tillhouse.quality.constraints import ConstraintError
 from tillhouse.sources.journal import BATCH, Journal
-from tillhouse.sources.manifest import MANIFEST
+from tillhouse.sources.manifest import MANIFEST, SourceError
 from tillhouse.sources.tables import Sources
+from tillhouse.star import dimensions
+from tillhouse.star.model import StoredStar
 from tillhouse.star.schema import DIMENSIONS
 from tillhouse.workspace import scratch_scope
 
@@ -22,12 +25,10 @@ PRODUCT_UPSERT = Upsert(
     version="last_change_id",
 )
 
-# The dimension's ERP columns. Categories come from the shop's catalog, which the feed lacks.
-_ERP_COLUMNS = {
-    name: kind
-    for name, kind in DIMENSIONS["dim_product"].columns.items()
-    if name in MANIFEST["product_master"].columns
-}
+_DIMENSION = DIMENSIONS["dim_product"].columns
+
+# The English category is looked up on reading, as it belongs to the category and not the product.
+_STORED = {name: kind for name, kind in _DIMENSION.items() if name != "category_name_english"}
 
 
 class ProductDimension:
@@ -39,13 +40,15 @@ class ProductDimension:
 
     def __init__(self, sources: Sources, folder: str) -> None:
         self._spark = spark = sources.spark
-        layout = {"product_sk": LONG, **_ERP_COLUMNS, PRODUCT_UPSERT.version: LONG}
-        self._members = Journal(spark, f"{folder}/members", layout)
+        self._members = Journal(spark, f"{folder}/members", {**_STORED, PRODUCT_UPSERT.version: LONG})
         self._rejected = Journal(spark, f"{folder}/quarantine", MANIFEST["product_changes"].columns)
         if not self._members.has(0):
+            if not sources.provides("product_master"):
+                raise SourceError(f"{folder} holds no product dimension, and there is no master to start one")
             with scratch_scope(spark):
-                master = sources["product_master"].select(*_ERP_COLUMNS)
-                keyed = surrogate_key(master, "product_sk", ["product_id"])
+                key, *attributes = _STORED
+                master = dimensions.products(sources, translate=False).select(*attributes)
+                keyed = surrogate_key(master, key, ["product_id"])
                 self._members.append(0, keyed.withColumn(PRODUCT_UPSERT.version, F.lit(None)))
 
     def merge(self, changes: DataFrame) -> None:
@@ -62,6 +65,18 @@ class ProductDimension:
         """Every product as it stands, with the id of the last change applied to it."""
         return self._members.current(["product_id"]).drop(BATCH)
 
+    def applied_to(self, star: StoredStar) -> StoredStar:
+        """The star with these products in place of its own, so that every report shows the changes.
+
+        Both must stem from the same product master, or the facts' keys would mean other products.
+        """
+        products = self.products()
+        if star.tables["dim_product"].join(products, ["product_sk", "product_id"], "left_anti").count():
+            raise ConstraintError("the star's product keys are not those of this product dimension")
+        translated = products.join(star.tables["dim_category"], "category_name", "left")
+        tables = {**star.tables, "dim_product": conform(translated, _DIMENSION)}
+        return StoredStar(star.spark, tables, star.calendar)
+
     def quarantined(self) -> DataFrame:
         """The changes that named no product, each once."""
         return self._rejected.rows().drop(BATCH)

@@ -61,7 +61,7 @@ def product_dimension_upsert(
     sources = Sources(spark, data_dir)
     dimension = ProductDimension(sources, output_dir or scratch_folder(spark, "products"))
     dimension.merge(sources["product_changes"])
-    products = dimension.products().drop("last_change_id")
+    products = dimension.products().drop("category_name", "last_change_id")
     return products.select("product_id", *(name for name in products.columns if name != "product_id"))
 
 
