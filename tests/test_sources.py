@@ -113,7 +113,8 @@ def test_legacy_catalog_decodes_its_code_page_and_survives_bad_numbers(spark, tm
 def test_warehouse_tables_are_replaced_in_full_and_read_by_name(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="shop")
     warehouse.write("numbers", spark.range(4).withColumn("part", F.col("id") % 2), ["part"])
-    warehouse.write("numbers", spark.range(1).withColumn("part", F.col("id")), ["part"])
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        warehouse.write("numbers", spark.range(1).withColumn("part", F.col("id")), ["part"])
     assert rows_of(spark.sql("SELECT * FROM shop.numbers")) == [(0, 0)]
 
     warehouse.unregister(["numbers"])

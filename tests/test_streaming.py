@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.odd_shop import odd_tables, write_tables
@@ -101,6 +103,16 @@ def test_products_take_their_highest_change_and_keep_their_keys(spark, feed, inb
     assert rows_of(quarantined, "change_id") == sorted(nameless) != []
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, inbox, state):
+    sold_out = {"product_id": "p", "snapshot_date": "2026-08-31", "closing_stock": 0}
+    deliver(inbox, "inventory_snapshots", [{**sold_out, "inventory_id": "i1", "warehouse_id": "prompt"}])
+    queries.stream_stock_alerts(spark, str(inbox), state)
+    deliver(inbox, "inventory_snapshots", [{**sold_out, "inventory_id": "i2", "warehouse_id": "late"}])
+    os.utime(max(inbox.glob("*/*.parquet")), (1, 1))
+    alerts = queries.stream_stock_alerts(spark, str(inbox), state)
+    assert rows_of(alerts, "warehouse_id") == [("late",), ("prompt",)]
+
+
 def test_a_running_stream_raises_corrects_and_withdraws_alerts(spark, inbox, state):
     alerts = StockAlerts(spark, state)
     series = {"warehouse_id": "w", "product_id": "p", "reorder_level": 10}

@@ -36,7 +36,8 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all of a table's rows and return them as stored."""
         path = self.path(name)
-        writer = rows.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+        writer = rows.write.format("parquet").partitionBy(*partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if self._uses_catalog:
             writer.saveAsTable(self._catalog_name(name), path=path)
         else:

@@ -14,6 +14,9 @@ from tillhouse.workspace import scratch_scope
 
 BYTES_PER_BATCH = 64 * 2**30
 
+# By default Spark skips a file whose timestamp is a week behind the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -24,7 +27,7 @@ def read_arrivals(
     """
     require_folder(spark, folder)
     source = MANIFEST[name]
-    reader = spark.readStream.schema(ddl(source.columns))
+    reader = spark.readStream.schema(ddl(source.columns)).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
