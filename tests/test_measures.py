@@ -143,6 +143,13 @@ def test_a_fact_that_an_attribute_does_not_reach_repeats_across_its_values(star,
         assert cell.returned_lines == (returned.total() if cell.level & 1 else returned[cell.gender])
 
 
+def test_a_fact_that_no_attribute_reaches_is_joined_without_a_nested_loop(star, lines):
+    cells = evaluate(star, ["units", "returned_lines"], ["brand"])
+    returned = sum(line["order_status"] == "canceled" for line in lines)
+    assert {cell.returned_lines for cell in cells.collect()} == {returned}
+    assert "NestedLoop" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
 def test_users_can_add_measures(star, lines):
     catalog = {
         **MEASURES,

@@ -122,6 +122,11 @@ def test_warehouse_tables_are_replaced_in_full_and_read_by_name(spark, tmp_path)
     assert rows_of(warehouse.read("numbers")) == [(0, 0)]
 
 
+def test_jobs_that_run_side_by_side_may_use_one_table_name(spark):
+    stored = for_each(spark, range(4), lambda size: Warehouse(spark).write("contested", spark.range(size)))
+    assert [rows.count() for rows in stored.values()] == [0, 1, 2, 3]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     spark.range(3).write.saveAsTable("not_ours")
     warehouse = Warehouse(spark, str(tmp_path))

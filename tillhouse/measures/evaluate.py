@@ -75,14 +75,7 @@ def evaluate(
     cells = sum_by(stack(parts), grouping.cell, [name for fact in split for name in by_fact[fact]])
 
     for fact in [fact for fact in by_fact if fact not in split]:
-        coarse = grouping.on(reach(fact))
-        repeated = sum_by(partial_cells(fact), coarse.cell, by_fact[fact])
-        cells = join_groups(
-            cells.withColumn("_coarse", F.col(LEVEL).bitwiseAND(coarse.grand_total)),
-            repeated.withColumnRenamed(LEVEL, "_coarse"),
-            ["_coarse", *coarse.attributes],
-            "left",
-        )
+        cells = _with_repeated(cells, partial_cells(fact), grouping.on(reach(fact)), by_fact[fact])
 
     keys = by if totals is Totals.NONE else grouping.cell
     return cells.select(*keys, *(_value(name, catalog).alias(name) for name in measures))
@@ -113,6 +106,16 @@ def _aggregates_by_fact(
     return by_fact
 
 
+def _with_repeated(cells: DataFrame, parts: DataFrame, coarse: Grouping, names: Iterable[str]) -> DataFrame:
+    """Give each cell the figures of the `coarse` cell that contains it."""
+    if not coarse.attributes:
+        overall = sum_by(parts, [], names).select(F.struct("*")).scalar()
+        return cells.withColumn("_overall", overall).select(*cells.columns, "_overall.*")
+    totals = sum_by(parts, coarse.cell, names).withColumnRenamed(LEVEL, "_coarse")
+    placed = cells.withColumn("_coarse", F.col(LEVEL).bitwiseAND(coarse.grand_total))
+    return join_groups(placed, totals, ["_coarse", *coarse.attributes], "left")
+
+
 def _calendar_cells(star: Star, grouping: Grouping, slicers: Slicers) -> DataFrame:
     if not CALENDAR_ATTRIBUTES.keys() >= set(grouping.attributes):
         raise ValueError("every_period needs a grouping by calendar attributes only")

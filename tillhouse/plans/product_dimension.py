@@ -66,9 +66,10 @@ class ProductDimension:
         return self._members.current(["product_id"]).drop(BATCH)
 
     def applied_to(self, star: StoredStar) -> StoredStar:
-        """The star with these products in place of its own, so that every report shows the changes.
+        """The star with these products in place of its own, so that reports show the new attributes.
 
-        Both must stem from the same product master, or the facts' keys would mean other products.
+        The facts keep the costs that they were built with. Star and dimension must stem from the same
+        product master, or the facts' keys would mean other products.
         """
         products = self.products()
         if star.tables["dim_product"].join(products, ["product_sk", "product_id"], "left_anti").count():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from tillhouse.workspace import is_scratch, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Spark replaces a catalog entry by dropping and creating it, which two threads must not interleave.
+_TABLE_LOCKS: dict[tuple[str, str], Lock] = {}
+
 
 class Warehouse:
     """A folder of tables, each also registered in Spark's catalog.
@@ -39,7 +43,8 @@ class Warehouse:
         writer = rows.write.format("parquet").partitionBy(*partition_by)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if self._uses_catalog:
-            writer.saveAsTable(self._catalog_name(name), path=path)
+            with _TABLE_LOCKS.setdefault((self._database, name), Lock()):
+                writer.saveAsTable(self._catalog_name(name), path=path)
         else:
             writer.save(path)
         log.info("wrote %s", path)
