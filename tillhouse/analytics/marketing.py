@@ -104,7 +104,10 @@ def _campaigns(sources: Sources) -> DataFrame:
 
 
 def _running_totals(star: Star) -> DataFrame:
-    """Orders and revenue up to each day: exactly one row per calendar day."""
+    """Orders and revenue up to each day.
+
+    The calendar bounds the rows, so one task can sum them and every task can hold a copy.
+    """
     daily = orders_and_sums(star, ["date_sk"], ["net_sales"], IN_CALENDAR)
     days = star.members("dim_date", ["full_date"]).join(F.broadcast(daily), "date_sk", "left")
     so_far = Window.orderBy("date_sk")

@@ -65,6 +65,7 @@ def _load_facts(facts: Tables, dimensions: Tables, warehouse: Warehouse) -> None
     """
     findings = [key_violations(facts), foreign_key_violations({**dimensions, **facts})]
     bad_keys = materialize(stack(findings))
+    # At most one row per rule of the schema.
     broken = sorted(bad_keys.select("table_name", "column_name", "rule").distinct().collect())
     checked = {name: _with_broken_rules(name, facts[name], bad_keys, broken) for name in FACTS}
 

@@ -197,6 +197,7 @@ class SourceStar(Star):
         self.sources = sources
 
     def parent_keys(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """The dimensions' keys and the order ids, which the lines are joined on as well."""
         orders = self.sources["shop_orders"].select("order_id")
         return {**super().parent_keys(names), "shop_orders": orders}
 

@@ -27,6 +27,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension, with the number of orders that fall on each day."""
     sources = Sources(spark, data_dir)
     orders = staging.orders(sources, sources.settings.calendar)
+    # At most one row per calendar day, however many orders there are.
     per_calendar_day = orders.groupBy("date_sk").agg(F.count("*").alias("order_count"))
     days = build_dimension(sources, "dim_date")
     return days.join(F.broadcast(per_calendar_day), "date_sk", "left").fillna(0, "order_count")
