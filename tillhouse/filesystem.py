@@ -34,6 +34,13 @@ def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
     return any(entry.getLen() > size for entry in system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    system, location = hadoop_path(spark, path)
+    if not system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
     """Write a small UTF-8 file. Unless told to `replace` it, an existing one is an error."""
     system, location = hadoop_path(spark, path)

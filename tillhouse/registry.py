@@ -47,6 +47,8 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(query: Query, name: str | None = None) -> str | None:
     """The SQL beside a query, under the query's own name or `name`. None if there is none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     if not file.is_file():
         return None

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -69,7 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes the values, so a lost executor costs only a re-read. Unlike a
     cache, it lets each reader prune columns and tells the planner the rows' real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `job` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        return _stored_in(folder, job())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
