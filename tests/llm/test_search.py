@@ -63,8 +63,9 @@ def test_most_documents_are_never_scored(spark, medium_data):
     index = build_index(queries.read_table(spark, medium_data, "documents").coalesce(1), 10**7)
     shard = Shard.from_row(index.toArrow().to_struct_array()[0])
     scoring = Bm25(1.2, 0.75, len(shard.ids), shard.lengths.mean())
-    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, shard.frequencies), k=3)
-    term_of_posting = np.repeat(np.arange(len(shard.terms)), shard.frequencies)
+    terms = np.arange(len(shard.terms))
+    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, shard.frequencies), terms, k=3)
+    term_of_posting = np.repeat(terms, shard.frequencies)
     slots = range(0, len(shard.ids), 20)
     for slot in slots:
         searcher.search(term_of_posting[shard.slots == slot])

@@ -26,7 +26,13 @@ NULL_ID = np.iinfo(np.int64).max
 
 _ROW_OVERHEAD = 64
 _SMALLEST_SPLIT = 4 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FRUGAL_SETTINGS = {
+    # Free an action's shuffle files as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds a few copies of the batch that it is being sent.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 Batches = Iterator[pa.RecordBatch]
@@ -63,19 +69,21 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Have Spark spare the executors' disk and memory for the length of a block."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_steps(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job whose steps hand over through stored tables, and keep only its result."""
-    with freeing_shuffles(spark):
+    with frugally(spark):
         return materialize_job(spark, job)
 
 

@@ -21,10 +21,7 @@ from tillhouse.workspace import materialize
 # A shard is closed at this many documents. With one more batch, its slots still fit 16 bits.
 _SHARD_DOCUMENTS = 1 << 15
 
-_LAYOUT = (
-    "ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, "
-    "slots binary, counts binary"
-)
+_LAYOUT = "ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, postings binary"
 
 
 @dataclass(frozen=True)
@@ -33,6 +30,7 @@ class Shard:
 
     `ids` and `lengths` go by slot. `terms` are sorted hashes, and `frequencies` the lengths of their
     posting lists. `slots` and `counts` are all lists, end to end: who has the term, and how often.
+    The counts take as few bytes as the largest of them needs.
     """
 
     ids: np.ndarray
@@ -45,11 +43,10 @@ class Shard:
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> Shard:
         """Read a row of the table that `build_index` returns."""
-        return cls(
-            *(row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "frequencies")),
-            slots=np.frombuffer(row["slots"].as_buffer(), np.uint16),
-            counts=np.frombuffer(row["counts"].as_buffer(), np.uint32),
-        )
+        lists = [row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "frequencies")]
+        postings = pa.ipc.open_stream(row["postings"].as_buffer()).read_next_batch()
+        slots = np.cumsum(postings["gaps"].to_numpy(), dtype=np.uint16)
+        return cls(*lists, slots, postings["counts"].to_numpy())
 
 
 def build_index(docs: DataFrame, shard_postings: int) -> DataFrame:
@@ -61,7 +58,8 @@ def build_index(docs: DataFrame, shard_postings: int) -> DataFrame:
             words = split_unicode_words(batch["text"], LETTERS_AND_DIGITS)
             terms, counts, offsets = tally(words.hashes().view(np.int64), words.offsets)
             ids = batch["id"].to_numpy().copy()
-            parts.append((ids, np.diff(words.offsets), np.diff(offsets), terms, counts.astype(np.uint32)))
+            counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+            parts.append((ids, np.diff(words.offsets), np.diff(offsets), terms, counts))
             postings, documents = postings + len(terms), documents + len(batch)
             if postings >= shard_postings or documents >= _SHARD_DOCUMENTS:
                 yield _invert(parts)
@@ -85,8 +83,14 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> Columns:
     terms = terms[order]
     runs = run_offsets(terms)
     lists = (ids[by_length], lengths[by_length], terms[runs[:-1]], np.diff(runs))
-    return [
-        *(as_lists(values, np.array([0, len(values)])) for values in lists),
-        [slots[order].tobytes()],
-        [counts[order].tobytes()],
-    ]
+    postings = _compressed(slots[order], counts[order])
+    return [*(as_lists(values, np.array([0, len(values)])) for values in lists), [postings]]
+
+
+def _compressed(slots: np.ndarray, counts: np.ndarray) -> bytes:
+    """Postings as gaps between slots, which wrap around where a new list starts, and counts."""
+    postings = pa.record_batch({"gaps": np.diff(slots, prepend=np.uint16(0)), "counts": counts})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, postings.schema, options=options) as writer:
+        writer.write_batch(postings)
+    return sink.getvalue().to_pybytes()

@@ -35,6 +35,7 @@ SCORE_UNIT = 2.0**-22
 _INDEX_TASK_BYTES = 48 << 20
 _QUERY_BLOCK_BYTES = 16 << 20
 _MERGE_FAN_IN = 1024
+_TERMS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,14 @@ class Bm25:
     def impacts(self, shard: Shard, corpus_frequencies: np.ndarray) -> np.ndarray:
         """Each posting's share of a score, in `SCORE_UNIT`s."""
         rarity = np.log1p((self.documents - corpus_frequencies + 0.5) / (corpus_frequencies + 0.5))
-        impacts = (self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length))[shard.slots]
-        impacts += shard.counts
-        np.divide(shard.counts, impacts, out=impacts)
-        impacts *= np.repeat(rarity * (self.k1 + 1) / SCORE_UNIT, shard.frequencies)
-        return np.ceil(impacts, out=impacts)
+        damping = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
+        offsets, impacts = offsets_of(shard.frequencies), np.empty(len(shard.slots), dtype=np.uint32)
+        for first, last in pairwise([*range(0, len(rarity), _TERMS_PER_STEP), len(rarity)]):
+            postings = slice(offsets[first], offsets[last])
+            weights = np.repeat(rarity[first:last] * (self.k1 + 1), shard.frequencies[first:last])
+            saturation = shard.counts[postings] / (shard.counts[postings] + damping[shard.slots[postings]])
+            impacts[postings] = np.ceil(weights * saturation / SCORE_UNIT)
+        return impacts
 
 
 def search(
@@ -123,7 +127,7 @@ def _answer_block(shard_row: pa.StructScalar, block_row: pa.StructScalar, scorin
     _, here, there = np.intersect1d(shard.terms, block.terms, assume_unique=True, return_indices=True)
     corpus_frequencies = np.zeros(len(shard.terms))
     corpus_frequencies[here] = block_row["in_corpus"].values.fill_null(0).to_numpy()[there]
-    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, corpus_frequencies), k)
+    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, corpus_frequencies), here, k)
 
     term_numbers = np.full(len(block.terms), -1, dtype=np.int32)
     term_numbers[there] = here

@@ -13,9 +13,8 @@ trail behind the pivot and are read only where it passes both tests.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
-from tillhouse.llm.arrays import as_binaries, offsets_of
+from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.inverted_index import Shard
 
 BLOCK_SLOTS = 8
@@ -25,19 +24,27 @@ _PIVOTS_PER_STEP = 512
 
 
 class BlockMaxSearcher:
-    """Exact top-k search, given each posting's impact: its whole-numbered share of a score."""
+    """Exact top-k search for queries made of the `wanted` term numbers.
 
-    def __init__(self, shard: Shard, impacts: np.ndarray, k: int):
+    `impacts` has each posting's share of a score, as unsigned 32-bit numbers.
+    """
+
+    def __init__(self, shard: Shard, impacts: np.ndarray, wanted: np.ndarray, k: int):
         self.k, self.ids, self.scored = k, shard.ids, 0
         self._stripes = BLOCK_SLOTS * k
         self._width = -(-len(shard.ids) // self._stripes) * self._stripes
 
         offsets = offsets_of(shard.frequencies)
-        self._slots = as_binaries(shard.slots, offsets * shard.slots.itemsize)
-        self._impacts = as_binaries(impacts, offsets * impacts.itemsize)
+        is_long = shard.frequencies[wanted] * BLOCK_SLOTS >= self._width
+        short_terms, long_terms = wanted[~is_long], wanted[is_long]
+
+        # Short lists are held as byte strings, because joining those is the quickest way to gather many.
+        self._slots, self._impacts = np.empty((2, len(shard.terms)), dtype=object)
+        for term, start, end in zip(short_terms, offsets[short_terms], offsets[short_terms + 1], strict=True):
+            self._slots[term] = shard.slots[start:end].tobytes()
+            self._impacts[term] = impacts[start:end].tobytes()
 
         # A long list is laid out by slot, so that its cursor reaches any document in one step.
-        long_terms = np.flatnonzero(shard.frequencies * BLOCK_SLOTS >= self._width)
         self._long_row = np.full(len(shard.terms), -1)
         self._long_row[long_terms] = np.arange(len(long_terms))
         self._long = np.zeros((len(long_terms), self._width), dtype=np.uint32)
@@ -63,8 +70,11 @@ class BlockMaxSearcher:
         promising = merged.reshape(-1, stripes).argmax(axis=0) * stripes + np.arange(stripes)
         threshold = max(np.sort(score(promising))[-self.k], 1)
 
-        pivots = np.flatnonzero(merged >= threshold - self._list_max[long_lists].sum())
-        bounds = (merged + self._block_max[long_lists].sum(axis=0).repeat(BLOCK_SLOTS))[pivots]
+        is_pivot = merged >= threshold - self._list_max[long_lists].sum()
+        block_bounds = self._block_max[long_lists].sum(axis=0)
+        is_pivot &= merged >= (threshold - block_bounds).repeat(BLOCK_SLOTS)
+        pivots = np.flatnonzero(is_pivot)
+        bounds = merged[pivots] + block_bounds[pivots // BLOCK_SLOTS]
         best, scores = pivots[:0], bounds[:0]
         while len(alive := np.flatnonzero(bounds >= threshold)):
             step, later = pivots[alive[:_PIVOTS_PER_STEP]], alive[_PIVOTS_PER_STEP:]
@@ -81,7 +91,6 @@ class BlockMaxSearcher:
         """The summed impacts of some lists, by slot."""
         if not len(terms):
             return np.zeros(self._width)
-        chosen = pa.array(terms)
-        slots = np.frombuffer(self._slots.take(chosen).buffers()[2], np.uint16)
-        impacts = np.frombuffer(self._impacts.take(chosen).buffers()[2], np.float64)
+        slots = np.frombuffer(b"".join(self._slots[terms].tolist()), np.uint16)
+        impacts = np.frombuffer(b"".join(self._impacts[terms].tolist()), np.uint32)
         return np.bincount(slots, impacts, self._width)

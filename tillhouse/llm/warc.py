@@ -24,7 +24,7 @@ from tillhouse.llm.execution import (
     Batches,
     Columns,
     annotate,
-    freeing_shuffles,
+    frugally,
     map_batches,
     spread,
 )
@@ -92,7 +92,7 @@ def write_warc(
                 raise ValueError("a record must stay below 16 MB: use smaller segments")
             yield [[member[:-1] for member in members]]
 
-    with freeing_shuffles(spark), scratch_scope(spark):
+    with frugally(spark), scratch_scope(spark):
         precedence = F.struct(F.coalesce("page_id", F.lit(NULL_ID)), "name")
         originals = materialize(
             captures.where(F.length("payload") >= min_revisit_bytes)
