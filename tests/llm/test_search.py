@@ -64,7 +64,7 @@ def test_most_documents_are_never_scored(spark, medium_data):
     shard = Shard.from_row(index.toArrow().to_struct_array()[0])
     scoring = Bm25(1.2, 0.75, len(shard.ids), shard.lengths.mean())
     terms = np.arange(len(shard.terms))
-    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, shard.frequencies), terms, k=3)
+    searcher = BlockMaxSearcher(shard, scoring.postings(shard, shard.frequencies), terms, k=3)
     term_of_posting = np.repeat(terms, shard.frequencies)
     slots = range(0, len(shard.ids), 20)
     for slot in slots:

@@ -26,7 +26,7 @@ from tillhouse.llm.execution import (
     spread,
 )
 from tillhouse.llm.inverted_index import Shard, build_index
-from tillhouse.llm.wand import BlockMaxSearcher
+from tillhouse.llm.wand import POSTING, BlockMaxSearcher
 from tillhouse.workspace import materialize
 
 # Each term's share of a score is rounded up to a multiple of this.
@@ -47,17 +47,18 @@ class Bm25:
     documents: int
     mean_length: float
 
-    def impacts(self, shard: Shard, corpus_frequencies: np.ndarray) -> np.ndarray:
-        """Each posting's share of a score, in `SCORE_UNIT`s."""
+    def postings(self, shard: Shard, corpus_frequencies: np.ndarray) -> np.ndarray:
+        """A shard's postings with their shares of a score, in `SCORE_UNIT`s."""
         rarity = np.log1p((self.documents - corpus_frequencies + 0.5) / (corpus_frequencies + 0.5))
         damping = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
-        offsets, impacts = offsets_of(shard.frequencies), np.empty(len(shard.slots), dtype=np.uint32)
+        offsets, postings = offsets_of(shard.frequencies), np.empty(len(shard.slots), dtype=POSTING)
+        postings["slot"] = shard.slots
         for first, last in pairwise([*range(0, len(rarity), _TERMS_PER_STEP), len(rarity)]):
-            postings = slice(offsets[first], offsets[last])
+            own = slice(offsets[first], offsets[last])
             weights = np.repeat(rarity[first:last] * (self.k1 + 1), shard.frequencies[first:last])
-            saturation = shard.counts[postings] / (shard.counts[postings] + damping[shard.slots[postings]])
-            impacts[postings] = np.ceil(weights * saturation / SCORE_UNIT)
-        return impacts
+            saturation = shard.counts[own] / (shard.counts[own] + damping[shard.slots[own]])
+            postings["impact"][own] = np.ceil(weights * saturation / SCORE_UNIT)
+        return postings
 
 
 def search(
@@ -89,9 +90,14 @@ def search(
         scoring = Bm25(k1, b, documents, total_words / documents if total_words else 1.0)
 
         def answer(batches: Batches) -> Iterator[Columns]:
+            leaders: dict[int, _Leaders] = {}
             for batch in batches:
                 for shard, block in zip(batch["shard"], batch["block"], strict=True):
-                    yield _answer_block(shard, block, scoring, k)
+                    block_id = block["shard_id"].as_py()
+                    if block_id not in leaders:
+                        leaders[block_id] = _Leaders(shard["shard_id"].as_py(), block, k)
+                    leaders[block_id].challenge(shard, block, scoring)
+            return (found.rows() for found in leaders.values())
 
         blocks = _query_blocks(queries, index, shard_postings).select(F.struct("*").alias("block"))
         meetings = index.select(F.struct("*").alias("shard")).join(blocks.hint("shuffle_replicate_nl"))
@@ -121,32 +127,51 @@ def _query_blocks(queries: DataFrame, index: DataFrame, block_postings: int) ->
     return materialize(blocks.join(known, "shard_id"))
 
 
-def _answer_block(shard_row: pa.StructScalar, block_row: pa.StructScalar, scoring: Bm25, k: int) -> Columns:
-    """One row per query with its best hits in a shard. A hit's `loss` is its negated score."""
-    shard, block = Shard.from_row(shard_row), Shard.from_row(block_row)
+class _Leaders:
+    """A block of queries' best hits so far in one task. They set the bar for each further shard."""
+
+    def __init__(self, first_shard: int, block_row: pa.StructScalar, k: int):
+        self._origin = first_shard, block_row["shard_id"].as_py()
+        self._query_ids = block_row["ids"].values.to_numpy().copy()
+        self._ids = np.zeros((len(self._query_ids), k), dtype=np.int64)
+        self._scores = np.zeros(self._ids.shape)
+
+    def challenge(self, shard_row: pa.StructScalar, block_row: pa.StructScalar, scoring: Bm25) -> None:
+        """Search one more shard."""
+        k = self._ids.shape[1]
+        searcher, terms, offsets = _prepare(Shard.from_row(shard_row), block_row, scoring, k)
+        ids, scores = (np.pad(table, [(0, 0), (k, 0)]) for table in (self._ids, self._scores))
+        for query, (start, end) in enumerate(pairwise(offsets)):
+            found, their_scores = searcher.search(terms[start:end], floor=scores[query, -1])
+            ids[query, : len(found)], scores[query, : len(found)] = found, their_scores
+        best = np.lexsort((ids, -scores))[:, :k]
+        self._ids, self._scores = (np.take_along_axis(table, best, axis=1) for table in (ids, scores))
+
+    def rows(self) -> Columns:
+        """One row per query with its hits. A hit's `loss` is its negated score."""
+        n_queries, is_hit = len(self._ids), self._scores > 0
+        fields = [-SCORE_UNIT * self._scores[is_hit], self._ids[is_hit]]
+        hits = as_lists(pa.StructArray.from_arrays(fields, ["loss", "id"]), offsets_of(is_hit.sum(axis=1)))
+        origin = (np.full(n_queries, number) for number in self._origin)
+        return [*origin, np.arange(n_queries), self._query_ids, hits]
+
+
+def _prepare(
+    shard: Shard, block_row: pa.StructScalar, scoring: Bm25, k: int
+) -> tuple[BlockMaxSearcher, np.ndarray, np.ndarray]:
+    """A searcher for a block of queries, and each query's terms as the shard numbers them."""
+    block = Shard.from_row(block_row)
     _, here, there = np.intersect1d(shard.terms, block.terms, assume_unique=True, return_indices=True)
-    corpus_frequencies = np.zeros(len(shard.terms))
-    corpus_frequencies[here] = block_row["in_corpus"].values.fill_null(0).to_numpy()[there]
-    searcher = BlockMaxSearcher(shard, scoring.impacts(shard, corpus_frequencies), here, k)
-
     term_numbers = np.full(len(block.terms), -1, dtype=np.int32)
     term_numbers[there] = here
     terms = np.repeat(term_numbers, block.frequencies)
     askers, terms = block.slots[terms >= 0], terms[terms >= 0]
     terms = terms[np.argsort(askers, kind="stable")]
-    n_queries = len(block.ids)
-    offsets = offsets_of(np.bincount(askers, minlength=n_queries))
-
-    ids, scores = zip(*(searcher.search(terms[start:end]) for start, end in pairwise(offsets)), strict=True)
-    losses = -SCORE_UNIT * np.concatenate(scores)
-    hits = pa.StructArray.from_arrays([losses, np.concatenate(ids)], ["loss", "id"])
-    return [
-        np.full(n_queries, shard_row["shard_id"].as_py()),
-        np.full(n_queries, block_row["shard_id"].as_py()),
-        np.arange(n_queries),
-        block.ids,
-        as_lists(hits, offsets_of([len(found) for found in ids])),
-    ]
+
+    corpus_frequencies = np.zeros(len(shard.terms))
+    corpus_frequencies[here] = block_row["in_corpus"].values.fill_null(0).to_numpy()[there]
+    searcher = BlockMaxSearcher(shard, scoring.postings(shard, corpus_frequencies), here, k)
+    return searcher, terms, offsets_of(np.bincount(askers, minlength=len(block.ids)))
 
 
 def _merge_answers(answers: DataFrame, shards: int, k: int) -> DataFrame:

@@ -5,9 +5,9 @@ or before it add up to the threshold, the k-th best score so far. Block-max WAND
 pivot against the tighter bounds of the blocks it lies in, before it moves any cursor there.
 
 One cursor move at a time is far too slow in Python, so the moves are made in bulk. Blocks are ranges
-of slots. A short list, with less than one posting per block, is its own block maximum, and all short
-lists advance together as one merged cursor. The long lists, which hold most of a query's postings,
-trail behind the pivot and are read only where it passes both tests.
+of slots. A short list seldom has two postings in a block, so it is its own block maximum, and all
+short lists advance together as one merged cursor. The long lists, which hold most of a query's
+postings, trail behind the pivot and are read only where it passes both tests.
 """
 
 from __future__ import annotations
@@ -17,80 +17,84 @@ import numpy as np
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.inverted_index import Shard
 
-BLOCK_SLOTS = 8
+# A posting as it is searched. The impact is its share of a score, as a whole number.
+POSTING = np.dtype([("slot", "<u2"), ("impact", "<u4")])
+
+BLOCK_SLOTS = 4
+
+# A list is long if it names at least one document in so many.
+LONG_LIST_GAP = 8
 
 # The threshold is raised after every so many pivots.
-_PIVOTS_PER_STEP = 512
+_PIVOTS_PER_STEP = 1024
 
+_SEEDS_PER_HIT = 2 * BLOCK_SLOTS
+_UNITS_IN_ALL_LISTS = 50_000
 
-class BlockMaxSearcher:
-    """Exact top-k search for queries made of the `wanted` term numbers.
 
-    `impacts` has each posting's share of a score, as unsigned 32-bit numbers.
-    """
+class BlockMaxSearcher:
+    """Exact top-k search in a shard's `postings`, for queries made of the `wanted` term numbers."""
 
-    def __init__(self, shard: Shard, impacts: np.ndarray, wanted: np.ndarray, k: int):
+    def __init__(self, shard: Shard, postings: np.ndarray, wanted: np.ndarray, k: int):
         self.k, self.ids, self.scored = k, shard.ids, 0
-        self._stripes = BLOCK_SLOTS * k
-        self._width = -(-len(shard.ids) // self._stripes) * self._stripes
-
+        self._seeds = _SEEDS_PER_HIT * k
+        self._width = -(-len(shard.ids) // self._seeds) * self._seeds
         offsets = offsets_of(shard.frequencies)
-        is_long = shard.frequencies[wanted] * BLOCK_SLOTS >= self._width
+        is_long = shard.frequencies[wanted] * LONG_LIST_GAP >= self._width
         short_terms, long_terms = wanted[~is_long], wanted[is_long]
 
         # Short lists are held as byte strings, because joining those is the quickest way to gather many.
-        self._slots, self._impacts = np.empty((2, len(shard.terms)), dtype=object)
-        for term, start, end in zip(short_terms, offsets[short_terms], offsets[short_terms + 1], strict=True):
-            self._slots[term] = shard.slots[start:end].tobytes()
-            self._impacts[term] = impacts[start:end].tobytes()
-
-        # A long list is laid out by slot, so that its cursor reaches any document in one step.
-        self._long_row = np.full(len(shard.terms), -1)
-        self._long_row[long_terms] = np.arange(len(long_terms))
-        self._long = np.zeros((len(long_terms), self._width), dtype=np.uint32)
-        for row, term in enumerate(long_terms):
-            postings = slice(offsets[term], offsets[term + 1])
-            self._long[row, shard.slots[postings]] = impacts[postings]
-        blocks = self._long.reshape(len(long_terms), self._width // BLOCK_SLOTS, BLOCK_SLOTS)
-        self._block_max = blocks.max(axis=2).astype(np.float64)
-        self._list_max = self._block_max.max(axis=1)
-
-    def search(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best k documents for the given term numbers. Ties go by id."""
-        rows = self._long_row[terms]
-        long_lists = rows[rows >= 0]
-        merged = self._merge_short_lists(terms[rows < 0])
+        data, edges = postings.view(np.uint8).data, offsets * POSTING.itemsize
+        parts = map(slice, edges[short_terms].tolist(), edges[short_terms + 1].tolist())
+        self._short = np.empty(len(shard.terms), dtype=object)
+        self._short[short_terms] = np.fromiter((data[part].tobytes() for part in parts), dtype=object)
+
+        # Long lists are laid out by slot, so that their cursors reach any document in one step.
+        self._long_number = np.full(len(shard.terms), -1, dtype=np.int32)
+        self._long_number[long_terms] = np.arange(len(long_terms))
+        self._long = np.zeros((self._width, len(long_terms)), dtype=np.uint32)
+        for number, term in enumerate(long_terms):
+            own = postings[offsets[term] : offsets[term + 1]]
+            self._long[own["slot"], number] = own["impact"]
+
+        # Block maxima are rounded up to a unit so coarse that any sum of them fits 16 bits, if it can.
+        blocks = self._long.reshape(self._width // BLOCK_SLOTS, BLOCK_SLOTS, len(long_terms)).max(axis=1).T
+        self._list_max = blocks.max(axis=1).astype(np.float64)
+        self._unit = 1 + int(self._list_max.sum()) // _UNITS_IN_ALL_LISTS
+        narrowest = np.min_scalar_type(_UNITS_IN_ALL_LISTS + len(long_terms))
+        self._block_max = (blocks // self._unit + (blocks > 0)).astype(narrowest, order="C")
+
+    def search(self, terms: np.ndarray, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best k documents that score at least `floor`. Ties go by id."""
+        numbers = self._long_number[terms]
+        long_lists = numbers[numbers >= 0].astype(np.intp)
+        short = np.frombuffer(b"".join(self._short[terms[numbers < 0]].tolist()), POSTING)
+        merged = np.bincount(short["slot"], short["impact"], self._width).astype(np.float64, copy=False)
 
         def score(slots: np.ndarray) -> np.ndarray:
             self.scored += len(slots)
-            return merged[slots] + self._long.take(long_lists[:, None] * self._width + slots).sum(axis=0)
+            cells = (slots * self._long.shape[1])[:, None] + long_lists
+            return merged[slots] + self._long.take(cells).sum(axis=1)
 
-        # Start from the scores of some promising documents, instead of from zero.
-        stripes = self._stripes
-        promising = merged.reshape(-1, stripes).argmax(axis=0) * stripes + np.arange(stripes)
-        threshold = max(np.sort(score(promising))[-self.k], 1)
+        # Lacking a floor, start from the scores of some promising documents rather than from zero.
+        threshold = floor
+        if not threshold:
+            seeds = merged.reshape(-1, self._seeds).argmax(axis=0) * self._seeds + np.arange(self._seeds)
+            threshold = max(np.sort(score(seeds))[-self.k], 1)
 
+        block_sums = self._block_max[long_lists].sum(axis=0, dtype=self._block_max.dtype)
+        bounds = (block_sums * float(self._unit)).repeat(BLOCK_SLOTS) + merged
         is_pivot = merged >= threshold - self._list_max[long_lists].sum()
-        block_bounds = self._block_max[long_lists].sum(axis=0)
-        is_pivot &= merged >= (threshold - block_bounds).repeat(BLOCK_SLOTS)
-        pivots = np.flatnonzero(is_pivot)
-        bounds = merged[pivots] + block_bounds[pivots // BLOCK_SLOTS]
+        pivots = np.flatnonzero(is_pivot & (bounds >= threshold))
+
         best, scores = pivots[:0], bounds[:0]
-        while len(alive := np.flatnonzero(bounds >= threshold)):
-            step, later = pivots[alive[:_PIVOTS_PER_STEP]], alive[_PIVOTS_PER_STEP:]
-            pivots, bounds = pivots[later], bounds[later]
+        while len(pivots):
+            step, later = pivots[:_PIVOTS_PER_STEP], pivots[_PIVOTS_PER_STEP:]
             best, scores = np.concatenate([best, step]), np.concatenate([scores, score(step)])
             good = np.flatnonzero(scores >= threshold)
             top = good[np.lexsort((self.ids[best[good]], -scores[good]))[: self.k]]
             best, scores = best[top], scores[top]
             if len(top) == self.k:
                 threshold = scores[-1]
+            pivots = later[bounds[later] >= threshold]
         return self.ids[best], scores
-
-    def _merge_short_lists(self, terms: np.ndarray) -> np.ndarray:
-        """The summed impacts of some lists, by slot."""
-        if not len(terms):
-            return np.zeros(self._width)
-        slots = np.frombuffer(b"".join(self._slots[terms].tolist()), np.uint16)
-        impacts = np.frombuffer(b"".join(self._impacts[terms].tolist()), np.uint32)
-        return np.bincount(slots, impacts, self._width)
