@@ -61,7 +61,7 @@ def test_many_small_shards_and_odd_rows_give_the_exhaustive_result(spark, monkey
 
 def test_most_documents_are_never_scored(spark, medium_data):
     index = build_index(queries.read_table(spark, medium_data, "documents").coalesce(1), 10**7)
-    shard = Shard.from_row(index.toArrow().to_struct_array()[0])
+    shard = Shard.from_pages(pa.concat_batches(index.toArrow().sort_by("page").to_batches()))
     scoring = Bm25(1.2, 0.75, len(shard.ids), shard.lengths.mean())
     terms = np.arange(len(shard.terms))
     searcher = BlockMaxSearcher(shard, scoring.postings(shard, shard.frequencies), terms, k=3)

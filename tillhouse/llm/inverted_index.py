@@ -1,12 +1,14 @@
-"""An inverted index as a Spark table: one row per shard, a self-contained index of some documents.
+"""An inverted index as a Spark table of shards, each a self-contained index of some documents.
 
-Shards hold raw counts only, so they stay valid when other shards are added or the scoring changes.
+A shard is stored as small pages, one per range of terms. Shards hold raw counts only, so they stay
+valid when other shards are added or the scoring changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,17 @@ from tillhouse.llm.execution import Batches, Columns, key_of, map_batches
 from tillhouse.llm.words import LETTERS_AND_DIGITS, split_unicode_words, tally
 from tillhouse.workspace import materialize
 
+# The task that built a page, the number of its shard there, and its own number in the shard.
+PAGE_KEY = ["task", "shard", "page"]
+
 # A shard is closed at this many documents. With one more batch, its slots still fit 16 bits.
 _SHARD_DOCUMENTS = 1 << 15
+_PAGE_TERMS = 8192
 
-_LAYOUT = "ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, postings binary"
+_LAYOUT = (
+    "shard int, page int, ids array<long>, lengths array<long>, "
+    "terms array<long>, frequencies array<int>, postings binary"
+)
 
 
 @dataclass(frozen=True)
@@ -30,7 +39,6 @@ class Shard:
 
     `ids` and `lengths` go by slot. `terms` are sorted hashes, and `frequencies` the lengths of their
     posting lists. `slots` and `counts` are all lists, end to end: who has the term, and how often.
-    The counts take as few bytes as the largest of them needs.
     """
 
     ids: np.ndarray
@@ -41,19 +49,19 @@ class Shard:
     counts: np.ndarray
 
     @classmethod
-    def from_row(cls, row: pa.StructScalar) -> Shard:
-        """Read a row of the table that `build_index` returns."""
-        lists = [row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "frequencies")]
-        postings = pa.ipc.open_stream(row["postings"].as_buffer()).read_next_batch()
-        slots = np.cumsum(postings["gaps"].to_numpy(), dtype=np.uint16)
-        return cls(*lists, slots, postings["counts"].to_numpy())
+    def from_pages(cls, pages: pa.RecordBatch) -> Shard:
+        """Read all pages of one shard, in order."""
+        lists = [pages[name].flatten().to_numpy() for name in ("ids", "lengths", "terms", "frequencies")]
+        postings = [pa.ipc.open_stream(page.as_buffer()).read_next_batch() for page in pages["postings"]]
+        slots = np.concatenate([np.cumsum(page["gaps"].to_numpy(), dtype=np.uint16) for page in postings])
+        return cls(*lists, slots, np.concatenate([page["counts"].to_numpy() for page in postings]))
 
 
 def build_index(docs: DataFrame, shard_postings: int) -> DataFrame:
     """Index every row, without a shuffle, into stored shards of about `shard_postings` postings."""
 
     def index(batches: Batches) -> Iterator[Columns]:
-        parts, postings, documents = [], 0, 0
+        parts, postings, documents, numbers = [], 0, 0, count()
         for batch in batches:
             words = split_unicode_words(batch["text"], LETTERS_AND_DIGITS)
             terms, counts, offsets = tally(words.hashes().view(np.int64), words.offsets)
@@ -62,29 +70,31 @@ def build_index(docs: DataFrame, shard_postings: int) -> DataFrame:
             parts.append((ids, np.diff(words.offsets), np.diff(offsets), terms, counts))
             postings, documents = postings + len(terms), documents + len(batch)
             if postings >= shard_postings or documents >= _SHARD_DOCUMENTS:
-                yield _invert(parts)
+                yield from _inverted(parts, next(numbers))
                 postings = documents = 0
         if parts:
-            yield _invert(parts)
+            yield from _inverted(parts, next(numbers))
 
     texts = docs.select(key_of(docs)[0], F.make_valid_utf8("text").alias("text"))
-    shards = map_batches(texts, _LAYOUT, index)
-    return materialize(shards.withColumn("shard_id", F.monotonically_increasing_id()))
+    return materialize(map_batches(texts, _LAYOUT, index).withColumn("task", F.spark_partition_id()))
 
 
-def _invert(parts: list[tuple[np.ndarray, ...]]) -> Columns:
-    """Turn the documents' lists of terms into the terms' lists of documents. Empties `parts`."""
+def _inverted(parts: list[tuple[np.ndarray, ...]], shard: int) -> Iterator[Columns]:
+    """Turn the documents' lists of terms into pages of the terms' lists of documents. Empties `parts`."""
     ids, lengths, n_terms, terms, counts = map(np.concatenate, zip(*parts, strict=True))
     parts.clear()
     # Documents of like length score alike, which keeps the bound of a block of neighbours tight.
     by_length = np.argsort(-lengths, kind="stable")
     slots = np.repeat(np.argsort(by_length).astype(np.uint16), n_terms)
     order = np.lexsort((slots, terms))
-    terms = terms[order]
-    runs = run_offsets(terms)
-    lists = (ids[by_length], lengths[by_length], terms[runs[:-1]], np.diff(runs))
-    postings = _compressed(slots[order], counts[order])
-    return [*(as_lists(values, np.array([0, len(values)])) for values in lists), [postings]]
+    runs = run_offsets(terms[order])
+
+    for page, first in enumerate(range(0, max(len(runs) - 1, 1), _PAGE_TERMS)):
+        lists = runs[first : first + _PAGE_TERMS + 1]
+        own, described = order[lists[0] : lists[-1]], by_length[:0] if page else by_length
+        arrays = (ids[described], lengths[described], terms[order[lists[:-1]]], np.diff(lists))
+        cells = (as_lists(values, np.array([0, len(values)])) for values in arrays)
+        yield [[shard], [page], *cells, [_compressed(slots[own], counts[own])]]
 
 
 def _compressed(slots: np.ndarray, counts: np.ndarray) -> bytes:

@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, offsets_of
@@ -25,15 +25,16 @@ from tillhouse.llm.execution import (
     run_steps,
     spread,
 )
-from tillhouse.llm.inverted_index import Shard, build_index
+from tillhouse.llm.inverted_index import PAGE_KEY, Shard, build_index
 from tillhouse.llm.wand import POSTING, BlockMaxSearcher
 from tillhouse.workspace import materialize
 
 # Each term's share of a score is rounded up to a multiple of this.
 SCORE_UNIT = 2.0**-22
 
-_INDEX_TASK_BYTES = 48 << 20
+_INDEX_TASK_BYTES = 128 << 20
 _QUERY_BLOCK_BYTES = 16 << 20
+_BLOCKS_PER_TASK = 8
 _MERGE_FAN_IN = 1024
 _TERMS_PER_STEP = 8192
 
@@ -76,70 +77,98 @@ def search(
     Only documents that share a word with the query are returned, so a null or empty query gets no
     rows. Repeated rows are separate documents, or separate queries.
 
-    Each task meets one shard with one block of queries, both of bounded size and read from storage.
+    Each task holds a bounded group of query blocks, and streams one lane of shards past them.
     """
     if k < 1 or not 0 <= k1 <= 20 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 between 0 and 20, and b between 0 and 1")
     spark = docs.sparkSession
+    lanes = spark.sparkContext.defaultParallelism
 
     def job() -> DataFrame:
-        tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _INDEX_TASK_BYTES)
-        index = build_index(spread(docs).coalesce(min(tasks, 1 << 30)), shard_postings)
-        words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
-        shards, documents, total_words = index.agg(F.count("*"), F.sum(F.size("ids")), F.sum(words)).first()
-        scoring = Bm25(k1, b, documents, total_words / documents if total_words else 1.0)
+        tasks = lanes * (1 + min(estimated_bytes(docs) // (lanes * _INDEX_TASK_BYTES), 1 << 16))
+        index = build_index(spread(docs).coalesce(tasks), shard_postings)
+        documents, words = index.select(F.explode("lengths")).agg(F.count("*"), F.sum("col")).first()
+        scoring = Bm25(k1, b, documents, words / documents if words else 1.0)
+
+        texts = materialize(queries.select(F.col("query_id").alias("doc_id"), "text"))
+        n_blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _QUERY_BLOCK_BYTES
+        blocks = _with_corpus_frequencies(build_index(texts.repartition(n_blocks), shard_postings), index)
 
         def answer(batches: Batches) -> Iterator[Columns]:
-            leaders: dict[int, _Leaders] = {}
-            for batch in batches:
-                for shard, block in zip(batch["shard"], batch["block"], strict=True):
-                    block_id = block["shard_id"].as_py()
-                    if block_id not in leaders:
-                        leaders[block_id] = _Leaders(shard["shard_id"].as_py(), block, k)
-                    leaders[block_id].challenge(shard, block, scoring)
-            return (found.rows() for found in leaders.values())
-
-        blocks = _query_blocks(queries, index, shard_postings).select(F.struct("*").alias("block"))
-        meetings = index.select(F.struct("*").alias("shard")).join(blocks.hint("shuffle_replicate_nl"))
-        layout = "shard long, block long, query int, query_id long, hits array<struct<loss double, id long>>"
-        return _merge_answers(map_batches(meetings, layout, answer), shards, k)
+            asked = []
+            for pages in _whole_shards(batches):
+                if pages["is_query"][0].as_py():
+                    asked.append(_Leaders(pages, k))
+                    continue
+                shard = Shard.from_pages(pages)
+                for leaders in asked:
+                    leaders.challenge(shard, scoring)
+            return (leaders.rows() for leaders in asked)
+
+        grid = _grid(index, blocks, lanes, groups=-(-n_blocks // _BLOCKS_PER_TASK))
+        layout = "lane int, query long, query_id long, hits array<struct<loss double, id long>>"
+        return _merge_answers(map_batches(grid, layout, answer), lanes, k)
 
     return run_steps(spark, job)
 
 
-def _query_blocks(queries: DataFrame, index: DataFrame, block_postings: int) -> DataFrame:
-    """The queries, indexed in blocks like documents, with their terms' frequencies in the corpus."""
-    texts = materialize(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = build_index(texts.repartition(1 + text_bytes // _QUERY_BLOCK_BYTES), block_postings)
-
+def _with_corpus_frequencies(blocks: DataFrame, index: DataFrame) -> DataFrame:
+    """Add `in_corpus` to the pages of indexed queries: how many documents have each of their terms."""
     frequencies = (
         index.select(F.inline(F.arrays_zip("terms", "frequencies")))
         .groupBy(F.col("terms").alias("term"))
         .agg(F.sum("frequencies").alias("frequency"))
     )
     known = (
-        blocks.select("shard_id", F.explode("terms").alias("term"))
+        blocks.select(*PAGE_KEY, F.explode("terms").alias("term"))
         .join(frequencies, "term", "left")
-        .groupBy("shard_id")
+        .groupBy(*PAGE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("term", "frequency")))["frequency"].alias("in_corpus"))
     )
-    return materialize(blocks.join(known, "shard_id"))
+    return materialize(blocks.join(known, PAGE_KEY))
+
+
+def _grid(index: DataFrame, blocks: DataFrame, lanes: int, groups: int) -> DataFrame:
+    """One partition for each lane of shards and group of query blocks, with the queries' pages first."""
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    task = F.col("task")
+    shards = index.withColumn("lane", task % lanes).withColumn("group", each_of(groups))
+    blocks = blocks.withColumn("group", task % groups).withColumn("lane", each_of(lanes))
+    return (
+        blocks.unionByName(shards, allowMissingColumns=True)
+        .withColumn("is_query", F.col("in_corpus").isNotNull())
+        .repartitionById(lanes * groups, F.col("group") * lanes + F.col("lane"))
+        .sortWithinPartitions(F.desc("is_query"), *PAGE_KEY)
+    )
+
+
+def _whole_shards(batches: Batches) -> Batches:
+    pages = []
+    for batch in batches:
+        for row, page in enumerate(batch["page"].to_pylist()):
+            if pages and not page:
+                yield pa.concat_batches(pages)
+                pages = []
+            pages.append(batch.slice(row, 1))
+    if pages:
+        yield pa.concat_batches(pages)
 
 
 class _Leaders:
-    """A block of queries' best hits so far in one task. They set the bar for each further shard."""
+    """A block of queries with their best hits so far, which set the bar for each further shard."""
 
-    def __init__(self, first_shard: int, block_row: pa.StructScalar, k: int):
-        self._origin = first_shard, block_row["shard_id"].as_py()
-        self._query_ids = block_row["ids"].values.to_numpy().copy()
-        self._ids = np.zeros((len(self._query_ids), k), dtype=np.int64)
+    def __init__(self, pages: pa.RecordBatch, k: int):
+        self._pages = pages
+        self._ids = np.zeros((len(pages["ids"].flatten()), k), dtype=np.int64)
         self._scores = np.zeros(self._ids.shape)
 
-    def challenge(self, shard_row: pa.StructScalar, block_row: pa.StructScalar, scoring: Bm25) -> None:
+    def challenge(self, shard: Shard, scoring: Bm25) -> None:
         """Search one more shard."""
         k = self._ids.shape[1]
-        searcher, terms, offsets = _prepare(Shard.from_row(shard_row), block_row, scoring, k)
+        searcher, terms, offsets = _prepare(shard, self._pages, scoring, k)
         ids, scores = (np.pad(table, [(0, 0), (k, 0)]) for table in (self._ids, self._scores))
         for query, (start, end) in enumerate(pairwise(offsets)):
             found, their_scores = searcher.search(terms[start:end], floor=scores[query, -1])
@@ -152,15 +181,16 @@ class _Leaders:
         n_queries, is_hit = len(self._ids), self._scores > 0
         fields = [-SCORE_UNIT * self._scores[is_hit], self._ids[is_hit]]
         hits = as_lists(pa.StructArray.from_arrays(fields, ["loss", "id"]), offsets_of(is_hit.sum(axis=1)))
-        origin = (np.full(n_queries, number) for number in self._origin)
-        return [*origin, np.arange(n_queries), self._query_ids, hits]
+        lane, task, block = (self._pages[name][0].as_py() for name in ("lane", "task", "shard"))
+        numbers = (task << 32 | block << 16) + np.arange(n_queries)
+        return [np.full(n_queries, lane), numbers, self._pages["ids"].flatten(), hits]
 
 
 def _prepare(
-    shard: Shard, block_row: pa.StructScalar, scoring: Bm25, k: int
+    shard: Shard, block_pages: pa.RecordBatch, scoring: Bm25, k: int
 ) -> tuple[BlockMaxSearcher, np.ndarray, np.ndarray]:
     """A searcher for a block of queries, and each query's terms as the shard numbers them."""
-    block = Shard.from_row(block_row)
+    block = Shard.from_pages(block_pages)
     _, here, there = np.intersect1d(shard.terms, block.terms, assume_unique=True, return_indices=True)
     term_numbers = np.full(len(block.terms), -1, dtype=np.int32)
     term_numbers[there] = here
@@ -169,18 +199,17 @@ def _prepare(
     terms = terms[np.argsort(askers, kind="stable")]
 
     corpus_frequencies = np.zeros(len(shard.terms))
-    corpus_frequencies[here] = block_row["in_corpus"].values.fill_null(0).to_numpy()[there]
+    corpus_frequencies[here] = block_pages["in_corpus"].flatten().fill_null(0).to_numpy()[there]
     searcher = BlockMaxSearcher(shard, scoring.postings(shard, corpus_frequencies), here, k)
     return searcher, terms, offsets_of(np.bincount(askers, minlength=len(block.ids)))
 
 
-def _merge_answers(answers: DataFrame, shards: int, k: int) -> DataFrame:
-    """Merge the shards' lists in a tree, so that no group gathers more than a bounded number."""
+def _merge_answers(answers: DataFrame, lanes: int, k: int) -> DataFrame:
+    """Merge the lanes' lists in a tree, so that no group gathers more than a bounded number."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    while shards > 1:
-        shards = -(-shards // _MERGE_FAN_IN)
-        parent = F.pmod(F.xxhash64("shard"), F.lit(shards)).alias("shard")
-        answers = answers.groupBy(parent, "block", "query", "query_id").agg(best)
+    while lanes > 1:
+        lanes = -(-lanes // _MERGE_FAN_IN)
+        answers = answers.groupBy((F.col("lane") % lanes).alias("lane"), "query", "query_id").agg(best)
     return answers.select("query_id", F.posexplode("hits").alias("place", "hit")).select(
         F.nullif("query_id", F.lit(NULL_ID)).alias("query_id"),
         (F.col("place") + 1).alias("rank"),
