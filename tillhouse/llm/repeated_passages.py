@@ -58,6 +58,9 @@ _TEXT_BYTES_PER_BUCKET = 4 << 20
 _ANCHOR_BATCH_BYTES = 8 << 20
 _LEAST_BUCKETS = 256
 
+# A task skips the copies of so many of its latest texts.
+_TEXTS_REMEMBERED = 100_000
+
 # Between steps, a document's spans travel as numbers with the start in the high half.
 _PACKED_SPANS = "packed array<long>"
 
@@ -143,8 +146,11 @@ def _suspect_stretches(keyed: DataFrame, length: int, buckets: int) -> DataFrame
     reach = minimizers.anchor_reach(length)
 
     def deal(batches: Batches) -> Iterator[Columns]:
+        seen = np.empty(0, dtype=np.int64)
         for batch in batches:
-            batch = batch.filter(number_values(batch["tie"].to_numpy())[1])
+            met = np.concatenate([seen, batch["tie"].to_numpy()])
+            is_new = number_values(met)[1]
+            batch, seen = batch.filter(is_new[len(seen) :]), met[is_new][-_TEXTS_REMEMBERED:]
             text, positions, hashes = minimizers.anchors(*text_bytes(batch["text"]), length)
             ties = batch["tie"].to_numpy()[text]
             records = np.rec.fromarrays([hashes.astype(np.uint32), positions, ties], dtype=_ANCHOR)
@@ -161,13 +167,19 @@ def _suspect_stretches(keyed: DataFrame, length: int, buckets: int) -> DataFrame
         places = records["tie"] + records["position"]
         repeats = np.minimum.reduceat(places, kinds[:-1]) != np.maximum.reduceat(places, kinds[:-1])
         records = records[np.repeat(repeats, np.diff(kinds)) | (records["hash"] == _KNOWN_TO_REPEAT)]
-        positions = records["position"].astype(np.int64)
-        return _packed_by([records["tie"]], np.maximum(positions - reach + 1, 0), positions + length)
+        records = records[run_offsets(records["tie"], records["position"])[:-1]]
+        return _by_bucket(records, records["tie"] % buckets)
 
-    texts = spread(keyed.select("tie", "text"))
-    dealt = map_batches(texts, "bucket long, anchors binary", deal, _ANCHOR_BATCH_BYTES)
-    suspects = map_groups(dealt, "bucket", f"tie long, {_PACKED_SPANS}", count, limit=_ANCHOR_BATCH_BYTES)
-    return suspects.groupBy("tie").agg(F.flatten(F.collect_set("packed")).alias("packed"))
+    def widen(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
+        records = np.frombuffer(text_bytes(batch["anchors"])[0], _ANCHOR)
+        (text, is_first), positions = number_values(records["tie"]), records["position"].astype(np.int64)
+        text, starts, ends = merge_spans(text, np.maximum(positions - reach + 1, 0), positions + length)
+        return _packed_by([records["tie"][is_first][text]], starts, ends)
+
+    layout = "bucket long, anchors binary"
+    by_hash = map_batches(spread(keyed.select("tie", "text")), layout, deal, _ANCHOR_BATCH_BYTES)
+    by_text = map_groups(by_hash, "bucket", layout, count, limit=_ANCHOR_BATCH_BYTES)
+    return map_groups(by_text, "bucket", f"tie long, {_PACKED_SPANS}", widen)
 
 
 def _routed_pieces(suspects: DataFrame, length: int) -> DataFrame:
