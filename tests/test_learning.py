@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, sources_of
 from tillhouse.analytics.queries import customer_rfm_scores
 from tillhouse.learning import queries
 from tillhouse.learning.customer_value import predict_customer_value
@@ -116,6 +116,31 @@ def test_the_forecast_beats_last_year_without_seeing_the_future(spark, medium_da
     assert rows_of(blind.drop("actual_units")) == rows_of(result.drop("actual_units"))
 
 
+def test_the_forecast_grows_with_the_orders(spark, medium_data):
+    sources = Sources(spark, medium_data)
+    items = sources["order_items"].withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    months = table(forecast_categories(SourceStar(sources.replacing(order_items=items)), date(2027, 1, 1)))
+    error = (months.actual_units - months.forecast_units).abs().sum()
+    assert error < 0.85 * (months.actual_units - months.last_year_units).abs().sum()
+
+
+def test_the_slowest_of_many_carriers_is_learned_though_it_is_the_rarest_and_never_first(spark):
+    orders, items = [], []
+    history = [(2017, carrier) for carrier in range(30) for _ in range(12 if carrier == 29 else 30)]
+    for number, (year, carrier) in enumerate([*history, (2019, 0), (2019, 29)]):
+        purchased = datetime(year, 1, 1)
+        delivered = purchased + timedelta(30 if carrier == 29 else 4 + number % 3)
+        times = {"order_purchase_timestamp": purchased, "order_delivered_customer_date": delivered}
+        orders.append({"order_id": str(number), **times})
+        items += [
+            {"order_id": str(number), "order_item_id": line, "carrier": f"c{name}"}
+            for line, name in enumerate([0, carrier])
+        ]
+    estimates = predict_delivery_days(sources_of(spark, shop_orders=orders, order_items=items), date(2018, 1, 1))
+    (_, quick), (_, slow) = rows_of(estimates, "actual_days", "predicted_days")
+    assert quick == pytest.approx(5, abs=1) and slow == pytest.approx(30, abs=5)
+
+
 def test_the_projection_continues_a_trend_with_a_season():
     def units(month: int) -> int:
         return (1000 + 50 * month) * (2 if month % 12 == 1 else 1)

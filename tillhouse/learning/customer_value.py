@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import TOTAL
 from tillhouse.functions.money import or_zero
-from tillhouse.learning.linear import fit_linear, fit_probability, indicators, log_scale, optional
+from tillhouse.learning.linear import fit_linear, fit_probability, log_scale, optional, with_label_effects
 from tillhouse.settings import Period
 from tillhouse.star.model import Star
 from tillhouse.star.slicers import Slicers
@@ -34,18 +34,24 @@ _CRM_LABELS = ("customer_segment", "loyalty_tier")
 def predict_customer_value(star: Star, cutoff: date) -> DataFrame:
     """For accounts that bought by `cutoff`: revenue until then, the next year's, and its estimate."""
     rehearsal = cutoff - HORIZON
-    histories = materialize(_histories(star, [rehearsal, cutoff]))
-    training = histories.where(F.col("as_of") == rehearsal)
+    is_training = F.col("as_of") == rehearsal
+    buys, log_spend = F.col("actual_revenue") > 0, log_scale(F.col("actual_revenue"))
+    histories = with_label_effects(
+        materialize(_histories(star, [rehearsal, cutoff])),
+        ["customer_id", "as_of"],
+        {name: F.array(name) for name in _CRM_LABELS},
+        F.when(is_training, log_spend),
+    )
+    training = histories.where(is_training)
 
     order_value = F.col("past_revenue") / F.col("orders")
     counts = ("orders", "recency", "tenure", *(f"activity_{days}" for days in HALF_LIVES))
     features = [
         *map(log_scale, [order_value, *map(F.col, counts)]),
         *optional(log_scale(F.col("estimated_clv"))),
-        *indicators(training, _CRM_LABELS),
+        *(F.col(f"{name}_effect") for name in _CRM_LABELS),
     ]
 
-    buys, log_spend = F.col("actual_revenue") > 0, log_scale(F.col("actual_revenue"))
     buyers = training.where(buys)
     chance = fit_probability(training, features, buys)
     typical = F.least(fit_linear(buyers, features, log_spend), F.lit(_MAX_LOG_SPEND))

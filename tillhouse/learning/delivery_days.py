@@ -1,8 +1,8 @@
 """How long an order will take, from what is known when it is placed.
 
 The regression is on the logarithm of the days: carrier, distance and season multiply one another,
-and the odd parcel that is lost for months does not drag the estimate up. What remains unexplained
-is averaged by seller, as that seller's handling time.
+and the odd parcel that is lost for months does not drag the estimate up. All of an order's
+sellers, carriers and methods count, both on average and by the slowest.
 """
 
 from __future__ import annotations
@@ -13,24 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import elapsed_days
-from tillhouse.functions.money import or_zero
-from tillhouse.learning.linear import fit_linear, indicators, log_scale, optional
+from tillhouse.learning.linear import fit_linear, log_scale, optional, with_label_effects
 from tillhouse.sources.tables import Sources
-from tillhouse.star import staging
 from tillhouse.workspace import materialize
 
 MAX_DAYS = 365
 
-# A seller's effect is drawn towards zero as if it also had this many average orders.
-SELLER_PRIOR_ORDERS = 8
-
+_LINE_LABELS = ("seller_id", "carrier", "shipping_method")
 _KM_PER_DEGREE = 111.2
 
 
 def predict_delivery_days(sources: Sources, cutoff: date) -> DataFrame:
     """Learn from the orders delivered before `cutoff`, a shop date, and predict those placed since."""
+    is_training, log_days = F.col("delivered_on") < cutoff, F.log1p("actual_days")
+    labels = {**{name: F.col(name) for name in _LINE_LABELS}, "month": F.array("purchase_month")}
     orders = materialize(_described_orders(sources))
-    training = orders.where(F.col("delivered_on") < cutoff)
+    orders = with_label_effects(orders, ["order_id"], labels, F.when(is_training, log_days))
 
     distance = F.col("distance_km") / 1000
     features = [
@@ -38,23 +36,17 @@ def predict_delivery_days(sources: Sources, cutoff: date) -> DataFrame:
         *optional(distance),
         optional(F.sqrt(distance))[0],
         F.col("same_state").cast("int"),
-        *indicators(training, ["carrier", "shipping_method", "purchase_month"]),
+        F.col("month_effect"),
+        *(F.col(f"{name}_{summary}") for name in _LINE_LABELS for summary in ("effect", "worst")),
     ]
-    log_days = F.log1p("actual_days")
-    expected = fit_linear(training, features, log_days)
-    handling = F.sum(log_days - expected) / (F.count("*") + SELLER_PRIOR_ORDERS)
-    sellers = materialize(training.groupBy("seller_id").agg(handling.alias("handling")))
-
-    days = F.least(F.greatest(F.expm1(expected + or_zero("handling")), F.lit(0)), F.lit(MAX_DAYS))
-    return (
-        orders.where(F.col("purchased_on") >= cutoff)
-        .join(sellers, "seller_id", "left")
-        .select("order_id", "actual_days", F.round(days, 3).alias("predicted_days"))
-    )
+    expected = fit_linear(orders.where(is_training), features, log_days)
+    days = F.least(F.greatest(F.expm1(expected), F.lit(0)), F.lit(MAX_DAYS))
+    placed_since = orders.where(F.col("purchased_on") >= cutoff)
+    return placed_since.select("order_id", "actual_days", F.round(days, 3).alias("predicted_days"))
 
 
 def _described_orders(sources: Sources) -> DataFrame:
-    """The orders with a plausible delivery time, described by their first line and its route."""
+    """The orders with a plausible delivery time, with all their lines' labels and longest route."""
     purchased, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     orders = sources["shop_orders"].select(
         "order_id",
@@ -77,16 +69,14 @@ def _described_orders(sources: Sources) -> DataFrame:
     east = (F.col("customer_lng") - F.col("seller_lng")) * F.cos(F.radians("seller_lat"))
     return (
         orders.where(F.col("actual_days").between(0, MAX_DAYS))
-        .join(staging.first_lines(sources, "seller_id", "carrier", "shipping_method"), "order_id", "left")
+        .join(sources["order_items"].select("order_id", *_LINE_LABELS).distinct(), "order_id", "left")
         .join(located("customer_profiles", "customer", "state"), "customer_id", "left")
         .join(located("sellers", "seller", "seller_state"), "seller_id", "left")
-        .select(
-            *(name for name in orders.columns if name != "customer_id"),
-            "seller_id",
-            "carrier",
-            "shipping_method",
-            (F.hypot(north, east) * _KM_PER_DEGREE).alias("distance_km"),
-            (F.col("customer_state") == F.col("seller_state")).eqNullSafe(True).alias("same_state"),
+        .groupBy(*(name for name in orders.columns if name != "customer_id"))
+        .agg(
+            *(F.collect_set(name).alias(name) for name in _LINE_LABELS),
+            F.max(F.hypot(north, east) * _KM_PER_DEGREE).alias("distance_km"),
+            F.bool_and(F.col("customer_state") == F.col("seller_state")).eqNullSafe(True).alias("same_state"),
         )
     )
 

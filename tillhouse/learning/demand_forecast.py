@@ -24,11 +24,8 @@ from tillhouse.workspace import materialize
 # A month this far back counts half, in the trend and in the shares.
 HALF_LIFE_MONTHS = 18
 
-# An order's units of one category beyond this many are a one-off, and not expected to recur.
-ROUTINE_UNITS = 10
-
-# Seasons cannot be told from the trend in a shorter history.
-MIN_SEASONAL_MONTHS = 24
+# Seasons can be told from the trend only as months recur. In a history this long they count half.
+HALF_TRUSTED_MONTHS = 18
 
 _FITTING_PASSES = 10
 
@@ -39,21 +36,18 @@ def forecast_categories(star: Star, first_month: date, months: int = 6) -> DataF
     """Forecast from the sales before `first_month`, beside the units sold then and a year earlier."""
     origin = month_number_of(first_month)
     horizon = range(origin, origin + months)
-    period, units, routine = F.col("period"), F.col("units"), F.col("routine_units")
+    period, units = F.col("period"), F.col("units")
     monthly = materialize(
-        star.order_totals(["category", "full_date"], ["quantity"], IN_CALENDAR)
+        star.rows("fact_sales", ["category", "full_date", "quantity"], IN_CALENDAR)
         .groupBy("category", month_number(F.col("full_date")).alias("period"))
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum(F.least("quantity", F.lit(ROUTINE_UNITS))).alias("routine_units"),
-        )
+        .agg(F.sum("quantity").alias("units"))
     )
 
     # One total per calendar month.
-    history = dict(monthly.where(period < origin).groupBy(period).agg(F.sum(routine)).collect())
+    history = dict(monthly.where(period < origin).groupBy(period).agg(F.sum(units)).collect())
     totals = project_total(history, horizon)
     weighted_total = sum(count * _weight(origin - month) for month, count in history.items())
-    weighted_units = F.sum(F.when(period < origin, routine * _weight(origin - period)))
+    weighted_units = F.sum(F.when(period < origin, units * _weight(origin - period)))
     share = or_zero(ratio(weighted_units, F.lit(weighted_total)))
 
     forecasts = (
@@ -79,20 +73,18 @@ def project_total(history: Mapping[int, int], horizon: Sequence[int]) -> list[fl
         return [0.0] * len(horizon)
     months = np.arange(min(history), horizon[0])
     units = np.array([history.get(month, 0) for month in months], dtype=float)
-    if len(months) == 1:
-        return [float(units[0])] * len(horizon)
+    trust = 1 / (1 + (HALF_TRUSTED_MONTHS / len(months)) ** 6)
 
     weights = np.sqrt(_weight(horizon[0] - months))
     season = np.ones(12)
     for _ in range(_FITTING_PASSES):
         scaled = season[months % 12] * weights
         design = np.column_stack([scaled, scaled * (months - horizon[0])])
-        level, slope = np.linalg.lstsq(design, units * weights)[0]
-        if len(months) < MIN_SEASONAL_MONTHS:
-            break
+        # One more equation asks for no slope, which matters only while there are very few months.
+        level, slope = np.linalg.lstsq(np.vstack([design, [0, 1]]), np.append(units * weights, 0))[0]
         trend = np.maximum(level + slope * (months - horizon[0]), 0)
         sold, expected = (np.bincount(months % 12, values, 12) for values in (units, trend))
-        season = np.divide(sold, expected, out=np.ones(12), where=expected > 0)
+        season = 1 + trust * (np.divide(sold, expected, out=np.ones(12), where=expected > 0) - 1)
 
     ahead = np.array(horizon)
     return (np.maximum(level + slope * (ahead - horizon[0]), 0) * season[ahead % 12]).tolist()

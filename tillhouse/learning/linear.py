@@ -3,29 +3,55 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import join_groups
+from tillhouse.workspace import materialize
+
 RIDGE_PENALTY = 0.001
-MAX_LEVELS = 12
-MIN_LEVEL_ROWS = 20
 
+# A label's effect is drawn towards zero as if it also had this many average rows.
+PRIOR_ROWS = 4
+
+_FOLDS = 10
 
-def indicators(training: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """A 0/1 feature for each common value of the columns. Rare values share the baseline.
 
-    Case and outer spaces are ignored, since the sources are careless about both.
+def with_label_effects(
+    rows: DataFrame, keys: Sequence[str], labels: Mapping[str, Column], target: Column
+) -> DataFrame:
+    """Add `<name>_effect` and `<name>_worst`: the mean and highest effect of a row's array of labels.
+
+    Every label has an effect, however many there are: how far the `target` of its rows lies above the
+    average. The target is null outside the training rows, which are given the effects learned from the
+    other folds, so that none is explained by itself. Case and outer spaces are ignored, since the
+    sources are careless about both. `rows` should be stored, and `keys` must identify them.
     """
-    labels = [F.lower(F.trim(F.col(name).cast("string"))) for name in columns]
-    counts = training.select(F.posexplode(F.array(*labels))).dropna().groupBy("pos", "col").count()
-    place = F.row_number().over(Window.partitionBy("pos").orderBy(F.desc("count"), "col"))
-    common = counts.where(F.col("count") >= MIN_LEVEL_ROWS).withColumn("place", place)
-    levels = common.where(F.col("place") <= MAX_LEVELS).select("pos", "col").collect()
-    return [labels[position].eqNullSafe(level).cast("int") for position, level in sorted(levels)]
+    average = rows.agg(F.avg(target)).first()[0] or 0.0
+    fold = F.when(target.isNotNull(), F.pmod(F.xxhash64(*keys), F.lit(_FOLDS))).alias("fold")
+    kinds = F.posexplode(F.array(*(values.cast("array<string>") for values in labels.values())))
+    labelled = rows.select(*keys, fold, (target - average).alias("excess"), kinds.alias("kind", "label"))
+    labelled = labelled.withColumn("label", F.explode_outer("label"))
+    labelled = labelled.withColumn("label", F.lower(F.trim("label")))
+
+    def in_other_folds(total: Column) -> Column:
+        return F.sum(total).over(Window.partitionBy("kind", "label")) - total
+
+    cell = ["kind", "label", "fold"]
+    effect = in_other_folds(or_zero(F.sum("excess"))) / (in_other_folds(F.count("excess")) + PRIOR_ROWS)
+    effects = materialize(labelled.groupBy(*cell).agg(effect.alias("effect")))
+    summaries = (
+        summary(F.when(F.col("kind") == kind, F.col("effect"))).alias(f"{name}_{suffix}")
+        for kind, name in enumerate(labels)
+        for suffix, summary in (("effect", F.avg), ("worst", F.max))
+    )
+    by_row = join_groups(labelled, effects, cell).groupBy(*keys).agg(*summaries)
+    return materialize(rows.join(by_row, list(keys)))
 
 
 def optional(value: Column) -> list[Column]:
