@@ -20,10 +20,6 @@ from tillhouse.workspace import materialize
 
 BULK_BASKET_ITEMS = 100
 
-# The low bits of an item's code, which say in which of the bulk baskets it is. Any further large
-# baskets are counted like ordinary ones.
-_BULK_BITS = 24
-
 # How many items of one long basket a task starts sets from.
 _RUN_ITEMS = 32
 
@@ -36,66 +32,50 @@ def frequent_itemsets(
     `contents` has two non-null columns, the basket and the item. The result has the sorted `items`,
     their `basket_count` and their `lift`: that count over the one expected of independent items.
 
-    The largest baskets beyond `bulk_items` would cost the most to expand, so they are counted from
-    the items' codes instead. They serve only to propose the sets that no other basket holds, for
-    which they need keep just the few items that `min_baskets` of them share.
+    Baskets beyond `bulk_items` would cost the most to expand. Each item lists those that hold it
+    instead, and a set's are counted by intersecting the lists. They serve only to propose the sets that
+    no other basket holds, for which they need keep just the items that `min_baskets` of them share.
     """
     contents = materialize(contents.toDF("basket", "item").distinct())
-    sizes = contents.groupBy("basket").count()
-    basket_total, largest = sizes.agg(F.count("*"), F.max("count")).first()
-    bulk = []
-    if basket_total and largest > bulk_items:
-        ranked = sizes.where(F.col("count") > bulk_items).orderBy(F.desc("count"), "basket")
-        bulk = [row.basket for row in ranked.take(_BULK_BITS)]
-
-    items = _coded_items(contents, bulk, min_baskets)
-    is_ordinary = ~F.col("basket").isin(bulk)
+    sizes = materialize(contents.groupBy("basket").count())
+    bulk = materialize(sizes.where(F.col("count") > bulk_items).selectExpr("basket", "basket AS bulk"))
+    contents = contents.join(bulk, "basket", "left")
+
+    in_bulk = F.collect_list("bulk").alias("in_bulk")
+    counted = contents.groupBy("item").agg(F.count("*").alias("support"), in_bulk)
+    items = surrogate_key(counted.where(F.col("support") >= min_baskets), "code", ["support", "item"])
+    is_ordinary = F.isnull("bulk")
     no_items = F.array().cast("array<bigint>")
     branches = (
-        contents.join(items, "item")
-        .where(is_ordinary | (_bulk_baskets(F.col("code")) >= min_baskets))
-        .groupBy("basket")
+        contents.join(items.select("item", "code", F.size("in_bulk").alias("bulk_baskets")), "item")
+        .where(is_ordinary | (F.col("bulk_baskets") >= min_baskets))
+        .groupBy("basket", is_ordinary.cast("int").alias("baskets"))
         .agg(F.sort_array(F.collect_list("code")).alias("tail"))
-        .select(no_items.alias("prefix"), "tail", is_ordinary.cast("int").alias("baskets"))
-    )
-
-    found: list[DataFrame] = []
-    for _ in range(2, max_size + 1):
-        branches = _descend(_prune(branches, found[-1]) if found else branches)
-        found.append(materialize(_frequent_extensions(branches, min_baskets)))
-    return _decode(stack(found), items, basket_total)
-
-
-def _coded_items(contents: DataFrame, bulk: list, min_baskets: int) -> DataFrame:
-    """The frequent items with their `support` and a `code` that sorts the rarest first."""
-    bit = sum(
-        (F.when(F.col("basket") == basket, 1 << index).otherwise(0) for index, basket in enumerate(bulk)),
-        F.lit(0),
+        .select(no_items.alias("prefix"), "tail", "baskets")
     )
-    counted = contents.groupBy("item").agg(F.count("*").alias("support"), F.bit_or(bit).alias("bulk"))
-    ranked = surrogate_key(counted.where(F.col("support") >= min_baskets), "rank", ["support", "item"])
-    code = F.shiftleft("rank", _BULK_BITS) + F.col("bulk")
-    return ranked.select("item", "support", code.alias("code"))
-
 
-def _bulk_baskets(code: Column) -> Column:
-    return F.bit_count(code.bitwiseAND((1 << _BULK_BITS) - 1))
+    found = [items.withColumn("prefix", no_items)]
+    for size in range(2, max_size + 1):
+        branches = _descend(_prune(branches, found[-1]) if size > 2 else branches)
+        found.append(materialize(_frequent_extensions(branches, found[-1], items, min_baskets)))
+    return _decode(stack(found[1:]), items.drop("in_bulk"), sizes.count())
 
 
 def _descend(branches: DataFrame) -> DataFrame:
     """Merge equal branches, then move each item in turn from the tail to the prefix.
 
-    The merging shuffle also deals a long tail out to several tasks, each taking a run of its items.
+    The merging shuffle also deals a long tail out to several tasks. Each takes a run of its items, and
+    is sent only the tail from there on.
     """
     merged = (
         branches.where(F.size("tail") > 1)
         .selectExpr("*", f"explode(sequence(1, size(tail) - 1, {_RUN_ITEMS})) AS start")
-        .groupBy("prefix", "tail", "start")
+        .groupBy("prefix", F.expr("slice(tail, start, size(tail)) AS tail"))
         .agg(F.sum("baskets").alias("baskets"))
     )
     return (
         materialize(merged)
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN_ITEMS}, size(tail)) - 1)) AS taken")
+        .selectExpr("*", f"explode(sequence(1, least({_RUN_ITEMS}, size(tail) - 1))) AS taken")
         .selectExpr(
             "array_append(prefix, element_at(tail, taken)) AS prefix",
             "slice(tail, taken + 1, size(tail)) AS tail",
@@ -104,12 +84,21 @@ def _descend(branches: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_extensions(branches: DataFrame, min_baskets: int) -> DataFrame:
-    shared_bits = F.aggregate("prefix", F.col("code"), lambda bits, code: bits.bitwiseAND(code))
+def _frequent_extensions(
+    branches: DataFrame, shorter: DataFrame, items: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The frequent sets that add one item to the `shorter` ones, with the bulk baskets that hold them."""
+    in_some = F.size("in_bulk") > 0
+    prefixes = shorter.where(in_some).selectExpr("array_append(prefix, code) AS prefix", "in_bulk AS so_far")
+    in_bulk = F.coalesce(F.array_intersect("so_far", "in_bulk"), F.array())
     return (
         branches.select("prefix", F.explode("tail").alias("code"), "baskets")
         .groupBy("prefix", "code")
-        .agg((F.sum("baskets") + _bulk_baskets(shared_bits)).alias("basket_count"))
+        .agg(F.sum("baskets").alias("baskets"))
+        .join(prefixes, "prefix", "left")
+        .join(items.where(in_some).select("code", "in_bulk"), "code", "left")
+        .withColumn("in_bulk", in_bulk)
+        .selectExpr("prefix", "code", "in_bulk", "baskets + size(in_bulk) AS basket_count")
         .where(F.col("basket_count") >= min_baskets)
     )
 
