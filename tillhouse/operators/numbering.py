@@ -27,9 +27,6 @@ def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    if len(stored.inputFiles()) == 1:
-        return stored.withColumn(name, start + position)
-
     task = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())
     steps = [start, *(sizes.get(index, 0) for index in range(max(sizes, default=0)))]

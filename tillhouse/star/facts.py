@@ -24,6 +24,7 @@ from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
 from tillhouse.star.dimensions import build_dimensions, sellers
 from tillhouse.star.schema import DIMENSIONS, FACTS
+from tillhouse.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -50,7 +51,8 @@ def sales(sources: Sources, dimensions: Tables) -> DataFrame:
     """Order lines of any status. Their geography is the seller's, not the customer's."""
     paid_by = _look_up(staging.first_payment_types(sources), dimensions, "dim_payment")
     orders = staging.orders(sources).join(paid_by, "order_id", "left")
-    placed_sellers = _look_up(sellers(sources), dimensions, "dim_seller", "dim_geography")
+    # Stored, or they would come partitioned by seller already, and a hot one could not be split.
+    placed_sellers = materialize(_look_up(sellers(sources), dimensions, "dim_seller", "dim_geography"))
     lines = with_profit(_look_up(staging.lines(sources), dimensions, "dim_product"))
     return lines.join(placed_sellers, "seller_id", "left").join(
         _look_up(orders, dimensions, "dim_customer"), "order_id"
@@ -111,9 +113,10 @@ def build_fact(sources: Sources, name: str, dimensions: Tables | None = None) ->
     return _numbered(name, _ROWS[name](sources, dimensions))
 
 
-def build_star(sources: Sources) -> dict[str, DataFrame]:
-    """All seventeen tables by name, dimensions first."""
-    dimensions = build_dimensions(sources)
+def build_star(sources: Sources, kept: Tables | None = None) -> dict[str, DataFrame]:
+    """All seventeen tables by name, dimensions first. Dimensions that are `kept` are used as they are."""
+    kept = kept or {}
+    dimensions = {**build_dimensions(sources, [name for name in DIMENSIONS if name not in kept]), **kept}
 
     def build(name: str) -> Tables:
         if name == "fact_sales":
