@@ -28,12 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def has_file_larger_than(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether `path`, or one of the files directly in it, has more than `size` bytes."""
-    system, location = hadoop_path(spark, path)
-    return any(entry.getLen() > size for entry in system.listStatus(location))
-
-
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = hadoop_path(spark, path)
@@ -48,6 +42,12 @@ def create_file(spark: SparkSession, path: str, text: str = "", replace: bool =
         stream.write(bytearray(text, "utf-8"))
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file such that it is never seen half written."""
+    create_file(spark, f"{path}.draft", text, replace=True)
+    rename(spark, f"{path}.draft", path)
+
+
 def read_file(spark: SparkSession, path: str) -> str:
     """The text of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)

@@ -14,10 +14,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
 from tillhouse.parallel import for_each
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
+from tillhouse.sources.csv_records import read_records
 from tillhouse.sources.manifest import MANIFEST, STAR_SOURCES, Source, SourceError
 from tillhouse.sources.tables import Sources, is_delivered
 from tillhouse.workspace import materialize
@@ -25,7 +25,6 @@ from tillhouse.workspace import materialize
 log = logging.getLogger(__name__)
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     # Left at its default, this makes the parser drop NUL characters from quoted fields.
     "charToEscapeQuoteEscaping": '"',
@@ -36,10 +35,6 @@ _DIALECT = {
 # Made of Unicode's noncharacters, so that no real field is mistaken for null.
 _NO_TEXT = "\uffff\ufffe"
 
-# A file whose fields may hold line breaks is read by one task, so its size is kept in check.
-ROWS_PER_FILE = 2_000_000
-WHOLE_FILE_BYTES = 2**30
-
 
 def csv_path(folder: str, table: str) -> str:
     """Where a table's CSV files lie within an export folder."""
@@ -47,25 +42,28 @@ def csv_path(folder: str, table: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8", keep_empty: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    encoding: str = "UTF-8",
+    keep_empty: bool = False,
+    position_column: str | None = None,
 ) -> DataFrame:
-    """Read CSV files. A wrong header or a value of the wrong type fails the read.
+    """Read CSV files, each by as many tasks as it takes. A wrong header or value fails the read.
 
     Empty fields are null, but with `keep_empty` a quoted one is the empty string that was written.
-    Very large files from other writers are split among tasks, if a scan shows that this is safe.
+    A `position_column` is added that rises with the row's place in its file, if one is named.
     """
-    is_huge = filesystem.has_file_larger_than(spark, path, WHOLE_FILE_BYTES)
-    whole_files = not is_huge or _has_multiline_records(spark, path)
-    return (
-        spark.read.schema(ddl(layout))
-        .options(**_DIALECT, encoding=encoding, multiLine=whole_files, enforceSchema=False)
-        .csv(path, mode="FAILFAST", nullValue=_NO_TEXT if keep_empty else "")
-    )
+    options = {name: str(value) for name, value in _DIALECT.items()}
+    options |= {"mode": "FAILFAST", "nullValue": _NO_TEXT if keep_empty else ""}
+    position = [F.col("position").alias(position_column)] if position_column else []
+    records = read_records(spark, path, layout, encoding)
+    return records.select(F.inline(F.array(F.from_csv("record", ddl(layout), options))), *position)
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write a folder of CSV files in place of the earlier one."""
-    writer = rows.write.options(**_DIALECT, encoding=encoding, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**_DIALECT, header=True, encoding=encoding)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
     log.info("wrote %s", path)
 
@@ -98,17 +96,8 @@ def land_csv(spark: SparkSession, folder: str, sources: Iterable[Source]) -> dic
         source = delivered[name]
         path = source.path(folder, "csv")
         try:
-            rows = read_csv(spark, path, source.columns)
-            if source.position_column:
-                rows = rows.withColumn(source.position_column, F.monotonically_increasing_id())
-            return materialize(rows)
-        except (Py4JJavaError, PySparkException) as error:
+            return materialize(read_csv(spark, path, source.columns, position_column=source.position_column))
+        except (Py4JJavaError, PySparkException, SourceError) as error:
             raise SourceError(f"source {name} could not be read from {path}") from error
 
     return for_each(spark, delivered, land)
-
-
-def _has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """A record that goes on beyond its line leaves a quote open on that line."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return spark.read.text(path).where(f"({quotes}) % 2 = 1").count() > 0
