@@ -127,14 +127,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def stopping_before(marker: str) -> Iterator[None]:
     """Expect the block to fail just as it is about to mark a journal's batch as finished."""
-    create_file = filesystem.create_file
+    publish_file = filesystem.publish_file
 
-    def stop_or_create(spark: SparkSession, path: str, *args, **options) -> None:
+    def stop_or_publish(spark: SparkSession, path: str, *args, **options) -> None:
         if path.endswith(marker):
             raise OSError("stopped on purpose")
-        create_file(spark, path, *args, **options)
+        publish_file(spark, path, *args, **options)
 
-    with patch.object(filesystem, "create_file", stop_or_create):
+    with patch.object(filesystem, "publish_file", stop_or_publish):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 

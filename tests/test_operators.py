@@ -140,6 +140,15 @@ def test_a_basket_of_the_whole_catalog_is_counted_without_being_expanded(spark):
     assert rows_of(found.groupBy(F.size("items"), "basket_count").count()) == [(2, 5, 10_000)]
 
 
+def test_a_hundred_large_baskets_are_counted_without_being_expanded(spark):
+    # Each of 75,000 items is in four large baskets, and two more are in all of them.
+    rare = spark.range(300_000).selectExpr("id div 3000 AS basket", "id % 75000 AS item")
+    everywhere = spark.range(200).selectExpr("id div 2 AS basket", "-1 - id % 2 AS item")
+    small = frame(spark, [(100, 7), (100, 8)], basket=LONG, item=LONG)
+    found = frequent_itemsets(rare.union(everywhere).union(small), min_baskets=5, max_size=3)
+    assert rows_of(found, "items", "basket_count") == [([-2, -1], 100), ([7, 8], 5)]
+
+
 def test_upsert_overwrites_inserts_and_can_be_repeated(spark):
     upsert = Upsert(key="id", surrogate="sk", attributes=("name",), sequence="seq", version="version")
     members = [("a", 1, "old", "red"), ("b", 7, "old", "blue"), ("c", 3, "old", "green")]
@@ -160,9 +169,9 @@ def test_upsert_overwrites_inserts_and_can_be_repeated(spark):
 
 def test_a_batch_is_compared_with_the_history_of_its_own_dates(spark):
     batch = frame(spark, [(20240301, "a"), (20240305, None), (-1, "c")], date_sk=INT, key=TEXT)
-    stored = [(20240229, "x"), (20240303, None), (20240306, "y"), (20100101, "z"), (-1, "c")]
+    stored = [(20240229, "x"), (20240303, None), (20240306, "y"), (20240305, "z"), (-1, "c")]
     history = frame(spark, stored, date_sk=INT, key=TEXT)
-    assert rows_of(history.where(dates_touched(batch)), "date_sk") == [(-1,), (20240303,)]
+    assert rows_of(history.where(dates_touched(batch)), "date_sk") == [(-1,), (20240305,)]
     assert history.where(dates_touched(batch, days_before=1, days_after=1)).count() == 4
     assert rows_of(not_yet_seen(batch, history, ["key"])) == [(20240301, "a")]
 

@@ -7,26 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key, key_to_date, key_year
+from tillhouse.functions.dates import date_key, key_to_date
 from tillhouse.operators.joins import join_groups
 
 
 def dates_touched(batch: DataFrame, days_before: int = 0, days_after: int = 0) -> Column:
     """A filter on `date_sk` that covers the batch's dates, widened by the given margins.
 
-    It has one range per year of the batch. Being made of constants, it lets a scan skip the files
-    and row groups of other dates.
+    It lists exactly those days, so it is bounded by the calendar. Being made of constants, it lets a
+    scan skip the files and row groups of other dates.
     """
-    key = F.col("date_sk")
-
-    def moved(bound: Column, days: int) -> Column:
-        return date_key(F.date_add(key_to_date(bound), days))
-
-    years = batch.groupBy(key_year(key)).agg(moved(F.min(key), -days_before), moved(F.max(key), days_after))
-    touched = F.lit(False)
-    for _, first, last in years.collect():
-        touched |= key.between(first, last)
-    return touched
+    day = key_to_date(F.col("date_sk"))
+    near = F.explode_outer(F.sequence(F.date_sub(day, days_before), F.date_add(day, days_after)))
+    days = batch.select("date_sk").distinct().select(near.alias("day"))
+    keys = days.agg(F.collect_set(date_key(F.col("day")))).first()[0]
+    return F.expr(f"date_sk IN ({', '.join(map(str, keys)) or 'NULL'})")
 
 
 def sharing_keys(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,8 +34,8 @@ class IncrementalSummary:
         no_items = empty_table(sources.spark, MANIFEST["order_items"].columns)
         logged = dict(self._order_totals(no_items).dtypes)
         summary = {**{name: logged[name] for name in self._cell}, **_FIGURES, "last_batch": INT}
-        self._orders = Journal(sources.spark, f"{folder}/orders", logged)
-        self._summary = Journal(sources.spark, f"{folder}/summary", summary)
+        self._orders = Journal(sources.spark, f"{folder}/orders", logged, F.col("date_sk"))
+        self._summary = Journal(sources.spark, f"{folder}/summary", summary, F.col("date_sk"))
 
     def merge(self, items: DataFrame, batch: int) -> None:
         """Add a numbered batch of order items. A batch that is already in is skipped.
@@ -47,12 +47,11 @@ class IncrementalSummary:
         if batch < self._summary.next_batch():
             raise ValueError(f"batch {batch} comes after a later batch was merged")
 
-        totals = self._order_totals(items).sortWithinPartitions("date_sk")
-        arrived = self._orders.append(batch, totals)
+        arrived = self._orders.append(batch, self._order_totals(items))
         order = ["order_id", *self._cell]
         earlier = self._orders.rows_dated_like(arrived, before=batch)
         contributions = [
-            self._summary.current(self._cell, before=batch),
+            self._summary.current(self._cell, before=batch, among=arrived.select("date_sk").distinct()),
             arrived.withColumn("last_batch", F.lit(batch)),
             not_yet_seen(arrived.select(*order), earlier, order).withColumn("total_orders", F.lit(1)),
         ]

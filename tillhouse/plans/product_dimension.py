@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import LONG, conform
 from tillhouse.operators.numbering import surrogate_key
 from tillhouse.operators.upsert import Upsert
 from tillhouse.quality.constraints import ConstraintError
-from tillhouse.sources.journal import BATCH, Journal
+from tillhouse.sources.journal import BATCH, Journal, key_bucket
 from tillhouse.sources.manifest import MANIFEST, SourceError
 from tillhouse.sources.tables import Sources
 from tillhouse.star import dimensions
@@ -31,6 +31,23 @@ _DIMENSION = DIMENSIONS["dim_product"].columns
 _STORED = {name: kind for name, kind in _DIMENSION.items() if name != "category_name_english"}
 
 
+class RejectedChanges:
+    """The changes that named no product, each once, kept in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._journal = Journal(spark, folder, MANIFEST["product_changes"].columns, key_bucket("change_id"))
+
+    def take_from(self, changes: DataFrame) -> None:
+        """Add those of a batch that are not yet here."""
+        nameless = changes.where(F.isnull("product_id"))
+        unseen = nameless.distinct().join(self._journal.rows(like=nameless), "change_id", "left_anti")
+        self._journal.append(self._journal.next_batch(), unseen)
+
+    def rows(self) -> DataFrame:
+        """All of them."""
+        return self._journal.rows().drop(BATCH)
+
+
 class ProductDimension:
     """The dimension in `folder`. If there is none yet, it starts as the product master.
 
@@ -40,8 +57,9 @@ class ProductDimension:
 
     def __init__(self, sources: Sources, folder: str) -> None:
         self._spark = spark = sources.spark
-        self._members = Journal(spark, f"{folder}/members", {**_STORED, PRODUCT_UPSERT.version: LONG})
-        self._rejected = Journal(spark, f"{folder}/quarantine", MANIFEST["product_changes"].columns)
+        layout = {**_STORED, PRODUCT_UPSERT.version: LONG}
+        self._members = Journal(spark, f"{folder}/members", layout, key_bucket("product_id"), "product_sk")
+        self._rejected = RejectedChanges(spark, f"{folder}/quarantine")
         if not self._members.has(0):
             if not sources.provides("product_master"):
                 raise SourceError(f"{folder} holds no product dimension, and there is no master to start one")
@@ -54,10 +72,10 @@ class ProductDimension:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Those already applied, or overtaken by later ones, do nothing."""
         batch = self._members.next_batch()
-        self._quarantine(changes.where(F.isnull("product_id")))
+        self._rejected.take_from(changes)
         named = changes.select("product_id").distinct()
         members = self._members.current(["product_id"], among=named).drop(BATCH)
-        highest_key = PRODUCT_UPSERT.highest_key(self._members.rows())
+        highest_key = self._members.highest()
         with scratch_scope(self._spark):
             self._members.append(batch, PRODUCT_UPSERT.changed_rows(members, changes, highest_key))
 
@@ -80,8 +98,4 @@ class ProductDimension:
 
     def quarantined(self) -> DataFrame:
         """The changes that named no product, each once."""
-        return self._rejected.rows().drop(BATCH)
-
-    def _quarantine(self, changes: DataFrame) -> None:
-        unseen = changes.distinct().join(self._rejected.rows(), "change_id", "left_anti")
-        self._rejected.append(self._rejected.next_batch(), unseen)
+        return self._rejected.rows()

@@ -1,16 +1,21 @@
-"""A Parquet table that grows by numbered batches and is never rewritten.
+"""A Parquet table that grows by numbered batches.
 
-Each batch has a folder of its own and counts only once its marker file exists. A job that stops
-halfway therefore leaves the table as it was, and one that repeats a batch changes nothing. The
-cost of a write follows the size of the batch, not of the table. There is one writer at a time.
+Each batch with rows has a folder of its own and counts only once its marker file exists. A job that
+stops halfway therefore leaves the table as it was, and one that repeats a batch changes nothing.
+There is one writer at a time.
+
+Two things keep a small batch cheap however long the history is. Every `MERGED_FOLDERS` folders of
+one generation are copied into one of the next, and the marker names the few that then make up the
+table. And rows are sorted by a cluster number, such as their day, so a lookup skips the other files.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import filesystem
@@ -21,20 +26,44 @@ from tillhouse.operators.joins import join_groups
 log = logging.getLogger(__name__)
 
 BATCH = "batch"
+MERGED_FOLDERS = 8
 
+_CLUSTER = "_cluster"
+_KEY_BUCKETS = 1024
 
-class Journal:
-    """The batches in `folder`. Rows are read with their batch number as the column `batch`."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
+def key_bucket(*keys: str) -> Column:
+    """A cluster number for journals that are looked up by key rather than by day."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+
+
+class Journal:
+    """The batches in `folder`. Rows are read with their batch number as the column `batch`.
+
+    Args:
+        cluster: A row's cluster number, of which there may be some thousands.
+        counter: A column whose highest value is to be known without reading any rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: Layout,
+        cluster: Column | None = None,
+        counter: str = BATCH,
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._markers = f"{folder}/_finished"
         self._layout = layout
+        self._cluster = (F.lit(0) if cluster is None else cluster).cast(INT)
+        self._counter = counter
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        numbers = sorted(map(int, filesystem.list_names(self._spark, self._markers)))
+        names = filesystem.list_names(self._spark, self._markers)
+        numbers = sorted(int(name) for name in names if name.isdigit())
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
@@ -45,49 +74,93 @@ class Journal:
         """Whether the batch is finished."""
         return filesystem.exists(self._spark, f"{self._markers}/{batch}")
 
+    def highest(self) -> int:
+        """The highest value of the counter column, 0 at first."""
+        return self._state()["highest"]
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is already finished, and return its rows as stored."""
+        """Store a batch, after all earlier ones, unless it is finished. Returns its rows as stored."""
+        name = f"{BATCH}={batch}"
+        path = f"{self._folder}/{name}"
         if not self.has(batch):
-            conform(rows, self._layout).write.parquet(self._path(batch), mode="overwrite")
-            filesystem.create_file(self._spark, f"{self._markers}/{batch}")
-            log.info("wrote %s", self._path(batch))
-        return self._read([batch])
-
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Every row of the finished batches, or of those numbered below `before`."""
-        return self._read(self.batches(before))
+            if batch < self.next_batch():
+                raise ValueError(f"batch {batch} comes after a later batch was stored")
+            rows = conform(rows, self._layout).withColumns({BATCH: F.lit(batch), _CLUSTER: self._cluster})
+            rows.sortWithinPartitions(_CLUSTER).write.parquet(path, mode="overwrite")
+            state = json.dumps(self._state_with(name))
+            filesystem.publish_file(self._spark, f"{self._markers}/{batch}", state)
+            log.info("wrote %s", path)
+        return self._read([name] if filesystem.exists(self._spark, path) else []).drop(_CLUSTER)
+
+    def rows(self, before: int | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches or of those below `before`; if asked, only in the clusters of `like`."""
+        return self._rows_in(self._folders(before), like)
 
     def rows_dated_like(
         self, rows: DataFrame, before: int, days_before: int = 0, days_after: int = 0
     ) -> DataFrame:
         """The part of the batches below `before` whose `date_sk` lies near those of `rows`."""
-        batches = self.batches(before)
-        history = self._read(batches)
-        return history.where(dates_touched(rows, days_before, days_after)) if batches else history
+        folders = self._folders(before)
+        history = self._rows_in(folders)
+        return history.where(dates_touched(rows, days_before, days_after)) if folders else history
 
     def current(
         self, keys: Sequence[str], before: int | None = None, among: DataFrame | None = None
     ) -> DataFrame:
         """For each key, the rows of the last batch that holds it.
 
-        `among`, a table of some or all of the key columns, narrows the search to its values.
+        `among`, a table of key columns that decide the cluster, narrows the search to its values.
         The first batch, usually a full load, can supersede nothing and so is not aggregated.
         """
-
-        def read(batches: list[int]) -> DataFrame:
-            rows = self._read(batches)
-            return rows if among is None else sharing_keys(rows, among, among.columns)
-
-        batches = self.batches(before)
-        revised = read(batches[1:]).groupBy(*keys).agg(F.max(BATCH).alias("_last"))
-        return join_groups(read(batches), revised, keys, "left_anti", F.col(BATCH) < F.col("_last"))
-
-    def _path(self, batch: int) -> str:
-        return f"{self._folder}/{BATCH}={batch}"
-
-    def _read(self, batches: Sequence[int]) -> DataFrame:
-        layout = {**self._layout, BATCH: INT}
-        if not batches:
+        batches, rows = self.batches(before), self.rows(before, like=among)
+        if among is not None:
+            rows = sharing_keys(rows, among, among.columns)
+        if len(batches) < 2:
+            return rows
+        revised = rows.where(F.col(BATCH) > batches[0]).groupBy(*keys).agg(F.max(BATCH).alias("_last"))
+        return join_groups(rows, revised, keys, "left_anti", F.col(BATCH) < F.col("_last"))
+
+    def _state(self, before: int | None = None) -> dict:
+        """What the last marker says: the table's folders by generation, and the counter."""
+        if batches := self.batches(before):
+            return json.loads(filesystem.read_file(self._spark, f"{self._markers}/{batches[-1]}"))
+        return {"generations": [[]], "highest": 0}
+
+    def _state_with(self, name: str) -> dict:
+        """The state once the folder just written is taken in. If it is empty, it is removed again."""
+        state = self._state()
+        count, highest = self._read([name]).agg(F.count("*"), F.max(self._counter)).first()
+        if not count:
+            system, location = filesystem.hadoop_path(self._spark, f"{self._folder}/{name}")
+            system.delete(location, True)
+            return state
+
+        generations = state["generations"]
+        generations[0].append(name)
+        for age, folders in enumerate(generations, start=1):
+            if len(folders) == MERGED_FOLDERS:
+                merged = f"merged-{age}-to-{name.partition('=')[2]}"
+                # The hash lets a crowded cluster span several tasks.
+                rows = self._read(folders).orderBy(_CLUSTER, F.xxhash64(*self._layout))
+                rows.write.parquet(f"{self._folder}/{merged}", mode="overwrite")
+                if age == len(generations):
+                    generations.append([])
+                generations[age].append(merged)
+                folders.clear()
+        return {"generations": generations, "highest": max(state["highest"], highest or 0)}
+
+    def _folders(self, before: int | None) -> list[str]:
+        return [name for generation in self._state(before)["generations"] for name in generation]
+
+    def _rows_in(self, folders: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+        rows = self._read(folders)
+        if folders and like is not None:
+            touched = like.agg(F.array_join(F.collect_set(self._cluster).cast("array<string>"), ",")).first()[0]
+            rows = rows.where(f"{_CLUSTER} IN ({touched or 'NULL'})")
+        return rows.drop(_CLUSTER)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        layout = {**self._layout, BATCH: INT, _CLUSTER: INT}
+        if not folders:
             return empty_table(self._spark, layout)
-        reader = self._spark.read.schema(ddl(layout)).option("basePath", self._folder)
-        return reader.parquet(*map(self._path, batches))
+        return self._spark.read.schema(ddl(layout)).parquet(*(f"{self._folder}/{name}" for name in folders))

@@ -56,7 +56,8 @@ class ReviewMatches:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._seen = {side: Journal(spark, f"{folder}/{side}", _LAYOUTS[side]) for side in _LAYOUTS}
+        day = F.col("date_sk")
+        self._seen = {side: Journal(spark, f"{folder}/{side}", _LAYOUTS[side], day) for side in _LAYOUTS}
         self._matches = Journal(spark, f"{folder}/matches", _MATCH)
 
     def merge(self, events: DataFrame, batch: int) -> None:
@@ -80,7 +81,7 @@ class ReviewMatches:
         arrived = events.where(F.col("side") == side).select(*_LAYOUTS[side])
         known = self._seen[side].rows_dated_like(arrived, before=batch)
         fresh = not_yet_seen(arrived.distinct(), known, _KEYS[side])
-        return self._seen[side].append(batch, fresh.sortWithinPartitions("date_sk"))
+        return self._seen[side].append(batch, fresh)
 
 
 def _prompt_pairs(reviews: DataFrame, orders: DataFrame) -> DataFrame:

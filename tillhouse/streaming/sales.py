@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.columns import AMOUNT, INT, TEXT
 from tillhouse.operators.history import not_yet_seen, sharing_keys
 from tillhouse.operators.joins import join_groups
-from tillhouse.sources.journal import BATCH, Journal
+from tillhouse.sources.journal import BATCH, Journal, key_bucket
 from tillhouse.sources.manifest import MANIFEST
 from tillhouse.sources.tables import Sources
 from tillhouse.star import staging
@@ -32,8 +33,8 @@ class SalesTable:
 
     def __init__(self, sources: Sources, folder: str) -> None:
         self._sources = sources
-        self._sales = Journal(sources.spark, f"{folder}/sales", _SALE)
-        self._orphans = Journal(sources.spark, f"{folder}/quarantine", _ITEMS.columns)
+        self._sales = Journal(sources.spark, f"{folder}/sales", _SALE, F.col("date_sk"))
+        self._orphans = Journal(sources.spark, f"{folder}/quarantine", _ITEMS.columns, key_bucket("order_id"))
 
     def merge(self, items: DataFrame, batch: int) -> None:
         """Append the lines not loaded before, and set aside those whose order is unknown.
@@ -46,12 +47,12 @@ class SalesTable:
         orders = materialize(sharing_keys(all_orders, items.select("order_id").distinct(), ["order_id"]))
 
         orphans = join_groups(items, orders, ["order_id"], "left_anti").distinct()
-        self._orphans.append(batch, not_yet_seen(orphans, self._orphans.rows(before=batch), _ITEMS.key))
+        set_aside = self._orphans.rows(before=batch, like=orphans)
+        self._orphans.append(batch, not_yet_seen(orphans, set_aside, _ITEMS.key))
 
         lines = staging.lines(sources).select(*_ITEMS.key, "product_id", "quantity", "net_sales").distinct()
         fresh = not_yet_seen(lines, self._sales.rows_dated_like(orders, before=batch), _ITEMS.key)
-        sold = at_master_costs(fresh, sources).join(orders, "order_id")
-        self._sales.append(batch, sold.sortWithinPartitions("date_sk"))
+        self._sales.append(batch, at_master_costs(fresh, sources).join(orders, "order_id"))
 
     def rows(self) -> DataFrame:
         """Every line loaded so far."""

@@ -9,7 +9,7 @@ from tillhouse.analytics.inventory import COUNT_KEY, final_counts
 from tillhouse.columns import DATE, INT, TEXT
 from tillhouse.functions.labels import HEALTHY, reorder_status
 from tillhouse.operators.history import sharing_keys
-from tillhouse.sources.journal import Journal
+from tillhouse.sources.journal import Journal, key_bucket
 
 RAISED, CORRECTED, WITHDRAWN = "raised", "corrected", "withdrawn"
 
@@ -34,8 +34,9 @@ class StockAlerts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         counted = {**_KEY, "inventory_id": TEXT, "closing_stock": INT, "reorder_level": INT}
-        self._counts = Journal(spark, f"{folder}/counts", counted)
-        self._feed = Journal(spark, f"{folder}/alerts", {**_KEY, **_DETAILS, "event": TEXT})
+        cluster = key_bucket(*_SERIES)
+        self._counts = Journal(spark, f"{folder}/counts", counted, cluster)
+        self._feed = Journal(spark, f"{folder}/alerts", {**_KEY, **_DETAILS, "event": TEXT}, cluster)
 
     def merge(self, counts: DataFrame, batch: int) -> None:
         """Take in a batch of counts and record how the alerts change.
@@ -49,7 +50,7 @@ class StockAlerts:
         def keyed(alerts: DataFrame, name: str) -> DataFrame:
             return alerts.select(*_KEY, F.struct(*_DETAILS).alias(name))
 
-        history = sharing_keys(self._counts.rows(before=batch + 1), touched, _SERIES)
+        history = sharing_keys(self._counts.rows(before=batch + 1, like=touched), touched, _SERIES)
         standing = _standing(self._feed.current(COUNT_KEY, before=batch, among=touched))
         event = F.when(F.isnull("old"), RAISED).when(F.isnull("new"), WITHDRAWN).otherwise(CORRECTED)
         events = (
