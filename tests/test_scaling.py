@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, rows_of
 from tillhouse.analytics.buyer_sketches import estimate_buyers, monthly_sketches
+from tillhouse.dashboards.refresh import _needed_for
 from tillhouse.operators.joins import join_back
 from tillhouse.registry import all_queries
 from tillhouse.settings import Period
@@ -97,6 +99,27 @@ def test_the_sales_fact_splits_its_hot_order_product_and_account(spark, skewed):
         assert largest_share(sales) < 0.1
 
 
+def test_a_hot_seller_is_split_when_only_the_geography_is_small_enough_to_broadcast(spark, skewed):
+    sources = skewed.replacing(
+        order_items=generated(spark, LINES, "order_items", order_id="string(id % 30000)", seller_id=hot(9000, 0)),
+        sellers=generated(spark, 9000, "sellers", seller_id="string(id)", seller_zip_code_prefix="'1'"),
+        geolocation=generated(spark, 3, "geolocation", geolocation_zip_code_prefix="string(id)"),
+    )
+    dimensions = build_dimensions(sources, FACTS["fact_sales"].dimensions)
+    with configured(spark, AS_IF_HUGE | {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        sales = facts.sales(sources, dimensions).select("order_id", "seller_sk", "geography_sk")
+        assert len(sales.collect()) == LINES
+        assert "seller_id" in re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(sales))
+
+
+def test_the_pages_periods_reach_the_scan_of_the_dashboards_extract(spark, small_data):
+    star = source_star(spark, small_data)
+    pages = [Slicers(Period(date(2026, 3, 1), date(2026, 3, 31))), Slicers(year=2026, month=2, city="Velmora")]
+    plan = plan_of(star.rows_for_any("fact_sales", ["net_sales"], [_needed_for(star, page) for page in pages]))
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01T00:00)" in plan
+    assert "LessThan(order_purchase_timestamp,2018-04-01T00:00)" in plan
+
+
 def test_a_hot_group_gets_its_aggregate_back_in_many_tasks(spark, skewed):
     with configured(spark, AS_IF_HUGE):
         lines = join_back(skewed["order_items"], ["product_id"], F.max("order_item_id").alias("last"))

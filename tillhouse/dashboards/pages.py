@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from tillhouse.dashboards.visuals import Top, Visual
+from tillhouse.dashboards.visuals import Visual
+from tillhouse.measures.top import Top
 from tillhouse.settings import Period
 from tillhouse.star.slicers import Slicers
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dashboards.model_import import import_model
 from tillhouse.dashboards.pages import CUSTOMERS, OVERVIEW, SALES, Page
 from tillhouse.dashboards.refresh import refresh_dashboards
-from tillhouse.dashboards.slicer_lists import numbered_values
+from tillhouse.dashboards.slicer_lists import narrowed_values, numbered_values
 from tillhouse.dashboards.visuals import Visual
 from tillhouse.operators.profile import row_counts
 from tillhouse.sources.warehouse import Warehouse
@@ -39,6 +39,11 @@ def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_values(source_star(spark, data_dir))
 
 
+def slicer_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments left by each city, the cities by each segment and the suppliers by each category."""
+    return narrowed_values(source_star(spark, data_dir))
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's headline figures for the years up to 2025."""
     return _shown(spark, data_dir, OVERVIEW, "kpis")

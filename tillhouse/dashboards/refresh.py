@@ -6,12 +6,15 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.dashboards.pages import PAGES
 from tillhouse.dashboards.slicer_lists import slicer_options
 from tillhouse.dashboards.visuals import Visual
 from tillhouse.functions.dates import CALENDAR_ATTRIBUTES
+from tillhouse.measures.time_intelligence import Span, scan_slicers, visible_days
 from tillhouse.parallel import for_each
+from tillhouse.settings import Period
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import ATTRIBUTES, Star
 from tillhouse.star.slicers import Slicers
@@ -27,8 +30,8 @@ def refresh_dashboards(
 ) -> dict[str, DataFrame]:
     """Replace `<page>_<visual>` and `<page>_slicer_<attribute>`, sorted for display.
 
-    `selections` gives slicers by page name; any other page keeps its saved ones. The dimensions are
-    joined to the sales once and the lines summed by order once, for all the visuals together.
+    `selections` gives slicers by page name; any other page keeps its saved ones. The sales that some
+    page needs are joined to their dimensions once, and summed by order once, for all the visuals.
     """
     chosen = {name: page.saved for name, page in PAGES.items()}
     if unknown := set(selections or ()) - set(chosen):
@@ -48,7 +51,19 @@ def _prepared(star: Star, chosen: Mapping[str, Slicers]) -> Star:
             needed.update(visual.by, [visual.top.attribute] if visual.top else [])
     columns = sorted(needed - CALENDAR_ATTRIBUTES.keys())
     of_customer = [name for name in columns if name in ATTRIBUTES["dim_customer"]]
-    return star.with_extract("fact_sales", columns).with_order_totals(of_customer, _AMOUNTS)
+    selections = [_needed_for(star, slicers) for slicers in chosen.values()]
+    return star.with_extract("fact_sales", columns, selections).with_order_totals(of_customer, _AMOUNTS)
+
+
+def _needed_for(star: Star, slicers: Slicers) -> Slicers:
+    """A page's selection, widened in time for year-to-date and last year's figures."""
+    if slicers.on(CALENDAR_ATTRIBUTES).choices:
+        day = F.col("full_date")
+        days = visible_days(star, slicers)
+        first, last, shows_undated = days.agg(F.min(day), F.max(day), F.bool_or(day.isNull())).first()
+        if first and not shows_undated:
+            slicers = Slicers(Period(first, last), **slicers.choices)
+    return scan_slicers(star, slicers, list(Span))
 
 
 def _datasets(star: Star, chosen: Mapping[str, Slicers]) -> dict[str, Callable[[], DataFrame]]:

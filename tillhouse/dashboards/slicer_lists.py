@@ -25,14 +25,24 @@ SLICER_DIMENSIONS = {
 
 TEXT_SLICERS = ("city", "customer_segment", "supplier", "category")
 
+# For each slicer that another narrows: that other one, and the dimension that holds both. A category
+# narrows the suppliers through its products, but no filter runs back from product to category.
+NARROWED_BY = {
+    "customer_segment": ("city", "dim_customer"),
+    "city": ("customer_segment", "dim_customer"),
+    "supplier": ("category", "dim_product"),
+}
+
 
 def slicer_options(star: Star, attribute: str, slicers: Slicers) -> DataFrame:
-    """One slicer's distinct values, each with whether the current selection includes it."""
+    """The values that the other slicers leave to one, each with whether the selection includes it."""
     dimension = SLICER_DIMENSIONS[attribute]
     selected = slicers.on([attribute]).condition()
     if dimension == "dim_date" and slicers.period is not None:
         selected &= key_within(F.col("date_sk"), slicers.period)
     members = star.members(dimension, [attribute])
+    if attribute in NARROWED_BY and (other := NARROWED_BY[attribute][0]) in slicers.choices:
+        members = slicers.on([other]).select(star.members(dimension, [attribute, other]))
     return members.groupBy(attribute).agg((F.count_if(selected) > 0).alias("selected"))
 
 
@@ -44,7 +54,20 @@ def numbered_values(star: Star, attributes: Sequence[str] = TEXT_SLICERS) -> Dat
         )
         for name in attributes
     )
-    listed = values.distinct().withColumn("entries", F.lit(1))
-    return running_sums(listed, ["value"], ["entries"], within=["slicer"]).selectExpr(
-        "slicer", "value", "entries_so_far AS position"
+    return _positioned(values, ["slicer"])
+
+
+def narrowed_values(star: Star) -> DataFrame:
+    """For every value that can be chosen in one slicer, the numbered list that another then offers."""
+    pairs = stack(
+        star.members(dimension, [chosen, name]).selectExpr(
+            f"'{chosen}' AS chosen_slicer", f"{chosen} AS chosen_value", f"'{name}' AS slicer", f"{name} value"
+        )
+        for name, (chosen, dimension) in NARROWED_BY.items()
     )
+    return _positioned(pairs, ["chosen_slicer", "chosen_value"])
+
+
+def _positioned(values: DataFrame, within: Sequence[str]) -> DataFrame:
+    listed = running_sums(values.distinct().withColumn("entries", F.lit(1)), ["value"], ["entries"], within)
+    return listed.selectExpr(*values.columns, "entries_so_far AS position")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.measures.catalog import MEASURES, Total
 from tillhouse.measures.evaluate import evaluate
 from tillhouse.measures.subtotals import LEVEL, Totals
+from tillhouse.measures.top import Top
 from tillhouse.operators.grouping import share_of_total, sum_by, top_ranked
 from tillhouse.operators.joins import join_groups
 from tillhouse.star.model import Star
@@ -18,15 +19,6 @@ from tillhouse.star.slicers import Slicers
 from tillhouse.workspace import materialize
 
 
-@dataclass(frozen=True)
-class Top:
-    """Keep the `count` values of `attribute` with the most `measure`, and all that tie with them."""
-
-    count: int
-    attribute: str
-    measure: str
-
-
 @dataclass(frozen=True)
 class Visual:
     """Measures by attributes.
@@ -47,9 +39,6 @@ class Visual:
     def __post_init__(self) -> None:
         if self.total_row and (self.top or self.shares):
             raise ValueError("a total row cannot be combined with a top filter or shares")
-        summed = (*self.measures, self.top.measure) if self.top else ()
-        if not all(isinstance(MEASURES[name], Total) for name in summed):
-            raise ValueError("a top filter needs measures that add up")
 
     def alongside(self, other: Visual) -> Visual:
         """Two visuals with the same axis as one, so that the facts are read once for both."""
@@ -87,6 +76,10 @@ class Visual:
         if self.by == (top.attribute,):
             return top_ranked(cells, top.measure, top.count).select(*by, *self.measures, "rank")
 
+        if not all(isinstance(MEASURES[name], Total) for name in measures):
+            # Counts and ratios cannot be added up from the cells, so the facts are read again.
+            return evaluate(star, self.measures, self.by, top.narrow(slicers, top.members(star, slicers)))
+
         cells = materialize(cells)
         best = top_ranked(sum_by(cells, [top.attribute], [top.measure]), top.measure, top.count)
         kept = join_groups(cells, best.select(top.attribute), [top.attribute], "left_semi")

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack, sum_by
-from tillhouse.star.model import Star
-
-# Each role with the dimension and the attribute that holds its date.
-ROLES = {
-    "signup": ("dim_customer", "signup_date"),
-    "launch": ("dim_product", "launch_date"),
-    "campaign_start": ("dim_campaign", "start_date"),
-    "campaign_end": ("dim_campaign", "end_date"),
-}
+from tillhouse.star.model import ROLES, Star
 
 # The drill path, each level with the calendar column that labels it.
 DRILL_LEVELS = {"year": "year", "quarter": "quarter_name", "month": "month_name", "day": "day"}

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.measures.date_roles import role_drilldown
 from tillhouse.measures.evaluate import evaluate
 from tillhouse.measures.subtotals import LEVEL, Totals
 from tillhouse.measures.time_intelligence import daily_to_date
+from tillhouse.measures.top import Top, top_with_total
+from tillhouse.operators.grouping import stack
+from tillhouse.parallel import for_each
 from tillhouse.settings import Period
 from tillhouse.star.model import source_star
-from tillhouse.star.slicers import IN_CALENDAR, Slicers
+from tillhouse.star.slicers import EVERYTHING, IN_CALENDAR, Slicers
 
 SALES_MEASURES = (
     "net_revenue",
@@ -47,6 +51,12 @@ CROSS_FACT_MEASURES = (
     "marketing_spend",
 )
 
+RANKINGS = {
+    "product": Top(10, "product_id", "total_orders"),
+    "city": Top(10, "city", "customers"),
+    "category": Top(10, "category", "profit_margin"),
+}
+
 HOME_MARKET = Slicers(Period.years(2026, 2026), city="Velmora", supplier="Harnvale Works")
 
 
@@ -108,3 +118,35 @@ def slicer_drill_across(
 def date_role_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups, product launches and campaign starts and ends, from year down to day."""
     return role_drilldown(source_star(spark, data_dir))
+
+
+def date_role_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("signup_year", "launch_quarter"),
+    measures: Sequence[str] = ("net_revenue", "gross_profit", "units", "total_orders", "customers"),
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """Sales by the buyer's signup year and the product's launch quarter, with all subtotals.
+
+    Any calendar and grain can group or slice, as in `Slicers(signup_day=Between(first, last))`.
+    """
+    return evaluate(source_star(spark, data_dir), measures, by, slicers, Totals.CUBE)
+
+
+def top_n_any_measure(
+    spark: SparkSession,
+    data_dir: str,
+    rankings: Mapping[str, Top] = RANKINGS,
+    measures: Sequence[str] = ("net_revenue", "total_orders", "customers", "profit_margin"),
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """The top products by orders, cities by customers and categories by margin, each with a total."""
+    star = source_star(spark, data_dir)
+
+    def ranking(name: str) -> DataFrame:
+        member = F.col(rankings[name].attribute).cast("string").alias("member")
+        rows = top_with_total(star, rankings[name], measures, slicers)
+        return rows.select(F.lit(name).alias("attribute"), "is_total", member, "rank", *measures)
+
+    return stack(for_each(spark, rankings, ranking).values())

@@ -90,7 +90,7 @@ def visible_days(star: Star, slicers: Slicers) -> DataFrame:
     days = calendar(star.spark, star.calendar, with_blank=True)
     if slicers.period is not None:
         days = days.where(key_within(F.col("date_sk"), slicers.period))
-    return days.where(slicers.on(CALENDAR_ATTRIBUTES).condition())
+    return slicers.on(CALENDAR_ATTRIBUTES).select(days)
 
 
 def _date_bridge(star: Star, grouping: Grouping, slicers: Slicers, spans: Collection[Span]) -> DataFrame:

@@ -49,8 +49,26 @@ _REPORT_NAMES = {
     },
 }
 
+# The dates held in dimensions. Each is a calendar of its own, which reaches that dimension's facts.
+ROLES = {
+    "signup": ("dim_customer", "signup_date"),
+    "launch": ("dim_product", "launch_date"),
+    "campaign_start": ("dim_campaign", "start_date"),
+    "campaign_end": ("dim_campaign", "end_date"),
+}
+
+# Attributes such as `signup_year`, a number, and `launch_quarter`, the first day of the quarter.
+_ROLE_ATTRIBUTES = {
+    f"{role}_{grain}": (dimension, column, grain)
+    for role, (dimension, column) in ROLES.items()
+    for grain in ("year", "quarter", "month", "day")
+}
+
 ATTRIBUTES = {
-    name: tuple(_REPORT_NAMES.get(name, {}).get(column, column) for column in table.columns)[1:]
+    name: (
+        *[_REPORT_NAMES.get(name, {}).get(column, column) for column in table.columns][1:],
+        *(attribute for attribute, (dimension, *_) in _ROLE_ATTRIBUTES.items() if dimension == name),
+    )
     for name, table in DIMENSIONS.items()
 }
 
@@ -72,7 +90,7 @@ class Star(ABC):
         """A dimension's key with the given attributes."""
         members = self._dimension(dimension, attributes)
         named = members.withColumnsRenamed(_REPORT_NAMES.get(dimension, {}))
-        return named.select(DIMENSIONS[dimension].key, *attributes)
+        return named.select(DIMENSIONS[dimension].key, *map(_attribute, attributes))
 
     def rows(self, fact: str, columns: Sequence[str], slicers: Slicers = EVERYTHING) -> DataFrame:
         """The fact rows that the slicers select, with fact columns and dimension attributes.
@@ -98,9 +116,21 @@ class Star(ABC):
         grain = [name for name in detail.columns if name in ("order_id", *by)]
         return _join_orders(sum_by(detail, grain, amounts), orders).select(*columns)
 
-    def with_extract(self, fact: str, columns: Sequence[str]) -> Star:
-        """This star with one fact cut down to `columns` and stored, for a run of many reports."""
-        return self._reading(fact, materialize(self.rows(fact, columns)))
+    def rows_for_any(self, fact: str, columns: Sequence[str], selections: Sequence[Slicers]) -> DataFrame:
+        """At least the fact rows that one of the selections wants. Their dates reach the scan."""
+        periods = [slicers.period and slicers.period.overlap(self.calendar) for slicers in selections]
+        hull = Period(min(p.first for p in periods), max(p.last for p in periods)) if all(periods) else None
+        wanted, tested = F.lit(False), {"date_sk"}
+        for slicers, period in zip(selections, periods, strict=True):
+            wanted |= slicers.condition() & (key_within(F.col("date_sk"), period) if period else F.lit(True))
+            tested.update(slicers.choices)
+        return self.rows(fact, sorted({*columns, *tested}), Slicers(hull)).where(wanted).select(*columns)
+
+    def with_extract(
+        self, fact: str, columns: Sequence[str], selections: Sequence[Slicers] = (EVERYTHING,)
+    ) -> Star:
+        """This star with one fact cut down and stored, for a run of many reports within `selections`."""
+        return self._reading(fact, materialize(self.rows_for_any(fact, columns, selections)))
 
     def with_order_totals(self, customer_attributes: Sequence[str], amounts: Sequence[str]) -> Star:
         """This star with one row per order stored, for `order_totals` to use wherever it can."""
@@ -146,7 +176,7 @@ class Star(ABC):
             raise ValueError(f"{fact} has no column or attribute {', '.join(sorted(unknown))}")
         if not slicers.choices:
             return parts
-        return [part.where(slicers.on(part.columns).condition()) for part in parts]
+        return [slicers.on(part.columns).select(part) for part in parts]
 
     def _with_attributes(self, rows: DataFrame, fact: str, wanted: set[str]) -> DataFrame:
         present = set(rows.columns)
@@ -249,6 +279,15 @@ def source_star(spark: SparkSession, data_dir: str) -> SourceStar:
     return SourceStar(Sources(spark, data_dir))
 
 
+def _attribute(name: str) -> Column | str:
+    if name not in _ROLE_ATTRIBUTES:
+        return name
+    _, column, grain = _ROLE_ATTRIBUTES[name]
+    if grain == "year":
+        return F.year(column).alias(name)
+    return (F.col(column) if grain == "day" else F.trunc(column, grain)).alias(name)
+
+
 @built_once
 def _calendar_attribute(name: str, calendar: Period) -> Column:
     """The calendar has no gaps and its key spells the date, so its attributes need no join."""

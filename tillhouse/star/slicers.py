@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Container
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_groups
 from tillhouse.settings import Period
 
 
@@ -22,7 +23,8 @@ class Between:
 class Slicers:
     """A selection of dates and attribute values, all of which must hold.
 
-    Each choice is one value, a list of values, in which `None` selects the blanks, or a `Between`:
+    Each choice is one value, a list of values, in which `None` selects the blanks, a table with one
+    column of values, or a `Between`:
 
         Slicers(Period.years(2025, 2026), city="Velmora", age=Between(18, 35))
 
@@ -42,11 +44,20 @@ class Slicers:
         kept = {name: choice for name, choice in self.choices.items() if name in attributes}
         return Slicers(self.period, **kept)
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that the choices select, by columns named after the attributes."""
+        rows = rows.where(self.condition())
+        for name, choice in self.choices.items():
+            if isinstance(choice, DataFrame):
+                rows = join_groups(rows, choice.toDF(name), [name], "left_semi")
+        return rows
+
     def condition(self) -> Column:
-        """The choices as a filter over columns named after the attributes."""
+        """The choices as a filter, except for tables of values, which only `select` applies."""
         condition = F.lit(True)
         for name, choice in self.choices.items():
-            condition &= _selects(F.col(name), choice)
+            if not isinstance(choice, DataFrame):
+                condition &= _selects(F.col(name), choice)
         return condition
 
 
