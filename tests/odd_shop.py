@@ -1,7 +1,7 @@
 """A small made-up shop whose every column is as awkward as the source systems allow.
 
 Only these things hold: ids of master tables are filled and unique, and rows that share the key of
-an order item, a review, a product change or a campaign are exact copies. All texts, including the
+an order item, a review, a change, a routing or a campaign are exact copies. All texts, including the
 garbled ones, are invented for the tests.
 """
 
@@ -225,6 +225,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
                 for number in range(60)
             ]
         ),
+        "line_routings": resent(
+            [
+                {
+                    "routing_id": number,
+                    "order_id": link("o", 300),
+                    "order_item_id": pick(range(5)),
+                    "warehouse_id": pick(["w1", "w2", "w9"]),
+                }
+                for number in range(2000)
+            ]
+        ),
     }
 
 

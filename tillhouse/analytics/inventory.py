@@ -104,31 +104,38 @@ def days_of_cover(sources: Sources) -> DataFrame:
 def fill_rates(sources: Sources) -> DataFrame:
     """The share of the units ordered in a month that each warehouse could serve from stock.
 
-    Orders name no warehouse. A product's demand is therefore divided among the warehouses that
-    counted it that month, in proportion to what the ERP says they sold, or evenly if none sold any.
-    A warehouse serves its part up to its opening stock plus receipts less damage; lacking those
-    figures, up to what it had left plus what it sold.
+    A line is demand on the warehouse that it was last routed to. Lines without one are divided among
+    the warehouses that counted their product that month, in proportion to what the ERP says they sold,
+    or evenly if none sold any; if none counted it, they go to a row without a warehouse.
 
-    Demand for products that no warehouse counted goes to a row without a warehouse. Nothing is known
-    of their stock, so that row has no rate.
+    A warehouse serves demand up to its opening stock plus receipts less damage; lacking those figures,
+    up to what it had left plus what it sold. Where its stock is unknown, the demand is shown as
+    `unknown_stock_units` and counts neither for nor against the rate.
     """
-    stockists = Window.partitionBy("product_id", "month_start")
-    part = F.coalesce(
-        ratio(F.col("weight"), F.sum("weight").over(stockists)), 1 / F.count("*").over(stockists)
-    )
-    demand, supply = F.col("demand"), F.col("supply")
-    served = F.sum(F.when(supply.isNotNull(), F.least(demand, supply)))
+    figures = ["ordered", "supply", "weight"]
+    places = stack([_monthly_supply(sources), _monthly_demand(sources)])
+    places = sum_by(places, ["product_id", "month_start", "warehouse_id"], figures)
+
+    product = Window.partitionBy("product_id", "month_start")
+    is_unrouted, weight = F.isnull("warehouse_id"), F.col("weight")
+    stockists = F.count(weight).over(product)
+    part = F.coalesce(ratio(weight, F.sum(weight).over(product)), ratio(weight.isNotNull(), stockists))
+    unrouted = F.sum(F.when(is_unrouted, F.col("ordered"))).over(product)
+    own = F.when(~is_unrouted | (stockists == 0), F.col("ordered"))
+
+    demand, is_known = F.col("demand"), F.isnotnull("supply")
+    served = F.sum(F.when(is_known, F.least(demand, "supply")))
     return (
-        _monthly_supply(sources)
-        .join(_monthly_demand(sources), ["product_id", "month_start"], "full")
-        .withColumn("demand", or_zero("ordered") * part)
+        places.withColumn("demand", or_zero(own) + or_zero(unrouted * part))
+        .where(demand > 0)
         .groupBy("warehouse_id", "month_start")
         .agg(
-            F.count_if(demand > 0).alias("products_ordered"),
-            F.count_if(F.round(demand, _PLACES) > supply).alias("products_short"),
+            F.count("*").alias("products_ordered"),
+            F.count_if(F.round(demand, _PLACES) > F.col("supply")).alias("products_short"),
             F.round(F.sum(demand), _PLACES).alias("demand_units"),
+            F.round(or_zero(F.sum(F.when(~is_known, demand))), _PLACES).alias("unknown_stock_units"),
             F.round(served, _PLACES).alias("served_units"),
-            F.round(ratio(served, F.sum(demand)), _PLACES).alias("fill_rate"),
+            F.round(ratio(served, F.sum(F.when(is_known, demand))), _PLACES).alias("fill_rate"),
         )
     )
 
@@ -149,17 +156,20 @@ def _monthly_supply(sources: Sources) -> DataFrame:
         "warehouse_id",
         "product_id",
         "month_start",
-        F.greatest(supply, F.lit(0)).alias("supply"),
+        F.when(supply < 0, 0).otherwise(supply).alias("supply"),
         F.greatest("sold_stock", F.lit(0)).alias("weight"),
     )
 
 
 def _monthly_demand(sources: Sources) -> DataFrame:
-    """The units `ordered` of each product in each month from the first count to the last."""
+    """The units `ordered` by product, warehouse and month, from the first count to the last."""
     counted = _counted_period(sources)
     last_day = monthrange(counted.last.year, counted.last.month)[1]
     sold = _units_sold(sources, Period(counted.first.replace(day=1), counted.last.replace(day=last_day)))
-    return sold.groupBy("product_id", _month_start("day")).agg(F.sum("quantity").alias("ordered"))
+    line = ["order_id", "order_item_id"]
+    routed = sold.join(last_per_key(sources["line_routings"], line, ["routing_id"]), line, "left")
+    months = routed.groupBy("product_id", "warehouse_id", _month_start("day"))
+    return months.agg(F.sum("quantity").alias("ordered"))
 
 
 def _units(column: str) -> Column:
@@ -180,4 +190,4 @@ def _counted_period(sources: Sources) -> Period:
 
 def _units_sold(sources: Sources, period: Period) -> DataFrame:
     lines = staging.lines(sources).join(staging.orders(sources, period), "order_id")
-    return lines.selectExpr("product_id", "sale_date AS day", "quantity")
+    return lines.selectExpr("order_id", "order_item_id", "product_id", "sale_date AS day", "quantity")

@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import (
+    backlog,
     buyer_sketches,
     customers,
     fulfilment,
+    growth,
     inventory,
     marketing,
     payments,
@@ -148,3 +150,13 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's takings divide among the payment methods."""
     return payments.method_mix(source_star(spark, data_dir))
+
+
+def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open, unshipped and overdue orders and their value at the end of each day, by state."""
+    return backlog.daily_backlog(Sources(spark, data_dir))
+
+
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly growth, split into volume, price, new products and lost ones."""
+    return growth.revenue_bridge(source_star(spark, data_dir))

@@ -227,6 +227,12 @@ _SOURCES = (
         },
         required=False,
     ),
+    Source(
+        "line_routings",
+        key=("routing_id",),
+        columns={"routing_id": LONG, "order_id": TEXT, "order_item_id": INT, "warehouse_id": TEXT},
+        required=False,
+    ),
     Source(
         "product_changes",
         key=("change_id",),
