@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, rows_of, source, sources_of, stopp
 from tillhouse.plans import queries
 from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.product_dimension import ProductDimension
+from tillhouse.plans.product_history import ProductHistory
 from tillhouse.plans.recost import CostedSales, latest_costs
 from tillhouse.registry import expected_sql
 
@@ -60,11 +61,9 @@ def test_recosting_rewrites_only_the_affected_lines_and_only_once(spark, cost_ch
     sales = CostedSales(sources, str(tmp_path / "sales"))
     changes = cost_changes((1, "p1", "7"), (5, "p1", "8"), (2, "p2", "6"), (3, "late", "1"), (4, None, "3"))
 
-    assert rows_of(sales.effect(sales.restate(latest_costs(changes)))) == [
-        ("late", True, None, 1, 1, None, 19),
-        ("p1", False, 5, 8, 2, 30, 24),
-    ]
-    assert sales.restate(latest_costs(changes)).isEmpty()
+    for rewritten in (3, 0):
+        assert sales.restate(latest_costs(changes)).count() == rewritten
+        assert rows_of(sales.effect()) == [("late", True, None, 1, 1, None, 19), ("p1", False, 5, 8, 2, 30, 24)]
 
     dimension = ProductDimension(sources, str(tmp_path / "products"))
     dimension.merge(changes)
@@ -74,6 +73,22 @@ def test_recosting_rewrites_only_the_affected_lines_and_only_once(spark, cost_ch
     assert rows_of(sales.lines(), "product_id", "profit") == profits
 
 
+def test_a_late_change_takes_its_place_in_the_history_and_repeats_do_nothing(spark, cost_changes, tmp_path):
+    history = ProductHistory(sources_of(spark, product_master=PRODUCTS), str(tmp_path))
+    history.merge(cost_changes((7, "p1", "5"), (8, None, "1")))
+    assert history.versions().count() == 2
+    for _ in range(2):
+        history.merge(cost_changes((3, "p1", "9"), (8, None, "1")))
+    shown = ("product_id", "version", "cost_price", "from_change_id", "to_change_id", "is_current")
+    assert rows_of(history.versions(), *shown) == [
+        ("p1", 1, 5, None, 3, False),
+        ("p1", 2, 9, 3, 7, False),
+        ("p1", 3, 5, 7, None, True),
+        ("p2", 1, 6, None, None, True),
+    ]
+    assert rows_of(history.rejected.rows(), "change_id") == [(8,)]
+
+
 def test_an_order_split_across_batches_counts_once_and_other_days_stay(spark, tmp_path):
     sources = sources_of(spark, shop_orders=ORDERS, product_master=PRODUCTS)
     summary = IncrementalSummary(sources, str(tmp_path))

@@ -34,6 +34,8 @@ ON_EMPTY_SOURCES = [
     "warehouse_validation",
     "product_dimension_upsert",
     "stream_order_review_match",
+    "top_n_any_measure",
+    "product_dimension_history",
 ]
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tests.support import configured, frame, rows_of
 from tillhouse.columns import AMOUNT, DATE, DOUBLE, FLAG, INT, LONG, TEXT, TIME
 from tillhouse.parallel import for_each
-from tillhouse.sources import csv_files, jdbc
+from tillhouse.sources import jdbc
 from tillhouse.sources.csv_files import extract_csv, read_csv, write_csv
-from tillhouse.sources.journal import Journal
+from tillhouse.sources.journal import Journal, key_bucket
 from tillhouse.sources.legacy_catalog import CATALOG_LAYOUT, read_catalog
 from tillhouse.sources.manifest import MANIFEST, SourceError
 from tillhouse.sources.tables import Sources
@@ -53,14 +53,25 @@ def test_csv_keeps_every_digit(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t"), layout)) == rows_of(rows)
 
 
-@pytest.mark.parametrize(("text", "is_split"), [(' "a", b ', True), ('"\n"', False), ("a\rb", False)])
-def test_a_huge_file_is_split_unless_its_records_span_lines(spark, tmp_path, monkeypatch, text, is_split):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
-    rows = spark.range(500, numPartitions=1).withColumn("text", F.lit(text))
+@pytest.mark.parametrize("text", [' "a", b ', '"\n"', "a\rb", "\nid,text\n\n" * 300])
+def test_one_file_is_read_by_many_tasks_even_if_records_span_lines_and_splits(spark, tmp_path, text):
+    rows = spark.range(300, numPartitions=1).withColumn("text", F.when(F.col("id") % 150 == 9, text))
     write_csv(rows, str(tmp_path / "t"))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_csv(spark, str(tmp_path / "t"), {"id": LONG, "text": TEXT})
-        assert (read.rdd.getNumPartitions() > 1, rows_of(read)) == (is_split, rows_of(rows))
+    small_splits = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, small_splits):
+        read = read_csv(spark, str(tmp_path / "t"), {"id": LONG, "text": TEXT}, position_column="place")
+        found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:2] for row in sorted(found, key=lambda row: row.place)] == rows_of(rows)
+    assert len({row.task for row in found}) > 2
+
+
+def test_a_record_may_look_like_the_header_but_a_quote_must_be_closed(spark, tmp_path):
+    layout = {"a": TEXT, "b": TEXT}
+    (tmp_path / "twin.csv").write_text('"a","b"\n\na,b\n')
+    assert rows_of(read_csv(spark, str(tmp_path / "twin.csv"), layout)) == [("a", "b")]
+    (tmp_path / "open.csv").write_text('a,b\n1,"2\n')
+    with pytest.raises(SourceError, match="ends inside a quoted field"):
+        read_csv(spark, str(tmp_path / "open.csv"), layout)
 
 
 def test_extract_reads_a_single_file_as_other_tools_write_it(spark, tmp_path):
@@ -122,6 +133,24 @@ def test_warehouse_tables_are_replaced_in_full_and_read_by_name(spark, tmp_path)
     assert rows_of(warehouse.read("numbers")) == [(0, 0)]
 
 
+def test_a_failed_write_leaves_the_earlier_table_readable(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="sturdy")
+    warehouse.write("numbers", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.write("numbers", spark.sql("SELECT bigint(raise_error('stopped')) AS id"))
+    assert rows_of(spark.table("sturdy.numbers")) == rows_of(warehouse.read("numbers")) == [(0,), (1,)]
+
+
+def test_a_reset_withdraws_what_warehouses_wrote_and_nothing_else(spark, tmp_path):
+    earlier, warehouse = (Warehouse(spark, str(tmp_path / name), "renewed") for name in ("a", "b"))
+    earlier.write("stale", spark.range(1))
+    warehouse.write("own", spark.range(1))
+    spark.range(1).write.saveAsTable("renewed.foreign_table")
+    warehouse.reset()
+    assert [table.name for table in spark.catalog.listTables("renewed") if table.namespace] == ["foreign_table"]
+    assert warehouse.table_names() == []
+
+
 def test_jobs_that_run_side_by_side_may_use_one_table_name(spark):
     stored = for_each(spark, range(4), lambda size: Warehouse(spark).write("contested", spark.range(size)))
     assert [rows.count() for rows in stored.values()] == [0, 1, 2, 3]
@@ -169,6 +198,17 @@ class TestJournal:
         assert (journal.next_batch(), journal.rows().count()) == (2, 6)
         assert rows_of(journal.append(2, frame(spark, [("b", 7)], **self.LAYOUT))) == [("b", 7, 2)]
 
+    def test_a_long_history_is_read_from_few_files_and_empty_batches_add_none(self, spark, tmp_path):
+        journal = Journal(spark, str(tmp_path), self.LAYOUT, key_bucket("key"), counter="value")
+        for batch in range(50):
+            journal.append(batch, frame(spark, [(f"k{batch % 20}", batch)], **self.LAYOUT))
+        assert journal.append(50, frame(spark, [], **self.LAYOUT)).isEmpty()
+        assert journal.has(50) and not (tmp_path / "batch=50").exists()
+
+        latest = journal.current(["key"], among=frame(spark, [("k3",)], key=TEXT))
+        assert rows_of(latest) == [("k3", 43, 43)] and len(latest.inputFiles()) <= 8
+        assert (journal.rows().count(), journal.rows(before=12).count(), journal.highest()) == (50, 12, 49)
+
 
 def test_a_database_table_is_replaced_and_read_back_in_parallel(spark, monkeypatch):
     monkeypatch.setattr(jdbc, "ROWS_PER_CONNECTION", 2)

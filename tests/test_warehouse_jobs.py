@@ -18,10 +18,12 @@ from tillhouse.dashboards.refresh import refresh_dashboards
 from tillhouse.plans import load
 from tillhouse.plans.etl import read_export, run_etl
 from tillhouse.plans.product_dimension import ProductDimension
+from tillhouse.plans.warehouse_products import REJECTED_CHANGES, merge_products
 from tillhouse.quality.cleaning import clean_sources
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
 from tillhouse.reporting import refresh, views
+from tillhouse.reporting.stored_views import publish_views
 from tillhouse.settings import Period
 from tillhouse.sources.csv_files import export_csv, extract_csv
 from tillhouse.sources.manifest import SHOP_SOURCES, SourceError
@@ -114,6 +116,7 @@ def test_a_stopped_load_is_finished_by_the_next_and_quarantines_bad_rows(
         {"order_id": "fine", "payment_sk": 9002, "date_sk": 20250101},
     )
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "loaded")
+    warehouse.write("mv_sales_daily", spark.range(1))
     write_table = load.write_table
 
     def stop_at_reviews(target, name, rows):
@@ -128,6 +131,8 @@ def test_a_stopped_load_is_finished_by_the_next_and_quarantines_bad_rows(
         open_star(warehouse)
     load.load_warehouse(str(damaged), warehouse)
     assert open_star(warehouse).calendar == Period.years(2022, 2030)
+    assert "mv_sales_daily" not in warehouse.table_names()
+    assert not spark.catalog.tableExists("loaded.mv_sales_daily")
 
     rejected = spark.table("loaded.quarantine").where("broken_rules != 'foreign key date_sk'").collect()
     assert sorted((json.loads(row.row_json)["order_id"], row.broken_rules) for row in rejected) == [
@@ -166,6 +171,27 @@ def test_views_of_the_stored_star_are_readable_from_sql(spark, stored, direct):
         assert_same_rows(spark.sql(f"SELECT * FROM {name}").collect(), view(direct).collect())
 
 
+def test_stored_views_give_another_session_the_same_rows(spark, warehouse, stored):
+    publish_views(warehouse)
+    reader = spark.newSession()
+    for name, view in views.VIEWS.items():
+        published, expected = reader.table(f"published.{name}"), view(stored)
+        assert published.dtypes == expected.dtypes
+        assert_same_rows(published.collect(), expected.collect())
+
+
+def test_merged_changes_show_in_the_product_table_and_no_key_moves(spark, stored, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "merged")
+    keys = rows_of(warehouse.write("dim_product", stored.tables["dim_product"]), "product_sk", "product_id")
+    changes = [{"change_id": 5, "product_id": "p0", "sku": "new"}, {"change_id": 6, "product_id": "!"}]
+    for batch in (changes, [{"change_id": 1, "product_id": "p0", "sku": "late"}, changes[1]]):
+        merge_products(warehouse, source(spark, "product_changes", [*batch, {"change_id": 9}]))
+    products = spark.table("merged.dim_product")
+    assert rows_of(products, "product_sk", "product_id") == [*keys, (len(keys) + 1, "!")]
+    assert products.where("product_id = 'p0'").first().sku == "new"
+    assert rows_of(warehouse.read(REJECTED_CHANGES), "change_id") == [(9,)]
+
+
 def test_a_failed_summary_fails_the_refresh_and_the_next_run_mends_it(
     spark, warehouse, stored, direct, monkeypatch
 ):

@@ -23,8 +23,10 @@ from tillhouse.measures.subtotals import Totals
 from tillhouse.operators.profile import row_counts
 from tillhouse.plans.etl import run_etl
 from tillhouse.plans.load import load_outcome, load_warehouse
+from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.product_dimension import ProductDimension
 from tillhouse.plans.transfer import send_star
+from tillhouse.plans.warehouse_products import merge_products, product_links, rebuild_facts
 from tillhouse.quality.constraints import ConstraintError
 from tillhouse.quality.validation import validate
 from tillhouse.registry import all_queries
@@ -93,6 +95,20 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_outcome(warehouse).orderBy("table_name", "outcome", "year")
 
 
+def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run etl, load, validate, refresh and model as one job, and reconcile their revenue."""
+    return run_nightly(spark, args.source_dir, args.output_dir, args.database)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the CSV source product_changes into the warehouse's products, keeping their keys."""
+    warehouse = _warehouse(spark, args)
+    merge_products(warehouse, extract_csv(spark, args.source_dir, ["product_changes"])["product_changes"])
+    if args.rebuild:
+        rebuild_facts(warehouse, extract_csv(spark, args.source_dir))
+    return product_links(warehouse)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the warehouse's row counts and control totals."""
     return validate(_star(spark, args), args.report_dir)
@@ -188,7 +204,7 @@ def _parser() -> ArgumentParser:
         if on_warehouse:
             options.add_argument("warehouse_dir")
             options.add_argument("--database", help="the catalog database to register tables in")
-        if on_warehouse and command is not _load:
+        if on_warehouse and command not in (_load, _merge):
             options.add_argument("--products", metavar="DIR", help="a maintained product dimension to use")
         return options
 
@@ -202,6 +218,15 @@ def _parser() -> ArgumentParser:
     years = (DEFAULT_SETTINGS.calendar.first.year, DEFAULT_SETTINGS.calendar.last.year)
     etl.add_argument("--calendar", type=int, nargs=2, default=years, metavar=("FIRST_YEAR", "LAST_YEAR"))
 
+    nightly = add("nightly", _nightly, on_warehouse=False)
+    nightly.add_argument("source_dir")
+    nightly.add_argument("output_dir")
+    nightly.add_argument("--database", help="the catalog database to register tables in")
+
+    merge = add("merge", _merge)
+    merge.add_argument("source_dir")
+    merge.add_argument("--rebuild", action="store_true", help="also rebuild the facts from the sources")
+
     add("load", _load).add_argument("export_dir")
     add("validate", _validate).add_argument("report_dir")
     add("refresh", _refresh)

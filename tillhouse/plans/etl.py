@@ -15,6 +15,7 @@ from tillhouse.quality.reports import write_quality_report
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.completion import replacing_tables, require_complete
 from tillhouse.sources.csv_files import csv_path, export_csv, extract_csv, read_csv
+from tillhouse.sources.tables import Sources
 from tillhouse.star.facts import Tables, build_star
 from tillhouse.star.schema import TABLES
 from tillhouse.workspace import scratch_scope
@@ -46,12 +47,19 @@ def run_etl(
     the job is simply run again. Sources in another layout than the manifest's need their own `extract`.
     """
     with scratch_scope(spark):
-        star = build_star(extract(spark, source_dir, settings=settings))
-        write_quality_report(star, report_dir or f"{export_dir.rstrip('/')}/reports")
-        export_star(spark, star, export_dir)
+        sources = extract(spark, source_dir, settings=settings)
+        build_and_export(sources, export_dir, report_dir or f"{export_dir.rstrip('/')}/reports")
     return export_totals(spark, export_dir)
 
 
+def build_and_export(sources: Sources, export_dir: str, report_dir: str) -> None:
+    """Build the star from extracted sources, write its quality report and export it."""
+    with scratch_scope(sources.spark):
+        star = build_star(sources)
+        write_quality_report(star, report_dir)
+        export_star(sources.spark, star, export_dir)
+
+
 def export_star(spark: SparkSession, star: Tables, export_dir: str) -> None:
     """Replace the export with the seventeen tables as headed CSV."""
     with replacing_tables(spark, export_dir):

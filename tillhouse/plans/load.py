@@ -12,11 +12,12 @@ from tillhouse.operators.joins import join_groups
 from tillhouse.parallel import for_each
 from tillhouse.plans.etl import read_export
 from tillhouse.quality.constraints import foreign_key_violations, key_violations, require_valid_keys
+from tillhouse.reporting.stored_views import publish_views
 from tillhouse.sources.completion import replacing_tables
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import Tables
 from tillhouse.star.model import YEAR_PARTITION
-from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
+from tillhouse.star.schema import DIMENSIONS, FACTS
 from tillhouse.star.storage import read_table, write_table
 from tillhouse.workspace import materialize, scratch_scope
 
@@ -26,22 +27,28 @@ _RULES = "broken_rules"
 
 
 def load_warehouse(export_dir: str, warehouse: Warehouse) -> None:
-    """Recreate the seventeen tables from an export, dimensions first.
+    """`load_tables` from a CSV export, whose facts are parsed only once."""
+    spark = warehouse.spark
+    exported = read_export(spark, export_dir)
+    with scratch_scope(spark):
+        load_tables(exported | for_each(spark, FACTS, lambda name: materialize(exported[name])), warehouse)
+
+
+def load_tables(tables: Tables, warehouse: Warehouse) -> None:
+    """Empty the warehouse, then load the seventeen tables, dimensions first, and define the views.
 
     A bad key in a dimension stops the load before anything is replaced. A fact row that breaks its
     primary key or a foreign key goes to the table `quarantine` instead, as JSON, with the rules that
-    it broke. Null foreign keys load. Every table is replaced in full, so loading again is safe.
+    it broke. Null foreign keys load. Summaries of the earlier facts are withdrawn until they are
+    refreshed. Every table is replaced in full, so loading again is safe.
     """
     spark = warehouse.spark
-    exported = read_export(spark, export_dir)
-    require_valid_keys({name: exported[name] for name in DIMENSIONS})
-
-    with scratch_scope(spark):
-        facts = for_each(spark, FACTS, lambda name: materialize(exported[name]))
-        with replacing_tables(spark, warehouse.folder):
-            warehouse.unregister(TABLES)
-            loaded = for_each(spark, DIMENSIONS, lambda name: write_table(warehouse, name, exported[name]))
-            _load_facts(facts, loaded, warehouse)
+    require_valid_keys({name: tables[name] for name in DIMENSIONS})
+    with scratch_scope(spark), replacing_tables(spark, warehouse.folder):
+        warehouse.reset()
+        loaded = for_each(spark, DIMENSIONS, lambda name: write_table(warehouse, name, tables[name]))
+        load_facts({name: tables[name] for name in FACTS}, loaded, warehouse)
+        publish_views(warehouse)
 
 
 def load_outcome(warehouse: Warehouse) -> DataFrame:
@@ -57,7 +64,7 @@ def load_outcome(warehouse: Warehouse) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def _load_facts(facts: Tables, dimensions: Tables, warehouse: Warehouse) -> None:
+def load_facts(facts: Tables, dimensions: Tables, warehouse: Warehouse) -> None:
     """Write the facts and the quarantine.
 
     The bad keys are found first. The wide fact rows are then joined only to those few, and only for

@@ -13,12 +13,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import stack
 from tillhouse.plans.etl import export_star
 from tillhouse.plans.incremental import IncrementalSummary
-from tillhouse.plans.load import load_outcome, load_warehouse
+from tillhouse.plans.load import load_outcome, load_tables, load_warehouse
 from tillhouse.plans.product_dimension import ProductDimension
+from tillhouse.plans.product_history import ProductHistory
 from tillhouse.plans.recost import CostedSales, latest_costs
 from tillhouse.plans.transfer import import_star, send_star
+from tillhouse.plans.warehouse_products import merge_products, product_links, rebuild_facts
+from tillhouse.reporting.stored_views import view_totals
+from tillhouse.sources.completion import is_finished
 from tillhouse.sources.jdbc import Database, embedded_database
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
@@ -30,17 +35,54 @@ DELIVERY_STARTS = (date(2019, 1, 1), date(2019, 4, 1))
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "retail"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "retail",
+    export_dir: str | None = None,
 ) -> DataFrame:
-    """Export the star and load it into a warehouse; count the fact rows loaded and rejected."""
-    folder = output_dir or scratch_folder(spark, "load")
+    """Load the star's export into a warehouse; count the fact rows loaded and rejected.
+
+    Unless `export_dir` names an existing export, the star is built and exported first.
+    """
+    warehouse = _warehouse(spark, output_dir, database)
     with scratch_scope(spark):
-        export_star(spark, build_star(Sources(spark, data_dir)), f"{folder}/export")
-    warehouse = Warehouse(spark, f"{folder}/warehouse", database)
-    load_warehouse(f"{folder}/export", warehouse)
+        if export_dir is None:
+            export_dir = f"{output_dir or scratch_folder(spark, 'load')}/export"
+            export_star(spark, build_star(Sources(spark, data_dir)), export_dir)
+        load_warehouse(export_dir, warehouse)
     return load_outcome(warehouse)
 
 
+def warehouse_views_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "retail"
+) -> DataFrame:
+    """Load a warehouse with its views, and read them in another session before and after a merge."""
+    sources, warehouse = Sources(spark, data_dir), _warehouse(spark, output_dir, database)
+    with scratch_scope(spark):
+        load_tables(build_star(sources), warehouse)
+    stages = {"loaded": view_totals(warehouse)}
+    merge_products(warehouse, sources["product_changes"])
+    stages["merged"] = view_totals(warehouse)
+    return stack(totals.select(F.lit(stage).alias("stage"), "*") for stage, totals in stages.items())
+
+
+def warehouse_rebuild_kept_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "retail"
+) -> DataFrame:
+    """Merge product changes into the warehouse and rebuild its facts, keeping every product key.
+
+    The warehouse is loaded first only if `output_dir` holds none yet.
+    """
+    sources, warehouse = Sources(spark, data_dir), _warehouse(spark, output_dir, database)
+    if not is_finished(spark, warehouse.folder):
+        with scratch_scope(spark):
+            load_tables(build_star(sources), warehouse)
+    merge_products(warehouse, sources["product_changes"])
+    rebuild_facts(warehouse, sources)
+    return product_links(warehouse)
+
+
 def warehouse_database_transfer(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -65,13 +107,24 @@ def product_dimension_upsert(
     return products.select("product_id", *(name for name in products.columns if name != "product_id"))
 
 
+def product_dimension_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every version of every product after the ERP's changes, with its period of validity."""
+    sources = Sources(spark, data_dir)
+    history = ProductHistory(sources, output_dir or scratch_folder(spark, "history"))
+    history.merge(sources["product_changes"])
+    return history.versions()
+
+
 def sales_recost_after_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Restate the stored sales at the products' new costs, and show the effect on profit."""
     sources = Sources(spark, data_dir)
     sales = CostedSales(sources, output_dir or scratch_folder(spark, "sales"))
-    return sales.effect(sales.restate(latest_costs(sources["product_changes"])))
+    sales.restate(latest_costs(sources["product_changes"]))
+    return sales.effect()
 
 
 def daily_summary_incremental_merge(
@@ -93,3 +146,7 @@ def daily_summary_incremental_merge(
         pending = pending.where(F.isnull("export_date") | ~is_due)
     summary.merge(pending, len(delivery_starts) + 1)
     return summary.rows().drop("units")
+
+
+def _warehouse(spark: SparkSession, output_dir: str | None, database: str) -> Warehouse:
+    return Warehouse(spark, output_dir and f"{output_dir}/warehouse", database)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import AMOUNT, INT, PRICE, TEXT, with_defaults
+from tillhouse.columns import AMOUNT, INT, PRICE, TEXT
+from tillhouse.functions.money import line_profit
 from tillhouse.operators.grouping import last_per_key
 from tillhouse.sources.journal import BATCH, Journal
 from tillhouse.sources.tables import Sources
@@ -13,9 +14,6 @@ from tillhouse.star import staging
 from tillhouse.star.facts import at_master_costs, with_profit
 from tillhouse.workspace import materialize, scratch_scope
 
-# What a restated line remembers of its figures before.
-_HISTORY = {"previous_cost": PRICE, "previous_profit": AMOUNT}
-
 _LINE = {
     "order_id": TEXT,
     "order_item_id": INT,
@@ -25,7 +23,6 @@ _LINE = {
     "net_sales": AMOUNT,
     "cost_price": PRICE,
     "profit": AMOUNT,
-    **_HISTORY,
 }
 
 
@@ -47,8 +44,7 @@ class CostedSales:
         self._lines = Journal(sources.spark, folder, _LINE)
         if not self._lines.has(0):
             lines = at_master_costs(staging.lines(sources), sources)
-            sold = lines.join(staging.orders(sources), "order_id")
-            self._lines.append(0, with_defaults(sold, dict.fromkeys(_HISTORY)))
+            self._lines.append(0, lines.join(staging.orders(sources), "order_id"))
 
     def lines(self) -> DataFrame:
         """Every line as it stands."""
@@ -64,27 +60,29 @@ class CostedSales:
             costs = materialize(products.select("product_id", "cost_price"))
             affected = (
                 self.lines()
-                .drop(*_HISTORY)
-                .withColumnsRenamed({"cost_price": "previous_cost", "profit": "previous_profit"})
+                .withColumnRenamed("cost_price", "previous_cost")
                 .join(costs, "product_id")
                 .where(~F.col("cost_price").eqNullSafe(F.col("previous_cost")))
             )
             return self._lines.append(self._lines.next_batch(), with_profit(affected))
 
-    def effect(self, restated: DataFrame) -> DataFrame:
-        """What a restatement did to each product's profit, and whether the product is a new one."""
-        products = restated.groupBy("product_id", "previous_cost", "cost_price").agg(
-            F.count("*").alias("line_count"),
-            F.sum("previous_profit").alias("old_profit"),
-            F.sum("profit").alias("new_profit"),
-        )
-        known = self._sources["product_master"].selectExpr("product_id", "true AS is_known")
-        return products.join(known, "product_id", "left").selectExpr(
-            "product_id",
-            "is_known IS NULL AS is_new",
-            "previous_cost AS old_cost",
-            "cost_price AS new_cost",
-            "line_count",
-            "old_profit",
-            "new_profit",
+    def effect(self) -> DataFrame:
+        """How each product's stored profit differs from that at the master's cost, and if it is new.
+
+        This is read from the stored lines, so it is the same however many restatements it took.
+        """
+        master = self._sources["product_master"].selectExpr("product_id", "cost_price old_cost", "true is_known")
+        old_profit = line_profit(F.col("net_sales"), F.col("quantity"), F.col("old_cost"))
+        return (
+            self._lines.current(["product_id"])
+            .where(F.col(BATCH) > 0)
+            .withColumnRenamed("cost_price", "new_cost")
+            .join(master, "product_id", "left")
+            .where(~F.col("new_cost").eqNullSafe(F.col("old_cost")))
+            .groupBy("product_id", F.isnull("is_known").alias("is_new"), "old_cost", "new_cost")
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum(old_profit).alias("old_profit"),
+                F.sum("profit").alias("new_profit"),
+            )
         )

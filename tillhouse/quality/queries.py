@@ -15,7 +15,7 @@ from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import build_star
 from tillhouse.star.storage import open_star, publish_star
-from tillhouse.workspace import scratch_folder, scratch_scope
+from tillhouse.workspace import materialize_job, scratch_folder, scratch_scope
 
 
 def source_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,8 +62,12 @@ def stock_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and list every key that breaks a primary, unique or foreign key rule."""
-    tables = build_star(Sources(spark, data_dir))
-    return key_violations(tables).unionByName(foreign_key_violations(tables))
+
+    def audit() -> DataFrame:
+        tables = build_star(Sources(spark, data_dir))
+        return key_violations(tables).unionByName(foreign_key_violations(tables))
+
+    return materialize_job(spark, audit)
 
 
 def warehouse_quality_report(
@@ -71,7 +75,8 @@ def warehouse_quality_report(
 ) -> DataFrame:
     """Report the missing values of all seventeen tables, and return those of the sales fact."""
     folder = output_dir or scratch_folder(spark, "quality")
-    profile = write_quality_report(build_star(Sources(spark, data_dir)), f"{folder}/reports")
+    sources = Sources(spark, data_dir)
+    profile = materialize_job(spark, lambda: write_quality_report(build_star(sources), f"{folder}/reports"))
     return profile.where("table_name = 'fact_sales'").drop("table_name", "position")
 
 

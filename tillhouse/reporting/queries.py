@@ -14,6 +14,7 @@ from tillhouse.reporting.summaries import SALES_FIGURES
 from tillhouse.reporting.views import register_view
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import source_star
+from tillhouse.workspace import scratch_scope
 
 
 def executive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +119,10 @@ def reporting_layer_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all thirteen summary tables and count the rows stored in each."""
-    star = source_star(spark, data_dir).with_extract("fact_sales", refresh.SALES_COLUMNS)
-    return row_counts(refresh.refresh_reporting_layer(star, Warehouse(spark, output_dir)))
+    warehouse = Warehouse(spark, output_dir)
+    with scratch_scope(spark):
+        star = source_star(spark, data_dir).with_extract("fact_sales", refresh.SALES_COLUMNS)
+        return row_counts(refresh.refresh_reporting_layer(star, warehouse))
 
 
 def _refreshed(name: str, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

@@ -26,6 +26,12 @@ def replacing_tables(spark: SparkSession, folder: str) -> Iterator[None]:
     filesystem.create_file(spark, f"{folder}/{_STATE_FILE}", _FINISHED, replace=True)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's tables have been written, and the last job to replace them ended well."""
+    path = f"{folder}/{_STATE_FILE}"
+    return filesystem.exists(spark, path) and filesystem.read_file(spark, path) == _FINISHED
+
+
 def require_complete(spark: SparkSession, folder: str, entries: Iterable[str]) -> None:
     """Fail unless the folder has all the entries and no replacement was left unfinished."""
     present = filesystem.list_names(spark, folder)

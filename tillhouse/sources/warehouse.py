@@ -1,4 +1,8 @@
-"""Parquet tables that are rebuilt in full and read by name."""
+"""Parquet tables that are rebuilt in full and read by name.
+
+A table has two folders, which take turns. A write fills the one not in use and then publishes it by
+creating a numbered marker file, so a write that fails leaves the earlier rows readable.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
+from tillhouse.sources.manifest import SourceError
 from tillhouse.workspace import is_scratch, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Spark replaces a catalog entry by dropping and creating it, which two threads must not interleave.
+# A catalog entry is replaced by dropping and creating it, which two threads must not interleave.
 _TABLE_LOCKS: dict[tuple[str, str], Lock] = {}
 
+# The comment by which tables and views in a catalog are known to have been written here.
+_SIGNATURE = "Written by tillhouse"
+
+_PUBLISHED, _WITHDRAWN = "_published-", "_withdrawn-"
+
 
 class Warehouse:
     """A folder of tables, each also registered in Spark's catalog.
@@ -34,50 +44,99 @@ class Warehouse:
         self._database = database or spark.catalog.currentDatabase()
         # A lasting catalog must not point to files that are about to go; session views serve instead.
         self._uses_catalog = not (is_scratch(self.folder) and _catalog_lasts(spark))
-        if database and self._uses_catalog:
+        self._owns_database = bool(database) and self._uses_catalog
+        if self._owns_database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {self.folder!r}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace all of a table's rows and return them as stored."""
-        path = self.path(name)
-        writer = rows.write.format("parquet").partitionBy(*partition_by)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self._uses_catalog:
-            with _TABLE_LOCKS.setdefault((self._database, name), Lock()):
-                writer.saveAsTable(self._catalog_name(name), path=path)
-        else:
-            writer.save(path)
-        log.info("wrote %s", path)
-
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        if not self._uses_catalog:
-            stored.createOrReplaceTempView(name)
+        """Replace all of a table's rows and return them as stored. They may be made from the old ones."""
+        with _TABLE_LOCKS.setdefault((self._database, name), Lock()):
+            table = self._replaceable(name)
+            version = self._state(name)[0] + 1
+            path = self._path(name, version)
+            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+            filesystem.create_file(self.spark, f"{self.folder}/{name}/{_PUBLISHED}{version}")
+            log.info("wrote %s", path)
+
+            stored = self.spark.read.schema(rows.schema).parquet(path)
+            if self._uses_catalog:
+                self._register(table, stored, path, partition_by)
+            else:
+                stored.createOrReplaceTempView(name)
         return stored
 
     def read(self, name: str, layout: Layout | None = None) -> DataFrame:
         """A stored table, whichever application wrote it."""
+        version, is_published = self._state(name)
+        if not is_published:
+            raise SourceError(f"{self.folder} has no table {name}")
         reader = self.spark.read.schema(ddl(layout)) if layout else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(self._path(name, version))
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store a view in the database. Its SQL names tables as `sql_name` does."""
+        kind = "VIEW" if self._uses_catalog else "TEMPORARY VIEW"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {self.sql_name(name)} COMMENT '{_SIGNATURE}' AS {query}")
+
+    def sql_name(self, name: str) -> str:
+        """What SQL calls a table or view."""
+        return f"`{self._database}`.`{name}`" if self._uses_catalog else f"`{name}`"
+
+    def new_reader(self) -> SparkSession:
+        """A session that knows only the catalog, or this one if the tables are kept out of that."""
+        return self.spark.newSession() if self._uses_catalog else self.spark
+
+    def reset(self) -> None:
+        """Withdraw every table, and empty the database of all that any warehouse put there.
+
+        No file is deleted: the tables' folders are used again by their next writes.
+        """
+        names = self.table_names()
+        self.unregister(names)
+        for name in names:
+            filesystem.create_file(self.spark, f"{self.folder}/{name}/{_WITHDRAWN}{self._state(name)[0]}")
+        for entry in self.spark.catalog.listTables(self._database) if self._owns_database else ():
+            if entry.description == _SIGNATURE and not entry.isTemporary:
+                kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+                self.spark.sql(f"DROP {kind} {self.sql_name(entry.name)}")
 
     def unregister(self, names: Iterable[str]) -> None:
         """Take tables out of the catalog. Their files stay until they are written again."""
         if self._uses_catalog:
             for name in names:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._replaceable(name)}")
 
     def table_names(self) -> list[str]:
-        """The stored tables, in name order."""
+        """The published tables, in name order."""
         names = filesystem.list_names(self.spark, self.folder)
-        return [name for name in names if not name.startswith(("_", "."))]
-
-    def path(self, name: str) -> str:
-        """The folder of one table."""
-        return f"{self.folder}/{name}"
-
-    def _catalog_name(self, name: str) -> str:
-        """The qualified name, provided that replacing its entry deletes nobody's data."""
-        table, catalog = f"`{self._database}`.`{name}`", self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
+        return [name for name in names if not name.startswith(("_", ".")) and self._state(name)[1]]
+
+    def _state(self, name: str) -> tuple[int, bool]:
+        """A table's latest version, 0 if it has none, and whether that is still published."""
+        entries = filesystem.list_names(self.spark, f"{self.folder}/{name}")
+        versions = [int(entry.removeprefix(_PUBLISHED)) for entry in entries if entry.startswith(_PUBLISHED)]
+        version = max(versions, default=0)
+        return version, version > 0 and f"{_WITHDRAWN}{version}" not in entries
+
+    def _path(self, name: str, version: int) -> str:
+        return f"{self.folder}/{name}/{'odd' if version % 2 else 'even'}"
+
+    def _register(self, table: str, stored: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({ddl(dict(stored.dtypes))}) USING parquet {partitions} "
+            f"LOCATION {path!r} COMMENT '{_SIGNATURE}'"
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+
+    def _replaceable(self, name: str) -> str:
+        """The table's SQL name, provided that replacing its catalog entry deletes nobody's data."""
+        table, catalog = self.sql_name(name), self.spark.catalog
+        is_listed = self._uses_catalog and catalog.tableExists(table)
+        if is_listed and catalog.getTable(table).tableType == "MANAGED":
             raise ValueError(f"{table} is a managed table that was not written here; use another database")
         return table
 
