@@ -61,38 +61,44 @@ def build_index(docs: DataFrame, shard_postings: int) -> DataFrame:
     """Index every row, without a shuffle, into stored shards of about `shard_postings` postings."""
 
     def index(batches: Batches) -> Iterator[Columns]:
-        parts, postings, documents, numbers = [], 0, 0, count()
+        parts, all_terms, documents, numbers = [], bytearray(), 0, count()
         for batch in batches:
             words = split_unicode_words(batch["text"], LETTERS_AND_DIGITS)
             terms, counts, offsets = tally(words.hashes().view(np.int64), words.offsets)
             ids = batch["id"].to_numpy().copy()
             counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-            parts.append((ids, np.diff(words.offsets), np.diff(offsets), terms, counts))
-            postings, documents = postings + len(terms), documents + len(batch)
-            if postings >= shard_postings or documents >= _SHARD_DOCUMENTS:
-                yield from _inverted(parts, next(numbers))
-                postings = documents = 0
+            parts.append((ids, np.diff(words.offsets), np.diff(offsets), counts))
+            all_terms += terms.data
+            documents += len(batch)
+            if len(all_terms) >= shard_postings * terms.itemsize or documents >= _SHARD_DOCUMENTS:
+                yield from _inverted(parts, np.frombuffer(all_terms, np.int64), next(numbers))
+                parts, all_terms, documents = [], bytearray(), 0
         if parts:
-            yield from _inverted(parts, next(numbers))
+            yield from _inverted(parts, np.frombuffer(all_terms, np.int64), next(numbers))
 
     texts = docs.select(key_of(docs)[0], F.make_valid_utf8("text").alias("text"))
     return materialize(map_batches(texts, _LAYOUT, index).withColumn("task", F.spark_partition_id()))
 
 
-def _inverted(parts: list[tuple[np.ndarray, ...]], shard: int) -> Iterator[Columns]:
-    """Turn the documents' lists of terms into pages of the terms' lists of documents. Empties `parts`."""
-    ids, lengths, n_terms, terms, counts = map(np.concatenate, zip(*parts, strict=True))
-    parts.clear()
+def _inverted(parts: list[tuple[np.ndarray, ...]], terms: np.ndarray, shard: int) -> Iterator[Columns]:
+    """Turn the documents' lists of terms into pages of the terms' lists of documents.
+
+    `terms`, by far the largest array, is sorted in place rather than copied.
+    """
+    ids, lengths, n_terms, counts = map(np.concatenate, zip(*parts, strict=True))
     # Documents of like length score alike, which keeps the bound of a block of neighbours tight.
     by_length = np.argsort(-lengths, kind="stable")
     slots = np.repeat(np.argsort(by_length).astype(np.uint16), n_terms)
     order = np.lexsort((slots, terms))
-    runs = run_offsets(terms[order])
+    slots, counts = slots[order], counts[order]
+    del order
+    terms.sort()
+    runs = run_offsets(terms)
 
     for page, first in enumerate(range(0, max(len(runs) - 1, 1), _PAGE_TERMS)):
         lists = runs[first : first + _PAGE_TERMS + 1]
-        own, described = order[lists[0] : lists[-1]], by_length[:0] if page else by_length
-        arrays = (ids[described], lengths[described], terms[order[lists[:-1]]], np.diff(lists))
+        own, described = slice(lists[0], lists[-1]), by_length[:0] if page else by_length
+        arrays = (ids[described], lengths[described], terms[lists[:-1]], np.diff(lists))
         cells = (as_lists(values, np.array([0, len(values)])) for values in arrays)
         yield [[shard], [page], *cells, [_compressed(slots[own], counts[own])]]
 

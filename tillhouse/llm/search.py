@@ -101,8 +101,10 @@ def search(
                     asked.append(_Leaders(pages, k))
                     continue
                 shard = Shard.from_pages(pages)
+                pa.default_memory_pool().release_unused()
                 for leaders in asked:
                     leaders.challenge(shard, scoring)
+                del shard
             return (leaders.rows() for leaders in asked)
 
         grid = _grid(index, blocks, lanes, groups=-(-n_blocks // _BLOCKS_PER_TASK))
