@@ -74,7 +74,8 @@ def test_lanes_need_no_more_shards_than_one_sequential_pass(spark):
 
 
 def test_a_huge_group_does_not_unbalance_the_other_shards(spark):
-    rows = balance_shards(*items_of(spark, [50_000, None, -3, *range(200)]), shards=5, lane_groups=30).collect()
+    items = items_of(spark, [50_000, None, -3, *range(200)])
+    rows = balance_shards(*items, shards=5, lane_groups=30).collect()
     *others, huge = sorted(loads_of(rows, lambda row: max(row.bytes or 0, 0)).values())
     assert len(rows) == 203 and huge == 50_000 and len(others) == 4 and others[-1] - others[0] < 100
 
