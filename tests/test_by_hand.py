@@ -49,7 +49,8 @@ SHOP = {
         (4, "instant", 2, "north"),
     ),
     "inventory_snapshots": rows(
-        "inventory_id product_id warehouse_id snapshot_date opening_stock received_stock sold_stock closing_stock",
+        "inventory_id product_id warehouse_id snapshot_date "
+        "opening_stock received_stock sold_stock closing_stock",
         ("i1", "lamp", "north", "2026-01-31", 1, 0, 1, 0),
         ("i2", "lamp", "south", "2026-01-31", 5, 4, 3, 6),
         ("i3", "rug", "north", "2026-01-31", None, None, 50, None),

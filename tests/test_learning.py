@@ -136,7 +136,8 @@ def test_the_slowest_of_many_carriers_is_learned_though_it_is_the_rarest_and_nev
             {"order_id": str(number), "order_item_id": line, "carrier": f"c{name}"}
             for line, name in enumerate([0, carrier])
         ]
-    estimates = predict_delivery_days(sources_of(spark, shop_orders=orders, order_items=items), date(2018, 1, 1))
+    sources = sources_of(spark, shop_orders=orders, order_items=items)
+    estimates = predict_delivery_days(sources, date(2018, 1, 1))
     (_, quick), (_, slow) = rows_of(estimates, "actual_days", "predicted_days")
     assert quick == pytest.approx(5, abs=1) and slow == pytest.approx(30, abs=5)
 

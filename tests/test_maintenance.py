@@ -61,9 +61,10 @@ def test_recosting_rewrites_only_the_affected_lines_and_only_once(spark, cost_ch
     sales = CostedSales(sources, str(tmp_path / "sales"))
     changes = cost_changes((1, "p1", "7"), (5, "p1", "8"), (2, "p2", "6"), (3, "late", "1"), (4, None, "3"))
 
+    effect = [("late", True, None, 1, 1, None, 19), ("p1", False, 5, 8, 2, 30, 24)]
     for rewritten in (3, 0):
         assert sales.restate(latest_costs(changes)).count() == rewritten
-        assert rows_of(sales.effect()) == [("late", True, None, 1, 1, None, 19), ("p1", False, 5, 8, 2, 30, 24)]
+        assert rows_of(sales.effect()) == effect
 
     dimension = ProductDimension(sources, str(tmp_path / "products"))
     dimension.merge(changes)

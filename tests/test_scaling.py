@@ -100,8 +100,9 @@ def test_the_sales_fact_splits_its_hot_order_product_and_account(spark, skewed):
 
 
 def test_a_hot_seller_is_split_when_only_the_geography_is_small_enough_to_broadcast(spark, skewed):
+    items = generated(spark, LINES, "order_items", order_id="string(id % 30000)", seller_id=hot(9000, 0))
     sources = skewed.replacing(
-        order_items=generated(spark, LINES, "order_items", order_id="string(id % 30000)", seller_id=hot(9000, 0)),
+        order_items=items,
         sellers=generated(spark, 9000, "sellers", seller_id="string(id)", seller_zip_code_prefix="'1'"),
         geolocation=generated(spark, 3, "geolocation", geolocation_zip_code_prefix="string(id)"),
     )
@@ -114,8 +115,9 @@ def test_a_hot_seller_is_split_when_only_the_geography_is_small_enough_to_broadc
 
 def test_the_pages_periods_reach_the_scan_of_the_dashboards_extract(spark, small_data):
     star = source_star(spark, small_data)
-    pages = [Slicers(Period(date(2026, 3, 1), date(2026, 3, 31))), Slicers(year=2026, month=2, city="Velmora")]
-    plan = plan_of(star.rows_for_any("fact_sales", ["net_sales"], [_needed_for(star, page) for page in pages]))
+    pages = [Slicers(Period(date(2026, 3, 1), date(2026, 3, 31))), Slicers(year=2026, month=2, city="Ash")]
+    selections = [_needed_for(star, page) for page in pages]
+    plan = plan_of(star.rows_for_any("fact_sales", ["net_sales"], selections))
     assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01T00:00)" in plan
     assert "LessThan(order_purchase_timestamp,2018-04-01T00:00)" in plan
 

@@ -147,8 +147,8 @@ def test_a_reset_withdraws_what_warehouses_wrote_and_nothing_else(spark, tmp_pat
     warehouse.write("own", spark.range(1))
     spark.range(1).write.saveAsTable("renewed.foreign_table")
     warehouse.reset()
-    assert [table.name for table in spark.catalog.listTables("renewed") if table.namespace] == ["foreign_table"]
-    assert warehouse.table_names() == []
+    left = [table.name for table in spark.catalog.listTables("renewed") if table.namespace]
+    assert left == ["foreign_table"] and warehouse.table_names() == []
 
 
 def test_jobs_that_run_side_by_side_may_use_one_table_name(spark):

@@ -61,7 +61,10 @@ def narrowed_values(star: Star) -> DataFrame:
     """For every value that can be chosen in one slicer, the numbered list that another then offers."""
     pairs = stack(
         star.members(dimension, [chosen, name]).selectExpr(
-            f"'{chosen}' AS chosen_slicer", f"{chosen} AS chosen_value", f"'{name}' AS slicer", f"{name} value"
+            f"'{chosen}' AS chosen_slicer",
+            f"{chosen} AS chosen_value",
+            f"'{name}' AS slicer",
+            f"{name} AS value",
         )
         for name, (chosen, dimension) in NARROWED_BY.items()
     )

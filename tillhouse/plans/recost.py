@@ -71,7 +71,9 @@ class CostedSales:
 
         This is read from the stored lines, so it is the same however many restatements it took.
         """
-        master = self._sources["product_master"].selectExpr("product_id", "cost_price old_cost", "true is_known")
+        master = self._sources["product_master"].selectExpr(
+            "product_id", "cost_price AS old_cost", "true AS is_known"
+        )
         old_profit = line_profit(F.col("net_sales"), F.col("quantity"), F.col("old_cost"))
         return (
             self._lines.current(["product_id"])

@@ -155,8 +155,8 @@ class Journal:
     def _rows_in(self, folders: Sequence[str], like: DataFrame | None = None) -> DataFrame:
         rows = self._read(folders)
         if folders and like is not None:
-            touched = like.agg(F.array_join(F.collect_set(self._cluster).cast("array<string>"), ",")).first()[0]
-            rows = rows.where(f"{_CLUSTER} IN ({touched or 'NULL'})")
+            touched = like.agg(F.collect_set(self._cluster)).first()[0]
+            rows = rows.where(f"{_CLUSTER} IN ({', '.join(map(str, touched)) or 'NULL'})")
         return rows.drop(_CLUSTER)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
