@@ -3,10 +3,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.odd_shop import odd_tables, write_tables
 from tillhouse.session import build_session
 
+# The properties are about results, and a first call may have to wait for an import or a busy Spark.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

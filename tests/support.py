@@ -76,13 +76,12 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL in DuckDB over the sources in a folder."""
+    """Run SQL in DuckDB over the tables in a folder."""
     connection = duckdb.connect()
-    for name, described in MANIFEST.items():
-        path = Path(described.path(str(data_dir), "parquet"))
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection.execute(sql)
 
 
