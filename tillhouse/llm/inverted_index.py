@@ -25,7 +25,7 @@ PAGE_KEY = ["task", "shard", "page"]
 
 # A shard is closed at this many documents. With one more batch, its slots still fit 16 bits.
 _SHARD_DOCUMENTS = 1 << 15
-_PAGE_TERMS = 8192
+_PAGE_TERMS = 1024
 
 _LAYOUT = (
     "shard int, page int, ids array<long>, lengths array<long>, "
