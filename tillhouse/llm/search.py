@@ -99,12 +99,9 @@ def search(
             for pages in _whole_shards(batches):
                 if pages["is_query"][0].as_py():
                     asked.append(_Leaders(pages, k))
-                    continue
-                shard = Shard.from_pages(pages)
+                else:
+                    _search_shard(Shard.from_pages(pages), asked, scoring, k)
                 pa.default_memory_pool().release_unused()
-                for leaders in asked:
-                    leaders.challenge(shard, scoring)
-                del shard
             return (leaders.rows() for leaders in asked)
 
         grid = _grid(index, blocks, lanes, groups=-(-n_blocks // _BLOCKS_PER_TASK))
@@ -163,14 +160,21 @@ class _Leaders:
     """A block of queries with their best hits so far, which set the bar for each further shard."""
 
     def __init__(self, pages: pa.RecordBatch, k: int):
-        self._pages = pages
-        self._ids = np.zeros((len(pages["ids"].flatten()), k), dtype=np.int64)
+        block = Shard.from_pages(pages)
+        self.terms, self.in_corpus = block.terms, pages["in_corpus"].flatten().fill_null(0).to_numpy()
+        term_of_posting = np.repeat(np.arange(len(block.terms), dtype=np.int32), block.frequencies)
+        self._terms_by_query = term_of_posting[np.argsort(block.slots, kind="stable")]
+        self._offsets = offsets_of(np.bincount(block.slots, minlength=len(block.ids)))
+        self._origin = [pages[name][0].as_py() for name in ("lane", "task", "shard")]
+        self._query_ids = block.ids
+        self._ids = np.zeros((len(block.ids), k), dtype=np.int64)
         self._scores = np.zeros(self._ids.shape)
 
-    def challenge(self, shard: Shard, scoring: Bm25) -> None:
-        """Search one more shard."""
-        k = self._ids.shape[1]
-        searcher, terms, offsets = _prepare(shard, self._pages, scoring, k)
+    def challenge(self, searcher: BlockMaxSearcher, term_numbers: np.ndarray) -> None:
+        """Search one more shard, given its number for each of the block's terms, or -1."""
+        k, terms = searcher.k, term_numbers[self._terms_by_query]
+        present = np.flatnonzero(terms >= 0)
+        terms, offsets = terms[present], np.searchsorted(present, self._offsets).tolist()
         ids, scores = (np.pad(table, [(0, 0), (k, 0)]) for table in (self._ids, self._scores))
         for query, (start, end) in enumerate(pairwise(offsets)):
             found, their_scores = searcher.search(terms[start:end], floor=scores[query, -1])
@@ -183,27 +187,23 @@ class _Leaders:
         n_queries, is_hit = len(self._ids), self._scores > 0
         fields = [-SCORE_UNIT * self._scores[is_hit], self._ids[is_hit]]
         hits = as_lists(pa.StructArray.from_arrays(fields, ["loss", "id"]), offsets_of(is_hit.sum(axis=1)))
-        lane, task, block = (self._pages[name][0].as_py() for name in ("lane", "task", "shard"))
+        lane, task, block = self._origin
         numbers = (task << 32 | block << 16) + np.arange(n_queries)
-        return [np.full(n_queries, lane), numbers, self._pages["ids"].flatten(), hits]
-
-
-def _prepare(
-    shard: Shard, block_pages: pa.RecordBatch, scoring: Bm25, k: int
-) -> tuple[BlockMaxSearcher, np.ndarray, np.ndarray]:
-    """A searcher for a block of queries, and each query's terms as the shard numbers them."""
-    block = Shard.from_pages(block_pages)
-    _, here, there = np.intersect1d(shard.terms, block.terms, assume_unique=True, return_indices=True)
-    term_numbers = np.full(len(block.terms), -1, dtype=np.int32)
-    term_numbers[there] = here
-    terms = np.repeat(term_numbers, block.frequencies)
-    askers, terms = block.slots[terms >= 0], terms[terms >= 0]
-    terms = terms[np.argsort(askers, kind="stable")]
-
-    corpus_frequencies = np.zeros(len(shard.terms))
-    corpus_frequencies[here] = block_pages["in_corpus"].flatten().fill_null(0).to_numpy()[there]
-    searcher = BlockMaxSearcher(shard, scoring.postings(shard, corpus_frequencies), here, k)
-    return searcher, terms, offsets_of(np.bincount(askers, minlength=len(block.ids)))
+        return [np.full(n_queries, lane), numbers, self._query_ids, hits]
+
+
+def _search_shard(shard: Shard, asked: list[_Leaders], scoring: Bm25, k: int) -> None:
+    """Prepare a shard once for all blocks of queries, and let each search it."""
+    corpus_frequencies, numberings = np.zeros(len(shard.terms)), []
+    for leaders in asked:
+        numbers = np.searchsorted(shard.terms, leaders.terms)
+        present = numbers < np.searchsorted(shard.terms, leaders.terms, side="right")
+        corpus_frequencies[numbers[present]] = leaders.in_corpus[present]
+        numberings.append(np.where(present, numbers, -1))
+    wanted = np.flatnonzero(corpus_frequencies)
+    searcher = BlockMaxSearcher(shard, scoring.postings(shard, corpus_frequencies), wanted, k)
+    for leaders, term_numbers in zip(asked, numberings, strict=True):
+        leaders.challenge(searcher, term_numbers)
 
 
 def _merge_answers(answers: DataFrame, lanes: int, k: int) -> DataFrame:
