@@ -26,13 +26,7 @@ NULL_ID = np.iinfo(np.int64).max
 
 _ROW_OVERHEAD = 64
 _SMALLEST_SPLIT = 4 << 20
-
-_FRUGAL_SETTINGS = {
-    # Free an action's shuffle files as it ends, not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A Python worker holds a few copies of the batch that it is being sent.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_TRANSFER_BYTES = 8 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 Batches = Iterator[pa.RecordBatch]
@@ -69,11 +63,17 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def frugally(spark: SparkSession) -> Iterator[None]:
+def frugally(spark: SparkSession, transfer_bytes: int = _TRANSFER_BYTES) -> Iterator[None]:
     """Have Spark spare the executors' disk and memory for the length of a block."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    settings = {
+        # Free an action's shuffle files as it ends, not at some later garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # The JVM and a Python worker each hold a few copies of the batch that passes between them.
+        "spark.sql.execution.arrow.maxBytesPerBatch": f"{transfer_bytes}b",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _FRUGAL_SETTINGS.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
@@ -81,9 +81,11 @@ def frugally(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def run_steps(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+def run_steps(
+    spark: SparkSession, job: Callable[[], DataFrame], transfer_bytes: int = _TRANSFER_BYTES
+) -> DataFrame:
     """Run a job whose steps hand over through stored tables, and keep only its result."""
-    with frugally(spark):
+    with frugally(spark, transfer_bytes):
         return materialize_job(spark, job)
 
 

@@ -32,6 +32,9 @@ from tillhouse.workspace import materialize
 # Each term's share of a score is rounded up to a multiple of this.
 SCORE_UNIT = 2.0**-22
 
+# Shards take most of a task's memory, so little is left for rows in transit.
+_TRANSFER_BYTES = 1 << 20
+
 _INDEX_TASK_BYTES = 128 << 20
 _QUERY_BLOCK_BYTES = 16 << 20
 _BLOCKS_PER_TASK = 8
@@ -108,7 +111,7 @@ def search(
         layout = "lane int, query long, query_id long, hits array<struct<loss double, id long>>"
         return _merge_answers(map_batches(grid, layout, answer), lanes, k)
 
-    return run_steps(spark, job)
+    return run_steps(spark, job, _TRANSFER_BYTES)
 
 
 def _with_corpus_frequencies(blocks: DataFrame, index: DataFrame) -> DataFrame:
