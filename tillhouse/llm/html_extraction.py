@@ -2,7 +2,8 @@
 
 One pass hashes every block's subtree, and Spark counts in how many of a host's articles each hash
 occurs. The counts are keyed by host and hash together, so a huge host is spread over all tasks. A
-second pass deletes the recurring subtrees from each page and takes the article from the rest.
+second pass brings each page its host's template by a salted join, deletes the recurring subtrees and
+takes the article from the rest.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm.execution import Columns, annotate, run_steps, spare_name, spread
 from tillhouse.llm.html_article import PROSE_TAGS, article_text
 from tillhouse.llm.html_tree import Page
+from tillhouse.llm.salting import join_salted
 from tillhouse.workspace import materialize
 
 # Every page reports this as one of its subtrees, so its count is the host's number of articles.
@@ -86,11 +88,11 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     text. A null or odd URL has no host and so no template. Repeated rows each get their text.
     """
     templates = site_templates(pages) if templates is None else templates
-    name = spare_name(pages)
-    packed = templates.select(F.struct("host", "subtrees", "everywhere").alias(name))
-    template = packed[name]
-    pages = spread(pages)
-    paired = pages.join(packed, _host(pages) == template["host"], "left")
+    host = spare_name(pages)
+    hosted = pages.withColumn(host, _host(pages))
+    name = spare_name(hosted)
+    packed = templates.select(F.col("host").alias(host), F.struct("subtrees", "everywhere").alias(name))
+    paired = join_salted(spread(hosted), packed, host, hosted.groupBy(host).count(), F.struct("url", "html"))
 
     def extract(htmls: pa.Array, subtrees: pa.Array, everywhere: pa.Array) -> Columns:
         texts = []
@@ -101,12 +103,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             texts.append(article_text(page))
         return [texts]
 
-    inputs = [F.make_valid_utf8("html"), template["subtrees"], template["everywhere"]]
-    return annotate(paired, inputs, "text string", extract).drop(name)
+    inputs = [F.make_valid_utf8("html"), F.col(name)["subtrees"], F.col(name)["everywhere"]]
+    return annotate(paired, inputs, "text string", extract).drop(host, name)
 
 
 def _host(pages: DataFrame) -> Column:
-    return F.regexp_extract(F.lower(pages["url"]), _HOST, 1)
+    return F.regexp_extract(F.lower(F.coalesce(pages["url"], F.lit(""))), _HOST, 1)
 
 
 def _delete_template(page: Page, subtrees: set[int], everywhere: set[int]) -> None:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.best_fit import Bins
 from tillhouse.llm.execution import Columns, map_groups, run_steps
+from tillhouse.llm.salting import join_salted
 from tillhouse.operators.numbering import running_sums
 from tillhouse.workspace import materialize
 
@@ -101,8 +102,10 @@ def _assign(
                 order.alias("order"),
             )
         )
-        groups = materialize(members.groupBy("group").agg(F.sum("size").alias("size")))
-        placed = members.join(place(groups).drop("size"), "group").withColumn("rows", F.lit(1))
+        totals = [F.sum("size").alias("size"), F.count("*").alias("count")]
+        groups = materialize(members.groupBy("group").agg(*totals))
+        shards = place(groups).drop("size")
+        placed = join_salted(members, shards, "group", groups, F.col("order")).withColumn("rows", F.lit(1))
         counted = running_sums(placed, ["order", "group"], ["rows"], within=["shard"])
         row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rows_so_far") - 1)
         return counted.select(row.alias("row")).select("row.*")
