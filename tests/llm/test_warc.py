@@ -2,16 +2,17 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from itertools import islice, repeat
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_query_matches_its_sql, odd_texts, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import assert_query_matches_its_sql, odd_texts, prose, with_clashing_columns
+from tests.support import assert_same_rows, configured, frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.warc import read_warc, resolve_revisits, write_warc
-from tillhouse.llm.warc_format import chunked_response, response_payload
+from tillhouse.llm.warc_format import chunked_response, parse_records, response_payload
 
 CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
@@ -98,6 +99,41 @@ def test_foreign_archives_are_reassembled_and_damage_is_reported(spark, tmp_path
     ]
 
 
+@given(st.lists(st.binary()), st.integers(2, 50), st.booleans())
+def test_an_archive_may_be_cut_anywhere(blocks, size, is_compressed):
+    archive = b"".join(gzip.compress(record(block)) if is_compressed else record(block) for block in blocks)
+    pieces = (archive[start : start + size] for start in range(0, len(archive), size))
+    assert [block for _, block in parse_records(pieces)] == blocks
+
+
+def test_records_come_before_the_archive_ends():
+    assert len(list(islice(parse_records(repeat(record(b"again"))), 3))) == 3
+
+
+def test_quoted_records_stay_in_their_block_whatever_the_size_of_splits(spark, tmp_path):
+    block = record(b"inner", Type="resource") * 50
+    (tmp_path / "nested archives.warc").write_bytes(record(block, Type="resource") * 40)
+    (tmp_path / "unnamed").write_bytes(gzip.compress(record(block, Type="resource"), compresslevel=0))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows_of(read_warc(spark, str(tmp_path)), "payload", "problem") == [(block, None)] * 41
+
+
+def test_broken_compression_is_reported_and_spares_the_records_before_it(spark, tmp_path):
+    # The archives, and the damage in them, are made up for the test.
+    members = [gzip.compress(record(prose(n, 500).encode(), Type="resource", Page_ID=n)) for n in range(3)]
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-200])
+    (tmp_path / "junk.warc.gz").write_bytes(b"not compressed at all")
+    (tmp_path / "endless.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 999999999999999\r\n\r\n")
+    (tmp_path / "empty.warc.gz").touch()
+    assert rows_of(read_warc(spark, str(tmp_path)), "page_id", "problem") == [
+        (None, "damaged archive: a record has no usable length"),
+        (None, "damaged archive: it breaks off after a record"),
+        (None, "damaged archive: no record can be read"),
+        (0, None),
+        (1, None),
+    ]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages_of(spark, []), f"{tmp_path}/out")
     assert read_warc(spark, f"{tmp_path}/out").collect() == []

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -62,8 +62,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT else rows
 
 
-@contextmanager
-def frugally(spark: SparkSession, transfer_bytes: int = _TRANSFER_BYTES) -> Iterator[None]:
+def frugally(spark: SparkSession, transfer_bytes: int = _TRANSFER_BYTES) -> AbstractContextManager[None]:
     """Have Spark spare the executors' disk and memory for the length of a block."""
     settings = {
         # Free an action's shuffle files as it ends, not at some later garbage collection.
@@ -71,6 +70,12 @@ def frugally(spark: SparkSession, transfer_bytes: int = _TRANSFER_BYTES) -> Iter
         # The JVM and a Python worker each hold a few copies of the batch that passes between them.
         "spark.sql.execution.arrow.maxBytesPerBatch": f"{transfer_bytes}b",
     }
+    return configured(spark, settings)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():

@@ -11,6 +11,8 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,10 +26,12 @@ from tillhouse.llm.execution import (
     Batches,
     Columns,
     annotate,
+    configured,
     frugally,
     map_batches,
     spread,
 )
+from tillhouse.llm.salting import join_salted
 from tillhouse.llm.warc_format import chunked_response, compressed_record, parse_records, response_payload
 from tillhouse.operators.joins import join_groups
 from tillhouse.workspace import materialize, scratch_scope
@@ -55,6 +59,10 @@ _SEGMENT_FIELD_OF_COLUMN = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 
+# Spark's text reader cuts archives here, mostly between records. The parser gets these bytes back.
+_CUT = b"\nWARC/"
+_SMALLEST_READ_TASK, _LARGEST_READ_TASK = 4 << 20, 128 << 20
+
 
 def write_warc(
     pages: DataFrame,
@@ -94,14 +102,13 @@ def write_warc(
 
     with frugally(spark), scratch_scope(spark):
         precedence = F.struct(F.coalesce("page_id", F.lit(NULL_ID)), "name")
+        candidate = F.when(F.length("payload") >= min_revisit_bytes, precedence)
         originals = materialize(
-            captures.where(F.length("payload") >= min_revisit_bytes)
-            .groupBy("digest")
-            .agg(F.min(precedence)["name"].alias("original"), F.count("*").alias("copies"))
-            .where("copies > 1")
-            .drop("copies")
+            captures.groupBy("digest")
+            .agg(F.min(candidate)["name"].alias("original"), F.count("*").alias("count"))
+            .where("count > 1")
         )
-        paired = spread(captures).join(originals, "digest", "left")
+        paired = join_salted(spread(captures), originals.drop("count"), "digest", originals, F.col("name"))
         paired = paired.withColumn("original", F.nullif("original", "name"))
         writer = map_batches(paired, "member binary", serialize).select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(folder, "none", "\0")
@@ -120,12 +127,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage fails nothing and is never silent. A record with missing or conflicting segments, a wrong
     total length or broken framing has a `problem` and no payload, and the unreadable rest of a file is
-    one such row. A task holds a compressed file whole, so files must fit in memory, and in 2 GB.
+    one such row. Files may be of any size: each is streamed through one task, a few records at a time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    names = ["file", *_FIELD_OF_COLUMN, *_SEGMENT_FIELD_OF_COLUMN, "problem"]
-    layout = "".join(f"{name} string, " for name in names) + "block binary"
-    records = materialize(map_batches(files.select("path", "content"), layout, _parse_files))
+    records = _stored_records(spark, path)
     numbers = ("page_id", "segment", "total_length")
     records = records.withColumns({name: F.col(name).try_cast("long") for name in numbers})
 
@@ -188,6 +192,30 @@ def _segmented(fields: dict[str, object], block: bytes, segment_bytes: int) -> I
         yield compressed_record(continuation, block[start : start + segment_bytes])
 
 
+def _stored_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records and segments as the files hold them, and a row for what cannot be read of a file."""
+    file = F.col("_metadata.file_path").alias("file")
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listing.where("length > 0").select(file, "length")
+    largest = files.agg(F.max("length")).first()[0] or 0
+    # A block may quote whole records, so only a reader that began at the top of a file can tell them.
+    unsplit = {
+        "spark.sql.files.openCostInBytes": str(max(largest, _SMALLEST_READ_TASK)),
+        "spark.sql.files.maxPartitionBytes": str(max(largest, _LARGEST_READ_TASK)),
+    }
+    # The reader stops at broken compression without a word. The parser then finds the file unfinished.
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, lineSep=_CUT.decode())
+    pieces = reader.text(path).select(file, F.col("value").cast("binary"))
+    names = ["file", *_FIELD_OF_COLUMN, *_SEGMENT_FIELD_OF_COLUMN, "problem"]
+    layout = "".join(f"{name} string, " for name in names) + "block binary"
+    with configured(spark, unsplit):
+        records = materialize(map_batches(pieces, layout, _parse_files))
+
+    unread = files.select("file").join(records.select("file").distinct(), "file", "left_anti")
+    unread = materialize(unread.withColumn("problem", F.lit("damaged archive: no record can be read")))
+    return records.unionByName(unread, allowMissingColumns=True)
+
+
 def _parse_files(batches: Batches) -> Iterator[Columns]:
     rows, size = [], 0
     for row in _rows_of_files(batches):
@@ -202,13 +230,14 @@ def _parse_files(batches: Batches) -> Iterator[Columns]:
 
 def _rows_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     wanted = [*_FIELD_OF_COLUMN.values(), *_SEGMENT_FIELD_OF_COLUMN.values()]
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            try:
-                for fields, block in parse_records(content.as_py()):
-                    yield path, *map(fields.get, wanted), None, block
-            except ValueError as error:
-                yield path, *[None] * len(wanted), f"damaged archive: {error}", b""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for path, own in groupby(rows, itemgetter(0)):
+        pieces = (_CUT + piece if number else piece for number, (_, piece) in enumerate(own))
+        try:
+            for fields, block in parse_records(pieces):
+                yield path, *map(fields.get, wanted), None, block
+        except ValueError as error:
+            yield path, *[None] * len(wanted), f"damaged archive: {error}", b""
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
+# No value in a Spark row can be longer.
+_LONGEST_BLOCK = (1 << 31) - 1
+
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.IGNORECASE | re.MULTILINE)
@@ -52,17 +55,19 @@ def compressed_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(record, level=1, wbits=16 + zlib.MAX_WBITS)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-cased name, and the block of each record in a plain or gzipped archive.
 
-    Raises ValueError on reaching damage.
+    The archive may be cut into `pieces` anywhere, and they are taken only as they are needed. Raises
+    ValueError on reaching damage, which includes an end without the two line ends that close a record.
     """
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    stream, owed_line_ends = io.BufferedReader(_Concatenation(pieces)), 0
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
             if line.isspace():
+                owed_line_ends = owed_line_ends - 1 if line.endswith(b"\n") else 1
                 continue
             if not line.startswith(b"WARC/"):
                 raise ValueError("no record where one should start")
@@ -74,9 +79,29 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                     name, _, value = line.partition(":")
                     fields[name := name.lower()] = value.strip(" \t")
             size = int(fields.get("content-length", "-1"))
-            block = stream.read(max(size, 0))
+            if not 0 <= size <= _LONGEST_BLOCK:
+                raise ValueError("a record has no usable length")
+            block, owed_line_ends = stream.read(size), 2
             if len(block) != size:
                 raise ValueError("a record is cut short")
             yield fields, block
-    except (EOFError, OverflowError, gzip.BadGzipFile, zlib.error) as error:
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         raise ValueError(str(error)) from error
+    if owed_line_ends > 0:
+        raise ValueError("it breaks off after a record")
+
+
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
