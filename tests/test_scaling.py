@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from datetime import date
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
@@ -46,10 +47,15 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """How many of the rows each task produces."""
+    return [*Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values()]
+
+
 def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
-    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+    sizes = task_sizes(rows)
+    return max(sizes) / sum(sizes)
 
 
 def generated(spark, count: int, name: str, **columns: str) -> DataFrame:
@@ -112,6 +118,9 @@ def test_a_hot_seller_is_split_when_only_the_geography_is_small_enough_to_broadc
         assert len(sales.collect()) == LINES
         assert "seller_id" in re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(sales))
 
+        sizes = task_sizes(facts.with_seller_keys(items.select("order_id", "seller_id"), sources, dimensions))
+        assert sum(sizes) == LINES and max(sizes) <= 3 * median(sizes)
+
 
 def test_the_pages_periods_reach_the_scan_of_the_dashboards_extract(spark, small_data):
     star = source_star(spark, small_data)

@@ -51,14 +51,19 @@ def sales(sources: Sources, dimensions: Tables) -> DataFrame:
     """Order lines of any status. Their geography is the seller's, not the customer's."""
     paid_by = _look_up(staging.first_payment_types(sources), dimensions, "dim_payment")
     orders = staging.orders(sources).join(paid_by, "order_id", "left")
-    # Stored, or they would come partitioned by seller already, and a hot one could not be split.
-    placed_sellers = materialize(_look_up(sellers(sources), dimensions, "dim_seller", "dim_geography"))
     lines = with_profit(_look_up(staging.lines(sources), dimensions, "dim_product"))
-    return lines.join(placed_sellers, "seller_id", "left").join(
+    return with_seller_keys(lines, sources, dimensions).join(
         _look_up(orders, dimensions, "dim_customer"), "order_id"
     )
 
 
+def with_seller_keys(lines: DataFrame, sources: Sources, dimensions: Tables) -> DataFrame:
+    """Add the keys of each line's seller and of that seller's geography."""
+    # Stored, or they would come partitioned by seller already, and a hot one could not be split.
+    placed_sellers = materialize(_look_up(sellers(sources), dimensions, "dim_seller", "dim_geography"))
+    return lines.join(placed_sellers, "seller_id", "left")
+
+
 def inventory(sources: Sources, dimensions: Tables) -> DataFrame:
     """Stock counts valued at cost. Stock is a level: never sum it across dates."""
     counts = _look_up(staging.stock_counts(sources), dimensions, "dim_warehouse", "dim_product")
