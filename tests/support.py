@@ -49,6 +49,11 @@ def arrow_table(layout: Mapping[str, str], rows: list[dict]) -> pa.Table:
     return pa.table(columns)
 
 
+def named_rows(columns: str, *values: tuple) -> list[dict]:
+    """Tuples as rows with the given, space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
 def frame(spark: SparkSession, rows: list[tuple], **layout: str) -> DataFrame:
     """A DataFrame of the given tuples, with one keyword per column."""
     named = [dict(zip(layout, row, strict=True)) for row in rows]

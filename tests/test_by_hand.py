@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.odd_shop import odd_tables, write_tables
-from tests.support import rows_of
+from tests.support import named_rows, rows_of
 from tillhouse.dashboards.slicer_lists import slicer_options
 from tillhouse.dashboards.visuals import Visual
 from tillhouse.measures.evaluate import evaluate
@@ -18,21 +18,16 @@ from tillhouse.star.slicers import EVERYTHING, Between, Slicers
 
 QUERIES = all_queries()
 
-
-def rows(columns: str, *values: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in values]
-
-
 # Shop dates are eight years before the reported ones, and prices a twentieth of the revenue.
 SHOP = {
-    "shop_orders": rows(
+    "shop_orders": named_rows(
         "order_id customer_id order_purchase_timestamp order_delivered_carrier_date "
         "order_estimated_delivery_date order_delivered_customer_date",
         ("old", "ann", "2017-01-10", None, None, "2017-01-10"),
         ("slow", "ann", "2018-01-10", "2018-01-11", "2018-01-11", "2018-01-13"),
         ("instant", "bob", "2018-01-20", None, None, "2018-01-20"),
     ),
-    "order_items": rows(
+    "order_items": named_rows(
         "order_id order_item_id product_id price",
         ("old", 1, "lamp", "1"),
         ("old", 2, "vase", "2"),
@@ -41,26 +36,26 @@ SHOP = {
         ("instant", 1, "lamp", "2"),
         ("instant", 2, "rug", "5"),
     ),
-    "line_routings": rows(
+    "line_routings": named_rows(
         "routing_id order_id order_item_id warehouse_id",
         (1, "slow", 1, "south"),
         (2, "slow", 1, "north"),
         (3, "slow", 2, "north"),
         (4, "instant", 2, "north"),
     ),
-    "inventory_snapshots": rows(
+    "inventory_snapshots": named_rows(
         "inventory_id product_id warehouse_id snapshot_date "
         "opening_stock received_stock sold_stock closing_stock",
         ("i1", "lamp", "north", "2026-01-31", 1, 0, 1, 0),
         ("i2", "lamp", "south", "2026-01-31", 5, 4, 3, 6),
         ("i3", "rug", "north", "2026-01-31", None, None, 50, None),
     ),
-    "customer_profiles": rows(
+    "customer_profiles": named_rows(
         "customer_id city state customer_segment signup_date",
         ("ann", "Ash", "AA", "home", "1999-05-05"),
         ("bob", "Birch", "BB", "trade", "2024-02-29"),
     ),
-    "product_master": rows(
+    "product_master": named_rows(
         "product_id launch_date cost_price", ("lamp", "2020-05-17", "10"), ("rug", "2020-12-31", "90")
     ),
 }
