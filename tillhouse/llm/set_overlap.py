@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lowest_connected, owners, run_offsets
 from tillhouse.llm.execution import Batches, Columns, map_batches, map_groups
+from tillhouse.llm.salting import join_salted
 from tillhouse.llm.words import shingle_sets
 from tillhouse.operators.components import connected_components
 from tillhouse.workspace import materialize
@@ -72,8 +73,7 @@ def verified_groups(members: DataFrame, likeness: Likeness, block_shingles: int)
     without links may be missing from the result.
     """
     centre = F.max(F.struct("centrality", "node"))["node"].alias("centre")
-    clusters = materialize(members.groupBy("cluster").agg(_blocks(block_shingles).alias("blocks"), centre))
-    members = members.join(clusters, "cluster")
+    clusters, members = _by_cluster(members, _blocks(block_shingles).alias("blocks"), centre)
 
     is_centre = F.col("node") == F.col("centre")
     blocks = F.when(is_centre, F.sequence(F.lit(1), "blocks")).otherwise(F.array(_own_block("blocks")))
@@ -91,6 +91,13 @@ def verified_groups(members: DataFrame, likeness: Likeness, block_shingles: int)
     return linked_groups(local.unionByName(across).select("node", "component"))
 
 
+def _by_cluster(members: DataFrame, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """The clusters' aggregates, and the members with those of their own. A crowd stays spread out."""
+    counted = materialize(members.groupBy("cluster").agg(F.count("*").alias("count"), *aggregates))
+    clusters = counted.drop("count")
+    return clusters, join_salted(members, clusters, "cluster", counted, F.col("node"))
+
+
 def _blocks(block_shingles: int, counted: Column | None = None) -> Column:
     weight = F.col("n_shingles") + _MEMBER_WEIGHT
     return F.ceil(F.sum(weight if counted is None else F.when(counted, weight)) / block_shingles)
@@ -124,8 +131,8 @@ def _linkable(crowd: DataFrame, likeness: Likeness) -> DataFrame:
 def _compare_strays(crowd: DataFrame, likeness: Likeness, block_shingles: int) -> DataFrame:
     """Meet each block of unattached members with each block of all members of their cluster."""
     is_stray = F.col("attached").isNull()
-    grid = crowd.groupBy("cluster").agg(
-        _blocks(block_shingles, is_stray).alias("rows"), _blocks(block_shingles).alias("columns")
+    _, crowd = _by_cluster(
+        crowd, _blocks(block_shingles, is_stray).alias("rows"), _blocks(block_shingles).alias("columns")
     )
     down = F.transform(
         F.sequence(F.lit(1), "rows"), lambda row: F.xxhash64("cluster", row, _own_block("columns"))
@@ -134,7 +141,7 @@ def _compare_strays(crowd: DataFrame, likeness: Likeness, block_shingles: int) -
         F.sequence(F.lit(1), "columns"), lambda column: F.xxhash64("cluster", _own_block("rows"), column)
     )
     tiles = F.when(is_stray, F.array_union(down, along)).otherwise(down)
-    return _compare_within_tiles(crowd.join(grid.where(F.col("rows") > 0), "cluster"), tiles, likeness)
+    return _compare_within_tiles(crowd.where(F.col("rows") > 0), tiles, likeness)
 
 
 def _compare_within_tiles(members: DataFrame, tiles: Column, likeness: Likeness) -> DataFrame:
