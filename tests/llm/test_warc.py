@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 import zlib
 from itertools import islice, repeat
 
@@ -134,6 +135,25 @@ def test_broken_compression_is_reported_and_spares_the_records_before_it(spark,
     ]
 
 
+def test_an_error_of_the_storage_fails_the_read_instead_of_passing_for_damage(spark, tmp_path):
+    write_warc(pages_of(spark, [(1, "u", prose(1, 500))]), f"{tmp_path}/out")
+    # A made-up fault: the archives stay sound, but their checksums make the file system refuse them.
+    for checksums in (tmp_path / "out").glob(".*.warc.gz.crc"):
+        stored = checksums.read_bytes()
+        checksums.write_bytes(stored[:8] + bytes(len(stored) - 8))
+    with configured(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            read_warc(spark, f"{tmp_path}/out")
+
+
+def test_compressed_bytes_that_look_like_line_ends_survive(spark, tmp_path):
+    blocks = sorted(random.Random(seed).randbytes(300_000) for seed in range(4))
+    archive = b"".join(gzip.compress(record(block, Type="resource")) for block in blocks)
+    assert archive.count(b"\r\n") > 10
+    (tmp_path / "noise.warc.gz").write_bytes(archive)
+    assert rows_of(read_warc(spark, str(tmp_path)), "payload", "problem") == [(one, None) for one in blocks]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages_of(spark, []), f"{tmp_path}/out")
     assert read_warc(spark, f"{tmp_path}/out").collect() == []

@@ -33,7 +33,6 @@ from tillhouse.llm.execution import (
 )
 from tillhouse.llm.salting import join_salted
 from tillhouse.llm.warc_format import chunked_response, compressed_record, parse_records, response_payload
-from tillhouse.operators.joins import join_groups
 from tillhouse.workspace import materialize, scratch_scope
 
 # An extension field, which ties a record to its row.
@@ -59,8 +58,9 @@ _SEGMENT_FIELD_OF_COLUMN = {
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 
-# Spark's text reader cuts archives here, mostly between records. The parser gets these bytes back.
-_CUT = b"\nWARC/"
+# Spark's text reader cuts archives here: at every header line, or about every 64 KB of compressed
+# bytes. The parser gets these bytes back.
+_CUT = b"\r\n"
 _SMALLEST_READ_TASK, _LARGEST_READ_TASK = 4 << 20, 128 << 20
 
 
@@ -127,7 +127,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage fails nothing and is never silent. A record with missing or conflicting segments, a wrong
     total length or broken framing has a `problem` and no payload, and the unreadable rest of a file is
-    one such row. Files may be of any size: each is streamed through one task, a few records at a time.
+    one such row. An error of the storage is not damage: it fails the task, which Spark then retries.
+    Files may be of any size: each is streamed through one task, a few records at a time.
     """
     records = _stored_records(spark, path)
     numbers = ("page_id", "segment", "total_length")
@@ -144,13 +145,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, carried: list[str]) -> DataFrame:
     """Give each revisit the `carried` columns of the response it refers to, or nulls if there is none.
 
-    `records` is read several times, so pass a stored table.
+    `records` is read several times, so pass a stored table. The revisits of a popular response are
+    spread over many tasks.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *carried)
-    responses = responses.where(F.col("refers_to").isNotNull()).dropDuplicates(["refers_to"])
-    resolved = join_groups(records.where(is_revisit).drop(*carried), responses, ["refers_to"], "left")
-    return records.where(~is_revisit).unionByName(resolved)
+    others, revisits = records.where(~is_revisit), records.where(is_revisit).drop(*carried)
+    referring, aimless = revisits.where("refers_to IS NOT NULL"), revisits.where("refers_to IS NULL")
+    counts = referring.groupBy("refers_to").count()
+    responses = (
+        others.select(F.col("record_id").alias("refers_to"), *carried)
+        .join(counts, "refers_to", "left_semi")
+        .dropDuplicates(["refers_to"])
+    )
+    resolved = join_salted(referring, responses, "refers_to", counts, F.col("record_id"))
+    return others.unionByName(resolved).unionByName(aimless, allowMissingColumns=True)
 
 
 def _fields(capture: dict, date: str) -> dict[str, object]:
@@ -194,26 +202,28 @@ def _segmented(fields: dict[str, object], block: bytes, segment_bytes: int) -> I
 
 def _stored_records(spark: SparkSession, path: str) -> DataFrame:
     """The records and segments as the files hold them, and a row for what cannot be read of a file."""
-    file = F.col("_metadata.file_path").alias("file")
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    files = listing.where("length > 0").select(file, "length")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     largest = files.agg(F.max("length")).first()[0] or 0
     # A block may quote whole records, so only a reader that began at the top of a file can tell them.
     unsplit = {
         "spark.sql.files.openCostInBytes": str(max(largest, _SMALLEST_READ_TASK)),
         "spark.sql.files.maxPartitionBytes": str(max(largest, _LARGEST_READ_TASK)),
     }
-    # The reader stops at broken compression without a word. The parser then finds the file unfinished.
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, lineSep=_CUT.decode())
-    pieces = reader.text(path).select(file, F.col("value").cast("binary"))
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, **_keep_compressed(spark))
+    pieces = reader.text(path, lineSep=_CUT.decode()).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    )
     names = ["file", *_FIELD_OF_COLUMN, *_SEGMENT_FIELD_OF_COLUMN, "problem"]
     layout = "".join(f"{name} string, " for name in names) + "block binary"
     with configured(spark, unsplit):
-        records = materialize(map_batches(pieces, layout, _parse_files))
+        return materialize(map_batches(pieces, layout, _parse_files))
+
 
-    unread = files.select("file").join(records.select("file").distinct(), "file", "left_anti")
-    unread = materialize(unread.withColumn("problem", F.lit("damaged archive: no record can be read")))
-    return records.unionByName(unread, allowMissingColumns=True)
+def _keep_compressed(spark: SparkSession) -> dict[str, str]:
+    """Reader options that leave gzip to the parser, so that any error in the reader is the storage's."""
+    codec = "org.apache.hadoop.io.compress.PassthroughCodec"
+    # The option's name differs between plain and shaded builds of Hadoop.
+    return {"io.compression.codecs": codec, getattr(spark._jvm, codec).OPT_EXTENSION: ".gz"}
 
 
 def _parse_files(batches: Batches) -> Iterator[Columns]:
@@ -231,15 +241,24 @@ def _parse_files(batches: Batches) -> Iterator[Columns]:
 def _rows_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     wanted = [*_FIELD_OF_COLUMN.values(), *_SEGMENT_FIELD_OF_COLUMN.values()]
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for path, own in groupby(rows, itemgetter(0)):
-        pieces = (_CUT + piece if number else piece for number, (_, piece) in enumerate(own))
+    for (path, size), own in groupby(rows, itemgetter(0, 1)):
         try:
-            for fields, block in parse_records(pieces):
+            for fields, block in parse_records(_uncut(map(itemgetter(2), own), size)):
                 yield path, *map(fields.get, wanted), None, block
         except ValueError as error:
             yield path, *[None] * len(wanted), f"damaged archive: {error}", b""
 
 
+def _uncut(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """Put back the bytes at which a file was cut. Only its size tells whether it ended with them."""
+    for number, piece in enumerate(pieces):
+        piece = _CUT + piece if number else piece
+        file_size -= len(piece)
+        yield piece
+    if file_size:
+        yield _CUT
+
+
 def _reassembled(segments: DataFrame) -> DataFrame:
     """Join each origin's segments in order, and check that they are all there and add up.
 

@@ -61,7 +61,9 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
     The archive may be cut into `pieces` anywhere, and they are taken only as they are needed. Raises
     ValueError on reaching damage, which includes an end without the two line ends that close a record.
     """
-    stream, owed_line_ends = io.BufferedReader(_Concatenation(pieces)), 0
+    stream, owed_line_ends, fields = io.BufferedReader(_Concatenation(pieces)), 0, None
+    if not stream.peek():
+        return
     if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     try:
@@ -70,6 +72,8 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
                 owed_line_ends = owed_line_ends - 1 if line.endswith(b"\n") else 1
                 continue
             if not line.startswith(b"WARC/"):
+                if fields is None:
+                    break
                 raise ValueError("no record where one should start")
             fields, name = {}, None
             while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
@@ -85,8 +89,12 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
             if len(block) != size:
                 raise ValueError("a record is cut short")
             yield fields, block
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except EOFError:
+        owed_line_ends = 2
+    except (gzip.BadGzipFile, zlib.error) as error:
         raise ValueError(str(error)) from error
+    if fields is None:
+        raise ValueError("no record can be read")
     if owed_line_ends > 0:
         raise ValueError("it breaks off after a record")
 
