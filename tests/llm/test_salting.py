@@ -2,14 +2,19 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import with_clashing_columns
-from tests.support import configured
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import configured, frame, rows_of
+from tillhouse.llm import decontamination, near_duplicates, salting
 from tillhouse.llm.html_extraction import extract_main_text
+from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.salting import join_salted
+from tillhouse.llm.warc import resolve_revisits
 
 ROWS = 60_000
+POPULAR = prose(1, 30)
 
 # Nothing is small enough to broadcast, and Spark gives no help with skew.
 UNAIDED = {
@@ -27,6 +32,29 @@ def largest_share(rows):
     return max(Counter(row.task for row in rows).values()) / len(rows)
 
 
+@pytest.fixture
+def shares(monkeypatch):
+    """By join key, the share of a salted join's rows that its busiest task got."""
+    measured = {}
+
+    def measuring(rows, table, key, counts, deal_by):
+        joined = join_salted(rows, table, key, counts, deal_by)
+        if placed := with_tasks(joined.select(key)):
+            measured[key] = largest_share(placed)
+        return joined
+
+    for module in (salting, near_duplicates, decontamination):
+        monkeypatch.setattr(module, "join_salted", measuring)
+    return measured
+
+
+@pytest.fixture
+def copies(spark):
+    """Documents of which every second is the same text, and the others are null."""
+    text = F.when(F.col("id") % 2 == 0, F.lit(POPULAR))
+    return spark.range(ROWS).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+
 def test_hot_keys_are_spread_whether_or_not_they_have_a_partner(spark):
     rows = with_clashing_columns(spark.range(ROWS).selectExpr("id AS n", "if(id % 3 < 2, id % 3, id) AS k"))
     table = spark.range(1, 100).selectExpr("id AS k", "-id AS partner")
@@ -50,3 +78,39 @@ def test_a_huge_host_and_pages_without_a_url_are_extracted_by_many_tasks(spark):
     assert len(result) == ROWS
     assert all(row.text == "Since 1900 " * (row.id % 3 > 0) + f"Story {row.id}" for row in result)
     assert largest_share(result) < 0.2
+
+
+def test_a_huge_group_of_copies_learns_its_leader_in_many_tasks(spark, copies, shares):
+    with configured(spark, UNAIDED):
+        found = near_duplicates.find_near_duplicates(copies)
+    assert rows_of(found, "doc_id", "component_id") == [(n, n * (n % 2)) for n in range(ROWS)]
+    assert shares["set_digest"] < 0.3
+
+
+def test_a_huge_group_of_copies_is_cut_by_many_tasks(spark, copies, shares):
+    with configured(spark, UNAIDED):
+        left = rows_of(remove_repeats(copies).where("length(kept) > 0"), "doc_id", "kept")
+    assert left == [(0, POPULAR.encode())]
+    assert shares["digest"] < 0.3
+
+
+def test_a_passage_that_half_the_corpus_quotes_is_verified_by_many_tasks(spark, copies, shares):
+    benchmark = frame(spark, [(7, " ".join(POPULAR.split()[:10]))], item_id="bigint", text="string")
+    with configured(spark, UNAIDED):
+        found = decontamination.find_contamination(copies, benchmark)
+    assert rows_of(found, "doc_id", "item_ids") == [(n, [] if n % 2 else [7]) for n in range(ROWS)]
+    assert shares["shingle"] < 0.3
+
+
+def test_revisits_of_one_response_or_of_none_are_resolved_by_many_tasks(spark):
+    records = spark.range(ROWS, numPartitions=8).selectExpr(
+        "string(id) AS record_id",
+        "if(id = 0, 'response', 'revisit') AS record_type",
+        "elt(int(id % 3) + 1, '0', 'lost', NULL) AS refers_to",
+        "if(id = 0, 'body', NULL) AS payload",
+    )
+    with configured(spark, UNAIDED):
+        result = with_tasks(resolve_revisits(records, ["payload"]))
+    assert len(result) == ROWS
+    assert all(row.payload == ("body" if row.refers_to == "0" else None) for row in result)
+    assert largest_share(result) < 0.2

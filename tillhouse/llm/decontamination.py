@@ -6,7 +6,8 @@ its occurrences are joined with the window. Bounds on length and position then d
 window would not fit, and the words of the others are compared exactly.
 
 Neither side is broadcast or collected. A bitmap of fixed size keeps the shingles that cannot join,
-which is nearly all of the corpus, from ever leaving their tasks.
+which is nearly all of the corpus, from ever leaving their tasks. The join is salted, so a passage that
+very many documents quote is verified by many tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tillhouse.llm.execution import (
     same_key,
     spread,
 )
+from tillhouse.llm.salting import join_salted
 from tillhouse.llm.words import LETTERS_AND_DIGITS, Words, shingle_hashes, split_words
 from tillhouse.workspace import materialize
 
@@ -108,9 +110,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
     contained = F.slice("context", F.col("lead") - F.col("offset") + 1, length) == F.col("words")
     spans = F.collect_set(F.struct(start.alias("first"), (start + length - 1).alias("last")))
     hit_words = F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"])))
+    probes = probed.select(*KEY, "n_words", F.inline("probes"))
+    counts = probed.select(F.explode("probes.shingle").alias("shingle")).groupBy("shingle").count()
     hits = (
-        probed.select(*KEY, "n_words", F.inline("probes"))
-        .join(prefixes, "shingle")
+        join_salted(probes, prefixes, "shingle", counts, F.struct(*KEY, "position"))
         .where(F.when(fits, contained))
         .groupBy(*KEY)
         .agg(

@@ -28,10 +28,10 @@ from tillhouse.llm.execution import (
     spare_name,
     spread,
 )
+from tillhouse.llm.salting import join_back_salted, join_salted
 from tillhouse.llm.set_overlap import Likeness, linked_groups, spanning_links, verified_groups
 from tillhouse.llm.set_sketch import REGISTER, JointEstimate, sketch_sets
 from tillhouse.llm.words import shingle_sets
-from tillhouse.operators.joins import join_back
 from tillhouse.workspace import materialize
 
 
@@ -87,7 +87,7 @@ def _label(docs: DataFrame, likeness: Likeness, banding: Banding) -> DataFrame:
     sets = materialize(
         rows.where("n_shingles > 0")
         .groupBy("set_digest", "n_shingles")
-        .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
+        .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.count("*").alias("count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -99,11 +99,16 @@ def _label(docs: DataFrame, likeness: Likeness, banding: Banding) -> DataFrame:
 
     groups = verified_groups(members, likeness, banding.block_shingles)
     groups = materialize(groups.join(sets.select("node", "key"), "node"))
-    led = join_back(groups, ["component"], F.min("key").alias("leader")).select("node", "leader")
-    leaders = sets.join(led, "node", "left").select("set_digest", F.coalesce("leader", "key").alias("leader"))
-    return rows.join(leaders, "set_digest", "left").select(
-        "doc_id", "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
+    led = join_back_salted(groups, "component", F.col("node"), F.min("key").alias("leader"))
+    leader = F.coalesce("leader", "key").alias("leader")
+    leaders = (
+        sets.join(led.select("node", "leader"), "node", "left")
+        .where("count > 1 OR leader IS NOT NULL")
+        .select("set_digest", leader)
     )
+    linked = join_salted(rows.where("n_shingles > 0"), leaders, "set_digest", sets, F.col("key"))
+    everyone = linked.unionByName(rows.where("n_shingles = 0"), allowMissingColumns=True)
+    return everyone.select("doc_id", "key", "n_shingles", leader)
 
 
 def _sketched(docs: DataFrame, likeness: Likeness, banding: Banding) -> DataFrame:
@@ -130,8 +135,8 @@ def _shared_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
         for band in range(banding.bands)
     ]
     entries = sets.select(F.explode(F.array(*bands)).alias("bucket"), "node")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("lowest"))
-    return materialize(entries.join(materialize(sizes.where("members > 1")), "bucket"))
+    sizes = F.count("*").alias("members"), F.min("node").alias("lowest")
+    return materialize(join_back_salted(entries, "bucket", F.col("node"), *sizes).where("members > 1"))
 
 
 def _candidate_links(sets: DataFrame, buckets: DataFrame, likeness: Likeness, banding: Banding) -> DataFrame:

@@ -45,9 +45,9 @@ from tillhouse.llm.execution import (
     spare_name,
     spread,
 )
+from tillhouse.llm.salting import join_back_salted
 from tillhouse.llm.suffix_array import MAX_BYTES
 from tillhouse.llm.window_shards import merge_runs, run_layout, search_shards
-from tillhouse.operators.joins import join_back
 from tillhouse.workspace import materialize
 
 # An anchor on its way to be counted. The rest of its hash has chosen the bucket that it travels to.
@@ -124,8 +124,9 @@ def _find_repeats(keyed: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """`id`, `tie` and the `packed` spans, in no order, of every document that has some."""
     keyed = keyed.where(F.length("text") >= length)
     digests = keyed.selectExpr(*KEY, "unhex(sha2(text, 256)) AS digest", "length(text) AS bytes")
-    texts = materialize(join_back(materialize(digests.distinct()), ["digest"], F.min("id").alias("first_id")))
-    originals, copies = texts.where("id = first_id"), texts.where("id != first_id")
+    first_id = F.min("id").alias("first_id")
+    texts = materialize(join_back_salted(materialize(digests.distinct()), "digest", F.col("id"), first_id))
+    originals, copies = texts.where("first_id IS NULL OR id = first_id"), texts.where("id != first_id")
     buckets = max(_LEAST_BUCKETS, (originals.agg(F.sum("bytes")).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET)
 
     stretches = materialize(originals.select(*KEY).join(_suspect_stretches(keyed, length, buckets), "tie"))

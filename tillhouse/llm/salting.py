@@ -1,4 +1,4 @@
-"""A join that spreads the rows of a hot key, such as a huge host or group of copies, over many tasks."""
+"""Joins that spread the rows of a hot key, such as a huge host or group of copies, over many tasks."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ _ROWS_PER_SALT = 1000
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame, deal_by: Column) -> DataFrame:
-    """Left join `rows` to a `table` with one row per `key`, which must not be null.
+    """Left join `rows` to a `table` with few rows per `key`, which must not be null.
 
     `counts` has each key with its `count` of rows. The most frequent keys, as many as a shuffle has
     tasks, are broadcast; no other can exceed one task's even share. Their rows are dealt into small
@@ -31,3 +31,9 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame,
     copied = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
     # Stored, so that the planner sees its real size and leaves the rows unshuffled if it is small.
     return dealt.join(materialize(copied), [key, salt], "left").drop(salt)
+
+
+def join_back_salted(rows: DataFrame, key: str, deal_by: Column, *aggregates: Column) -> DataFrame:
+    """Give each row the `aggregates` of all rows with its `key`, or nulls if no other row has that key."""
+    shared = materialize(rows.groupBy(key).agg(F.count("*").alias("count"), *aggregates).where("count > 1"))
+    return join_salted(rows, shared.drop("count"), key, shared, deal_by)
