@@ -20,12 +20,12 @@ from tillhouse.workspace import materialize
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, start: int = 1, compact: bool = False) -> DataFrame:
     """Number the rows without gaps, in their present order.
 
     The rows are stored together with their positions, so a number never changes afterwards.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()), compact)
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
     task = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(stored.groupBy(task).count().collect())

@@ -27,7 +27,8 @@ from tillhouse.sources.completion import is_finished
 from tillhouse.sources.jdbc import Database, embedded_database
 from tillhouse.sources.tables import Sources
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.facts import build_star
+from tillhouse.star.dimensions import build_dimensions
+from tillhouse.star.facts import build_star, stored_orders
 from tillhouse.workspace import scratch_folder, scratch_scope
 
 # The export dates on which the second and the third delivery of order lines begin.
@@ -75,11 +76,15 @@ def warehouse_rebuild_kept_keys(
     The warehouse is loaded first only if `output_dir` holds none yet.
     """
     sources, warehouse = Sources(spark, data_dir), _warehouse(spark, output_dir, database)
-    if not is_finished(spark, warehouse.folder):
-        with scratch_scope(spark):
-            load_tables(build_star(sources), warehouse)
-    merge_products(warehouse, sources["product_changes"])
-    rebuild_facts(warehouse, sources)
+    with scratch_scope(spark):
+        orders = None
+        if not is_finished(spark, warehouse.folder):
+            dimensions = build_dimensions(sources)
+            orders = stored_orders(sources, dimensions)
+            with scratch_scope(spark):
+                load_tables(build_star(sources, dimensions, orders), warehouse)
+        merge_products(warehouse, sources["product_changes"])
+        rebuild_facts(warehouse, sources, orders)
     return product_links(warehouse)
 
 

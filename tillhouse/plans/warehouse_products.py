@@ -41,15 +41,16 @@ def merge_products(warehouse: Warehouse, changes: DataFrame) -> None:
         warehouse.write("dim_product", PRODUCT_UPSERT.apply(warehouse.read("dim_product", layout), changes))
 
 
-def rebuild_facts(warehouse: Warehouse, sources: Sources) -> None:
+def rebuild_facts(warehouse: Warehouse, sources: Sources, orders: DataFrame | None = None) -> None:
     """Replace the facts, looking up keys and costs in the stored dimensions.
 
     As no key moves, old and new facts are equally valid, and the warehouse stays readable throughout.
+    Orders hold no product key, so the `stored_orders` of a load from the same sources can serve again.
     """
     stored = open_star(warehouse).tables
     dimensions = {name: stored[name] for name in DIMENSIONS}
     with scratch_scope(warehouse.spark):
-        tables = build_star(sources, dimensions)
+        tables = build_star(sources, dimensions, orders)
         load_facts({name: tables[name] for name in FACTS}, dimensions, warehouse)
 
 

@@ -4,7 +4,8 @@ A row whose order is unknown is left out. Any other failed lookup keeps the row,
 Facts that stem from an order are dated by its purchase.
 
 Lookups that belong to the order are made on the orders, before these meet the more numerous lines.
-No join is hinted: Spark broadcasts a dimension while it is small, and beyond that shuffles it and
+Amounts are derived after the joins, so that no shuffle carries them.
+No lookup is hinted: Spark broadcasts a dimension while it is small, and beyond that shuffles it and
 splits the hot keys.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.columns import conform
 from tillhouse.functions.money import line_margin, line_profit, stock_value
 from tillhouse.functions.reuse import built_once
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.numbering import number_rows
 from tillhouse.parallel import for_each
 from tillhouse.sources.tables import Sources
@@ -49,12 +51,12 @@ def with_inventory_value(counts: DataFrame) -> DataFrame:
 
 def sales(sources: Sources, dimensions: Tables) -> DataFrame:
     """Order lines of any status. Their geography is the seller's, not the customer's."""
-    paid_by = _look_up(staging.first_payment_types(sources), dimensions, "dim_payment")
-    orders = staging.orders(sources).join(paid_by, "order_id", "left")
-    lines = with_profit(_look_up(staging.lines(sources), dimensions, "dim_product"))
-    return with_seller_keys(lines, sources, dimensions).join(
-        _look_up(orders, dimensions, "dim_customer"), "order_id"
-    )
+    return _priced(_keyed_lines(sources, dimensions, _keyed_orders(sources, dimensions)), sources)
+
+
+def stored_orders(sources: Sources, dimensions: Tables) -> DataFrame:
+    """The orders with the keys of their account and payment type, looked up once for all facts."""
+    return _per_order(_keyed_orders(sources, dimensions).drop("customer_id", "payment_type", "sale_date"))
 
 
 def with_seller_keys(lines: DataFrame, sources: Sources, dimensions: Tables) -> DataFrame:
@@ -88,9 +90,10 @@ def reviews(sources: Sources, dimensions: Tables) -> DataFrame:
     return _look_up(credited, dimensions, "dim_product").join(orders, "order_id")
 
 
-def payments(sources: Sources, dimensions: Tables) -> DataFrame:
-    """Payments in the reporting currency."""
-    orders = _look_up(staging.orders(sources), dimensions, "dim_customer")
+def payments(sources: Sources, dimensions: Tables, orders: DataFrame | None = None) -> DataFrame:
+    """Payments in the reporting currency. `orders` are the `stored_orders`, if they are at hand."""
+    if orders is None:
+        orders = _look_up(staging.orders(sources), dimensions, "dim_customer")
     return staging.payments(sources).join(orders, "order_id")
 
 
@@ -118,37 +121,91 @@ def build_fact(sources: Sources, name: str, dimensions: Tables | None = None) ->
     return _numbered(name, _ROWS[name](sources, dimensions))
 
 
-def build_star(sources: Sources, kept: Tables | None = None) -> dict[str, DataFrame]:
-    """All seventeen tables by name, dimensions first. Dimensions that are `kept` are used as they are."""
+def build_star(
+    sources: Sources, kept: Tables | None = None, orders: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All seventeen tables by name, dimensions first.
+
+    Dimensions that are `kept` are used as they are, and so are `orders`, the `stored_orders` of these.
+    """
     kept = kept or {}
     dimensions = {**build_dimensions(sources, [name for name in DIMENSIONS if name not in kept]), **kept}
+    if orders is None:
+        orders = stored_orders(sources, dimensions)
 
     def build(name: str) -> Tables:
         if name == "fact_sales":
-            return _line_facts(sources, dimensions)
+            return _line_facts(sources, dimensions, orders)
+        if name == "fact_payments":
+            return {name: _numbered(name, payments(sources, dimensions, orders))}
         return {name: build_fact(sources, name, dimensions)}
 
-    separate = [name for name in FACTS if name not in ("fact_returns", "fact_shipping")]
+    separate = [name for name in FACTS if name not in ("fact_returns", "fact_shipping", "fact_reviews")]
     facts = {}
     for built in for_each(sources.spark, separate, build).values():
         facts.update(built)
     return {**dimensions, **{name: facts[name] for name in FACTS}}
 
 
-def _line_facts(sources: Sources, dimensions: Tables) -> Tables:
-    """The three facts made of order lines, from one pass through the joins."""
+def _line_facts(sources: Sources, dimensions: Tables, orders: DataFrame) -> Tables:
+    """The four facts that need the order lines, from one pass through the joins."""
     facts = ("fact_sales", "fact_shipping", "fact_returns")
-    needed = {"is_returned"}.union(*(FACTS[name].columns for name in facts))
-    joined = sales(sources, dimensions)
-    lines = number_rows(joined.select(*(name for name in joined.columns if name in needed)), "sales_sk")
+    needed = {"is_returned", "price", "freight_value"}.union(*(FACTS[name].columns for name in facts))
+    joined = _keyed_lines(sources, dimensions, orders)
+    narrow = joined.select(*(name for name in joined.columns if name in needed))
+    numbered = number_rows(narrow, "sales_sk", compact=True)
+    lines = _priced(numbered, sources)
     shipments = staging.as_shipments(lines).withColumnRenamed("sales_sk", "shipping_sk")
+    credited = _with_first_product_key(orders, numbered, sources, dimensions)
     return {
         "fact_sales": conform(lines, FACTS["fact_sales"].columns),
         "fact_shipping": conform(shipments, FACTS["fact_shipping"].columns),
         "fact_returns": _numbered("fact_returns", staging.as_returns(lines.where("is_returned"))),
+        "fact_reviews": _numbered("fact_reviews", staging.reviews(sources).join(credited, "order_id")),
     }
 
 
+def _keyed_orders(sources: Sources, dimensions: Tables) -> DataFrame:
+    paid_by = _look_up(staging.first_payment_types(sources), dimensions, "dim_payment")
+    return _look_up(staging.orders(sources).join(paid_by, "order_id", "left"), dimensions, "dim_customer")
+
+
+def _per_order(orders: DataFrame) -> DataFrame:
+    """Store rows of orders. They grow with the facts, so they are never broadcast through the driver."""
+    return materialize(orders, compact=True).hint("merge")
+
+
+def _keyed_lines(sources: Sources, dimensions: Tables, orders: DataFrame) -> DataFrame:
+    items = with_seller_keys(_look_up(sources["order_items"], dimensions, "dim_product"), sources, dimensions)
+    return items.join(orders, "order_id")
+
+
+def _priced(items: DataFrame, sources: Sources) -> DataFrame:
+    return with_profit(staging.with_line_amounts(items, sources))
+
+
+def _with_first_product_key(
+    orders: DataFrame, lines: DataFrame, sources: Sources, dimensions: Tables
+) -> DataFrame:
+    """Each order's date and account, with the `product_sk` that its first line already has.
+
+    If different products share the lowest line number, their ids decide, so those are looked up.
+    """
+    key = F.col("product_sk")
+    lowest = F.min(F.struct("order_item_id", key))["product_sk"]
+    highest = F.min(F.struct("order_item_id", key.isNull(), -key, key))["product_sk"]
+    firsts = lines.groupBy("order_id").agg(
+        lowest.alias("product_sk"), (~lowest.eqNullSafe(highest)).alias("is_tied")
+    )
+    dated = orders.select("order_id", "date_sk", "customer_sk")
+    credited = _per_order(dated.join(firsts, "order_id", "left"))
+    tied = credited.where("is_tied").drop("product_sk")
+    if not tied.count():
+        return credited
+    settled = _look_up(staging.with_first_product(tied, sources), dimensions, "dim_product")
+    return stack([credited.where("is_tied IS NOT TRUE"), settled])
+
+
 @built_once
 def _profit_and_margin() -> tuple[Column, Column]:
     net_sales = F.col("net_sales")
@@ -168,4 +225,4 @@ def _look_up(rows: DataFrame, dimensions: Tables, *names: str) -> DataFrame:
 
 def _numbered(name: str, rows: DataFrame) -> DataFrame:
     key, *others = FACTS[name].columns
-    return conform(number_rows(rows.select(*others), key), FACTS[name].columns)
+    return conform(number_rows(rows.select(*others), key, compact=True), FACTS[name].columns)

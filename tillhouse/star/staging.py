@@ -39,11 +39,16 @@ def orders(sources: Sources, period: Period | None = None) -> DataFrame:
 
 
 def lines(sources: Sources) -> DataFrame:
-    """One row per order line, orphans included.
+    """One row per order line, orphans included."""
+    return with_line_amounts(sources["order_items"], sources)
+
+
+def with_line_amounts(items: DataFrame, sources: Sources) -> DataFrame:
+    """Add the amounts in the reporting currency to order items.
 
     A line is one unit without discount, unless the items have `quantity` and `discount` columns.
     """
-    items = with_defaults(sources["order_items"], {"quantity": 1, "discount": 0})
+    items = with_defaults(items, {"quantity": 1, "discount": 0})
     return items.withColumns(_line_amounts(sources.settings.exchange_rate))
 
 

@@ -19,6 +19,9 @@ from tillhouse.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For tables as large as the facts. Spark's default, Snappy, hardly shrinks their ids and keys.
+COMPACT_CODEC = "zstd"
+
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
 
@@ -63,13 +66,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and read them back.
 
     This cuts the lineage and fixes the values, so a lost executor costs only a re-read. Unlike a
     cache, it lets each reader prune columns and tells the planner the rows' real size.
+
+    A `compact` table takes about a third less disk. That does not suit a lookup table, which the
+    planner would take for smaller than it is, and broadcast.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
+    return _stored_in(scratch_folder(rows.sparkSession, "table"), rows, compact)
 
 
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
@@ -79,7 +85,9 @@ def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFr
         return _stored_in(folder, job())
 
 
-def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+def _stored_in(folder: str, rows: DataFrame, compact: bool = False) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    # Version 2 stores row numbers and sorted ids as differences.
+    options = {"compression": COMPACT_CODEC, "parquet.writer.version": "v2"} if compact else {}
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
