@@ -7,10 +7,14 @@ carry a 1 to count. Every shuffle is on a fine key and smaller than the last, wh
 
 Total rows branch off as late as they can. Lines of one order differ in product but share the date,
 so product totals must branch off before orders are counted and date totals only after.
+
+Spark sizes a task by the bytes that it reads, not by the copies that it then makes for total rows and
+holds in its hash tables. So the orders are first dealt out to as many tasks as those copies call for.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -24,6 +28,9 @@ from tillhouse.operators.grouping import sum_by
 from tillhouse.star.model import ATTRIBUTES, Star
 from tillhouse.star.slicers import Slicers
 
+# The rows that one task should hold while counting, the copies for total rows included.
+ROWS_PER_TASK = 1_000_000
+
 _ORDERS = "total_orders"
 
 # Private copies of the ids that are counted, since a total row may blank the attribute itself.
@@ -80,7 +87,7 @@ class _Reduction:
         columns = list(dict.fromkeys([*self._attributes, *ids.values()]))
         amounts = list(dict.fromkeys(total.column for total in self._totals.values()))
         if _ORDERS in self._spans:
-            rows = star.order_totals(columns, amounts, slicers)
+            rows = self._dealt_out(star.order_totals(columns, amounts, slicers), fact, slicers)
             ids[_ORDER] = "order_id"
         else:
             rows = star.rows(fact, [*columns, *amounts], slicers)
@@ -88,6 +95,20 @@ class _Reduction:
         renamed = (f"{column} AS {name}" for name, column in copies.items())
         return rows.selectExpr(f"0 AS {LEVEL}", *self._attributes, *renamed)
 
+    def _dealt_out(self, orders: DataFrame, fact: str, slicers: Slicers) -> DataFrame:
+        """The order totals in tasks of bounded size. Dealing by order keeps a huge account spread out."""
+        if not self._grouping.has_totals or not (self._owners or self._by_line.has_totals):
+            return orders
+        copies = self._star.size(fact, slicers.period) * len(self._grouping.levels)
+        if copies <= ROWS_PER_TASK:
+            return orders
+        spark = self._star.spark
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(copies / ROWS_PER_TASK))
+        # Spark drops a shuffle that repeats the join's, and would then be free to merge its tasks.
+        if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
+            tasks += 1
+        return orders.repartition(tasks, "order_id")
+
     def _count_orders(self, rows: DataFrame) -> DataFrame:
         if _ORDERS not in self._spans:
             return rows

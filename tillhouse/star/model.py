@@ -116,6 +116,12 @@ class Star(ABC):
         grain = [name for name in detail.columns if name in ("order_id", *by)]
         return _join_orders(sum_by(detail, grain, amounts), orders).select(*columns)
 
+    def size(self, fact: str, period: Period | None = None) -> int:
+        """At least the number of a fact's rows in a period, counted without any join."""
+        if fact in self._extracts:
+            return self._extracts[fact].count()
+        return self._fact(fact, period and period.overlap(self.calendar), ())[0].count()
+
     def rows_for_any(self, fact: str, columns: Sequence[str], selections: Sequence[Slicers]) -> DataFrame:
         """At least the fact rows that one of the selections wants. Their dates reach the scan."""
         periods = [slicers.period and slicers.period.overlap(self.calendar) for slicers in selections]
