@@ -23,3 +23,7 @@ def assert_tasks_follow_the_copies(spark, data_dir, monkeypatch, query, levels:
 
 def test_a_cube_gets_more_tasks_rather_than_larger_ones(spark, odd_data, monkeypatch):
     assert_tasks_follow_the_copies(spark, odd_data, monkeypatch, queries.kpi_measure_cube, levels=8)
+
+
+def test_date_roles_get_more_tasks_rather_than_larger_ones(spark, odd_data, monkeypatch):
+    assert_tasks_follow_the_copies(spark, odd_data, monkeypatch, queries.date_role_measures, levels=4)
