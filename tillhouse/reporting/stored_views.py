@@ -34,9 +34,14 @@ VIEW_DEFINITIONS = {
         ) s JOIN {dim_customer} c ON c.customer_sk = s.customer_sk""",
     "vw_product_performance": """
         SELECT p.sku, p.brand, p.collection, sum(s.quantity) AS total_units_sold,
-               sum(s.net_sales) AS total_revenue, sum(s.profit) AS total_profit,
-               double(sum(s.margin) * 10000) / (count(*) * 10000) AS avg_margin
-        FROM {fact_sales} s JOIN {dim_product} p ON p.product_sk = s.product_sk
+               CAST(sum(s.net_sales) AS {total}) AS total_revenue,
+               CAST(sum(s.profit) AS {total}) AS total_profit,
+               double(sum(s.margin) * 10000) / (sum(s.row_count) * 10000) AS avg_margin
+        FROM (
+            SELECT product_sk, sum(quantity) AS quantity, sum(net_sales) AS net_sales, sum(profit) AS profit,
+                   sum(margin) AS margin, count(*) AS row_count
+            FROM {fact_sales} GROUP BY product_sk
+        ) s JOIN {dim_product} p ON p.product_sk = s.product_sk
         GROUP BY ALL""",
     "vw_inventory_risk": """
         SELECT i.inventory_id, i.warehouse_name, p.sku, i.closing_stock, i.inventory_value,
@@ -61,8 +66,9 @@ _CONTROL_COLUMNS = {
 def publish_views(warehouse: Warehouse) -> None:
     """Store the definitions over the warehouse's registered tables, replacing earlier ones."""
     tables = {name: warehouse.sql_name(name) for name in TABLES}
+    constants = {"at_risk_below": AT_RISK_BELOW, "no_date": NO_DATE, "total": TOTAL}
     for name, query in VIEW_DEFINITIONS.items():
-        warehouse.define_view(name, query.format(**tables, at_risk_below=AT_RISK_BELOW, no_date=NO_DATE))
+        warehouse.define_view(name, query.format(**tables, **constants))
 
 
 def view_totals(warehouse: Warehouse) -> DataFrame:
