@@ -1,4 +1,4 @@
-"""Column-by-column profiles of a set of tables, each read once."""
+"""Column-by-column profiles of a set of tables."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.columns import DOUBLE, TEXT
+from tillhouse.columns import DOUBLE, LONG, TEXT
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.joins import join_groups
+from tillhouse.workspace import materialize
+
+_BLOCK = ["field", "block"]
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,18 +51,34 @@ def value_counts(tables: Mapping[str, DataFrame], kind: str = TEXT) -> DataFrame
 
     All tables share one shuffle, in which a small number stands for the two names.
     """
-    cells, offset = [], 0
-    for rows in tables.values():
-        # Adding zero turns -0.0 into 0.0, which is the same number.
-        values = (f"`{name}` + 0" if type_ == DOUBLE else f"`{name}`" for name, type_ in rows.dtypes)
-        array = ", ".join(f"CAST({value} AS {kind})" for value in values)
-        exploded = rows.selectExpr(f"posexplode(array({array})) AS (position, value)")
-        cells.append(exploded.selectExpr(f"position + {offset} AS field", "value"))
-        offset += len(rows.columns)
+    return _counted(_cells(tables, kind), tables)
+
+
+def repeated_integers(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `value_counts` of the integers that repeat or are null.
+
+    Each block of 64 neighbouring values is shuffled as one bit mask. Values are counted one by one
+    only in the blocks that have more rows than bits.
+    """
+    cells = _integer_cells(tables)
+    crowded = _masks(cells).where("block IS NULL OR row_count > bit_count(mask)").select(*_BLOCK)
+    return _counted(_in_blocks(cells, crowded), tables).where("row_count > 1 OR value IS NULL")
 
-    counted = stack(cells).groupBy("field", "value").agg(F.count("*").alias("row_count"))
-    named = counted.withColumn("field", F.get(_fields(tables), "field"))
-    return named.select("field.table_name", "field.column_name", "value", "row_count")
+
+def unmatched_integers(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """`unmatched_values` for integers, which are shuffled and compared as bit masks of 64 values."""
+    cells = _integer_cells(children)
+    known = _masks(_integer_cells(parents)).select(
+        F.get(F.lit(list(parents)), "field").alias("column_name"), "block", F.col("mask").alias("known")
+    )
+    lacking = (
+        _masks(cells)
+        .withColumn("column_name", F.get(_fields(children), "field")["column_name"])
+        .join(known, ["block", "column_name"], "left")
+        .selectExpr(*_BLOCK, "mask & ~nvl(known, 0L) AS lacking")
+        .where("lacking != 0")
+    )
+    return _counted(_in_blocks(cells, lacking).where("bit & lacking != 0"), children)
 
 
 def unmatched_values(
@@ -97,6 +117,43 @@ def value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _cells(tables: Mapping[str, DataFrame], kind: str) -> DataFrame:
+    """Every `value` of the tables, with its column's place in `_fields` as `field`."""
+    cells, offset = [], 0
+    for rows in tables.values():
+        # Adding zero turns -0.0 into 0.0, which is the same number.
+        values = (f"`{name}` + 0" if type_ == DOUBLE else f"`{name}`" for name, type_ in rows.dtypes)
+        array = ", ".join(f"CAST({value} AS {kind})" for value in values)
+        exploded = rows.selectExpr(f"posexplode(array({array})) AS (position, value)")
+        cells.append(exploded.selectExpr(f"position + {offset} AS field", "value"))
+        offset += len(rows.columns)
+    return stack(cells)
+
+
+def _counted(cells: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    counted = cells.groupBy("field", "value").agg(F.count("*").alias("row_count"))
+    named = counted.withColumn("field", F.get(_fields(tables), "field"))
+    return named.select("field.table_name", "field.column_name", "value", "row_count")
+
+
+def _integer_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return _cells(tables, LONG).selectExpr(
+        "*", "shiftright(value, 6) AS block", "shiftleft(1L, int(value & 63)) AS bit"
+    )
+
+
+def _masks(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_BLOCK).agg(F.bit_or("bit").alias("mask"), F.count("*").alias("row_count"))
+
+
+def _in_blocks(cells: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The cells joined to the blocks. These are stored, so that Spark broadcasts them if they are few."""
+    blocks = materialize(blocks)
+    # At most one row per column of the tables.
+    fields = [row.field for row in blocks.select("field").distinct().collect()]
+    return join_groups(cells.where(F.col("field").isin(fields)), blocks, _BLOCK)
+
+
 def _fields(tables: Mapping[str, DataFrame]) -> Column:
     """A constant array that describes the tables' columns, in order."""
     fields = ", ".join(

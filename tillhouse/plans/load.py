@@ -31,7 +31,8 @@ def load_warehouse(export_dir: str, warehouse: Warehouse) -> None:
     spark = warehouse.spark
     exported = read_export(spark, export_dir)
     with scratch_scope(spark):
-        load_tables(exported | for_each(spark, FACTS, lambda name: materialize(exported[name])), warehouse)
+        facts = for_each(spark, FACTS, lambda name: materialize(exported[name], compact=True))
+        load_tables(exported | facts, warehouse)
 
 
 def load_tables(tables: Tables, warehouse: Warehouse) -> None:
@@ -43,7 +44,8 @@ def load_tables(tables: Tables, warehouse: Warehouse) -> None:
     refreshed. Every table is replaced in full, so loading again is safe.
     """
     spark = warehouse.spark
-    require_valid_keys({name: tables[name] for name in DIMENSIONS})
+    with scratch_scope(spark):
+        require_valid_keys({name: tables[name] for name in DIMENSIONS})
     with scratch_scope(spark), replacing_tables(spark, warehouse.folder):
         warehouse.reset()
         loaded = for_each(spark, DIMENSIONS, lambda name: write_table(warehouse, name, tables[name]))

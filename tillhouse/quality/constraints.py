@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.columns import LONG
 from tillhouse.operators.grouping import stack
-from tillhouse.operators.profile import unmatched_values, value_counts
+from tillhouse.operators.profile import repeated_integers, unmatched_integers, value_counts
 from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
 
 PRIMARY_KEY = "primary key"
@@ -25,7 +24,7 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The primary and natural keys of the given star tables that repeat or are null."""
     primary = {name: rows.select(TABLES[name].key) for name, rows in tables.items()}
     natural = {name: rows.select(_natural_key(name)) for name, rows in tables.items() if name in DIMENSIONS}
-    counted = [_findings(value_counts(primary, LONG), PRIMARY_KEY)]
+    counted = [_findings(repeated_integers(primary), PRIMARY_KEY)]
     if natural:
         counted.append(_findings(value_counts(natural), UNIQUE))
     return stack(counted).where("row_count > 1 OR key_value IS NULL")
@@ -34,14 +33,14 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null keys in a whole star's facts that their dimension does not hold.
 
-    Each fact is read once and reduced to its distinct keys before they are looked up.
+    Each fact is reduced to bit masks of its keys before they are looked up.
     """
     pointers = {
         name: tables[name].select(*(DIMENSIONS[dimension].key for dimension in fact.dimensions))
         for name, fact in FACTS.items()
     }
     members = {table.key: tables[name].select(table.key) for name, table in DIMENSIONS.items()}
-    return _findings(unmatched_values(pointers, members, LONG), FOREIGN_KEY)
+    return _findings(unmatched_integers(pointers, members), FOREIGN_KEY)
 
 
 def require_valid_keys(tables: Mapping[str, DataFrame]) -> None:

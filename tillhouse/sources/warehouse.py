@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import filesystem
 from tillhouse.columns import Layout, ddl
 from tillhouse.sources.manifest import SourceError
-from tillhouse.workspace import is_scratch, scratch_folder
+from tillhouse.workspace import COMPACT_CODEC, is_scratch, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +48,20 @@ class Warehouse:
         if self._owns_database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {self.folder!r}")
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace all of a table's rows and return them as stored. They may be made from the old ones."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compact: bool = False
+    ) -> DataFrame:
+        """Replace all of a table's rows and return them as stored. They may be made from the old ones.
+
+        A `compact` table is compressed more tightly, which pays for one as large as a fact.
+        """
         with _TABLE_LOCKS.setdefault((self._database, name), Lock()):
             table = self._replaceable(name)
             version = self._state(name)[0] + 1
             path = self._path(name, version)
             writer = rows.write.option("partitionOverwriteMode", "static")
+            if compact:
+                writer = writer.option("compression", COMPACT_CODEC)
             writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
             filesystem.create_file(self.spark, f"{self.folder}/{name}/{_PUBLISHED}{version}")
             log.info("wrote %s", path)

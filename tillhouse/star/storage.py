@@ -20,18 +20,15 @@ from tillhouse.star.schema import DIMENSIONS, FACTS, TABLES
 def write_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one typed table of the star.
 
-    Facts get a folder per year and files clustered by day, so a date filter skips the rest.
-    Rebalancing, unlike repartitioning, splits a day that is too large for one task.
+    Facts get a folder per year and files sorted by day, so a date filter skips the other folders and
+    Parquet pages. Each task sorts the rows that it has, which spares a shuffle of the whole fact.
     """
     rows = conform(rows, TABLES[name].columns)
     if name in DIMENSIONS:
         return warehouse.write(name, rows)
-    clustered = (
-        rows.withColumn(YEAR_PARTITION, key_year(F.col("date_sk")))
-        .hint("rebalance", "date_sk")
-        .sortWithinPartitions(YEAR_PARTITION, "date_sk")
-    )
-    return warehouse.write(name, clustered, partition_by=[YEAR_PARTITION])
+    dated = rows.withColumn(YEAR_PARTITION, key_year(F.col("date_sk")))
+    clustered = dated.sortWithinPartitions(YEAR_PARTITION, "date_sk")
+    return warehouse.write(name, clustered, partition_by=[YEAR_PARTITION], compact=True)
 
 
 def publish_star(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
