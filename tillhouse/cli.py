@@ -34,7 +34,7 @@ from tillhouse.reporting.refresh import refresh_reporting_layer
 from tillhouse.reporting.views import register_views
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULT_SETTINGS, Period, Settings
-from tillhouse.sources.csv_files import extract_csv
+from tillhouse.sources.csv_files import GZIP, PLAIN, extract_csv
 from tillhouse.sources.jdbc import Database, TransferError
 from tillhouse.sources.manifest import SourceError
 from tillhouse.sources.separate_systems import extract_separate_systems
@@ -85,7 +85,8 @@ def _etl(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the star from CSV sources and export it as CSV."""
     settings = Settings(args.exchange_rate, args.year_shift, Period.years(*args.calendar))
     extract = extract_separate_systems if args.separate_systems else extract_csv
-    return run_etl(spark, args.source_dir, args.export_dir, args.report_dir, settings, extract)
+    folders = (args.source_dir, args.export_dir, args.report_dir)
+    return run_etl(spark, *folders, settings, extract, args.compression)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -212,6 +213,7 @@ def _parser() -> ArgumentParser:
     etl.add_argument("source_dir")
     etl.add_argument("export_dir")
     etl.add_argument("--report-dir")
+    etl.add_argument("--compression", choices=(GZIP, PLAIN), default=GZIP, help="of the exported files")
     etl.add_argument("--separate-systems", action="store_true", help="shop, ERP and CRM files are unmerged")
     etl.add_argument("--exchange-rate", type=Decimal, default=DEFAULT_SETTINGS.exchange_rate)
     etl.add_argument("--year-shift", type=int, default=DEFAULT_SETTINGS.year_shift)

@@ -14,7 +14,7 @@ from tillhouse.parallel import for_each
 from tillhouse.quality.reports import write_quality_report
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.completion import replacing_tables, require_complete
-from tillhouse.sources.csv_files import csv_path, export_csv, extract_csv, read_csv
+from tillhouse.sources.csv_files import GZIP, csv_path, export_csv, extract_csv, read_csv
 from tillhouse.sources.tables import Sources
 from tillhouse.star.facts import Tables, build_star
 from tillhouse.star.schema import TABLES
@@ -39,31 +39,33 @@ def run_etl(
     report_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     extract: Callable[..., Sources] = extract_csv,
+    compression: str = GZIP,
 ) -> DataFrame:
     """Extract the sources, build the star, report on it and export it. Returns `export_totals`.
 
     The report goes to `<export_dir>/reports` unless `report_dir` is given. The earlier export is not
     touched until the whole star is built, and each table is then replaced in full, so after a stop
     the job is simply run again. Sources in another layout than the manifest's need their own `extract`.
+    With `compression="none"` the exported files are plain text.
     """
     with scratch_scope(spark):
         sources = extract(spark, source_dir, settings=settings)
-        build_and_export(sources, export_dir, report_dir or f"{export_dir.rstrip('/')}/reports")
+        build_and_export(sources, export_dir, report_dir or f"{export_dir.rstrip('/')}/reports", compression)
     return export_totals(spark, export_dir)
 
 
-def build_and_export(sources: Sources, export_dir: str, report_dir: str) -> None:
+def build_and_export(sources: Sources, export_dir: str, report_dir: str, compression: str = GZIP) -> None:
     """Build the star from extracted sources, write its quality report and export it."""
     with scratch_scope(sources.spark):
         star = build_star(sources)
         write_quality_report(star, report_dir)
-        export_star(sources.spark, star, export_dir)
+        export_star(sources.spark, star, export_dir, compression)
 
 
-def export_star(spark: SparkSession, star: Tables, export_dir: str) -> None:
+def export_star(spark: SparkSession, star: Tables, export_dir: str, compression: str = GZIP) -> None:
     """Replace the export with the seventeen tables as headed CSV."""
     with replacing_tables(spark, export_dir):
-        export_csv(spark, star, export_dir)
+        export_csv(spark, star, export_dir, compression)
 
 
 def read_export(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:

@@ -35,6 +35,11 @@ _DIALECT = {
 # Made of Unicode's noncharacters, so that no real field is mistaken for null.
 _NO_TEXT = "\uffff\ufffe"
 
+PLAIN, GZIP = "none", "gzip"
+
+# One task has to read all of a gzip file, so compressed tables are written as files of bounded size.
+ROWS_PER_COMPRESSED_FILE = 500_000
+
 
 def csv_path(folder: str, table: str) -> str:
     """Where a table's CSV files lie within an export folder."""
@@ -61,16 +66,24 @@ def read_csv(
     return records.select(F.inline(F.array(F.from_csv("record", ddl(layout), options))), *position)
 
 
-def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", compression: str = PLAIN) -> None:
     """Write a folder of CSV files in place of the earlier one."""
-    writer = rows.write.options(**_DIALECT, header=True, encoding=encoding)
+    writer = rows.write.options(**_DIALECT, header=True, encoding=encoding, compression=compression)
+    if compression != PLAIN:
+        writer = writer.option("maxRecordsPerFile", ROWS_PER_COMPRESSED_FILE)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
     log.info("wrote %s", path)
 
 
-def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+def export_csv(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, compression: str = PLAIN
+) -> None:
     """Write each table to `<folder>/<name>.csv`."""
-    for_each(spark, tables, lambda name: write_csv(tables[name], csv_path(folder, name)))
+
+    def write(name: str) -> None:
+        write_csv(tables[name], csv_path(folder, name), compression=compression)
+
+    for_each(spark, tables, write)
 
 
 def extract_csv(
@@ -96,7 +109,8 @@ def land_csv(spark: SparkSession, folder: str, sources: Iterable[Source]) -> dic
         source = delivered[name]
         path = source.path(folder, "csv")
         try:
-            return materialize(read_csv(spark, path, source.columns, position_column=source.position_column))
+            rows = read_csv(spark, path, source.columns, position_column=source.position_column)
+            return materialize(rows, compact=True)
         except (Py4JJavaError, PySparkException, SourceError) as error:
             raise SourceError(f"source {name} could not be read from {path}") from error
 
