@@ -36,5 +36,5 @@ def import_model(star: Star, warehouse: Warehouse) -> DataFrame:
     import before the last one is touched.
     """
     require_unique(star.parent_keys(MODEL_DIMENSIONS))
-    lines = star.rows("fact_sales", MODEL_COLUMNS)
-    return warehouse.write(MODEL_TABLE, lines.withColumnRenamed("category_name", "product_category_name"))
+    lines = star.rows("fact_sales", MODEL_COLUMNS).withColumnRenamed("category_name", "product_category_name")
+    return warehouse.write(MODEL_TABLE, lines, compact=True)

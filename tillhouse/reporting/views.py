@@ -67,10 +67,11 @@ def product_performance(star: Star) -> DataFrame:
     """
     product = ["sku", "brand", "collection"]
     amounts = ["quantity", "net_sales", "profit", "margin", ROW_COUNT]
-    lines = star.rows("fact_sales", ["product_id", *product, *amounts]).dropna(subset="product_id")
+    per_key = sum_by(star.rows("fact_sales", ["product_sk", *amounts]), ["product_sk"], amounts)
+    known = star.members("dim_product", ["product_id", *product]).dropna(subset="product_id")
     # Counted in ten-thousandths both sides are whole numbers, so only the division is inexact.
     mean_margin = ratio(F.col("margin") * 10_000, F.col(ROW_COUNT) * 10_000)
-    return sum_by(lines, product, amounts).select(
+    return sum_by(per_key.join(known, "product_sk"), product, amounts).select(
         *product,
         F.col("quantity").alias("total_units_sold"),
         F.col("net_sales").alias("total_revenue"),
