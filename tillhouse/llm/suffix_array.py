@@ -22,6 +22,9 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
         raise ValueError(f"a suffix array covers at most {MAX_BYTES} bytes")
     bits = max(size - 1, 1).bit_length()
     sorted_by = (63 - bits) // 8
+    if 0 in data:
+        # Keys are padded with zeros, so it takes one key more to tell a NUL from the end of the data.
+        depth += sorted_by
     suffixes, places = np.empty(size, dtype=np.int64), np.arange(size)
 
     # Beyond the end lie ranks below all real ones, such that the shorter suffix comes first.
