@@ -23,6 +23,7 @@ from tillhouse.functions.dates import CALENDAR_ATTRIBUTES, key_to_date, key_with
 from tillhouse.functions.reuse import built_once
 from tillhouse.operators.grouping import sum_by
 from tillhouse.operators.joins import join_groups
+from tillhouse.operators.lookups import crowded_keys, look_up
 from tillhouse.settings import DEFAULT_SETTINGS, Period
 from tillhouse.sources.tables import Sources
 from tillhouse.star import dimensions, staging
@@ -107,12 +108,15 @@ class Star(ABC):
 
         Counting these rows counts distinct orders. On the sources, the lines are summed before
         they meet their orders, so that even an enormous order is a single row in that join.
+
+        The task that looks lines up also sums them, so no task may get all lines of a best seller.
+        To find those, this call counts the lines by each key that it has to look up.
         """
         columns = list(dict.fromkeys(["order_id", *by, *amounts]))
         if self._has_order_totals({*by, *slicers.choices}, amounts):
             return self._reading("fact_sales", self._orders).rows("fact_sales", columns, slicers)
 
-        detail, *orders = self._resolve("fact_sales", columns, slicers)
+        detail, *orders = self._resolve("fact_sales", columns, slicers, spread=True)
         grain = [name for name in detail.columns if name in ("order_id", *by)]
         return _join_orders(sum_by(detail, grain, amounts), orders).select(*columns)
 
@@ -167,7 +171,9 @@ class Star(ABC):
         star._extracts = {**self._extracts, fact: extract}
         return star
 
-    def _resolve(self, fact: str, columns: Sequence[str], slicers: Slicers) -> list[DataFrame]:
+    def _resolve(
+        self, fact: str, columns: Sequence[str], slicers: Slicers, spread: bool = False
+    ) -> list[DataFrame]:
         wanted = {*columns, *slicers.choices}
         period = slicers.period and slicers.period.overlap(self.calendar)
         if fact in self._extracts:
@@ -177,15 +183,15 @@ class Star(ABC):
         if ROW_COUNT in wanted:
             parts[0] = parts[0].withColumn(ROW_COUNT, F.lit(1))
 
-        parts = [self._with_attributes(part, fact, wanted) for part in parts]
+        parts = [self._with_attributes(part, fact, wanted, spread and part is parts[0]) for part in parts]
         if unknown := wanted.difference(*(part.columns for part in parts)):
             raise ValueError(f"{fact} has no column or attribute {', '.join(sorted(unknown))}")
         if not slicers.choices:
             return parts
         return [slicers.on(part.columns).select(part) for part in parts]
 
-    def _with_attributes(self, rows: DataFrame, fact: str, wanted: set[str]) -> DataFrame:
-        present = set(rows.columns)
+    def _with_attributes(self, rows: DataFrame, fact: str, wanted: set[str], spread: bool) -> DataFrame:
+        unjoined, present = rows, set(rows.columns)
         missing = wanted - present
         costings = {_COSTED[name] for name in missing & _COSTED.keys() if "product_sk" in present}
         if costings:
@@ -199,7 +205,8 @@ class Star(ABC):
             if dimension == "dim_date":
                 rows = rows.withColumns({name: _calendar_attribute(name, self.calendar) for name in names})
             else:
-                rows = rows.join(self.members(dimension, names), key, "left")
+                crowds = crowded_keys(unjoined, key) if spread else {}
+                rows = look_up(rows, self.members(dimension, names), key, crowds, deal_by="order_id")
 
         for costing in costings:
             rows = costing(rows)
